@@ -1,0 +1,17 @@
+"""Choosing how the lighter side of a join travels."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Under 100 MB for the narrow rows that are looked up in this library.
+BROADCAST_ROWS = 1_000_000
+
+
+def lookup_side(narrow: DataFrame, rows: int | None = None) -> DataFrame:
+    """Mark `narrow` as the side to hash: broadcast when it is counted small, else shuffled.
+
+    `rows` is a known upper bound that saves the count. Spark's own choice goes by file sizes, and
+    would broadcast pictures that take fifty times as much memory as disk.
+    """
+    rows = narrow.count() if rows is None else rows
+    return F.broadcast(narrow) if rows <= BROADCAST_ROWS else narrow.hint("shuffle_hash")

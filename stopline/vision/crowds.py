@@ -1,0 +1,103 @@
+"""Comparing the boxes of pictures that hold too many of them for one task.
+
+An ordinary picture has a dozen boxes, and the cheapest way to compare them is to pack them into one
+row. Nothing limits a picture's boxes, though, so pictures are counted first. The crowded ones go
+through a grid join instead, in which a box meets only its neighbors and many tasks share a picture.
+"""
+
+from collections.abc import Callable, Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from stopline.functions.geometry import center_point
+from stopline.operators.joins import lookup_side
+from stopline.sources.workspace import materialize
+
+# The most boxes that are ever packed into one row.
+PACK_LIMIT = 1000
+# The number of tasks that share one grid cell, for boxes that pile up on one spot.
+SALTS = 8
+
+Step = Callable[[DataFrame], DataFrame]
+
+
+def by_crowding(boxes: DataFrame, ordinary: Step, crowded: Step, pack_limit: int) -> DataFrame:
+    """Apply `ordinary` to pictures with at most `pack_limit` rows and `crowded` to the others.
+
+    `crowded` gets its boxes without repeats, and isn't planned at all if no picture needs it.
+    """
+    overfull = boxes.groupBy("image_id").count().where(F.col("count") > pack_limit).drop("count")
+    pictures = overfull.count()
+    if pictures == 0:
+        return ordinary(boxes)
+    overfull = lookup_side(materialize(overfull), pictures)
+    crowds = materialize(boxes.join(overfull, "image_id", "left_semi").distinct())
+    return ordinary(boxes.join(overfull, "image_id", "left_anti")).unionByName(crowded(crowds))
+
+
+class Grid:
+    """Square cells in one size per power of two that occurs among the sizes of `boxes`.
+
+    Two boxes meet on the level of the larger one, where neither covers more than three by three
+    cells. The methods join rows with a `box` to rows with a `partner` that agree on `keys`. They
+    return every pair that touches exactly once, and some near misses for the caller to filter out.
+    """
+
+    def __init__(self, boxes: DataFrame, keys: Sequence[str]):
+        self._keys = list(keys)
+        # Doubles have about a thousand exponents, which bounds this list.
+        levels = boxes.select(_level(F.col("box"))).distinct().collect()
+        self._levels = sorted(level for (level,) in levels)
+
+    def partners_at_center(self, boxes: DataFrame, partners: DataFrame) -> DataFrame:
+        """Each box with the partners that may hold its center."""
+        return self._meet(boxes, center_point(F.col("box")), partners, F.col("partner"), True)
+
+    def partners_touching(self, boxes: DataFrame, partners: DataFrame) -> DataFrame:
+        """Each box with the partners that may overlap it."""
+        box, partner = F.col("box"), F.col("partner")
+        larger = self._meet(boxes, box, partners, partner, True)
+        return larger.unionByName(self._meet(partners, partner, boxes, box, False))
+
+    def _meet(
+        self, guests: DataFrame, guest: Column, hosts: DataFrame, host: Column, same_level: bool
+    ) -> DataFrame:
+        """Pair guests with the hosts on higher levels, and optionally on their own."""
+        lowest = _level(guest) if same_level else _level(guest) + 1
+        guests = (
+            guests.withColumn("level", F.explode(F.lit(self._levels)))
+            .where(F.col("level") >= lowest)
+            .withColumn("salt", F.pmod(F.hash(*guests.columns), F.lit(SALTS)))
+        )
+        hosts = hosts.withColumn("level", _level(host))
+        hosts = hosts.withColumn("salt", F.explode(F.lit(list(range(SALTS)))))
+        cell = ["level", "cell_x", "cell_y", "salt"]
+        pairs = _over_cells(guests, guest, "guest").join(
+            _over_cells(hosts, host, "host").hint("merge"), self._keys + cell
+        )
+        # Of the cells that two boxes share, only the top left one starts one of them on each axis.
+        starts = [(f"guest_starts_{axis}", f"host_starts_{axis}") for axis in "xy"]
+        for of_guest, of_host in starts:
+            pairs = pairs.where(F.col(of_guest) | F.col(of_host)).drop(of_guest, of_host)
+        return pairs.drop(*cell)
+
+
+def as_partners(boxes: DataFrame) -> DataFrame:
+    """The same rows, ready for the other side of a grid join."""
+    return boxes.withColumnRenamed("box", "partner")
+
+
+def _level(box: Column) -> Column:
+    longest = F.greatest(box.x2 - box.x1, box.y2 - box.y1, F.lit(1.0))
+    return F.floor(F.least(F.log2(longest), F.lit(1023.0))).cast("int")
+
+
+def _over_cells(rows: DataFrame, box: Column, role: str) -> DataFrame:
+    """One row per cell that the box covers on its `level`. An inverted box covers none."""
+    rows = rows.where((box.x1 <= box.x2) & (box.y1 <= box.y2))
+    for axis in "xy":
+        first, last = (F.floor(box[f"{axis}{end}"] / F.pow(2.0, "level")) for end in (1, 2))
+        rows = rows.withColumn(f"cell_{axis}", F.explode(F.sequence(first, last)))
+        rows = rows.withColumn(f"{role}_starts_{axis}", F.col(f"cell_{axis}") == first)
+    return rows
