@@ -15,8 +15,9 @@ from stopline.jobs import dashboard, detector, incremental, ingest, refresh, rep
 from stopline.plans import named_queries
 from stopline.session import build_session
 from stopline.streaming.bursts import BurstAlerts
-from stopline.streaming.counts import DailyHotspots, DashboardCounts, HourlyCounts
+from stopline.streaming.counts import DashboardCounts, HourlyCounts
 from stopline.streaming.detection import LiveFindings
+from stopline.streaming.hotspots import DailyHotspots
 from stopline.streaming.ingest import CleanedDrops, FirstCopies
 from stopline.streaming.live import LiveTable
 
@@ -50,6 +51,7 @@ COMMANDS: dict[str, Callable] = {
     "upsert-records": incremental.upsert_records,
     "backfill-dates": incremental.backfill_dates,
     "decode-uploads": detector.decode_uploads,
+    "import-pictures": detector.import_pictures,
     "detect-objects": detector.detect_objects,
     "detect-violations": detector.detect_violations,
     "append-detected": detector.append_detected,

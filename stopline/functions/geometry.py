@@ -41,7 +41,8 @@ def shared_area(first: Column, second: Column) -> Column:
 
 def covered_share(box: Column, cover: Column) -> Column:
     """The part of `box` that `cover` hides. A box under one pixel counts as one pixel."""
-    return shared_area(box, cover) / F.greatest(area(box), F.lit(1.0))
+    share = shared_area(box, cover) / F.greatest(area(box), F.lit(1.0))
+    return F.when(_side_by_side(box, cover), 0.0).otherwise(share)
 
 
 def holds_center(outer: Column, inner: Column) -> Column:
@@ -52,7 +53,7 @@ def holds_center(outer: Column, inner: Column) -> Column:
 def mostly_coincide(first: Column, second: Column) -> Column:
     """Whether the intersection is strictly more than half of the union."""
     shared = shared_area(first, second)
-    return shared > (area(first) + area(second) - shared) / 2
+    return ~_side_by_side(first, second) & (shared > (area(first) + area(second) - shared) / 2)
 
 
 def pixel_corners(box: Column) -> list[Column]:
@@ -63,5 +64,10 @@ def pixel_corners(box: Column) -> list[Column]:
     ]
 
 
+def _side_by_side(first: Column, second: Column) -> Column:
+    """A cheap test that settles most pairs before any area is computed."""
+    return (first.x1 >= second.x2) | (second.x1 >= first.x2)
+
+
 def _extent(low: Column, high: Column) -> Column:
     return F.greatest(high - low, F.lit(0.0))

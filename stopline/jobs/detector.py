@@ -10,7 +10,7 @@ from stopline.schemas import CAMERA_IMAGES, FINDING, FINDING_KEY, IMAGE_UPLOADS,
 from stopline.sources.detector_store import append_findings
 from stopline.sources.files import Files
 from stopline.sources.parquet import overwrite, read_parquet
-from stopline.sources.tables import picture_table, with_image_block
+from stopline.sources.tables import findings_table, with_image_block
 from stopline.sources.workspace import materialize
 from stopline.vision import drawing, inference, uploads
 from stopline.vision.boxes import CONFIDENCE_THRESHOLD
@@ -26,12 +26,14 @@ def decode_uploads(spark: SparkSession, uploads_path: str, output_path: str) ->
     and status=unreadable are the quarantine, with the files' bytes as they came.
     """
     decoded = uploads.decode(read_parquet(spark, uploads_path, IMAGE_UPLOADS))
-    decoded.write.option("partitionOverwriteMode", "static").parquet(
-        output_path, mode="overwrite", partitionBy="status"
-    )
-    return read_parquet(spark, output_path, decoded.schema).select(
-        F.col("image_id").alias("upload_id"), "status", "width", "height", *uploads.COLOR_SUMS
-    )
+    return _write_by_status(decoded, output_path)
+
+
+def import_pictures(
+    spark: SparkSession, folder: str, output_path: str, location: str | None = None
+) -> DataFrame:
+    """Decode a folder of JPEG or PNG files taken at one location, in the same way as uploads."""
+    return _write_by_status(uploads.decode_folder(spark, folder, location), output_path)
 
 
 def detect_objects(
@@ -88,7 +90,7 @@ def reprocess_findings(
     A finding is kept as it was stored, inserted or deleted. Only blocks of pictures with a change
     are rewritten, so merging the same findings again writes nothing.
     """
-    table = picture_table(spark, findings_path)
+    table = findings_table(spark, findings_path)
     found = detect_violations(spark, pictures_path, detections_path, threshold)
     compared = materialize(with_image_block(_compare(table.read(), found)))
     changed = table.partitions_of(compared.where(F.col("outcome") != KEPT))
@@ -110,6 +112,12 @@ def write_evidence(
     return overwrite(drawing.draw(pictures, annotations), evidence_path)
 
 
+def _write_by_status(decoded: DataFrame, path: str) -> DataFrame:
+    return overwrite(decoded, path, partition="status").select(
+        F.col("image_id").alias("upload_id"), "status", "width", "height", *uploads.COLOR_SUMS
+    )
+
+
 def _read_scenes(
     spark: SparkSession, pictures_path: str, detections_path: str
 ) -> tuple[DataFrame, DataFrame]:

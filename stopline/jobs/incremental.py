@@ -12,12 +12,20 @@ from pyspark.sql import functions as F
 
 from stopline.functions.dates import period_start
 from stopline.operators.cleaning import clean, drop_untimed, settle_times
-from stopline.schemas import DATE, LONG, RAW_VIOLATIONS, RECORD, STRING, TEXT_RECORD, TIMESTAMP
-from stopline.schemas import schema_of
+from stopline.operators.hints import sort_lead
+from stopline.schemas import (
+    DATE,
+    LONG,
+    RAW_VIOLATIONS,
+    RECORD,
+    STRING,
+    TEXT_RECORD,
+    TIMESTAMP,
+    schema_of,
+)
 from stopline.sources.parquet import read_parquet
 from stopline.sources.tables import dated_records_table
 from stopline.sources.versioned import Batch, Partition, VersionedTable
-from stopline.sources.workspace import cached
 
 DAILY_KEY = schema_of(event_date=DATE, location=STRING, violation_type=STRING, week=DATE)
 DAILY_COUNTS = schema_of(DAILY_KEY, total=LONG, last_received_at=TIMESTAMP)
@@ -60,7 +68,7 @@ class CurrentRecords:
     """
 
     def __init__(self, spark: SparkSession, path: str, quarantine_path: str):
-        self.table = VersionedTable(spark, path, LATEST_VERSIONS, "received_month")
+        self.table = VersionedTable(spark, path, LATEST_VERSIONS, "received_month", regroup=False)
         self._quarantine_path = quarantine_path
 
     def read(self) -> DataFrame:
@@ -74,10 +82,11 @@ class CurrentRecords:
         has_id = F.col("violation_id").isNotNull()
         quarantine = f"{self._quarantine_path}/batch={batch.name}.{batch.number}"
         delivered.where(~has_id).write.parquet(quarantine, mode="overwrite")
-        with cached(_winners(delivered.where(has_id))) as offered:
-            contested = self.table.read().join(offered, "violation_id", "left_semi")
-            months = self.table.partitions_of(contested)
-            self.table.replace(months, _winners(self.table.read(months).unionByName(offered)), batch)
+        offered = delivered.where(has_id).select("violation_id", *PRECEDENCE)
+        ids = offered.select("violation_id").distinct().hint("shuffle_hash")
+        months = self.table.partitions_of(self.table.read().join(ids, "violation_id", "left_semi"))
+        rivals = self.table.read(months).select(*offered.columns)
+        self.table.replace(months, _winners(rivals.union(offered)), batch)
 
 
 def merge_daily_counts(spark: SparkSession, raw_path: str, counts_path: str) -> DataFrame:
@@ -152,7 +161,8 @@ def _add_up(counts: DataFrame) -> DataFrame:
 
 
 def _winners(versions: DataFrame) -> DataFrame:
-    winners = versions.groupBy("violation_id").agg(F.max(F.struct(*PRECEDENCE)).alias("winner"))
+    ids = versions.groupBy(sort_lead("violation_id"), "violation_id")
+    winners = ids.agg(F.max(F.struct(*PRECEDENCE)).alias("winner"))
     month = period_start("winner.received_at", "month").alias("received_month")
     return winners.select("violation_id", "winner.*", month)
 

@@ -11,7 +11,7 @@ from stopline.operators.cleaning import drop_untimed
 from stopline.operators.combining import combine
 from stopline.operators.hotspots import above_mean
 from stopline.sources.detector_store import read_store
-from stopline.sources.parquet import overwrite, overwrite_each
+from stopline.sources.parquet import gather, overwrite, overwrite_each
 from stopline.sources.tables import read_cleaned
 from stopline.sources.workspace import materialize
 
@@ -65,7 +65,8 @@ def publish_count_cube(
 
 def write_count_cube(records: DataFrame, cube_path: str) -> DataFrame:
     """Write the cube with one folder per date, so that a date filter reads only its own days."""
-    return overwrite(counts.count_cube(records), cube_path, partition="event_date")
+    cube = gather(counts.count_cube(records), "event_date")
+    return overwrite(cube, cube_path, partition="event_date")
 
 
 def _reduce(records: DataFrame) -> tuple[DataFrame, DataFrame]:

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stopline.operators.cleaning import MAX_SEVERITY, MIN_SEVERITY, is_rated
-from stopline.operators.joins import lookup_side
+from stopline.operators.hints import lookup_side
 from stopline.sources.workspace import materialize
 
 # From general to specific: the offense and vehicle, the time of day for that offense, the place.

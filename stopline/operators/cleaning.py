@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stopline.functions.timestamps import UTC, parse_feed_time
+from stopline.operators.hints import computed_once
 
 # The offenses that the feed is meant to report, and what stands in for a missing value.
 VALID_TYPES = ("Speeding", "Red Light", "No Helmet", "Wrong Lane")
@@ -62,9 +63,5 @@ def drop_untimed(records: DataFrame) -> DataFrame:
 
 
 def settle_times(records: DataFrame) -> DataFrame:
-    """The same records, with a just-parsed ts computed once for all filters that follow.
-
-    Spark pushes a filter on ts below the parsing by repeating the parsing in each condition, which
-    costs half as much again as the whole scan. It doesn't push filters through a generator.
-    """
-    return records.withColumn("ts", F.explode(F.array("ts")))
+    """The same records, with a just-parsed ts parsed only once however many filters follow."""
+    return records.withColumn("ts", computed_once("ts"))

@@ -11,7 +11,7 @@ from stopline.functions import dates
 from stopline.operators import counts
 from stopline.operators.cleaning import MAX_SEVERITY, MIN_SEVERITY
 from stopline.operators.features import dated
-from stopline.operators.joins import lookup_side
+from stopline.operators.hints import lookup_side
 from stopline.schemas import RECORD
 from stopline.sources.workspace import materialize
 

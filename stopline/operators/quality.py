@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stopline.operators.cleaning import VALID_TYPES, has_valid_type, is_rated, parse_times
+from stopline.operators.hints import computed_once
 from stopline.schemas import TEXT_RECORD
 from stopline.sources.csv_drops import HEADER
 
@@ -24,9 +25,8 @@ def check_csv_lines(lines: DataFrame) -> DataFrame:
     because Spark's CSV reader doesn't say how many a line had.
     """
     line, width = F.col("line_text"), F.size("fields")
-    split = lines.where(F.col("line_no") != 1).withColumn(
-        "fields", F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(FIELD_PATTERN))
-    )
+    pieces = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(FIELD_PATTERN))
+    split = lines.where(F.col("line_no") != 1).withColumn("fields", computed_once(pieces))
     fields = {name: _unquoted(F.get("fields", at)) for at, name in enumerate(TEXT_RECORD.names)}
     severity_text = F.col("severity")
     severity = F.when(severity_text.rlike(INTEGER_PATTERN), severity_text.try_cast("int"))

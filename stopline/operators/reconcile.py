@@ -39,7 +39,8 @@ def match_to_feed(detected: DataFrame, feed: DataFrame, seconds: int = MATCH_SEC
     timeline = _feed_moments(feed, reach).unionByName(
         _probes(detected, reach), allowMissingColumns=True
     )
-    order = Window.partitionBy("location", "offense", "slot").orderBy("at", F.asc_nulls_first("side"))
+    # Feed rows have no side, so they come before the probes of the same instant.
+    order = Window.partitionBy("slot", "location", "offense").orderBy("at", "side")
     so_far = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     whole = order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     rows = F.sum(F.coalesce("rows", F.lit(0)))
@@ -81,7 +82,8 @@ def _feed_moments(feed: DataFrame, reach: int) -> DataFrame:
     """One row per place, offense and instant, so that copies and stuck clocks weigh nothing."""
     moments = (
         _comparable(feed, list(FEED_TYPE_OF.values()))
-        .groupBy("location", F.col("violation_type").alias("offense"), F.unix_micros("ts").alias("at"))
+        .withColumnRenamed("violation_type", "offense")
+        .groupBy(F.unix_micros("ts").alias("at"), "location", "offense")
         .agg(F.count("*").alias("rows"), F.min("violation_id").alias("feed_id"))
     )
     placed = {"slot": floor_div(F.col("at"), reach), "moment": F.struct("at", "feed_id")}

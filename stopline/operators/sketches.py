@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from stopline.functions.numbers import floor_div
 from stopline.functions.timestamps import MICROS_PER_SECOND
 from stopline.operators.cleaning import drop_untimed
+from stopline.operators.hints import sort_lead
 
 # With this many counters an estimate is off by under 0.1% of the type's records. So a cut at 0.75%
 # reports every location with 1% and none with under 0.5%, and at most 200 can pass it.
@@ -66,8 +67,12 @@ def distinct_by_period(records: DataFrame) -> DataFrame:
 def reporting_delays(records: DataFrame) -> DataFrame:
     """Per location, quantiles of the whole seconds from a violation to its delivery."""
     delay = floor_div(F.unix_micros("received_at") - F.unix_micros("ts"), MICROS_PER_SECOND)
-    locations = drop_untimed(records).groupBy("location")
-    return locations.agg(F.count("*").alias("total"), *quantiles(delay, DELAY_QUANTILES))
+    return (
+        drop_untimed(records)
+        .groupBy(sort_lead("location"), "location")
+        .agg(F.count("*").alias("total"), *quantiles(delay, DELAY_QUANTILES))
+        .drop("sort_lead")
+    )
 
 
 def quantiles(value: Column, fractions: dict[str, float]) -> list[Column]:

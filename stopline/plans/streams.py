@@ -12,8 +12,9 @@ from stopline.plans.inputs import CLEANED_COLUMNS_SQL, TIMED_FEED_SQL, VALID_TYP
 from stopline.schemas import POSITION
 from stopline.sources.workspace import fresh_folder
 from stopline.streaming.bursts import BurstAlerts
-from stopline.streaming.counts import DailyHotspots, DashboardCounts, HourlyCounts
+from stopline.streaming.counts import DashboardCounts, HourlyCounts
 from stopline.streaming.detection import LiveFindings
+from stopline.streaming.hotspots import DailyHotspots
 from stopline.streaming.ingest import CleanedDrops, FirstCopies
 from stopline.streaming.replay import Replay, play
 

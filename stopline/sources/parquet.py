@@ -27,8 +27,8 @@ def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
 
 def overwrite(rows: DataFrame, path: str, partition: str | None = None) -> DataFrame:
     """Replace the table at `path`, with one folder per value of `partition`, and read it back."""
-    writer = rows.write if partition is None else gather(rows, partition).write.partitionBy(partition)
-    writer.option("partitionOverwriteMode", "static").parquet(path, mode="overwrite")
+    writer = rows.write.option("partitionOverwriteMode", "static")
+    writer.parquet(path, mode="overwrite", partitionBy=partition)
     return read_parquet(rows.sparkSession, path, rows.schema)
 
 

@@ -2,7 +2,6 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from stopline.functions.numbers import floor_div
 from stopline.schemas import DATE, FINDING, LONG, POSITION, RECORD, TIMESTAMP, schema_of
@@ -24,12 +23,14 @@ def dated_records_table(spark: SparkSession, path: str) -> VersionedTable:
 def read_cleaned(spark: SparkSession, path: str) -> DataFrame:
     """The cleaned records at `path`, whether they were written in one go or date by date."""
     dated = dated_records_table(spark, path)
-    return dated.read().select(*RECORD.names) if dated.exists() else read_parquet(spark, path, RECORD)
+    if dated.exists():
+        return dated.read().select(*RECORD.names)
+    return read_parquet(spark, path, RECORD)
 
 
-def picture_table(spark: SparkSession, path: str, schema: StructType = FINDING) -> VersionedTable:
-    """Findings, or other rows about pictures, with one folder per image_block."""
-    return VersionedTable(spark, path, schema_of(schema, image_block=LONG), "image_block")
+def findings_table(spark: SparkSession, path: str) -> VersionedTable:
+    """The rules' findings, with one folder per image_block."""
+    return VersionedTable(spark, path, schema_of(FINDING, image_block=LONG), "image_block")
 
 
 def with_image_block(rows: DataFrame) -> DataFrame:

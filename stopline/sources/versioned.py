@@ -44,15 +44,26 @@ class VersionedTable:
     next list with one rename. Readers see all of a change or none, other partitions keep their
     files, and the list also records the batch, which makes retries harmless. There is one writer
     at a time.
+
+    Rows are regrouped by partition before they are written. Turn `regroup` off for heavy rows of
+    which a task holds only a few partitions anyway.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType, partition: str):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: StructType,
+        partition: str,
+        regroup: bool = True,
+    ):
         self._spark = use_utc(spark)
         self._files = Files(spark, path)
         self._data = f"{path}/data"
         self._versions = f"{path}/_versions"
         self._schema = schema
-        self.partition = partition
+        self._partition = partition
+        self._regroup = regroup
 
     def exists(self) -> bool:
         """Whether anything was ever published here."""
@@ -81,12 +92,12 @@ class VersionedTable:
 
     def partitions_of(self, rows: DataFrame) -> list[Partition]:
         """The partitions that `rows` belong to: one value per folder, however many rows."""
-        return [value for (value,) in rows.select(self.partition).distinct().collect()]
+        return [value for (value,) in rows.select(self._partition).distinct().collect()]
 
     def lies_in(self, partitions: Collection[Partition]) -> Column:
         """Whether a row belongs to one of `partitions`."""
-        listed = F.col(self.partition).isin([value for value in partitions if value is not None])
-        return F.when(F.col(self.partition).isNull(), None in partitions).otherwise(listed)
+        listed = F.col(self._partition).isin([value for value in partitions if value is not None])
+        return F.when(F.col(self._partition).isNull(), None in partitions).otherwise(listed)
 
     def append(self, rows: DataFrame, batch: Batch | None = None) -> None:
         """Add `rows` beside the stored ones."""
@@ -114,8 +125,10 @@ class VersionedTable:
             return
         version = self._current()
         write = f"write=w{uuid.uuid4().hex}"
-        gathered = gather(rows.select(*self._schema.names), self.partition)
-        gathered.write.partitionBy(self.partition).parquet(f"{self._data}/{write}")
+        rows = rows.select(*self._schema.names)
+        if self._regroup:
+            rows = gather(rows, self._partition)
+        rows.write.partitionBy(self._partition).parquet(f"{self._data}/{write}")
 
         version.number += 1
         for value in partitions:
@@ -148,4 +161,4 @@ class VersionedTable:
         return f"{self._versions}/{number:010d}.json"
 
     def _folder(self, value: Partition) -> str:
-        return f"{self.partition}={NULL_PARTITION if value is None else value}"
+        return f"{self._partition}={NULL_PARTITION if value is None else value}"

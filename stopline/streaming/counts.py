@@ -1,114 +1,91 @@
-"""Live counts, corrected whenever late rows arrive."""
+"""Live counts by time and type, corrected whenever late rows arrive."""
+
+from abc import abstractmethod
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
 from stopline.functions.dates import period_start
 from stopline.operators.combining import combine, origin_totals
-from stopline.operators.counts import count_by
 from stopline.operators.dashboard import DEFAULT_SLICE
-from stopline.operators.hotspots import above_mean
-from stopline.schemas import DATE, DETECTED_VIOLATIONS, DOUBLE, INT, LONG, STRING, TIMESTAMP
-from stopline.schemas import schema_of
+from stopline.schemas import DATE, DETECTED_VIOLATIONS, INT, LONG, STRING, TIMESTAMP, schema_of
+from stopline.session import temporary_setting
 from stopline.sources.versioned import VersionedTable
-from stopline.sources.workspace import cached
-from stopline.streaming.live import LiveTable, stream_batch, watch, watch_timed_feed
+from stopline.streaming.live import LiveTable, watch, watch_timed_feed
 
+# A year of counts has some ten thousand keys. Tasks count their own records before the shuffle, so
+# a few state stores do on any cluster, and more would only add files to every batch.
+STATE_PARTITIONS = 4
 LATE_AFTER = "INTERVAL 24 HOURS"
 
-HOURLY_KEY = schema_of(hour_start=TIMESTAMP, violation_type=STRING, month=DATE)
-HOURLY_COUNTS = schema_of(HOURLY_KEY, total=LONG, late_total=LONG)
-DASHBOARD_KEY = schema_of(event_date=DATE, violation_type=STRING, severity=INT, month=DATE)
-DASHBOARD_COUNTS = schema_of(DASHBOARD_KEY, feed_total=LONG, detector_total=LONG)
-LOCATION_KEY = schema_of(event_date=DATE, location=STRING, week=DATE)
-LOCATION_COUNTS = schema_of(LOCATION_KEY, total=LONG)
-DAILY_HOTSPOTS = schema_of(LOCATION_COUNTS, mean_total=DOUBLE)
 
+class LiveCounts(LiveTable):
+    """Counts that Spark keeps as state; each batch upserts the changed ones into a stored table."""
 
-class HourlyCounts(LiveTable):
-    """Count the feed's records per clock hour and type, and those that came over a day late."""
+    KEY: StructType
+    TOTALS: StructType
 
-    def __init__(self, spark: SparkSession, feed_inbox: str, output_path: str):
+    def __init__(self, spark: SparkSession, output_path: str):
         super().__init__(spark, output_path)
-        self._inbox = feed_inbox
-        self._counts = VersionedTable(spark, f"{output_path}/counts", HOURLY_COUNTS, "month")
+        schema = schema_of(self.KEY, self.TOTALS, month=DATE)
+        self._stored = VersionedTable(spark, f"{output_path}/counts", schema, "month")
 
-    def read(self) -> DataFrame:
-        """total and late_total per hour_start and violation_type."""
-        return self._counts.read().drop("month")
-
-    def _writer(self) -> DataStreamWriter:
-        is_late = F.col("received_at") > F.col("ts") + F.expr(LATE_AFTER)
-        counts = (
-            watch_timed_feed(self.spark, self._inbox)
-            .withColumn("hour_start", F.date_trunc("hour", "ts"))
-            .withColumn("month", period_start("ts", "month"))
-            .groupBy(*HOURLY_KEY.names)
-            .agg(F.count("*").alias("total"), F.count_if(is_late).alias("late_total"))
-        )
-        return _upsert_into(self._counts, counts, HOURLY_KEY)
+    def start(self, **trigger: str | bool) -> StreamingQuery:
+        """Start the stream, which takes its number of state stores from the session."""
+        with temporary_setting(self.spark, "spark.sql.shuffle.partitions", STATE_PARTITIONS):
+            return super().start(**trigger)
 
+    def read(self) -> DataFrame:
+        """The counts over all batches so far."""
+        return self._stored.read().drop("month")
 
-class DashboardCounts(LiveTable):
-    """Count both live sources by date, type and severity; a silent source holds up nothing."""
+    @abstractmethod
+    def _counts(self) -> DataFrame:
+        """The streaming aggregation. Its first key column is a date or a time."""
 
-    def __init__(self, spark: SparkSession, feed_inbox: str, store_path: str, output_path: str):
-        super().__init__(spark, output_path)
-        self._inbox = feed_inbox
-        self._store = store_path
-        self._counts = VersionedTable(spark, f"{output_path}/counts", DASHBOARD_COUNTS, "month")
+    def _writer(self) -> DataStreamWriter:
+        counts = self._counts().withColumn("month", period_start(self.KEY.names[0], "month"))
+        return counts.writeStream.outputMode("update").foreachBatch(self._apply)
 
-    def read(self) -> DataFrame:
-        """feed_total and detector_total per event_date, violation_type and severity."""
-        return self._counts.read().drop("month")
+    def _apply(self, changed: DataFrame, _number: int) -> None:
+        """Changed counts overwrite stored ones, so a batch that comes twice does no harm."""
+        key = self.KEY.names
+        self._stored.merge(changed, lambda old, new: old.join(new, key, "anti").unionByName(new))
 
-    def _writer(self) -> DataStreamWriter:
-        feed = watch_timed_feed(self.spark, self._inbox)
-        counts = (
-            DEFAULT_SLICE.of(combine(feed, watch(self.spark, self._store, DETECTED_VIOLATIONS)))
-            .withColumn("month", period_start("event_date", "month"))
-            .groupBy(*DASHBOARD_KEY.names)
-            .agg(*origin_totals())
-        )
-        return _upsert_into(self._counts, counts, DASHBOARD_KEY)
 
+class HourlyCounts(LiveCounts):
+    """Count the feed's records per clock hour and type, and those that came over a day late."""
 
-class DailyHotspots(LiveTable):
-    """Keep each day's list of hotspots current, withdrawing those that the mean has caught up with."""
+    KEY = schema_of(hour_start=TIMESTAMP, violation_type=STRING)
+    TOTALS = schema_of(total=LONG, late_total=LONG)
 
     def __init__(self, spark: SparkSession, feed_inbox: str, output_path: str):
         super().__init__(spark, output_path)
         self._inbox = feed_inbox
-        self._counts = VersionedTable(spark, f"{output_path}/counts", LOCATION_COUNTS, "week")
-        self._hotspots = VersionedTable(spark, f"{output_path}/hotspots", DAILY_HOTSPOTS, "week")
-
-    def read(self) -> DataFrame:
-        """The locations above their day's mean, with their total and that mean."""
-        return self._hotspots.read().drop("week")
 
-    def _writer(self) -> DataStreamWriter:
-        records = watch_timed_feed(self.spark, self._inbox).select(
-            F.to_date("ts").alias("event_date"), "location", period_start("ts", "week").alias("week")
+    def _counts(self) -> DataFrame:
+        is_late = F.col("received_at") > F.col("ts") + F.expr(LATE_AFTER)
+        return (
+            watch_timed_feed(self.spark, self._inbox)
+            .groupBy(F.date_trunc("hour", "ts").alias("hour_start"), "violation_type")
+            .agg(F.count("*").alias("total"), F.count_if(is_late).alias("late_total"))
         )
-        return records.writeStream.foreachBatch(self._apply)
 
-    def _apply(self, records: DataFrame, number: int) -> None:
-        """After a stop between the two steps, the first is skipped and the second catches up."""
-        batch, key = stream_batch(number), LOCATION_KEY.names
-        with cached(count_by(records, *key)) as added:
-            weeks = self._counts.partitions_of(added)
-            merged = count_by(self._counts.read(weeks).unionByName(added), *key)
-            self._counts.replace(weeks, merged, batch)
-        self._hotspots.replace(weeks, above_mean(self._counts.read(weeks), ["event_date"]), batch)
 
+class DashboardCounts(LiveCounts):
+    """Count both live sources by date, type and severity; a silent source holds up nothing."""
 
-def _upsert_into(table: VersionedTable, counts: DataFrame, key: StructType) -> DataStreamWriter:
-    """Changed counts overwrite stored ones, so a batch that comes twice does no harm."""
+    KEY = schema_of(event_date=DATE, violation_type=STRING, severity=INT)
+    TOTALS = schema_of(feed_total=LONG, detector_total=LONG)
 
-    def newest(stored: DataFrame, changed: DataFrame) -> DataFrame:
-        return stored.join(changed, key.names, "left_anti").unionByName(changed)
+    def __init__(self, spark: SparkSession, feed_inbox: str, store_path: str, output_path: str):
+        super().__init__(spark, output_path)
+        self._inbox = feed_inbox
+        self._store_path = store_path
 
-    updates = counts.writeStream.outputMode("update")
-    return updates.foreachBatch(lambda changed, _: table.merge(changed, newest))
+    def _counts(self) -> DataFrame:
+        store = watch(self.spark, self._store_path, DETECTED_VIOLATIONS)
+        records = combine(watch_timed_feed(self.spark, self._inbox), store)
+        return DEFAULT_SLICE.of(records).groupBy(*self.KEY.names).agg(*origin_totals())

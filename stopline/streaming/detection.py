@@ -4,16 +4,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from stopline.operators.joins import lookup_side
-from stopline.schemas import CAMERA_IMAGES, OBJECT_DETECTIONS, schema_of
-from stopline.sources.tables import picture_table, with_image_block
+from stopline.operators.hints import lookup_side
+from stopline.schemas import CAMERA_IMAGES, LONG, OBJECT_DETECTIONS, schema_of
+from stopline.sources.tables import findings_table, with_image_block
+from stopline.sources.versioned import VersionedTable
 from stopline.sources.workspace import cached
 from stopline.streaming.live import LiveTable, stream_batch, watch
 from stopline.vision.boxes import CONFIDENCE_THRESHOLD
 from stopline.vision.rules import find_violations
 
 # A row is either a picture or a detection; the other's columns are null.
-ARRIVALS = schema_of(CAMERA_IMAGES, OBJECT_DETECTIONS[1:])
+ARRIVALS = schema_of(CAMERA_IMAGES, OBJECT_DETECTIONS[1:], image_block=LONG)
 
 
 class LiveFindings(LiveTable):
@@ -36,8 +37,10 @@ class LiveFindings(LiveTable):
         self._pictures_inbox = pictures_inbox
         self._detections_inbox = detections_inbox
         self._threshold = threshold
-        self._arrivals = picture_table(spark, f"{output_path}/arrivals", ARRIVALS)
-        self._findings = picture_table(spark, f"{output_path}/findings")
+        self._arrivals = VersionedTable(
+            spark, f"{output_path}/arrivals", ARRIVALS, "image_block", regroup=False
+        )
+        self._findings = findings_table(spark, f"{output_path}/findings")
 
     def read(self) -> DataFrame:
         """The findings that stand, given all that has arrived."""

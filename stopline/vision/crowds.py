@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stopline.functions.geometry import center_point
-from stopline.operators.joins import lookup_side
+from stopline.operators.hints import lookup_side
 from stopline.sources.workspace import materialize
 
 # The most boxes that are ever packed into one row.

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from stopline.functions import pixels
 from stopline.functions.geometry import center_y
 from stopline.functions.labels import CAR, MOTORCYCLE, TRAFFIC_LIGHT, capitalized
-from stopline.operators.joins import lookup_side
+from stopline.operators.hints import lookup_side
 from stopline.vision.boxes import CONFIDENCE_THRESHOLD, as_boxes, is_a, of_class
 
 VEHICLES = (MOTORCYCLE, CAR)

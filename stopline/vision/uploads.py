@@ -1,12 +1,12 @@
-"""Decoding uploaded picture files for the detector."""
+"""Decoding picture files for the detector, from a table of uploads or from a folder."""
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stopline.schemas import BINARY, CAMERA_IMAGES, LONG, STRING, schema_of
 from stopline.vision import png
-from stopline.vision.rasters import Rows, map_rows
+from stopline.vision.rasters import Rows, map_rows, rgb_of
 
 OK, EMPTY, UNREADABLE = "ok", "empty", "unreadable"
 COLOR_SUMS = ("red_sum", "green_sum", "blue_sum")
@@ -36,17 +36,45 @@ def decode(uploads: DataFrame) -> DataFrame:
     return map_rows(as_pictures, _decode_each, DECODED_UPLOADS)
 
 
+def decode_folder(spark: SparkSession, folder: str, location: str | None) -> DataFrame:
+    """The same for the files under `folder`, which Spark's own reader also takes as JPEG.
+
+    A picture's id is a hash of its path, and its time is when the file was last changed.
+    """
+    changed_at = F.col("_metadata.file_modification_time")
+    files = spark.read.load(folder, "image", recursiveFileLookup=True).select(
+        F.xxhash64("image.origin").alias("image_id"),
+        changed_at.alias("captured_at"),
+        changed_at.alias("received_at"),
+        F.lit(location).cast("string").alias("location"),
+        F.col("image.origin").alias("file_name"),
+        "image.width",
+        "image.height",
+        F.col("image.nChannels").alias("channels"),
+        F.col("image.data").alias("pixels"),
+    )
+    return map_rows(files, _reorder_each, DECODED_UPLOADS)
+
+
 def _decode_each(uploads: Rows) -> Rows:
-    return (upload | _decoded(upload["content"]) for upload in uploads)
+    for upload in uploads:
+        try:
+            yield upload | _readable(png.decode(upload["content"] or b""))
+        except ValueError:
+            yield upload | {"status": UNREADABLE if upload["content"] else EMPTY}
+
+
+def _reorder_each(files: Rows) -> Rows:
+    """Spark's reader puts blue first, and gives a file that it can't read no pixels and size -1."""
+    for file in files:
+        if file["pixels"]:
+            yield file | _readable(rgb_of(file)[:, :, ::-1])
+        else:
+            no_picture = dict.fromkeys(("width", "height", "channels", "pixels"))
+            yield file | no_picture | {"status": UNREADABLE}
 
 
-def _decoded(content: bytes | None) -> dict:
-    if not content:
-        return {"status": EMPTY}
-    try:
-        rgb = png.decode(content)
-    except ValueError:
-        return {"status": UNREADABLE}
+def _readable(rgb: np.ndarray) -> dict:
     size = dict(zip(("height", "width", "channels"), rgb.shape))
     sums = dict(zip(COLOR_SUMS, rgb.sum(axis=(0, 1), dtype=np.int64).tolist()))
     return {"status": OK, "content": None, "pixels": rgb.tobytes(), **size, **sums}
