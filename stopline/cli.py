@@ -45,11 +45,13 @@ COMMANDS: dict[str, Callable] = {
     "count-cube": reports.publish_count_cube,
     "chart-records": dashboard.chart_records,
     "chart-cube": dashboard.chart_cube,
+    "map-layers": dashboard.publish_map,
     "export-csv": dashboard.export_csv,
     "export-json": dashboard.export_json,
     "merge-daily-counts": incremental.merge_daily_counts,
     "upsert-records": incremental.upsert_records,
     "backfill-dates": incremental.backfill_dates,
+    "process-uploads": detector.process_uploads,
     "decode-uploads": detector.decode_uploads,
     "import-pictures": detector.import_pictures,
     "detect-objects": detector.detect_objects,

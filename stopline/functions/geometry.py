@@ -21,12 +21,6 @@ def center_y(box: Column) -> Column:
     return (box.y1 + box.y2) / 2
 
 
-def center_point(box: Column) -> Column:
-    """The center, as a box without extent."""
-    x, y = center_x(box), center_y(box)
-    return F.struct(x.alias("x1"), y.alias("y1"), x.alias("x2"), y.alias("y2"))
-
-
 def area(box: Column) -> Column:
     """Width times height, a negative extent counting as 0."""
     return _extent(box.x1, box.x2) * _extent(box.y1, box.y2)
@@ -39,10 +33,14 @@ def shared_area(first: Column, second: Column) -> Column:
     return width * height
 
 
+def share_of(box: Column, part: Column) -> Column:
+    """An area as a share of the box's own. A box under one pixel counts as one pixel."""
+    return part / F.greatest(area(box), F.lit(1.0))
+
+
 def covered_share(box: Column, cover: Column) -> Column:
-    """The part of `box` that `cover` hides. A box under one pixel counts as one pixel."""
-    share = shared_area(box, cover) / F.greatest(area(box), F.lit(1.0))
-    return F.when(_side_by_side(box, cover), 0.0).otherwise(share)
+    """The share of `box` that `cover` hides."""
+    return F.when(_side_by_side(box, cover), 0.0).otherwise(share_of(box, shared_area(box, cover)))
 
 
 def holds_center(outer: Column, inner: Column) -> Column:

@@ -7,7 +7,7 @@ UTC = "UTC"
 MICROS_PER_SECOND = 1_000_000
 
 # The feed's time format: yyyy-MM-dd HH:mm:ss with a fraction of one to six digits.
-FEED_TIME_SHAPE = r"\A\d{4}-\d\d-\d\d \d\d:\d\d:\d\d\.\d{1,6}\z"
+FEED_TIME_SHAPE = r"\A(?!0000)\d{4}-\d\d-\d\d \d\d:\d\d:\d\d\.\d{1,6}\z"
 
 
 def parse_feed_time(text: Column, zone: str = UTC) -> Column:

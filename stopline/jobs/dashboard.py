@@ -1,14 +1,15 @@
-"""Serving the dashboard: its charts and its downloads, for one setting of the filters."""
+"""Serving the dashboard: its charts, its map and its downloads, for one setting of the filters."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from stopline.jobs.reports import read_combined
-from stopline.operators import dashboard
+from stopline.operators import dashboard, maps
 from stopline.operators.counts import TOP_LOCATIONS
 from stopline.operators.dashboard import DEFAULT_SLICE, Slice
 from stopline.schemas import COUNT_CUBE
 from stopline.sources.exports import write_csv, write_json
-from stopline.sources.parquet import read_parquet
+from stopline.sources.parquet import overwrite_each, read_parquet
+from stopline.sources.tables import read_cleaned
 
 
 def chart_records(
@@ -29,6 +30,25 @@ def chart_cube(
     return dashboard.panels(chosen.of(read_parquet(spark, cube_path, COUNT_CUBE)), places)
 
 
+def publish_map(
+    spark: SparkSession, cleaned_path: str, map_path: str, chosen: Slice = DEFAULT_SLICE
+) -> dict[str, DataFrame]:
+    """Replace the map's center, grid and heat layers; records without positions have no map.
+
+    The center is that of all records, so that the map stays put when the filters change.
+    """
+    records = read_cleaned(spark, cleaned_path, schema=None)
+    if not maps.has_positions(records):
+        return {}
+    points = maps.map_points(chosen.of(records))
+    layers = {
+        "center": maps.mean_position(records),
+        "grid": maps.density_grid(points),
+        "heat": maps.heat_surface(points),
+    }
+    return overwrite_each(layers, map_path)
+
+
 def export_csv(
     spark: SparkSession,
     cleaned_path: str,

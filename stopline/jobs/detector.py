@@ -19,6 +19,26 @@ from stopline.vision.rules import find_annotations, find_violations
 KEPT, INSERTED, DELETED = "kept", "inserted", "deleted"
 
 
+def process_uploads(
+    spark: SparkSession,
+    uploads_path: str,
+    model_path: str,
+    labels: Sequence[str],
+    store_path: str,
+    output_path: str,
+    threshold: float = CONFIDENCE_THRESHOLD,
+) -> int:
+    """Run the whole chain from uploaded files to the store; return the number of new violations.
+
+    The pictures, their detections and the evidence copies are left under `output_path`.
+    """
+    pictures, detections = f"{output_path}/pictures", f"{output_path}/detections"
+    decode_uploads(spark, uploads_path, pictures)
+    detect_objects(spark, pictures, model_path, labels, detections, threshold)
+    write_evidence(spark, pictures, detections, f"{output_path}/evidence", threshold)
+    return append_detected(spark, pictures, detections, store_path, threshold)
+
+
 def decode_uploads(spark: SparkSession, uploads_path: str, output_path: str) -> DataFrame:
     """Decode uploaded files into one folder per status, and return every upload's outcome.
 
@@ -95,7 +115,8 @@ def reprocess_findings(
     compared = materialize(with_image_block(_compare(table.read(), found)))
     changed = table.partitions_of(compared.where(F.col("outcome") != KEPT))
     if changed:
-        table.replace(changed, compared.where(table.lies_in(changed) & (F.col("outcome") != DELETED)))
+        stays = table.lies_in(changed) & (F.col("outcome") != DELETED)
+        table.replace(changed, compared.where(stays))
     return compared.select(*FINDING_KEY.names, "outcome", "confidence")
 
 

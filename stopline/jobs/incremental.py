@@ -4,7 +4,6 @@ Each batch reads and rewrites only the folders that it touches, and is published
 name. A job that is stopped and started again continues with the first batch not yet published.
 """
 
-from collections.abc import Iterator
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -12,7 +11,7 @@ from pyspark.sql import functions as F
 
 from stopline.functions.dates import period_start
 from stopline.operators.cleaning import clean, drop_untimed, settle_times
-from stopline.operators.hints import sort_lead
+from stopline.operators.hints import lookup_side, sort_lead
 from stopline.schemas import (
     DATE,
     LONG,
@@ -23,9 +22,11 @@ from stopline.schemas import (
     TIMESTAMP,
     schema_of,
 )
+from stopline.sources.deliveries import MONTH, pending_months, received_month
 from stopline.sources.parquet import read_parquet
 from stopline.sources.tables import dated_records_table
-from stopline.sources.versioned import Batch, Partition, VersionedTable
+from stopline.sources.versioned import Batch, VersionedTable
+from stopline.sources.workspace import materialize
 
 DAILY_KEY = schema_of(event_date=DATE, location=STRING, violation_type=STRING, week=DATE)
 DAILY_COUNTS = schema_of(DAILY_KEY, total=LONG, last_received_at=TIMESTAMP)
@@ -39,25 +40,32 @@ class DailyCounts:
     """Timed records per event_date, location and type, with their latest arrival."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self.table = VersionedTable(spark, path, DAILY_COUNTS, "week")
+        self.table = VersionedTable(spark, path, DAILY_COUNTS, "week", regroup=False)
 
     def read(self) -> DataFrame:
         """The counts over all batches so far."""
         return self.table.read().drop("week")
 
-    def merge(self, delivered: DataFrame, batch: Batch) -> None:
+    @staticmethod
+    def countable(delivered: DataFrame) -> DataFrame:
+        """The cleaned, timed records, cut down to what is counted."""
+        records = drop_untimed(settle_times(clean(delivered)))
+        day = F.to_date("ts").alias("event_date")
+        return records.select(day, "location", "violation_type", "received_at")
+
+    def merge(self, countable: DataFrame, batch: Batch) -> None:
         """Add a batch's records to known keys and insert new keys, unless it was merged before."""
         if self.table.has_applied(batch):
             return
-        ones = drop_untimed(settle_times(clean(delivered))).withColumns(
-            {
-                "event_date": F.to_date("ts"),
-                "week": period_start("ts", "week"),
-                "total": F.lit(1),
-                "last_received_at": F.col("received_at"),
-            }
+        ones = countable.withColumnRenamed("received_at", "last_received_at").withColumns(
+            {"week": period_start("event_date", "week"), "total": F.lit(1)}
+        )
+        weeks = self.table.partitions_of(ones)
+        both = self.table.read(weeks).unionByName(ones)
+        merged = both.groupBy(*DAILY_KEY.names).agg(
+            F.sum("total").alias("total"), F.max("last_received_at").alias("last_received_at")
         )
-        self.table.merge(_add_up(ones), lambda old, new: _add_up(old.unionByName(new)), batch)
+        self.table.replace(weeks, merged, batch)
 
 
 class CurrentRecords:
@@ -68,31 +76,52 @@ class CurrentRecords:
     """
 
     def __init__(self, spark: SparkSession, path: str, quarantine_path: str):
-        self.table = VersionedTable(spark, path, LATEST_VERSIONS, "received_month", regroup=False)
+        self.table = VersionedTable(spark, path, LATEST_VERSIONS, MONTH, regroup=False)
         self._quarantine_path = quarantine_path
 
     def read(self) -> DataFrame:
         """The cleaned records that are not deleted."""
         return clean(self.table.read()).select(*RECORD.names, "received_at")
 
+    @staticmethod
+    def versions(delivered: DataFrame) -> DataFrame:
+        """The delivered rows, cut down to what is stored."""
+        return delivered.select("violation_id", *PRECEDENCE)
+
     def upsert(self, delivered: DataFrame, batch: Batch) -> None:
-        """Insert, update and delete by a batch's rows, and quarantine those without an id."""
+        """Insert, update and delete by a batch's rows, and quarantine those without an id.
+
+        Few ids have rival versions. They are found from the ids alone, so only their rows need to
+        be compared, and only the months that hold one are rewritten.
+        """
         if self.table.has_applied(batch):
             return
         has_id = F.col("violation_id").isNotNull()
         quarantine = f"{self._quarantine_path}/batch={batch.name}.{batch.number}"
         delivered.where(~has_id).write.parquet(quarantine, mode="overwrite")
-        offered = delivered.where(has_id).select("violation_id", *PRECEDENCE)
-        ids = offered.select("violation_id").distinct().hint("shuffle_hash")
-        months = self.table.partitions_of(self.table.read().join(ids, "violation_id", "left_semi"))
-        rivals = self.table.read(months).select(*offered.columns)
-        self.table.replace(months, _winners(rivals.union(offered)), batch)
+
+        offered = self.versions(delivered.where(has_id))
+        contested = materialize(
+            self.table.read()
+            .unionByName(offered, allowMissingColumns=True)
+            .groupBy("violation_id")
+            .agg(F.count("*").alias("rivals"), F.max(MONTH).alias(MONTH))
+            .where(F.col("rivals") > 1)
+            .select(_id_hash(), MONTH)
+        )
+        months = self.table.partitions_of(contested)
+        rows = self.versions(self.table.read(months)).union(offered).select("*", _id_hash())
+        hashes = lookup_side(contested.drop(MONTH), sum(months.values()))
+        unopposed = self.versions(rows.join(hashes, "id_hash", "left_anti"))
+        latest = unopposed.unionByName(_winners(rows.join(hashes, "id_hash", "left_semi")))
+        self.table.replace(months, latest.select("*", received_month()), batch)
 
 
 def merge_daily_counts(spark: SparkSession, raw_path: str, counts_path: str) -> DataFrame:
     """Merge the deliveries that the table of daily counts still lacks into it, month by month."""
     counts = DailyCounts(spark, counts_path)
-    for batch, rows in pending_months(read_parquet(spark, raw_path, RAW_VIOLATIONS), counts.table):
+    delivered = read_parquet(spark, raw_path, RAW_VIOLATIONS)
+    for batch, rows in pending_months(delivered, counts.table, counts.countable):
         counts.merge(rows, batch)
     return counts.read()
 
@@ -102,7 +131,8 @@ def upsert_records(
 ) -> DataFrame:
     """Apply the deliveries that the table of current records still lacks, month by month."""
     records = CurrentRecords(spark, records_path, quarantine_path)
-    for batch, rows in pending_months(read_parquet(spark, raw_path, RAW_VIOLATIONS), records.table):
+    delivered = read_parquet(spark, raw_path, RAW_VIOLATIONS)
+    for batch, rows in pending_months(delivered, records.table, records.versions):
         records.upsert(rows, batch)
     return records.read()
 
@@ -123,8 +153,8 @@ def backfill_dates(
     in_span = _received_within(received_from, received_before)
     delivered = read_parquet(spark, raw_path, RAW_VIOLATIONS).where(in_span)
     offered = settle_times(clean(delivered)).withColumn("event_date", F.to_date("ts"))
-    offered_rows = _rows_per_date(offered)
-    stored_rows = _rows_per_date(table.read(offered_rows).where(in_span))
+    offered_rows = table.partitions_of(offered)
+    stored_rows = table.partitions_of(table.read(offered_rows).where(in_span))
     gaining = [day for day, rows in offered_rows.items() if rows > stored_rows.get(day, 0)]
 
     before = table.read().select("event_date", F.lit(False).alias("after"))
@@ -139,39 +169,16 @@ def backfill_dates(
     )
 
 
-def pending_months(delivered: DataFrame, table: VersionedTable) -> Iterator[tuple[Batch, DataFrame]]:
-    """One batch per month of received_at that `table` hasn't seen in full, oldest first.
-
-    A batch is numbered by its latest arrival, so a month that has grown since yields just the rest.
-    """
-    arrival = F.col("received_at")
-    months = delivered.groupBy(period_start(arrival, "month")).agg(F.max(F.unix_micros(arrival)))
-    for month, latest in sorted(months.collect()):
-        batch = Batch(f"{month:%Y-%m}", latest)
-        seen = table.latest_batch(batch.name)
-        if seen is None or seen < latest:
-            unseen = arrival >= month if seen is None else arrival > F.timestamp_micros(F.lit(seen))
-            yield batch, delivered.where(unseen & (arrival <= F.timestamp_micros(F.lit(latest))))
-
-
-def _add_up(counts: DataFrame) -> DataFrame:
-    return counts.groupBy(*DAILY_KEY.names).agg(
-        F.sum("total").alias("total"), F.max("last_received_at").alias("last_received_at")
-    )
+def _id_hash() -> Column:
+    """Of fixed width, unlike an id. An id that shares a hash by chance simply wins unopposed."""
+    return F.xxhash64("violation_id").alias("id_hash")
 
 
 def _winners(versions: DataFrame) -> DataFrame:
     ids = versions.groupBy(sort_lead("violation_id"), "violation_id")
-    winners = ids.agg(F.max(F.struct(*PRECEDENCE)).alias("winner"))
-    month = period_start("winner.received_at", "month").alias("received_month")
-    return winners.select("violation_id", "winner.*", month)
+    return ids.agg(F.max(F.struct(*PRECEDENCE)).alias("winner")).select("violation_id", "winner.*")
 
 
 def _received_within(first: date | None, end: date | None) -> Column:
     arrival = F.col("received_at")
     return (arrival >= first if first else F.lit(True)) & (arrival < end if end else F.lit(True))
-
-
-def _rows_per_date(records: DataFrame) -> dict[Partition, int]:
-    """One entry per folder of the table, however many records there are."""
-    return dict(records.groupBy("event_date").count().collect())

@@ -51,8 +51,8 @@ def _daily_rates(history: DataFrame, first_day: date) -> DataFrame:
     location's quiet days count as zeros, and days without any feed don't count.
     """
     open_days = history.select("event_date").distinct().agg(_faded_sums(F.lit(1), first_day))
-    locations = history.groupBy("location").agg(_faded_sums(F.col("total"), first_day).alias("seen"))
-    locations = locations.withColumn("open", open_days.scalar())
+    seen = _faded_sums(F.col("total"), first_day).alias("seen")
+    locations = history.groupBy("location").agg(seen).withColumn("open", open_days.scalar())
 
     def both(sums: str) -> Column:
         return sum(F.col(f"{sums}_{kind}") for kind in DAY_KINDS)

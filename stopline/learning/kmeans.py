@@ -50,8 +50,9 @@ def learn_clusters(rows: DataFrame, columns: Sequence[str], k: int, seed: int =
         if len(sample) <= k:
             return Clusters(columns, sample, sample)
         random = np.random.default_rng(seed)
-        starts = [_settle(sample, weights, _spread(sample, weights, k, random)) for _ in range(STARTS)]
-        centers = min(starts, key=lambda start: weights @ _gaps(sample, start).min(axis=1))
+        starts = (_spread(sample, weights, k, random) for _ in range(STARTS))
+        settled = [_settle(sample, weights, start) for start in starts]
+        centers = min(settled, key=lambda start: weights @ _gaps(sample, start).min(axis=1))
         return _refine(points, columns, centers)
 
 
@@ -102,11 +103,11 @@ def _settle(sample: np.ndarray, weights: np.ndarray, centers: np.ndarray) -> np.
 def _refine(points: DataFrame, columns: Sequence[str], centers: np.ndarray) -> Clusters:
     """Lloyd passes on all points. The sample is part of them, so the first empties no cluster."""
     weight = F.col("weight")
-    aggregates = [F.sum(weight * F.col(name)) for name in ("squared_distance", *columns)]
+    sums = [F.sum(weight * F.col(name)) for name in ("squared_distance", *columns)]
     clusters = None
     for _ in range(MAX_PASSES):
         centers = np.array(sorted(centers.tolist()))
-        groups = _assign(points, columns, centers).groupBy("cluster").agg(F.sum(weight), *aggregates)
+        groups = _assign(points, columns, centers).groupBy("cluster").agg(F.sum(weight), *sums)
         table = np.array(sorted(groups.collect()))
         if len(table) < len(centers):
             break

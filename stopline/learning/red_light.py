@@ -1,7 +1,7 @@
 """A red-light test learned from people's verdicts.
 
-The fixed thresholds take amber for red, and miss dim lamps and all lamps in gray pictures. A shallow
-decision tree over the color and its ratios can tell these apart.
+The fixed thresholds take amber for red, and miss dim lamps and all lamps in gray pictures. A
+shallow decision tree over the color and its ratios can tell these apart.
 """
 
 from datetime import date

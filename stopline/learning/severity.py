@@ -8,7 +8,7 @@ arrays in memory, so there can be any number of locations; an unseen value adds
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stopline.operators.cleaning import MAX_SEVERITY, MIN_SEVERITY, is_rated
@@ -16,13 +16,12 @@ from stopline.operators.hints import lookup_side
 from stopline.sources.workspace import materialize
 
 # From general to specific: the offense and vehicle, the time of day for that offense, the place.
-TERMS = (
+GENERAL_TERMS = (
     ("violation_type",),
     ("violation_type", "vehicle_type"),
     ("violation_type", "hour_of_day"),
-    ("location",),
 )
-FEATURES = tuple(dict.fromkeys(name for term in TERMS for name in term))
+TERMS = (*GENERAL_TERMS, ("location",))
 MIDDLE = (MIN_SEVERITY + MAX_SEVERITY) / 2
 # The number of records that an effect of 0 counts for.
 EFFECT_PRIOR = 10
@@ -38,18 +37,18 @@ class SeverityModel:
 
     @classmethod
     def learn(cls, rated: DataFrame) -> "SeverityModel":
-        """Fit on records with a severity. They are reduced once, and the terms read the sums."""
-        cells = materialize(
-            rated.withColumn("hour_of_day", F.hour("ts"))
-            .groupBy(*FEATURES)
-            .agg(F.count("*").alias("records"), F.sum("severity").alias("severity_sum"))
-        )
-        unexplained = F.sum(F.col("severity_sum") - F.col("records") * F.col("estimate"))
+        """Fit on records with a severity, in one pass for the general terms and one for places."""
+        ones = rated.withColumns({"hour_of_day": F.hour("ts"), "records": F.lit(1)})
+        features = sorted({name for term in GENERAL_TERMS for name in term})
+        sums = [F.sum(name).alias(name) for name in ("records", "severity")]
+        cells = materialize(ones.groupBy(*features).agg(*sums))
+
+        unexplained = F.sum(F.col("severity") - F.col("records") * F.col("estimate"))
         effect = F.round(unexplained / (F.sum("records") + EFFECT_PRIOR), DECIMALS)
         model = cls()
         for term in TERMS:
-            groups = model._estimate(cells).groupBy(F.struct(*term).alias("term"))
-            effects = materialize(groups.agg(effect.alias("effect")))
+            rows = model._estimate(cells if term in GENERAL_TERMS else ones)
+            effects = materialize(rows.groupBy(_key(term)).agg(effect.alias("effect")))
             model = cls((*model.effects, lookup_side(effects)))
         return model
 
@@ -60,11 +59,10 @@ class SeverityModel:
         return estimated.select(*records.columns, nearest.cast("int").alias("predicted_severity"))
 
     def _estimate(self, rows: DataFrame) -> DataFrame:
-        """Terms are joined as structs, in which a null value matches itself."""
         rows = rows.withColumn("estimate", F.lit(MIDDLE))
         for term, effects in zip(TERMS, self.effects):
             rows = (
-                rows.withColumn("term", F.struct(*term))
+                rows.select("*", _key(term))
                 .join(effects, "term", "left")
                 .withColumn("estimate", F.col("estimate") + F.coalesce("effect", F.lit(0.0)))
                 .drop("term", "effect")
@@ -76,3 +74,8 @@ def predict_unseen(records: DataFrame, train_before: date) -> DataFrame:
     """Learn from the rated records received before `train_before`, and predict all the others."""
     trains = F.coalesce(is_rated() & (F.col("received_at") < train_before), F.lit(False))
     return SeverityModel.learn(records.where(trains)).predict(records.where(~trains))
+
+
+def _key(term: tuple[str, ...]) -> Column:
+    """A hash is of fixed width however long a name is, and lets a null value match itself."""
+    return F.xxhash64(*term).alias("term")

@@ -109,9 +109,9 @@ def csv_report(sliced: DataFrame) -> DataFrame:
 
 def json_report(sliced: DataFrame) -> DataFrame:
     """The same for the JSON export, which gives the time and the date in epoch milliseconds."""
-    in_millis = {name: F.unix_millis(F.col(name).cast("timestamp")) for name in ("ts", "event_date")}
-    report = csv_report(sliced).withColumns(in_millis)
-    return report.withColumnsRenamed({"ts": "ts_ms", "event_date": "date_ms"})
+    names = {"ts": "ts_ms", "event_date": "date_ms"}
+    in_millis = {name: F.unix_millis(F.col(name).cast("timestamp")) for name in names}
+    return csv_report(sliced).withColumns(in_millis).withColumnsRenamed(names)
 
 
 def _per_view(cells: DataFrame, views: DataFrame) -> DataFrame:

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# About 100 MB of the narrow rows that are looked up in this library.
+# The rows that are looked up in this library are a few numbers each, so this is at most 100 MB.
 BROADCAST_ROWS = 1_000_000
 
 
@@ -14,7 +14,21 @@ def lookup_side(narrow: DataFrame, rows: int | None = None) -> DataFrame:
     would broadcast pictures that take fifty times as much memory as disk.
     """
     rows = narrow.count() if rows is None else rows
-    return F.broadcast(narrow) if rows <= BROADCAST_ROWS else narrow.hint("shuffle_hash")
+    return F.broadcast(narrow) if is_small(rows) else narrow.hint("shuffle_hash")
+
+
+def is_small(rows: int) -> bool:
+    """Whether this many narrow rows may be sent to every executor."""
+    return rows <= BROADCAST_ROWS
+
+
+def spread(scanned: DataFrame, key: str) -> DataFrame:
+    """Deal rows out by a unique `key` if their files make too few tasks to fill the cluster.
+
+    This is for work per row that far outweighs a shuffle. A large input is left as it lies.
+    """
+    cores = scanned.sparkSession.sparkContext.defaultParallelism
+    return scanned.repartition(cores, key) if scanned.rdd.getNumPartitions() < cores else scanned
 
 
 def computed_once(costly: Column | str) -> Column:

@@ -60,7 +60,8 @@ def ranked_hotspots(records: DataFrame) -> DataFrame:
 def segment_hotspots(records: DataFrame) -> DataFrame:
     """The hotspots of each violation type, day type and three-hour window."""
     segment = ("violation_type", "day_type", "hour_window")
-    return above_mean(count_by(with_time_slot(drop_untimed(records)), *segment, "location"), segment)
+    totals = count_by(with_time_slot(drop_untimed(records)), *segment, "location")
+    return above_mean(totals, segment)
 
 
 def weekly_persistence(records: DataFrame) -> DataFrame:

@@ -25,7 +25,8 @@ def check_csv_lines(lines: DataFrame) -> DataFrame:
     because Spark's CSV reader doesn't say how many a line had.
     """
     line, width = F.col("line_text"), F.size("fields")
-    pieces = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(FIELD_PATTERN))
+    by_pattern = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(FIELD_PATTERN))
+    pieces = F.when(line.contains('"'), by_pattern).otherwise(F.split(line, ","))
     split = lines.where(F.col("line_no") != 1).withColumn("fields", computed_once(pieces))
     fields = {name: _unquoted(F.get("fields", at)) for at, name in enumerate(TEXT_RECORD.names)}
     severity_text = F.col("severity")

@@ -1,8 +1,12 @@
-"""Ranks over all rows, without sending all rows to one task."""
+"""Ranks and row numbers over groups of any size, without sending a group to one task."""
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from stopline.sources.workspace import materialize
+
 
 def standings(rows: DataFrame, score: str) -> DataFrame:
     """One row per distinct value of a positive integer `score`, to be joined back on it.
@@ -27,3 +31,28 @@ def standings(rows: DataFrame, score: str) -> DataFrame:
         (F.sum("rows").over(so_far) - F.col("rows") + 1).alias("rank"),
         F.sum("points").over(so_far).alias("score_so_far"),
     ).where(F.col(score).isNotNull())
+
+
+def numbered(
+    rows: DataFrame, within: Sequence[str], order: Sequence[Column | str], name: str
+) -> tuple[DataFrame, int]:
+    """Add `name`, each row's place in its group from 0. Also gives the size of the largest group.
+
+    The rows are sorted by ranges, numbered within each range, and shifted by the rows that their
+    group has in the ranges before. Ties fall in any order, which is then fixed by storing it.
+    """
+    ranges = materialize(
+        rows.withColumn("order", F.struct(*order))
+        .repartitionByRange(*within, "order")
+        .sortWithinPartitions(*within, "order")
+        .withColumns({"range": F.spark_partition_id(), name: F.monotonically_increasing_id()})
+        .drop("order")
+    )
+    so_far = F.sum(F.count("*")).over(Window.partitionBy(*within).orderBy("range"))
+    ends = materialize(
+        ranges.groupBy(*within, "range").agg(so_far.alias("end"), F.max(name).alias("last"))
+    )
+    (largest,) = ends.agg(F.max("end")).first()
+    place = F.col("end") - 1 - (F.col("last") - F.col(name))
+    placed = ranges.join(ends.hint("shuffle_hash"), [*within, "range"]).withColumn(name, place)
+    return placed.select(*rows.columns, name), largest or 0

@@ -91,7 +91,7 @@ def _feed_moments(feed: DataFrame, reach: int) -> DataFrame:
 
 
 def _probes(detected: DataFrame, reach: int) -> DataFrame:
-    """Three rows per distinct record: just before its range, at its time, and at the range's end."""
+    """Three rows per distinct record: just before its range, at its time and at the range's end."""
     records = _comparable(detected, list(FEED_TYPE_OF))
     distinct = records.select("violation_id", "ts", "location", "violation_type").distinct()
     feed_types = F.create_map(*[F.lit(name) for pair in FEED_TYPE_OF.items() for name in pair])

@@ -29,7 +29,8 @@ def peak_windows(records: DataFrame) -> DataFrame:
     window_total = F.sum("total").over(Window.partitionBy("day_type", "hour_window"))
     peaks = (
         cells.withColumn("day_total", day_total)
-        .withColumn("slot", F.struct("hour_window", (window_total / F.col("day_total")).alias("share")))
+        .withColumn("share", window_total / F.col("day_total"))
+        .withColumn("slot", F.struct("hour_window", "share"))
         .groupBy("violation_type", "day_type")
         .agg(
             F.sum("total").alias("type_total"),

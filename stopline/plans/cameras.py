@@ -35,7 +35,8 @@ RIDERS_SQL = f"""(
 FROM (SELECT *,
         (SELECT count(*) FROM {BOXES_SQL} AS b
          WHERE {SAME_SCENE_SQL} AND b.object_class = 'motorcycle'
-           AND a.center_x BETWEEN b.x1 AND b.x2 AND a.center_y BETWEEN b.y1 AND b.y2) AS motorcycles,
+           AND a.center_x BETWEEN b.x1 AND b.x2
+           AND a.center_y BETWEEN b.y1 AND b.y2) AS motorcycles,
         (SELECT coalesce(max({SHARED_AREA_SQL}), 0) FROM {BOXES_SQL} AS b
          WHERE {SAME_SCENE_SQL} AND b.object_class = 'helmet') / greatest(area, 1) AS helmet_overlap
       FROM {BOXES_SQL} AS a WHERE object_class = 'person')
@@ -131,7 +132,8 @@ rivaled AS (
           AND {SHARED_AREA_SQL} > (a.area + b.area - {SHARED_AREA_SQL}) / 2), []) AS rivals
     FROM queue AS a),
 decided AS (
-    SELECT image_id, det_index, object_class, turn, NULL::INT AS suppressed_by, [det_index] AS winners
+    SELECT image_id, det_index, object_class, turn,
+           NULL::INT AS suppressed_by, [det_index] AS winners
     FROM queue WHERE turn = 1
     UNION ALL
     SELECT box.image_id, box.det_index, box.object_class, box.turn,
@@ -139,7 +141,8 @@ decided AS (
            CASE WHEN list_has_any(rivals, winners) THEN winners ELSE winners || [box.det_index] END
     FROM decided JOIN rivaled AS box USING (image_id, object_class)
     WHERE box.turn = decided.turn + 1)
-SELECT image_id, det_index, object_class, suppressed_by IS NULL AS kept, suppressed_by FROM decided"""
+SELECT image_id, det_index, object_class, suppressed_by IS NULL AS kept, suppressed_by
+FROM decided"""
 
 
 def sample_light_colors(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -201,6 +204,19 @@ DETECT_VIOLATIONS_JOB_SQL = f"""
 SELECT * EXCLUDE (threshold_pct) FROM {FINDINGS_SQL} WHERE threshold_pct = 35"""
 
 
+def violations_without_extra_boxes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The violations that stand when an object that was boxed several times counts only once."""
+    pictures, detections = inputs.scenes(spark, data_dir)
+    return rules.find_violations(pictures, suppression.without_duplicates(detections))
+
+
+VIOLATIONS_WITHOUT_EXTRA_BOXES_SQL = f"""
+WITH remaining AS (
+    FROM object_detections
+    ANTI JOIN (FROM ({SUPPRESS_OVERLAPPING_BOXES_SQL}) WHERE NOT kept) USING (image_id, det_index))
+FROM (WITH object_detections AS (FROM remaining) {DETECT_VIOLATIONS_JOB_SQL})"""
+
+
 def annotation_boxes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The captioned boxes to draw on each picture: its violations and its red light."""
     return rules.find_annotations(*inputs.scenes(spark, data_dir))

@@ -4,7 +4,8 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stopline.jobs.dashboard import chart_records
+from stopline.jobs.dashboard import chart_cube, chart_records
+from stopline.jobs.reports import write_count_cube
 from stopline.operators import counts, dashboard
 from stopline.operators.dashboard import DEFAULT_SLICE, Slice
 from stopline.plans import inputs
@@ -23,10 +24,11 @@ WINTER_SLICE = Slice(
 
 DEFAULT_SLICE_SQL = f"(FROM {COMBINED_SQL} WHERE ts IS NOT NULL AND severity BETWEEN 1 AND 5)"
 
-WINTER_SLICE_SQL = f"""(
-FROM {DEFAULT_SLICE_SQL}
-WHERE violation_type IN ('Speeding', 'No Helmet', 'Red Light Jumping') AND severity >= 3
-  AND event_date BETWEEN DATE '2024-12-01' AND DATE '2025-01-31')"""
+IN_WINTER_SQL = """
+violation_type IN ('Speeding', 'No Helmet', 'Red Light Jumping') AND severity >= 3
+AND event_date BETWEEN DATE '2024-12-01' AND DATE '2025-01-31'"""
+
+WINTER_SLICE_SQL = f"(FROM {DEFAULT_SLICE_SQL} WHERE {IN_WINTER_SQL})"
 
 VIEW_SLICES_SQL = f"""(
 FROM dashboard_views JOIN {COMBINED_SQL}
@@ -115,13 +117,24 @@ def dashboard_panels_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return chart_records(spark, cleaned_path, inputs.path_of(data_dir, STORE))
 
 
-DASHBOARD_PANELS_JOB_SQL = f"""
-SELECT panel, item, count(*) AS total FROM (SELECT {PANEL_ITEMS_SQL} FROM {DEFAULT_SLICE_SQL})
-GROUP BY ALL
+PANELS_SQL = f"""
+SELECT panel, item, count(*) AS total FROM (SELECT {PANEL_ITEMS_SQL} FROM sliced) GROUP BY ALL
 UNION ALL (
-    SELECT 'top_locations', location, count(*) AS total FROM {DEFAULT_SLICE_SQL}
+    SELECT 'top_locations', location, count(*) AS total FROM sliced
     WHERE location IS NOT NULL GROUP BY ALL ORDER BY total DESC, location LIMIT 5)"""
 
+DASHBOARD_PANELS_JOB_SQL = f"WITH sliced AS {DEFAULT_SLICE_SQL} {PANELS_SQL}"
+
+
+def dashboard_cube_panels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The four charts of the winter slice, answered from the stored count cube alone."""
+    cube_path = fresh_folder(spark, "cube")
+    write_count_cube(inputs.combined(spark, data_dir), cube_path)
+    return chart_cube(spark, cube_path, WINTER_SLICE)
+
+
+DASHBOARD_CUBE_PANELS_SQL = f"WITH sliced AS {WINTER_SLICE_SQL} {PANELS_SQL}"
+
 
 def saved_view_panels(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hour, weekday and type charts of all saved views."""

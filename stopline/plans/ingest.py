@@ -23,7 +23,7 @@ CSV_FIELDS_SQL = """(
 WITH masked AS (
     SELECT *, array_to_string(list_transform(
         string_split(line_text, '"'),
-        lambda part, n: CASE WHEN n % 2 = 0 THEN replace(part, ',', chr(1)) ELSE part END), '"') AS text
+        lambda part, n: if(n % 2 = 0, replace(part, ',', chr(1)), part)), '"') AS text
     FROM violation_csv_lines WHERE line_no <> 1),
 split AS (
     SELECT *, list_transform(string_split(text, ','), lambda field: nullif(replace(
@@ -49,7 +49,8 @@ FROM {CSV_FIELDS_SQL} WHERE trim(line_text) <> ''"""
 
 def ingest_csv_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cleaned table that is published from the CSV files."""
-    return ingest.ingest_csv(spark, _restored_drops(spark, data_dir), fresh_folder(spark, "cleaned"))
+    csv_path = _restored_drops(spark, data_dir)
+    return ingest.ingest_csv(spark, csv_path, fresh_folder(spark, "cleaned"))
 
 
 INGEST_CSV_JOB_SQL = f"SELECT {CLEANED_COLUMNS_SQL} FROM {CSV_FIELDS_SQL} WHERE {VALID_TYPE_SQL}"

@@ -93,6 +93,7 @@ VALID_TYPE_SQL = "violation_type IN ('Speeding', 'Red Light', 'No Helmet', 'Wron
 
 FEED_TIME_SQL = r"""
 CASE WHEN regexp_full_match(ts_text, '\d{4}-\d\d-\d\d ([01]\d|2[0-3]):\d\d:\d\d\.\d{1,6}')
+      AND ts_text NOT LIKE '0000%'
      THEN try_cast(ts_text AS TIMESTAMP) END"""
 
 RECORD_COLUMNS_SQL = "violation_id, ts, location, violation_type, vehicle_type, severity"

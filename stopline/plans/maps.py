@@ -2,10 +2,14 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from stopline.jobs import ingest
+from stopline.jobs.dashboard import publish_map
 from stopline.operators import maps
 from stopline.operators.zones import dense_zones
 from stopline.plans import inputs
-from stopline.plans.inputs import FEED_SQL, POINTS_SQL
+from stopline.plans.dashboard import IN_WINTER_SQL, WINTER_SLICE
+from stopline.plans.inputs import FEED_SQL, POINTS_SQL, RAW
+from stopline.sources.workspace import fresh_folder
 
 
 def map_center(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -26,10 +30,22 @@ def map_density_grid(spark: SparkSession, data_dir: str) -> DataFrame:
     return maps.density_grid(inputs.points(spark, data_dir))
 
 
-MAP_DENSITY_GRID_SQL = f"""
+GRID_CELLS_SQL = f"""
 SELECT cells_per_degree, floor(latitude * cells_per_degree)::BIGINT AS cell_lat,
        floor(longitude * cells_per_degree)::BIGINT AS cell_lon, count(*) AS total
-FROM (SELECT *, unnest([8, 32, 128, 512]) AS cells_per_degree FROM {POINTS_SQL}) GROUP BY ALL"""
+FROM (SELECT *, unnest([8, 32, 128, 512]) AS cells_per_degree FROM {POINTS_SQL})"""
+
+MAP_DENSITY_GRID_SQL = f"{GRID_CELLS_SQL} GROUP BY ALL"
+
+
+def map_layers_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The grid layer of the winter slice's map, as it was published from the cleaned table."""
+    folder = fresh_folder(spark, "map")
+    ingest.clean_feed(spark, inputs.path_of(data_dir, RAW), f"{folder}/cleaned")
+    return publish_map(spark, f"{folder}/cleaned", f"{folder}/layers", WINTER_SLICE)["grid"]
+
+
+MAP_LAYERS_JOB_SQL = f"{GRID_CELLS_SQL} WHERE {IN_WINTER_SQL} GROUP BY ALL"
 
 
 def map_heat_surface(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,7 +77,8 @@ reached AS (
     SELECT *, [cell_lat, cell_lon] AS origin FROM dense
     UNION
     SELECT dense.*, origin FROM reached JOIN dense
-      ON abs(dense.cell_lat - reached.cell_lat) <= 1 AND abs(dense.cell_lon - reached.cell_lon) <= 1)
+      ON abs(dense.cell_lat - reached.cell_lat) <= 1
+     AND abs(dense.cell_lon - reached.cell_lon) <= 1)
 SELECT cell_lat, cell_lon, total, zone[1] AS zone_lat, zone[2] AS zone_lon,
        count(*) OVER (PARTITION BY zone) AS zone_cells,
        (sum(total) OVER (PARTITION BY zone))::BIGINT AS zone_total
@@ -69,5 +86,5 @@ FROM (SELECT cell_lat, cell_lon, total, min(origin) AS zone FROM reached GROUP B
 
 
 def sample_map_points(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A weighted sample of up to twenty violations per map cell, which keeps quiet areas visible."""
+    """A weighted sample of up to twenty violations per map cell, so that quiet areas show too."""
     return maps.sample_per_cell(inputs.points(spark, data_dir))

@@ -54,7 +54,8 @@ def reports_without_detector(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 REPORTS_WITHOUT_DETECTOR_SQL = f"""
-SELECT violation_type, count(*) AS total, 0::BIGINT AS detector_total FROM {FEED_SQL} GROUP BY ALL"""
+SELECT violation_type, count(*) AS total, 0::BIGINT AS detector_total
+FROM {FEED_SQL} GROUP BY ALL"""
 
 
 def combine_local_time_feed(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -101,7 +102,8 @@ def source_coverage_by_location(spark: SparkSession, data_dir: str) -> DataFrame
 SOURCE_COVERAGE_BY_LOCATION_SQL = f"""
 WITH keyed AS (
     SELECT *, count(*) OVER (PARTITION BY location) AS uses,
-           translate(location, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ -', 'abcdefghijklmnopqrstuvwxyz__') AS plain
+           translate(location, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ -', 'abcdefghijklmnopqrstuvwxyz__')
+               AS plain
     FROM {COMBINED_SQL})
 SELECT nullif(trim(regexp_replace(plain, '_+', '_', 'g'), '_'), '') AS location_key,
        count(*) FILTER (origin = 'feed') AS feed_total,
@@ -127,5 +129,5 @@ JOIN {FEED_SQL} AS fed
                                                    WHEN 'Red Light Jumping' THEN 'Red Light' END
  AND abs(epoch_us(fed.ts) - epoch_us(seen.ts)) <= 300000000
 WINDOW same AS (PARTITION BY seen.violation_id, seen.ts, seen.location, seen.violation_type)
-QUALIFY row_number() OVER (
-    same ORDER BY abs(epoch_us(fed.ts) - epoch_us(seen.ts)), fed.ts, fed.violation_id NULLS LAST) = 1"""
+QUALIFY 1 = row_number() OVER (
+    same ORDER BY abs(epoch_us(fed.ts) - epoch_us(seen.ts)), fed.ts, fed.violation_id NULLS LAST)"""

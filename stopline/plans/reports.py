@@ -113,7 +113,7 @@ def core_reports_job(spark: SparkSession, data_dir: str) -> DataFrame:
     written["xtab_type_by_hour"] = written["xtab_type_by_hour"].select(
         "violation_type", F.posexplode(F.array(*counts.HOUR_COLUMNS)).alias("hour_of_day", "total")
     )
-    items = {name: rows.withColumnRenamed(rows.columns[0], "item") for name, rows in written.items()}
+    items = {name: rows.toDF("item", *rows.columns[1:]) for name, rows in written.items()}
     return _stack(items, schema_of(report=STRING, item=STRING, hour_of_day=INT, total=LONG))
 
 
@@ -146,8 +146,8 @@ FROM ({COUNT_BY_WINDOW_SQL})
 UNION ALL SELECT 'violations_by_daytype', day_type, NULL, total FROM ({COUNT_BY_DAYTYPE_SQL})
 UNION ALL SELECT 'type_vs_timewindow', * FROM ({TYPE_BY_WINDOW_SQL})
 UNION ALL SELECT 'violations_by_location', location, NULL, total FROM places
-UNION ALL
-SELECT 'hotspots', location, NULL, total FROM places WHERE total > (SELECT avg(total) FROM places)"""
+UNION ALL SELECT 'hotspots', location, NULL, total FROM places
+WHERE total > (SELECT avg(total) FROM places)"""
 
 
 def build_count_cube(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -91,8 +91,8 @@ WITH rules AS (
     HAVING (location IS NOT NULL OR grouping(location) = 1)
        AND (vehicle_type IS NOT NULL OR grouping(vehicle_type) = 1)),
 based AS (
-    SELECT *,
-           sum(support) OVER (PARTITION BY location, vehicle_type, day_type, hour_window) AS matching,
+    SELECT *, sum(support) OVER (PARTITION BY location, vehicle_type, day_type, hour_window)
+               AS matching,
            max(support) OVER (PARTITION BY violation_type) AS of_type,
            (SELECT count(*) FROM {TIMED_FEED_SQL}) AS everything
     FROM rules)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stopline.functions.timestamps import iso_text
-from stopline.schemas import DETECTED_VIOLATIONS, FINDING_KEY
+from stopline.schemas import DETECTED_VIOLATIONS, FINDING_KEY, STRING, schema_of
 from stopline.session import use_utc
 from stopline.sources.files import Files
 from stopline.sources.parquet import empty_table
@@ -15,6 +15,8 @@ from stopline.sources.workspace import cached
 APPEND_PREFIX = "append-"
 # Each append keeps the keys of its findings here. The underscore hides them from Parquet readers.
 LEDGER = "_ledger/keys"
+# Some batches name their time text as the CSV header does.
+STORED_COLUMNS = schema_of(DETECTED_VIOLATIONS, Timestamp=STRING)
 
 
 def read_store(spark: SparkSession, path: str) -> DataFrame:
@@ -25,7 +27,13 @@ def read_store(spark: SparkSession, path: str) -> DataFrame:
     """
     if not Files(spark, path).exists(path):
         return empty_table(spark, DETECTED_VIOLATIONS)
-    return use_utc(spark).read.schema(DETECTED_VIOLATIONS).parquet(path, recursiveFileLookup=True)
+    reader = use_utc(spark).read.schema(STORED_COLUMNS)
+    return as_store_records(reader.parquet(path, recursiveFileLookup=True))
+
+
+def as_store_records(stored: DataFrame) -> DataFrame:
+    """Rows that were read with STORED_COLUMNS, in the six record columns."""
+    return stored.withColumn("ts_text", F.coalesce("ts_text", "Timestamp")).drop("Timestamp")
 
 
 def append_findings(findings: DataFrame, path: str) -> int:

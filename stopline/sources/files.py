@@ -1,5 +1,9 @@
 """File operations through Hadoop's API, so that a path may lie on any storage that Spark reads."""
 
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import SparkSession
 
 
@@ -7,8 +11,7 @@ class Files:
     """The file system that holds `root`."""
 
     def __init__(self, spark: SparkSession, root: str):
-        self._jvm = spark._jvm
-        self._path = getattr(self._jvm, "org.apache.hadoop.fs.Path")
+        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._system = self._path(root).getFileSystem(spark._jsc.hadoopConfiguration())
 
     def exists(self, path: str) -> bool:
@@ -49,6 +52,21 @@ class Files:
         if not self._system.rename(self._path(staged), self._path(final)):
             raise OSError(f"could not rename {staged} to {final}")
 
+    @contextmanager
+    def temporary_folder(self, parent: str, purpose: str) -> Iterator[str]:
+        """Make a folder of a new name under `parent`, and remove it again after the block."""
+        folder = unused_path(parent, purpose)
+        self.make_folder(folder)
+        try:
+            yield folder
+        finally:
+            self._system.delete(self._path(folder), True)
+
+
+def unused_path(parent: str, purpose: str) -> str:
+    """A path under `parent` that nothing has used yet."""
+    return f"{parent.rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
+
 
 def is_hidden(name: str) -> bool:
     """Whether Spark's readers pass over a file or folder of this name."""

@@ -1,7 +1,9 @@
 """Plain Parquet tables."""
 
+import re
 from collections.abc import Mapping
 from concurrent.futures import ThreadPoolExecutor
+from urllib.parse import unquote
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -10,6 +12,8 @@ from pyspark.sql.types import StructType
 
 from stopline.session import use_utc
 
+GLOB_CHARACTER = re.compile(r"[\\*?{}\[\]]")
+
 
 def read_parquet(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
     """A Parquet file or folder, with the columns of `schema` or else those that it stores."""
@@ -19,6 +23,13 @@ def read_parquet(spark: SparkSession, path: str, schema: StructType | None = Non
     return reader.schema(schema).parquet(path).select(*schema.names)
 
 
+def read_files(uris: DataFrame, schema: StructType) -> DataFrame:
+    """The rows of the files that a column of _metadata.file_path values names, each file once."""
+    spark = uris.sparkSession
+    paths = [GLOB_CHARACTER.sub(r"\\\g<0>", unquote(uri)) for (uri,) in uris.distinct().collect()]
+    return spark.read.schema(schema).parquet(*paths) if paths else empty_table(spark, schema)
+
+
 def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
     """No rows, in a form that the optimizer drops from unions and joins."""
     columns = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from stopline.functions.numbers import floor_div
 from stopline.schemas import DATE, FINDING, LONG, POSITION, RECORD, TIMESTAMP, schema_of
@@ -20,12 +21,15 @@ def dated_records_table(spark: SparkSession, path: str) -> VersionedTable:
     return VersionedTable(spark, path, schema, "event_date")
 
 
-def read_cleaned(spark: SparkSession, path: str) -> DataFrame:
-    """The cleaned records at `path`, whether they were written in one go or date by date."""
+def read_cleaned(spark: SparkSession, path: str, schema: StructType | None = RECORD) -> DataFrame:
+    """The cleaned records at `path`, whether they were written in one go or date by date.
+
+    Without a `schema` they have the columns that are stored, which may include positions.
+    """
     dated = dated_records_table(spark, path)
-    if dated.exists():
-        return dated.read().select(*RECORD.names)
-    return read_parquet(spark, path, RECORD)
+    if not dated.exists():
+        return read_parquet(spark, path, schema)
+    return dated.read() if schema is None else dated.read().select(*schema.names)
 
 
 def findings_table(spark: SparkSession, path: str) -> VersionedTable:

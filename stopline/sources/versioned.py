@@ -45,8 +45,8 @@ class VersionedTable:
     files, and the list also records the batch, which makes retries harmless. There is one writer
     at a time.
 
-    Rows are regrouped by partition before they are written. Turn `regroup` off for heavy rows of
-    which a task holds only a few partitions anyway.
+    Rows are regrouped by partition before they are written, for few and full files. Turn `regroup`
+    off to save that shuffle where a change has many rows but touches only a few partitions.
     """
 
     def __init__(
@@ -90,9 +90,9 @@ class VersionedTable:
         """The highest number that was applied under `name`, if any."""
         return self._current().batches.get(name)
 
-    def partitions_of(self, rows: DataFrame) -> list[Partition]:
-        """The partitions that `rows` belong to: one value per folder, however many rows."""
-        return [value for (value,) in rows.select(self._partition).distinct().collect()]
+    def partitions_of(self, rows: DataFrame) -> dict[Partition, int]:
+        """How many of `rows` belong to each partition: one entry per folder, however many rows."""
+        return dict(rows.groupBy(self._partition).count().collect())
 
     def lies_in(self, partitions: Collection[Partition]) -> Column:
         """Whether a row belongs to one of `partitions`."""
@@ -141,6 +141,19 @@ class VersionedTable:
         self._files.write_bytes(staged, json.dumps(asdict(version)).encode())
         self._files.publish(staged, self._version_file(version.number))
 
+    def superseded_folders(self) -> list[str]:
+        """The folders that the current rows no longer use, asked for while no change is under way.
+
+        The table never deletes them, since a slow reader may still be on an earlier version.
+        """
+        writes = self._current().writes
+        return [
+            f"{self._data}/{write}/{name}"
+            for write in self._files.names_in(self._data)
+            for name in self._files.names_in(f"{self._data}/{write}")
+            if write not in writes.get(name, ())
+        ]
+
     def _current(self) -> _Version:
         number = self._latest_number()
         if number == 0:

@@ -1,12 +1,13 @@
 """Intermediate results, kept where they outlive an executor."""
 
 import tempfile
-import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from stopline.sources.files import Files, unused_path
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 
@@ -24,7 +25,13 @@ def shared_folder(spark: SparkSession) -> str:
 
 def fresh_folder(spark: SparkSession, purpose: str) -> str:
     """A path in the shared folder that nothing has used yet."""
-    return f"{shared_folder(spark).rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
+    return unused_path(shared_folder(spark), purpose)
+
+
+def scratch_folder(spark: SparkSession, purpose: str) -> AbstractContextManager[str]:
+    """A new folder in the shared folder, for the length of a block."""
+    parent = shared_folder(spark)
+    return Files(spark, parent).temporary_folder(parent, purpose)
 
 
 def materialize(rows: DataFrame) -> DataFrame:

@@ -27,7 +27,7 @@ class BurstAlerts(LiveTable):
     def __init__(self, spark: SparkSession, feed_inbox: str, output_path: str):
         super().__init__(spark, output_path)
         self._inbox = feed_inbox
-        self._runs = VersionedTable(spark, f"{output_path}/runs", RUNS, "week")
+        self._runs = VersionedTable(spark, f"{output_path}/runs", RUNS, "week", regroup=False)
         self._alerts = VersionedTable(spark, f"{output_path}/alerts", RUNS, "week")
 
     def read(self) -> DataFrame:

@@ -8,10 +8,13 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
 from stopline.functions.dates import period_start
+from stopline.operators.cleaning import fill_missing
 from stopline.operators.combining import combine, origin_totals
 from stopline.operators.dashboard import DEFAULT_SLICE
-from stopline.schemas import DATE, DETECTED_VIOLATIONS, INT, LONG, STRING, TIMESTAMP, schema_of
+from stopline.schemas import DATE, INT, LONG, STRING, TIMESTAMP, schema_of
 from stopline.session import temporary_setting
+from stopline.sources.detector_store import STORED_COLUMNS, as_store_records
+from stopline.sources.files import Files
 from stopline.sources.versioned import VersionedTable
 from stopline.streaming.live import LiveTable, watch, watch_timed_feed
 
@@ -86,6 +89,10 @@ class DashboardCounts(LiveCounts):
         self._store_path = store_path
 
     def _counts(self) -> DataFrame:
-        store = watch(self.spark, self._store_path, DETECTED_VIOLATIONS)
-        records = combine(watch_timed_feed(self.spark, self._inbox), store)
-        return DEFAULT_SLICE.of(records).groupBy(*self.KEY.names).agg(*origin_totals())
+        # A stream needs a folder to watch, even if the detector has yet to run.
+        Files(self.spark, self._store_path).make_folder(self._store_path)
+        store = as_store_records(watch(self.spark, self._store_path, STORED_COLUMNS))
+        records = DEFAULT_SLICE.of(combine(watch_timed_feed(self.spark, self._inbox), store))
+        # Spark drops a silent source from a batch's plan. Filling declares the key non-null for
+        # both sources alike, so that the state still fits its schema after a restart.
+        return fill_missing(records).groupBy(*self.KEY.names).agg(*origin_totals())

@@ -5,24 +5,26 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from stopline.operators.hints import lookup_side
-from stopline.schemas import CAMERA_IMAGES, LONG, OBJECT_DETECTIONS, schema_of
+from stopline.schemas import CAMERA_IMAGES, LONG, OBJECT_DETECTIONS, STRING, schema_of
+from stopline.sources.parquet import read_files
 from stopline.sources.tables import findings_table, with_image_block
 from stopline.sources.versioned import VersionedTable
 from stopline.sources.workspace import cached
 from stopline.streaming.live import LiveTable, stream_batch, watch
-from stopline.vision.boxes import CONFIDENCE_THRESHOLD
+from stopline.vision.boxes import CONFIDENCE_THRESHOLD, confident
 from stopline.vision.rules import find_violations
 
-# A row is either a picture or a detection; the other's columns are null.
-ARRIVALS = schema_of(CAMERA_IMAGES, OBJECT_DETECTIONS[1:], image_block=LONG)
+# A row is either a detection or the picture_file that a picture came in; the rest is null.
+ARRIVALS = schema_of(OBJECT_DETECTIONS, picture_file=STRING, image_block=LONG)
 
 
 class LiveFindings(LiveTable):
     """Keep the rules' findings current as pictures and detections arrive, in any order.
 
     A later box can refute a finding, as a helmet does, which a stream-to-stream join could never
-    take back. So all arrivals are stored, and every picture that a batch has news about is judged
-    again from everything known about it.
+    take back. So all arrivals are noted, and every picture that a batch has news about is judged
+    again from everything known about it. Pixels are not copied but read from the file that they
+    came in, which must therefore stay in the inbox for as long as detections may follow.
     """
 
     def __init__(
@@ -47,8 +49,10 @@ class LiveFindings(LiveTable):
         return self._findings.read().drop("image_block")
 
     def _writer(self) -> DataStreamWriter:
-        pictures = watch(self.spark, self._pictures_inbox, CAMERA_IMAGES)
+        pictures = watch(self.spark, self._pictures_inbox, CAMERA_IMAGES[:1])
+        pictures = pictures.select("image_id", F.col("_metadata.file_path").alias("picture_file"))
         detections = watch(self.spark, self._detections_inbox, OBJECT_DETECTIONS)
+        detections = confident(detections, self._threshold)
         arrivals = with_image_block(pictures.unionByName(detections, allowMissingColumns=True))
         return arrivals.writeStream.foreachBatch(self._apply)
 
@@ -58,13 +62,15 @@ class LiveFindings(LiveTable):
         self._arrivals.append(arrivals, batch)
         with cached(arrivals.select("image_id", "image_block").distinct()) as news:
             blocks = self._arrivals.partitions_of(news)
-            ids = lookup_side(news.select("image_id"))
-            known = self._arrivals.read(blocks).join(ids, "image_id", "left_semi")
-            is_picture = F.col("det_index").isNull()
-            found = find_violations(
-                known.where(is_picture).select(*CAMERA_IMAGES.names),
-                known.where(~is_picture).select(*OBJECT_DETECTIONS.names),
-                self._threshold,
-            )
+            ids = lookup_side(news.select("image_id"), sum(blocks.values()))
+            found = self._judge(self._arrivals.read(blocks).join(ids, "image_id", "left_semi"), ids)
             others = self._findings.read(blocks).join(ids, "image_id", "left_anti")
             self._findings.replace(blocks, others.unionByName(with_image_block(found)), batch)
+
+    def _judge(self, known: DataFrame, ids: DataFrame) -> DataFrame:
+        is_picture = F.col("picture_file").isNotNull()
+        pictures = read_files(known.where(is_picture).select("picture_file"), CAMERA_IMAGES)
+        detections = known.where(~is_picture).select(*OBJECT_DETECTIONS.names)
+        return find_violations(
+            pictures.join(ids, "image_id", "left_semi"), detections, self._threshold
+        )

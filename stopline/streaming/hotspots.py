@@ -18,12 +18,12 @@ HOTSPOTS = schema_of(COUNTS, mean_total=DOUBLE)
 
 
 class DailyHotspots(LiveTable):
-    """Keep each day's hotspots current, withdrawing those that the day's mean has caught up with."""
+    """Keep each day's hotspots current, withdrawing those that the day's mean has reached."""
 
     def __init__(self, spark: SparkSession, feed_inbox: str, output_path: str):
         super().__init__(spark, output_path)
         self._inbox = feed_inbox
-        self._counts = VersionedTable(spark, f"{output_path}/counts", COUNTS, "week")
+        self._counts = VersionedTable(spark, f"{output_path}/counts", COUNTS, "week", regroup=False)
         self._hotspots = VersionedTable(spark, f"{output_path}/hotspots", HOTSPOTS, "week")
 
     def read(self) -> DataFrame:

@@ -6,17 +6,17 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from stopline.functions.dates import period_start
 from stopline.functions.timestamps import parse_feed_time
-from stopline.operators.cleaning import clean, fill_missing, keep_valid_types
-from stopline.schemas import DATE, RECORD, STRING, TEXT_RECORD, TIMESTAMP, schema_of
+from stopline.operators.cleaning import clean, keep_valid_types
+from stopline.operators.hints import is_small
+from stopline.schemas import DATE, RECORD, STRING, TEXT_RECORD, schema_of
 from stopline.sources.csv_drops import watch_drops
 from stopline.sources.parquet import read_parquet
 from stopline.sources.versioned import VersionedTable
-from stopline.sources.workspace import cached
 from stopline.streaming.live import LiveTable, stream_batch, watch
 
 FILED_RECORD = schema_of(schema_of(file_name=STRING), RECORD)
 # Copies are recognized by their values as delivered, so those are what is stored.
-PASSED_ROWS = schema_of(TEXT_RECORD, ts=TIMESTAMP, week=DATE)
+PASSED_ROWS = schema_of(TEXT_RECORD, week=DATE)
 
 
 class CleanedDrops(LiveTable):
@@ -39,34 +39,40 @@ class CleanedDrops(LiveTable):
 class FirstCopies(LiveTable):
     """Pass each record of the feed on once, however often and however late it is sent again.
 
-    Copies agree in their id and all five other delivered values. So they agree in their time, and a
-    batch needs to look for earlier copies only in the weeks that its own records belong to.
+    Copies agree in their id and all five other delivered values. So they agree in their date, and
+    a batch needs to look for earlier copies only in the weeks that its own records belong to.
     """
 
     def __init__(self, spark: SparkSession, feed_inbox: str, output_path: str):
         super().__init__(spark, output_path)
         self._inbox = feed_inbox
-        self._passed = VersionedTable(spark, f"{output_path}/records", PASSED_ROWS, "week")
+        self._passed = VersionedTable(
+            spark, f"{output_path}/records", PASSED_ROWS, "week", regroup=False
+        )
 
     def read(self) -> DataFrame:
         """The cleaned records. Corrections and rows without an id are never copies."""
-        return fill_missing(self._passed.read().select(*RECORD.names))
+        return clean(self._passed.read()).select(*RECORD.names)
 
     def _writer(self) -> DataStreamWriter:
         rows = keep_valid_types(watch(self.spark, self._inbox, TEXT_RECORD))
-        return rows.writeStream.foreachBatch(self._apply)
+        week = period_start(parse_feed_time(F.col("ts_text")), "week")
+        return rows.withColumn("week", week).writeStream.foreachBatch(self._apply)
 
     def _apply(self, rows: DataFrame, number: int) -> None:
+        weeks = self._passed.partitions_of(rows)
         has_id = F.col("violation_id").isNotNull()
-        offered = (
-            rows.where(has_id)
-            .distinct()
-            .union(rows.where(~has_id))
-            .withColumn("ts", parse_feed_time(F.col("ts_text")))
-            .withColumn("week", period_start("ts", "week"))
+        offered, passed = rows.where(has_id), self._passed.read(weeks).where(has_id)
+        if is_small(sum(weeks.values())):
+            # A small batch picks out its few earlier rows, so that whole weeks aren't shuffled.
+            ids = F.broadcast(offered.select(F.xxhash64("violation_id").alias("id_hash")))
+            passed = passed.join(ids, F.xxhash64("violation_id") == F.col("id_hash"), "left_semi")
+        first_copies = (
+            offered.withColumn("is_new", F.lit(True))
+            .unionByName(passed.withColumn("is_new", F.lit(False)))
+            .groupBy(*PASSED_ROWS.names)
+            .agg(F.every("is_new").alias("is_new"))
+            .where("is_new")
+            .drop("is_new")
         )
-        with cached(offered):
-            passed = self._passed.read(self._passed.partitions_of(offered)).where(has_id)
-            is_copy = [offered[name].eqNullSafe(passed[name]) for name in TEXT_RECORD.names]
-            new = offered.where(has_id).join(passed, is_copy, "left_anti")
-            self._passed.append(new.union(offered.where(~has_id)), stream_batch(number))
+        self._passed.append(first_copies.unionByName(rows.where(~has_id)), stream_batch(number))

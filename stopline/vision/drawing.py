@@ -1,6 +1,7 @@
 """Evidence copies: pictures with their annotations outlined in red and captioned in yellow."""
 
 import zlib
+from functools import reduce
 from itertools import groupby
 from operator import itemgetter
 
@@ -10,15 +11,14 @@ from pyspark.sql import functions as F
 
 from stopline.functions.geometry import PIXEL_CORNERS
 from stopline.functions.numbers import floor_div
-from stopline.functions.pixels import is_readable
 from stopline.schemas import BINARY, INT, LONG, schema_of
 from stopline.vision import png
-from stopline.vision.crowds import PACK_LIMIT
-from stopline.vision.rasters import Rows, map_rows, rgb_of
+from stopline.vision.crowds.packs import PACK_LIMIT
+from stopline.vision.rasters import Rows, map_rows, readable_rasters, rgb_of
 
-# An overlay holds one ink per pixel. Where two meet, the higher one wins.
+# An overlay holds one ink per pixel: none, red or yellow. Where two meet, the higher one wins.
 OUTLINE, CAPTION = 1, 2
-INK_COLORS = {OUTLINE: (255, 0, 0), CAPTION: (255, 255, 0)}
+INK_COLORS = np.array([(0, 0, 0), (255, 0, 0), (255, 255, 0)], np.uint8)
 MAX_OVERLAYS = 32
 
 # Lines get one pixel thicker for this many pixels of the picture's shorter side.
@@ -61,10 +61,7 @@ def draw(pictures: DataFrame, annotations: DataFrame) -> DataFrame:
         .groupBy("image_id")
         .agg(F.sum("boxes").alias("boxes"), F.collect_list("overlay").alias("overlays"))
     )
-    canvases = pictures.where(is_readable()).select(
-        "image_id", "width", "height", "channels", "pixels"
-    )
-    covered = canvases.join(overlays.hint("shuffle_hash"), "image_id", "left")
+    covered = readable_rasters(pictures).join(overlays.hint("shuffle_hash"), "image_id", "left")
     return map_rows(covered.fillna({"boxes": 0}), _print_copies, EVIDENCE)
 
 
@@ -82,12 +79,10 @@ def _paint(overlay: np.ndarray, box: dict) -> None:
     stroke = min(max(min(overlay.shape) // PIXELS_PER_STROKE, 1), MAX_STROKE)
     left, right = sorted((box["left_px"], box["right_px"]))
     top, bottom = sorted((box["top_px"], box["bottom_px"]))
-    width, height = right - left + 1, bottom - top + 1
-    across, down = min(stroke, width), min(stroke, height)
-    for y in (top, bottom + 1 - down):
-        _stamp(overlay, left, y, np.broadcast_to(np.uint8(OUTLINE), (down, width)))
-    for x in (left, right + 1 - across):
-        _stamp(overlay, x, top, np.broadcast_to(np.uint8(OUTLINE), (height, across)))
+    for y in (top, max(bottom + 1 - stroke, top)):
+        _outline(overlay, left, y, right + 1, min(y + stroke, bottom + 1))
+    for x in (left, max(right + 1 - stroke, left)):
+        _outline(overlay, x, top, min(x + stroke, right + 1), bottom + 1)
 
     text = f"{box['annotation']} {box['conf']:.2f}".upper()
     dots = np.concatenate([GLYPHS.get(letter, BLANK) for letter in text], axis=1)
@@ -95,6 +90,12 @@ def _paint(overlay: np.ndarray, box: dict) -> None:
     _stamp(overlay, left + stroke + 1, top + stroke + 1, caption)
 
 
+def _outline(overlay: np.ndarray, left: int, top: int, right: int, bottom: int) -> None:
+    """Ink a bar that ends just before `right` and `bottom`; what leaves the picture is cut off."""
+    bar = overlay[max(top, 0) : max(bottom, 0), max(left, 0) : max(right, 0)]
+    np.maximum(bar, OUTLINE, out=bar)
+
+
 def _stamp(overlay: np.ndarray, x: int, y: int, inks: np.ndarray) -> None:
     """Lay `inks` down with their top left corner at x, y; what leaves the picture is cut off."""
     visible = inks[max(-y, 0) :, max(-x, 0) :]
@@ -105,9 +106,9 @@ def _stamp(overlay: np.ndarray, x: int, y: int, inks: np.ndarray) -> None:
 def _print_copies(pictures: Rows) -> Rows:
     for picture in pictures:
         rgb = rgb_of(picture)
-        inks = np.zeros(rgb.shape[:2], np.uint8)
-        for overlay in picture["overlays"] or ():
-            _stamp(inks, 0, 0, np.frombuffer(zlib.decompress(overlay), np.uint8).reshape(inks.shape))
-        for ink, color in INK_COLORS.items():
-            rgb[inks == ink] = color
+        if picture["overlays"]:
+            sheets = (np.frombuffer(zlib.decompress(one), np.uint8) for one in picture["overlays"])
+            inks = reduce(np.maximum, sheets)
+            inked = np.flatnonzero(inks)
+            rgb.reshape(-1, 3)[inked] = INK_COLORS[inks[inked]]
         yield {name: picture.get(name) for name in EVIDENCE.names} | {"png": png.encode(rgb)}

@@ -12,11 +12,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stopline.functions.geometry import CORNERS
-from stopline.functions.pixels import is_readable
+from stopline.operators.hints import spread
 from stopline.schemas import OBJECT_DETECTIONS
 from stopline.sources.workspace import materialize
 from stopline.vision.boxes import CONFIDENCE_THRESHOLD
-from stopline.vision.rasters import Rows, map_rows, rgb_of
+from stopline.vision.rasters import Rows, map_rows, readable_rasters, rgb_of
 from stopline.vision.suppression import find_suppressors
 
 CANDIDATES = OBJECT_DETECTIONS[:-1]
@@ -39,9 +39,7 @@ def detect(
     """
     shared_model = pictures.sparkSession.sparkContext.broadcast(model)
     names = dict(enumerate(labels))
-    readable = pictures.where(is_readable()).select(
-        "image_id", "width", "height", "channels", "pixels"
-    )
+    readable = spread(readable_rasters(pictures), "image_id")
     candidates = map_rows(
         readable, lambda rows: _propose(rows, shared_model.value, names, threshold), CANDIDATES
     )
@@ -73,17 +71,17 @@ def _propose(pictures: Rows, model: bytes, names: dict[int, str], threshold: flo
     for picture in pictures:
         tensor, scale = _fit(rgb_of(picture), *sides)
         output = session.run(None, {inlet.name: tensor})[0][0].astype(np.float64)
+        output = output[:, output[4:].max(axis=0) >= threshold]
         centers, sizes, scores = output[:2], output[2:4], output[4:]
         limits = np.array([picture["width"], picture["height"]] * 2)
         corners = (np.vstack([centers - sizes / 2, centers + sizes / 2]).T / scale).clip(0, limits)
-        for index in np.flatnonzero(scores.max(axis=0) >= threshold).tolist():
-            best = int(scores[:, index].argmax())
+        for det_index, best in enumerate(scores.argmax(axis=0).tolist()):
             yield dict(
-                zip(CORNERS, corners[index].tolist()),
+                zip(CORNERS, corners[det_index].tolist()),
                 image_id=picture["image_id"],
-                det_index=index,
+                det_index=det_index,
                 label=names.get(best, str(best)),
-                conf=float(scores[best, index]),
+                conf=float(scores[best, det_index]),
             )
 
 

@@ -14,6 +14,7 @@ from stopline.functions.geometry import center_y
 from stopline.functions.labels import CAR, MOTORCYCLE, TRAFFIC_LIGHT, capitalized
 from stopline.operators.hints import lookup_side
 from stopline.vision.boxes import CONFIDENCE_THRESHOLD, as_boxes, is_a, of_class
+from stopline.vision.crowds.packs import in_first_pack, join_by_pack
 
 VEHICLES = (MOTORCYCLE, CAR)
 SAMPLE_COLUMNS = ("pixel_x", "pixel_y", "red", "green", "blue", "is_red")
@@ -51,10 +52,11 @@ def picture_facts(
     for threshold in thresholds:
         counts = F.col("is_red") & (F.col("box.conf") >= threshold)
         entries += [F.lit(float(threshold)), F.min(F.when(counts, _as_light()))]
+    own = [F.min(name).alias(name) for name in ("captured_at", "location", "readable")]
     return (
         _sample(pictures, detections, min(thresholds), "left")
-        .groupBy("image_id", "captured_at", "location", "readable")
-        .agg(F.create_map(*entries).alias("lights"))
+        .groupBy("image_id")
+        .agg(*own, F.create_map(*entries).alias("lights"))
     )
 
 
@@ -85,7 +87,19 @@ def jumpers(
 
 
 def _sample(pictures: DataFrame, detections: DataFrame, threshold: float, how: str) -> DataFrame:
+    """Pictures joined to their distinct lights, with each light's color in place of the pixels."""
     lights = of_class(as_boxes(detections, threshold), TRAFFIC_LIGHT)
+    lights = lights.withColumn("box", F.col("box").dropFields("label", "object_class"))
+    usual, surplus = lights.agg(F.count_if(in_first_pack()), F.count_if(~in_first_pack())).first()
+    first_packs = lookup_side(lights.where(in_first_pack()).distinct(), usual)
+    sampled = _read_colors(pictures.join(first_packs, "image_id", how))
+    if surplus:
+        further_packs = lights.where(~in_first_pack()).distinct()
+        sampled = sampled.unionByName(_read_colors(join_by_pack(further_packs, pictures)))
+    return sampled
+
+
+def _read_colors(lit_pictures: DataFrame) -> DataFrame:
     box = F.col("box")
     spot = {
         "readable": pixels.is_readable(),
@@ -94,8 +108,7 @@ def _sample(pictures: DataFrame, detections: DataFrame, threshold: float, how: s
     }
     color = pixels.color_at(F.col("pixel_x"), F.col("pixel_y"))
     return (
-        pictures.join(lookup_side(lights.distinct(), lights.count()), "image_id", how)
-        .withColumns(spot)
+        lit_pictures.withColumns(spot)
         .withColumn("color", F.when(F.col("readable") & box.isNotNull(), color))
         .withColumns(pixels.split_color(F.col("color")))
         .withColumn("is_red", pixels.is_red(F.col("red"), F.col("green"), F.col("blue")))

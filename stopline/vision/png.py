@@ -38,7 +38,8 @@ def encode(rgb: np.ndarray) -> bytes:
 
 def as_rgb(samples: np.ndarray) -> np.ndarray:
     """Copy gray to all three colors and drop alpha without blending."""
-    return samples[:, :, [0, 1, 2] if samples.shape[2] >= 3 else [0, 0, 0]]
+    is_gray = samples.shape[2] < 3
+    return samples[:, :, :1].repeat(3, axis=2) if is_gray else samples[:, :, :3].copy()
 
 
 def _decode(content: bytes) -> np.ndarray:

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from stopline.functions.pixels import is_readable
 from stopline.vision.png import as_rgb
 
 Rows = Iterator[dict]
@@ -35,6 +36,11 @@ def map_rows(rows: DataFrame, work: Callable[[Rows], Rows], schema: StructType)
     return rows.mapInArrow(run, schema)
 
 
+def readable_rasters(pictures: DataFrame) -> DataFrame:
+    """The readable pictures, with just the columns that `rgb_of` needs and their id."""
+    return pictures.where(is_readable()).select("image_id", "width", "height", "channels", "pixels")
+
+
 def rgb_of(picture: dict) -> np.ndarray:
     """A writable height x width x 3 copy of a readable picture's pixels."""
     shape = picture["height"], picture["width"], picture["channels"]

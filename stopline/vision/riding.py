@@ -5,10 +5,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stopline.functions.geometry import covered_share, holds_center
+from stopline.functions.geometry import covered_share, holds_center, share_of
 from stopline.functions.labels import HELMET, MOTORCYCLE, PERSON
 from stopline.vision.boxes import CONFIDENCE_THRESHOLD, as_boxes, is_a, of_class, per_threshold
-from stopline.vision.crowds import PACK_LIMIT, Grid, as_partners, by_crowding
+from stopline.vision.crowds.counting import count_containment
+from stopline.vision.crowds.covering import largest_overlaps
+from stopline.vision.crowds.packs import PACK_LIMIT, by_crowding
 
 # A helmet must cover more than this share of a rider, and this many riders overload a motorcycle.
 HELMET_SHARE = 0.02
@@ -26,8 +28,8 @@ def measure_riding(
     """
     return by_crowding(
         boxes,
-        lambda ordinary: _measure_packed(ordinary, thresholds),
-        lambda crowded: _measure_on_grid(crowded, thresholds),
+        lambda ordinary: measure_ordinary(ordinary, thresholds),
+        lambda crowded: measure_crowded(crowded, thresholds),
         pack_limit,
     )
 
@@ -73,8 +75,8 @@ def occupancy(detections: DataFrame, threshold: float = CONFIDENCE_THRESHOLD) ->
     )
 
 
-def _measure_packed(boxes: DataFrame, thresholds: Sequence[float]) -> DataFrame:
-    """One shuffle packs each picture's boxes; the comparisons then stay within the row."""
+def measure_ordinary(boxes: DataFrame, thresholds: Sequence[float]) -> DataFrame:
+    """The measures where one shuffle can pack each picture's boxes into a row to compare them."""
 
     def those(kind: str) -> Column:
         return F.filter("boxes", lambda box: is_a(box, kind))
@@ -99,30 +101,18 @@ def _measure_packed(boxes: DataFrame, thresholds: Sequence[float]) -> DataFrame:
     )
 
 
-def _measure_on_grid(boxes: DataFrame, thresholds: Sequence[float]) -> DataFrame:
-    """Neighboring pairs flow straight from the joins into a count per box."""
+def measure_crowded(boxes: DataFrame, thresholds: Sequence[float]) -> DataFrame:
+    """The measures for pictures with any number of distinct boxes."""
     scene = ["image_id", "threshold"]
-    box, partner = F.col("box"), F.col("partner")
-    grid = Grid(boxes, scene)
+    box = F.col("box")
     boxes = per_threshold(boxes, thresholds).where(box.conf >= F.col("threshold"))
     persons = of_class(boxes, PERSON)
-
-    partners = (
-        grid.partners_at_center(persons, as_partners(of_class(boxes, MOTORCYCLE)))
-        .where(holds_center(partner, box))
-        .withColumn("det_index", F.explode(F.array(box.det_index, partner.det_index)))
-        .groupBy(*scene, "det_index")
-        .agg(F.count("*").alias("partners"))
-    )
-    overlaps = (
-        grid.partners_touching(persons, as_partners(of_class(boxes, HELMET)))
-        .groupBy(*scene, box.det_index.alias("det_index"))
-        .agg(F.max(covered_share(box, partner)).alias("helmet_overlap"))
-    )
+    partners = count_containment(persons, of_class(boxes, MOTORCYCLE), scene)
+    overlaps = largest_overlaps(persons, of_class(boxes, HELMET), scene)
     return (
         boxes.withColumn("det_index", box.det_index)
         .join(partners, [*scene, "det_index"], "left")
         .join(overlaps, [*scene, "det_index"], "left")
-        .fillna({"partners": 0, "helmet_overlap": 0.0})
-        .drop("det_index")
+        .fillna({"partners": 0, "shared": 0.0})
+        .select(*scene, "box", "partners", share_of(box, F.col("shared")).alias("helmet_overlap"))
     )

@@ -9,8 +9,14 @@ from pyspark.sql import functions as F
 from stopline.functions.geometry import pixel_corners
 from stopline.functions.labels import capitalized
 from stopline.vision.boxes import CONFIDENCE_THRESHOLD, as_boxes
+from stopline.vision.crowds.packs import by_crowding, join_by_pack
 from stopline.vision.lights import jumps_light, picture_facts
-from stopline.vision.riding import carries_too_many, measure_riding, rides_without_helmet
+from stopline.vision.riding import (
+    carries_too_many,
+    measure_crowded,
+    measure_ordinary,
+    rides_without_helmet,
+)
 
 
 @dataclass(frozen=True)
@@ -81,12 +87,16 @@ def find_annotations(
 
 
 def examine(facts: DataFrame, detections: DataFrame, thresholds: Sequence[float]) -> DataFrame:
-    """Every measured box of a known picture, per threshold, with the picture's governing `light`.
+    """Every measured box of a known picture, per threshold, with its governing `light`."""
 
-    Both sides arrive partitioned by picture, so this join moves nothing.
-    """
-    measured = measure_riding(as_boxes(detections, min(thresholds)), thresholds)
-    examined = measured.join(facts.hint("shuffle_hash"), "image_id")
+    def ordinary(boxes: DataFrame) -> DataFrame:
+        """Both sides arrive partitioned by picture, so this join moves nothing."""
+        return measure_ordinary(boxes, thresholds).join(facts.hint("shuffle_hash"), "image_id")
+
+    def crowded(boxes: DataFrame) -> DataFrame:
+        return join_by_pack(measure_crowded(boxes, thresholds), facts)
+
+    examined = by_crowding(as_boxes(detections, min(thresholds)), ordinary, crowded)
     return examined.withColumn("light", F.col("lights")[F.col("threshold")]).drop("lights")
 
 

@@ -10,11 +10,16 @@ from pyspark.sql import functions as F
 from stopline.functions.geometry import mostly_coincide
 from stopline.functions.labels import CAR, MOTORCYCLE, PERSON
 from stopline.functions.numbers import floor_div
+from stopline.operators.hints import lookup_side
+from stopline.operators.ranking import numbered
 from stopline.sources.workspace import materialize
 from stopline.vision.boxes import CONFIDENCE_THRESHOLD, as_boxes, of_class
-from stopline.vision.crowds import PACK_LIMIT, Grid, as_partners, by_crowding
+from stopline.vision.crowds.grid import coinciding
+from stopline.vision.crowds.packs import PACK_LIMIT, by_crowding
 
 GROUP = ["image_id", "object_class"]
+# In a crowd, each wave takes in this many times the boxes of all the waves before it.
+WAVE_GROWTH = 8
 
 
 def suppress_duplicates(
@@ -31,12 +36,19 @@ def suppress_duplicates(
     )
 
 
+def without_duplicates(detections: DataFrame, threshold: float = CONFIDENCE_THRESHOLD) -> DataFrame:
+    """The detector's rows as they came, less the extra boxes around persons and vehicles."""
+    key = ["image_id", "det_index"]
+    extra = suppress_duplicates(detections, threshold).where(~F.col("kept")).select(*key)
+    return detections.join(lookup_side(materialize(extra)), key, "left_anti")
+
+
 def find_suppressors(boxes: DataFrame, pack_limit: int = PACK_LIMIT) -> DataFrame:
     """Each distinct box with suppressed_by: the first kept box that it yields to, else null."""
     return by_crowding(
         boxes.withColumn("object_class", F.col("box.object_class")),
         lambda ordinary: _take_turns(ordinary, GROUP),
-        lambda crowded: _suppress_in_blocks(crowded, pack_limit),
+        lambda crowded: _suppress_in_waves(crowded, pack_limit),
         pack_limit,
     ).drop("object_class")
 
@@ -62,52 +74,56 @@ def _take_turns(boxes: DataFrame, keys: list[str]) -> DataFrame:
     )
 
 
-def _suppress_in_blocks(boxes: DataFrame, block_size: int) -> DataFrame:
-    """Decide groups of any size by cutting their order of turns into blocks.
+def _suppress_in_waves(boxes: DataFrame, block_size: int) -> DataFrame:
+    """Decide groups of any size, by cutting their turns into blocks and those into growing waves.
 
-    All blocks are decided side by side, each leaving out the boxes that yield to what the earlier
-    blocks kept in the last pass. After n passes the first n blocks are final, though usually a few
-    passes settle all. Boxes are only ever joined to kept boxes, so a pile of them stays cheap.
+    Boxes are only ever joined to kept boxes. Where they pile up, what the early waves keep removes
+    most of a later wave before its boxes meet each other.
     """
     box, partner = F.col("box"), F.col("partner")
-    grid = Grid(boxes, GROUP)
-    order = [*GROUP, _turn(box)]
-    blocks = materialize(
-        boxes.repartitionByRange(*order)
-        .sortWithinPartitions(*order)
-        .withColumn("box", box.withField("block", _block_number(block_size)))
-    )
-
-    def beside(kept: DataFrame) -> DataFrame:
-        """Boxes that mostly coincide hold each other's centers."""
-        pairs = grid.partners_at_center(blocks, as_partners(kept))
-        return pairs.where(partner.block <= box.block).where(mostly_coincide(partner, box))
+    queue, longest = numbered(boxes, GROUP, [_turn(box)], "place")
+    block = floor_div(F.col("place"), block_size)
+    queue = materialize(queue.select(*GROUP, box.withField("block", block).alias("box")))
 
-    def keep(contenders: DataFrame) -> DataFrame:
-        decided = _take_turns(contenders.withColumn("block", box.block), [*GROUP, "block"])
-        return materialize(decided.where(F.col("suppressed_by").isNull()).select(*GROUP, "box"))
-
-    kept = keep(blocks)
-    while True:
-        yielding = beside(kept).where(partner.block < box.block).select(*GROUP, "box").distinct()
-        before, kept = kept, keep(blocks.join(yielding, [*GROUP, "box"], "left_anti"))
-        if before.union(kept).groupBy(*GROUP, "box").count().where("count = 1").isEmpty():
-            break
+    kept, start = _keep_by_block(queue.where(box.block == 0)), 1
+    while start * block_size < longest:
+        wave = queue.where(box.block.between(start, start * WAVE_GROWTH - 1))
+        kept = kept.union(_settle(materialize(_unbeaten(wave, kept))))
+        start *= WAVE_GROWTH
 
     suppressors = (
-        beside(kept)
+        coinciding(queue, kept, GROUP)
         .where(partner.det_index != box.det_index)
         .groupBy(*GROUP, "box")
         .agg(F.min(_turn(partner)).det_index.alias("suppressed_by"))
     )
-    decided = blocks.join(suppressors, [*GROUP, "box"], "left")
+    decided = queue.join(suppressors, [*GROUP, "box"], "left")
     return decided.withColumn("box", box.dropFields("block"))
 
 
-def _turn(box: Column) -> Column:
-    return F.struct((-box.conf).alias("doubt"), box.det_index.alias("det_index"))
+def _settle(wave: DataFrame) -> DataFrame:
+    """The boxes to keep among several blocks.
+
+    All blocks are decided side by side, each leaving out the boxes that yield to what the earlier
+    blocks kept in the last pass. After n passes the first n blocks are final; usually a few do.
+    """
+    kept = _keep_by_block(wave)
+    while True:
+        before, kept = kept, _keep_by_block(_unbeaten(wave, kept))
+        if before.union(kept).groupBy(*GROUP, "box").count().where(F.col("count") == 1).isEmpty():
+            return kept
+
+
+def _unbeaten(boxes: DataFrame, kept: DataFrame) -> DataFrame:
+    """The boxes that yield to nothing that an earlier block has kept."""
+    pairs = coinciding(boxes, kept, GROUP).where(F.col("partner.block") < F.col("box.block"))
+    return boxes.join(pairs.select(*GROUP, "box").distinct(), [*GROUP, "box"], "left_anti")
 
 
-def _block_number(block_size: int) -> Column:
-    """Rises along the sorted rows. It depends on the partitioning, so it must be materialized."""
-    return floor_div(F.monotonically_increasing_id(), block_size)
+def _keep_by_block(boxes: DataFrame) -> DataFrame:
+    decided = _take_turns(boxes.withColumn("block", F.col("box.block")), [*GROUP, "block"])
+    return materialize(decided.where(F.col("suppressed_by").isNull()).select(*GROUP, "box"))
+
+
+def _turn(box: Column) -> Column:
+    return F.struct((-box.conf).alias("doubt"), box.det_index.alias("det_index"))

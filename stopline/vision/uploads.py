@@ -4,6 +4,7 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stopline.operators.hints import spread
 from stopline.schemas import BINARY, CAMERA_IMAGES, LONG, STRING, schema_of
 from stopline.vision import png
 from stopline.vision.rasters import Rows, map_rows, rgb_of
@@ -33,7 +34,7 @@ def decode(uploads: DataFrame) -> DataFrame:
         "file_name",
         "content",
     )
-    return map_rows(as_pictures, _decode_each, DECODED_UPLOADS)
+    return map_rows(spread(as_pictures, "image_id"), _decode_each, DECODED_UPLOADS)
 
 
 def decode_folder(spark: SparkSession, folder: str, location: str | None) -> DataFrame:
@@ -76,5 +77,5 @@ def _reorder_each(files: Rows) -> Rows:
 
 def _readable(rgb: np.ndarray) -> dict:
     size = dict(zip(("height", "width", "channels"), rgb.shape))
-    sums = dict(zip(COLOR_SUMS, rgb.sum(axis=(0, 1), dtype=np.int64).tolist()))
+    sums = dict(zip(COLOR_SUMS, rgb.sum(axis=0, dtype=np.int64).sum(axis=0).tolist()))
     return {"status": OK, "content": None, "pixels": rgb.tobytes(), **size, **sums}

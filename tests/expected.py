@@ -4,8 +4,8 @@ import sys
 from collections.abc import Callable
 
 import duckdb
+import numpy as np
 import pyarrow as pa
-import pytest
 from pyspark.sql import DataFrame
 
 from stopline.plans.inputs import SCHEMAS, path_of
@@ -24,6 +24,11 @@ def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
     return connection
 
 
+def ask(data_dir: str, sql: str) -> list[tuple]:
+    """The rows of a query over the input tables."""
+    return duck(data_dir).sql(sql).fetchall()
+
+
 def to_arrow(rows: DataFrame) -> pa.Table:
     """The rows with their UTC timestamps zoneless, as the input tables store them."""
     table = rows.toArrow()
@@ -42,9 +47,8 @@ def assert_matches_sql(rows: DataFrame, sql: str, data_dir: str) -> None:
     actual, expected = actual.sort_by(order), expected.sort_by(order)
     for field in actual.schema:
         mine, theirs = actual[field.name], expected[field.name]
-        if mine.equals(theirs):
-            continue
-        wanted = theirs.to_pylist()
         if pa.types.is_floating(field.type):
-            wanted = pytest.approx(wanted, rel=1e-9, nan_ok=True)
-        assert mine.to_pylist() == wanted, field.name
+            assert mine.is_null().equals(theirs.is_null()), field.name
+            np.testing.assert_allclose(mine, theirs, rtol=1e-9, atol=1e-12, err_msg=field.name)
+        elif not mine.equals(theirs):
+            assert mine.to_pylist() == theirs.to_pylist(), field.name

@@ -1,0 +1,52 @@
+"""Matching detector records to the feed, against comparing every pair."""
+
+import random
+from collections import Counter
+from datetime import timedelta
+
+from stopline.operators.reconcile import FEED_TYPE_OF, match_to_feed
+from stopline.schemas import RECORD
+from tests.rows import NOON, bag, frame, record, tuples
+
+REACH = timedelta(seconds=300)
+TICK = timedelta(microseconds=1)
+
+
+def test_reach_is_inclusive_and_ties_go_to_the_earlier_time_then_the_first_id(spark):
+    offsets = {"R5": -REACH - TICK, "R4": -REACH, None: -REACH, "R1": REACH, "R0": REACH + TICK}
+    seen = record(violation_type="No Helmet")
+    feed = [seen | {"violation_id": name, "ts": NOON + offset} for name, offset in offsets.items()]
+    matched = match_to_feed(frame(spark, [seen, seen], RECORD), frame(spark, feed, RECORD))
+    assert tuples(matched, "matches", "feed_id", "feed_ts") == [(3, "R4", NOON - REACH)]
+
+
+def test_matches_equal_comparing_every_pair(spark):
+    draw = random.Random(3)
+
+    def some(types: list[str]) -> list[dict]:
+        return [
+            record(
+                violation_id=f"R{draw.randrange(50)}",
+                ts=NOON + REACH * draw.randrange(120) / 4 + TICK * draw.randint(-1, 1),
+                location=draw.choice(["A", "A", "a", None]),
+                violation_type=draw.choice(types),
+            )
+            for _ in range(400)
+        ]
+
+    detected, feed = some([*FEED_TYPE_OF, "Red Light"]), some([*FEED_TYPE_OF.values(), "Speeding"])
+    expected = set()
+    for seen in detected:
+        near = [
+            (abs(fed["ts"] - seen["ts"]), fed["ts"], fed["violation_id"])
+            for fed in feed
+            if seen["location"] is not None
+            and fed["location"] == seen["location"]
+            and fed["violation_type"] == FEED_TYPE_OF.get(seen["violation_type"])
+            and abs(fed["ts"] - seen["ts"]) <= REACH
+        ]
+        if near:
+            _, feed_ts, feed_id = min(near)
+            expected.add((*(seen[name] for name in RECORD.names[:4]), len(near), feed_id, feed_ts))
+    matched = match_to_feed(frame(spark, detected, RECORD), frame(spark, feed, RECORD))
+    assert bag(matched) == Counter(expected)
