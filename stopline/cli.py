@@ -76,7 +76,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger(__package__).setLevel(logging.INFO)
     command = COMMANDS[options["command"]]
-    result = command(build_session(), **_arguments_for(command, options))
+    spark = build_session(dict(options["conf"]))
+    result = command(spark, **_arguments_for(command, options))
     if isinstance(result, LiveTable):
         every = options["every"]
         trigger = {"processingTime": every} if every else {"availableNow": True}
@@ -87,6 +88,9 @@ def main(arguments: Sequence[str] | None = None) -> None:
 
 def _build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser("stopline", description="Road-violation analytics on Spark.")
+    parser.add_argument(
+        "--conf", nargs=2, action="append", default=[], metavar=("KEY", "VALUE"), help="for Spark"
+    )
     choices = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
     for name, command in COMMANDS.items():
         description = inspect.getdoc(command)

@@ -6,16 +6,24 @@ from pyspark.sql import functions as F
 UTC = "UTC"
 MICROS_PER_SECOND = 1_000_000
 
-# The feed's time format: yyyy-MM-dd HH:mm:ss with a fraction of one to six digits.
-FEED_TIME_SHAPE = r"\A(?!0000)\d{4}-\d\d-\d\d \d\d:\d\d:\d\d\.\d{1,6}\z"
+# The feed's time format. The fraction may be shorter, but needs at least one digit.
+FEED_TIME_FORMAT = "yyyy-MM-dd HH:mm:ss.SSSSSS"
 
 
 def parse_feed_time(text: Column, zone: str = UTC) -> Column:
     """The instant that a feed time names, or null for another form or an impossible time.
 
-    A shape check and a cast take a third less time than parsing with a pattern.
+    Nearly every job pays for this on every row, and a cast is far quicker than any pattern. It
+    takes more forms than the feed may use, though. So three separators must stand in their places,
+    and zeros are appended, which leave a fraction as it is but spoil a zone or a space after it.
     """
-    return _from_wall_clock(F.when(text.rlike(FEED_TIME_SHAPE), text.try_cast("timestamp")), zone)
+    stored = text.cast("binary")
+    in_shape = F.length(stored).between(FEED_TIME_FORMAT.index("S") + 1, len(FEED_TIME_FORMAT))
+    for separator in "- .":
+        place = FEED_TIME_FORMAT.index(separator) + 1
+        in_shape &= F.substring(stored, place, 1) == separator.encode()
+    padded = F.when(in_shape & ~text.startswith("0000"), F.concat(text, F.lit("0000000")))
+    return _from_wall_clock(padded.try_cast("timestamp"), zone)
 
 
 def parse_iso_time(text: Column, zone: str = UTC) -> Column:

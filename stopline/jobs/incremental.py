@@ -23,7 +23,7 @@ from stopline.schemas import (
     schema_of,
 )
 from stopline.sources.deliveries import MONTH, pending_months, received_month
-from stopline.sources.parquet import read_parquet
+from stopline.sources.parquet import read_parquet, within_span
 from stopline.sources.tables import dated_records_table
 from stopline.sources.versioned import Batch, VersionedTable
 from stopline.sources.workspace import materialize
@@ -102,7 +102,7 @@ class CurrentRecords:
 
         offered = self.versions(delivered.where(has_id))
         contested = materialize(
-            self.table.read()
+            within_span(self.table.read(), offered, "violation_id")
             .unionByName(offered, allowMissingColumns=True)
             .groupBy("violation_id")
             .agg(F.count("*").alias("rivals"), F.max(MONTH).alias(MONTH))

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from stopline.functions.numbers import floor_div
 from stopline.functions.timestamps import MICROS_PER_SECOND
 from stopline.operators.cleaning import drop_untimed
+from stopline.operators.hints import sort_lead
 
 GAP_SECONDS = 600
 BURST_RECORDS = 10
@@ -34,13 +35,14 @@ def run_pieces(records: DataFrame, gap_seconds: int = GAP_SECONDS) -> DataFrame:
 
 def join_runs(pieces: DataFrame, gap_seconds: int = GAP_SECONDS) -> DataFrame:
     """Fuse a location's pieces or runs wherever they overlap or lie at most `gap_seconds` apart."""
-    in_order = Window.partitionBy("location").orderBy("first_ts")
+    in_order = Window.partitionBy("sort_lead", "location").orderBy("first_ts")
     reached = F.max("last_ts").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     pause = F.unix_micros("first_ts") - F.unix_micros(reached)
     runs = (
-        pieces.withColumn("after_pause", pause > gap_seconds * MICROS_PER_SECOND)
+        pieces.select("*", sort_lead("location"))
+        .withColumn("after_pause", pause > gap_seconds * MICROS_PER_SECOND)
         .withColumn("run", F.count_if("after_pause").over(in_order))
-        .groupBy("location", "run")
+        .groupBy("sort_lead", "location", "run")
         .agg(
             F.min("first_ts").alias("first_ts"),
             F.max("last_ts").alias("last_ts"),
@@ -48,7 +50,7 @@ def join_runs(pieces: DataFrame, gap_seconds: int = GAP_SECONDS) -> DataFrame:
             F.sum("severe_total").alias("severe_total"),
         )
     )
-    return runs.drop("run")
+    return runs.drop("sort_lead", "run")
 
 
 def bursts(runs: DataFrame, min_records: int = BURST_RECORDS) -> DataFrame:

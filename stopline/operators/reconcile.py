@@ -1,23 +1,20 @@
 """Where the feed and the detector describe the same place, or the same incident."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stopline.functions.labels import location_key
-from stopline.functions.numbers import floor_div, most_frequent
-from stopline.functions.timestamps import MICROS_PER_SECOND
-from stopline.operators.cleaning import drop_untimed
-from stopline.operators.combining import origin_totals
-
-# The feed's name for each offense that the detector reports too.
-FEED_TYPE_OF = {"No Helmet": "No Helmet", "Red Light Jumping": "Red Light"}
-MATCH_SECONDS = 300
+from stopline.functions.numbers import most_frequent
+from stopline.operators.combining import DETECTOR, FEED, origin_totals
+from stopline.operators.counts import count_by
+from stopline.operators.maps import CELL, cell_of
+from stopline.operators.matching import match_to_feed
 
 
 def source_coverage(combined: DataFrame) -> DataFrame:
     """Each source's records per place, however it is spelled, and the place's usual spelling."""
     spellings = combined.groupBy("location").agg(F.count("*").alias("total"), *origin_totals())
-    return spellings.groupBy(location_key(F.col("location")).alias("location_key")).agg(
+    return spellings.groupBy(_place()).agg(
         F.sum("feed_total").alias("feed_total"),
         F.sum("detector_total").alias("detector_total"),
         F.count("location").alias("spellings"),
@@ -25,93 +22,48 @@ def source_coverage(combined: DataFrame) -> DataFrame:
     )
 
 
-def match_to_feed(detected: DataFrame, feed: DataFrame, seconds: int = MATCH_SECONDS) -> DataFrame:
-    """The detector records with feed records of the same place and offense within `seconds`.
-
-    Gives the number of matches and the nearest one; ties go to the earlier time, then the lower id.
+def overcount(combined: DataFrame) -> DataFrame:
+    """Per source and type: the rows that the reports count, and the incidents behind them.
 
-    A range join would list every pair, which grows with the square of a busy junction's records.
-    Instead, time is cut into slots of `seconds`, so a record's matches lie in the tail of the slot
-    before, in its own slot and in the head of the next. The record places a probe in each of the
-    three, and running counts along the sorted slot tell what lies on either side of it.
+    `repeats` are further rows with the id, time and location of another. `also_in_feed` are the
+    detector's records that match one of the feed. `incidents` is what remains without both.
     """
-    reach = seconds * MICROS_PER_SECOND
-    timeline = _feed_moments(feed, reach).unionByName(
-        _probes(detected, reach), allowMissingColumns=True
+    group = ("origin", "violation_type")
+    detected, feed = (combined.where(F.col("origin") == origin) for origin in (DETECTOR, FEED))
+    matched = match_to_feed(detected, feed).select(
+        F.lit(DETECTOR).alias("origin"), "violation_type", "matches"
     )
-    # Feed rows have no side, so they come before the probes of the same instant.
-    order = Window.partitionBy("slot", "location", "offense").orderBy("at", "side")
-    so_far = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    whole = order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    rows = F.sum(F.coalesce("rows", F.lit(0)))
-    probes = timeline.withColumns(
-        {
-            "rows_before": rows.over(so_far),
-            "rows_in_slot": rows.over(whole),
-            "previous": F.last("moment", ignorenulls=True).over(so_far),
-            "next": F.expr("lead(moment) IGNORE NULLS").over(order),
-            "earliest": F.first("moment", ignorenulls=True).over(whole),
-            "latest": F.last("moment", ignorenulls=True).over(whole),
-        }
-    ).where(F.col("side").isNotNull())
-
-    side = F.col("side")
-    answers = probes.withColumns(
-        {
-            "matches": F.when(side < 0, F.col("rows_in_slot") - F.col("rows_before"))
-            .when(side > 0, F.col("rows_before"))
-            .otherwise(F.col("rows_in_slot")),
-            "nearest": F.when(side < 0, _by_distance("latest"))
-            .when(side > 0, _by_distance("earliest"))
-            .otherwise(F.least(_by_distance("previous"), _by_distance("next"))),
-        }
-    )
-    nearest = F.min("nearest")["moment"]
+    records = count_by(combined, *group, "violation_id", "ts", "location")
+    repeats = F.when(F.col("violation_id").isNotNull(), F.col("total") - 1).otherwise(0)
     return (
-        answers.where(F.col("matches") > 0)
-        .groupBy("violation_id", "ts", "location", "violation_type")
+        records.unionByName(matched, allowMissingColumns=True)
+        .groupBy(*group)
         .agg(
-            F.sum("matches").alias("matches"),
-            nearest["feed_id"].alias("feed_id"),
-            F.timestamp_micros(nearest["at"]).alias("feed_ts"),
+            F.sum("total").alias("total"),
+            F.sum(repeats).alias("repeats"),
+            F.count("matches").alias("also_in_feed"),
         )
+        .withColumn("incidents", F.col("total") - F.col("repeats") - F.col("also_in_feed"))
     )
 
 
-def _feed_moments(feed: DataFrame, reach: int) -> DataFrame:
-    """One row per place, offense and instant, so that copies and stuck clocks weigh nothing."""
-    moments = (
-        _comparable(feed, list(FEED_TYPE_OF.values()))
-        .withColumnRenamed("violation_type", "offense")
-        .groupBy(F.unix_micros("ts").alias("at"), "location", "offense")
-        .agg(F.count("*").alias("rows"), F.min("violation_id").alias("feed_id"))
-    )
-    placed = {"slot": floor_div(F.col("at"), reach), "moment": F.struct("at", "feed_id")}
-    return moments.withColumns(placed).drop("feed_id")
+def place_on_map(unplaced: DataFrame, points: DataFrame) -> DataFrame:
+    """Count records that have no position per map cell and type, by the name of their location.
 
-
-def _probes(detected: DataFrame, reach: int) -> DataFrame:
-    """Three rows per distinct record: just before its range, at its time and at the range's end."""
-    records = _comparable(detected, list(FEED_TYPE_OF))
-    distinct = records.select("violation_id", "ts", "location", "violation_type").distinct()
-    feed_types = F.create_map(*[F.lit(name) for pair in FEED_TYPE_OF.items() for name in pair])
-    at, side = F.unix_micros("ts"), F.col("side").cast("long")
-    return distinct.withColumn("side", F.explode(F.lit([-1, 0, 1]))).withColumns(
-        {
-            "offense": feed_types[F.col("violation_type")],
-            "slot": floor_div(at, reach) + side,
-            "at": at + side * reach + F.least(side, F.lit(0)),
-        }
+    A place lies in the cell that holds most of its `points`, so that stray fixes don't move it.
+    Records of a place without any point are counted under a null cell.
+    """
+    cells = count_by(count_by(points, "location", *cell_of()), _place(), *CELL)
+    homes = (
+        cells.withColumn("cell", F.struct(*CELL))
+        .groupBy("location_key")
+        .agg(most_frequent("cell", "total").alias("cell"))
+        .select("location_key", "cell.*")
     )
+    totals = count_by(count_by(unplaced, "location", "violation_type"), _place(), "violation_type")
+    return count_by(totals.join(homes, "location_key", "left"), *CELL, "violation_type")
 
 
-def _comparable(records: DataFrame, types: list[str]) -> DataFrame:
-    placed = F.col("location").isNotNull()
-    return drop_untimed(records).where(placed & F.col("violation_type").isin(types))
-
-
-def _by_distance(name: str) -> Column:
-    """A feed moment in a struct that sorts by its distance from the probing record."""
-    moment = F.col(name)
-    distance = F.abs(moment["at"] - F.unix_micros("ts"))
-    return F.when(moment.isNotNull(), F.struct(distance.alias("distance"), moment.alias("moment")))
+def _place() -> Column:
+    """Applied to counts per spelling, it is computed once for each and not for every record."""
+    return location_key(F.col("location")).alias("location_key")

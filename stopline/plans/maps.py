@@ -5,10 +5,12 @@ from pyspark.sql import DataFrame, SparkSession
 from stopline.jobs import ingest
 from stopline.jobs.dashboard import publish_map
 from stopline.operators import maps
+from stopline.operators.reconcile import place_on_map
 from stopline.operators.zones import dense_zones
 from stopline.plans import inputs
 from stopline.plans.dashboard import IN_WINTER_SQL, WINTER_SLICE
-from stopline.plans.inputs import FEED_SQL, POINTS_SQL, RAW
+from stopline.plans.inputs import FEED_SQL, POINTS_SQL, RAW, STORE
+from stopline.plans.records import LOCATION_KEY_SQL
 from stopline.sources.workspace import fresh_folder
 
 
@@ -48,6 +50,23 @@ def map_layers_job(spark: SparkSession, data_dir: str) -> DataFrame:
 MAP_LAYERS_JOB_SQL = f"{GRID_CELLS_SQL} WHERE {IN_WINTER_SQL} GROUP BY ALL"
 
 
+def map_detector_cells(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The detector's records per map cell, placed where the feed says that their location lies."""
+    return place_on_map(inputs.table(spark, data_dir, STORE), inputs.points(spark, data_dir))
+
+
+MAP_DETECTOR_CELLS_SQL = f"""
+WITH cells AS (
+    SELECT {LOCATION_KEY_SQL} AS place, floor(latitude * 128)::BIGINT AS cell_lat,
+           floor(longitude * 128)::BIGINT AS cell_lon, count(*) AS points
+    FROM {POINTS_SQL} GROUP BY ALL),
+homes AS (
+    FROM cells
+    QUALIFY 1 = row_number() OVER (PARTITION BY place ORDER BY points DESC, cell_lat, cell_lon))
+SELECT cell_lat, cell_lon, violation_type, count(*) AS total
+FROM detected_violations LEFT JOIN homes ON place = {LOCATION_KEY_SQL} GROUP BY ALL"""
+
+
 def map_heat_surface(spark: SparkSession, data_dir: str) -> DataFrame:
     """The smoothed density of violations, on a lattice of 256 nodes per degree."""
     return maps.heat_surface(inputs.points(spark, data_dir))

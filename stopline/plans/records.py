@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stopline.operators import combining, reconcile
+from stopline.operators import combining, matching, reconcile
 from stopline.operators.cleaning import clean, settle_times
 from stopline.operators.features import with_calendar
 from stopline.operators.inspection import first_rows
@@ -15,6 +15,10 @@ from stopline.sources.workspace import fresh_folder
 FEED_ZONE = "Europe/Berlin"
 DETECTOR_ZONE = "UTC"
 
+LOCATION_KEY_SQL = """nullif(trim(regexp_replace(
+    translate(location, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ -', 'abcdefghijklmnopqrstuvwxyz__'),
+    '_+', '_', 'g'), '_'), '')"""
+
 
 def combine_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     """All records of the cleaned feed and the detector's store, with their origin."""
@@ -100,12 +104,8 @@ def source_coverage_by_location(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 SOURCE_COVERAGE_BY_LOCATION_SQL = f"""
-WITH keyed AS (
-    SELECT *, count(*) OVER (PARTITION BY location) AS uses,
-           translate(location, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ -', 'abcdefghijklmnopqrstuvwxyz__')
-               AS plain
-    FROM {COMBINED_SQL})
-SELECT nullif(trim(regexp_replace(plain, '_+', '_', 'g'), '_'), '') AS location_key,
+WITH keyed AS (SELECT *, count(*) OVER (PARTITION BY location) AS uses FROM {COMBINED_SQL})
+SELECT {LOCATION_KEY_SQL} AS location_key,
        count(*) FILTER (origin = 'feed') AS feed_total,
        count(*) FILTER (origin = 'detector') AS detector_total,
        count(DISTINCT location) AS spellings,
@@ -116,7 +116,7 @@ FROM keyed GROUP BY 1"""
 def cross_source_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Detector records that the feed probably holds too, so that the reports count them twice."""
     detected = combining.detector_records(inputs.table(spark, data_dir, STORE))
-    return reconcile.match_to_feed(detected, inputs.timed_feed(spark, data_dir))
+    return matching.match_to_feed(detected, inputs.timed_feed(spark, data_dir))
 
 
 CROSS_SOURCE_MATCHES_SQL = f"""
@@ -131,3 +131,19 @@ JOIN {FEED_SQL} AS fed
 WINDOW same AS (PARTITION BY seen.violation_id, seen.ts, seen.location, seen.violation_type)
 QUALIFY 1 = row_number() OVER (
     same ORDER BY abs(epoch_us(fed.ts) - epoch_us(seen.ts)), fed.ts, fed.violation_id NULLS LAST)"""
+
+
+def overcount_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the reports overcount each type, through repeats and incidents in both sources."""
+    return reconcile.overcount(settle_times(inputs.combined(spark, data_dir)))
+
+
+OVERCOUNT_BY_TYPE_SQL = f"""
+SELECT * REPLACE (coalesce(also_in_feed, 0) AS also_in_feed),
+       total - repeats - coalesce(also_in_feed, 0) AS incidents
+FROM (SELECT origin, violation_type, count(*) AS total,
+             count(violation_id) - count(DISTINCT (violation_id, ts, location))
+                                   FILTER (violation_id IS NOT NULL) AS repeats
+      FROM {COMBINED_SQL} GROUP BY ALL)
+LEFT JOIN (SELECT 'detector' AS origin, violation_type, count(*) AS also_in_feed
+           FROM ({CROSS_SOURCE_MATCHES_SQL}) GROUP BY ALL) USING (origin, violation_type)"""

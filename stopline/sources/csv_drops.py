@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from stopline.schemas import TEXT_RECORD
 from stopline.session import use_utc
-from stopline.sources.files import Files, is_hidden
+from stopline.sources.files import FILES_PER_BATCH, Files, is_hidden
 
 # The first line of every file.
 HEADER = "Violation_ID,Timestamp,Location,Violation_Type,Vehicle_Type,Severity"
@@ -25,8 +25,8 @@ def read_drops(spark: SparkSession, path: str) -> DataFrame:
 
 def watch_drops(spark: SparkSession, path: str) -> DataFrame:
     """A stream of the records of the files that land under `path`, each with its file_name."""
-    records = use_utc(spark).readStream.schema(TEXT_RECORD).options(**READ_OPTIONS).csv(path)
-    return records.select(_own_file_name().alias("file_name"), "*")
+    reader = use_utc(spark).readStream.options(**READ_OPTIONS, maxFilesPerTrigger=FILES_PER_BATCH)
+    return reader.csv(path, TEXT_RECORD).select(_own_file_name().alias("file_name"), "*")
 
 
 def restore_drops(lines: DataFrame, folder: str, lines_per_piece: int = LINES_PER_PIECE) -> None:

@@ -1,16 +1,14 @@
 """The detector's store: a tree of Parquet files that grows by whole appends."""
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stopline.functions.timestamps import iso_text
 from stopline.schemas import DETECTED_VIOLATIONS, FINDING_KEY, STRING, schema_of
 from stopline.session import use_utc
-from stopline.sources.files import Files
-from stopline.sources.parquet import empty_table
-from stopline.sources.workspace import cached
+from stopline.sources.files import Files, unused_path
+from stopline.sources.parquet import empty_table, within_span
+from stopline.sources.workspace import materialize
 
 APPEND_PREFIX = "append-"
 # Each append keeps the keys of its findings here. The underscore hides them from Parquet readers.
@@ -43,22 +41,24 @@ def append_findings(findings: DataFrame, path: str) -> int:
     a failure at any point leaves the store as it was. The ledger tells repeats apart because the
     records can't: short ids collide, and two findings may agree in all six columns.
     """
-    spark = findings.sparkSession
-    files = Files(spark, path)
+    files = Files(findings.sparkSession, path)
     files.make_folder(path)
     appends = [name for name in files.names_in(path) if name.startswith(APPEND_PREFIX)]
-    if appends:
-        ledgers = [f"{path}/{name}/{LEDGER}" for name in appends]
-        stored = spark.read.schema(FINDING_KEY).parquet(*ledgers)
-        findings = findings.join(stored, FINDING_KEY.names, "left_anti")
-
-    with cached(findings) as new:
-        added = new.count()
-        if added:
-            staged = f"{path}/_staging-{uuid.uuid4().hex}"
-            records = new.withColumn("ts_text", iso_text(F.col("ts"))).to(DETECTED_VIOLATIONS)
-            records.write.parquet(staged)
-            new.select(*FINDING_KEY.names).write.parquet(f"{staged}/{LEDGER}")
-            latest = int(appends[-1].removeprefix(APPEND_PREFIX)) if appends else 0
-            files.publish(staged, f"{path}/{APPEND_PREFIX}{latest + 1:08d}")
+    new = _not_listed(materialize(findings), [f"{path}/{name}/{LEDGER}" for name in appends])
+    added = new.count()
+    if added:
+        staged = unused_path(path, "_staging")
+        records = new.withColumn("ts_text", iso_text(F.col("ts"))).to(DETECTED_VIOLATIONS)
+        records.write.parquet(staged)
+        new.select(*FINDING_KEY.names).write.parquet(f"{staged}/{LEDGER}")
+        latest = int(appends[-1].removeprefix(APPEND_PREFIX)) if appends else 0
+        files.publish(staged, f"{path}/{APPEND_PREFIX}{latest + 1:08d}")
     return added
+
+
+def _not_listed(findings: DataFrame, ledgers: list[str]) -> DataFrame:
+    if not ledgers:
+        return findings
+    listed = findings.sparkSession.read.schema(FINDING_KEY).parquet(*ledgers)
+    nearby = within_span(listed, findings, "image_id")
+    return materialize(findings.join(nearby, FINDING_KEY.names, "left_anti"))

@@ -6,6 +6,9 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+# A stream takes in a backlog over several batches, so that a failure loses little work.
+FILES_PER_BATCH = 10_000
+
 
 class Files:
     """The file system that holds `root`."""

@@ -30,6 +30,15 @@ def read_files(uris: DataFrame, schema: StructType) -> DataFrame:
     return spark.read.schema(schema).parquet(*paths) if paths else empty_table(spark, schema)
 
 
+def within_span(stored: DataFrame, batch: DataFrame, key: str) -> DataFrame:
+    """The stored rows whose `key` lies between the batch's lowest and highest.
+
+    Where keys rise over time, Parquet's statistics then spare a batch most of the history.
+    """
+    lowest, highest = batch.agg(F.min(key), F.max(key)).first()
+    return stored.where(F.col(key).between(F.lit(lowest), F.lit(highest)))
+
+
 def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
     """No rows, in a form that the optimizer drops from unions and joins."""
     columns = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]

@@ -2,7 +2,7 @@
 
 import json
 import uuid
-from collections.abc import Callable, Collection
+from collections.abc import Collection
 from dataclasses import asdict, dataclass, field
 from datetime import date
 from typing import NamedTuple
@@ -14,7 +14,6 @@ from pyspark.sql.types import StructType
 from stopline.session import use_utc
 from stopline.sources.files import Files
 from stopline.sources.parquet import empty_table, gather
-from stopline.sources.workspace import cached
 
 Partition = date | int | None
 
@@ -103,17 +102,6 @@ class VersionedTable:
         """Add `rows` beside the stored ones."""
         self.replace((), rows, batch)
 
-    def merge(
-        self,
-        changes: DataFrame,
-        combine: Callable[[DataFrame, DataFrame], DataFrame],
-        batch: Batch | None = None,
-    ) -> None:
-        """Replace the partitions that `changes` belong to with combine(their rows, changes)."""
-        with cached(changes):
-            touched = self.partitions_of(changes)
-            self.replace(touched, combine(self.read(touched), changes), batch)
-
     def replace(
         self, partitions: Collection[Partition], rows: DataFrame, batch: Batch | None = None
     ) -> None:

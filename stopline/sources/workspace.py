@@ -6,9 +6,12 @@ from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from stopline.session import temporary_setting
 from stopline.sources.files import Files, unused_path
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+# Without this, a cached result keeps every shuffle partition, however few rows it has.
+COALESCE_CACHED_SETTING = "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning"
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -46,7 +49,8 @@ def materialize(rows: DataFrame) -> DataFrame:
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep `rows` on the executors for the length of a block. Lost parts are recomputed."""
-    rows.persist()
+    with temporary_setting(rows.sparkSession, COALESCE_CACHED_SETTING, "true"):
+        rows.persist()
     try:
         yield rows
     finally:

@@ -8,7 +8,6 @@ from stopline.functions.dates import period_start
 from stopline.operators.bursts import GAP_SECONDS, bursts, join_runs, run_pieces
 from stopline.schemas import DATE, LONG, STRING, TIMESTAMP, schema_of
 from stopline.sources.versioned import VersionedTable
-from stopline.sources.workspace import cached
 from stopline.streaming.live import LiveTable, stream_batch, watch_timed_feed
 
 RUNS = schema_of(
@@ -41,11 +40,10 @@ class BurstAlerts(LiveTable):
     def _apply(self, records: DataFrame, number: int) -> None:
         """After a stop between the two steps, the first is skipped and the second catches up."""
         batch = stream_batch(number)
-        pieces = run_pieces(records).withColumn("week", period_start("first_ts", "week"))
-        with cached(pieces):
-            weeks = [None, *self._runs.partitions_of(pieces)]
-            joined = join_runs(self._runs.read(weeks).unionByName(pieces))
-            self._runs.replace(weeks, _filed(joined), batch)
+        own_weeks = records.select(period_start("ts", "week").alias("week"))
+        weeks = [None, *self._runs.partitions_of(own_weeks)]
+        joined = join_runs(self._runs.read(weeks).drop("week").unionByName(run_pieces(records)))
+        self._runs.replace(weeks, _filed(joined), batch)
         self._alerts.replace(weeks, bursts(self._runs.read(weeks)), batch)
 
 

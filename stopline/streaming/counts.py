@@ -16,6 +16,7 @@ from stopline.session import temporary_setting
 from stopline.sources.detector_store import STORED_COLUMNS, as_store_records
 from stopline.sources.files import Files
 from stopline.sources.versioned import VersionedTable
+from stopline.sources.workspace import cached
 from stopline.streaming.live import LiveTable, watch, watch_timed_feed
 
 # A year of counts has some ten thousand keys. Tasks count their own records before the shuffle, so
@@ -54,8 +55,10 @@ class LiveCounts(LiveTable):
 
     def _apply(self, changed: DataFrame, _number: int) -> None:
         """Changed counts overwrite stored ones, so a batch that comes twice does no harm."""
-        key = self.KEY.names
-        self._stored.merge(changed, lambda old, new: old.join(new, key, "anti").unionByName(new))
+        with cached(changed):
+            months = self._stored.partitions_of(changed)
+            unchanged = self._stored.read(months).join(changed, self.KEY.names, "left_anti")
+            self._stored.replace(months, unchanged.unionByName(changed))
 
 
 class HourlyCounts(LiveCounts):

@@ -9,7 +9,6 @@ from stopline.operators.counts import count_by
 from stopline.operators.hotspots import above_mean
 from stopline.schemas import DATE, DOUBLE, LONG, STRING, schema_of
 from stopline.sources.versioned import VersionedTable
-from stopline.sources.workspace import cached
 from stopline.streaming.live import LiveTable, stream_batch, watch_timed_feed
 
 KEY = schema_of(event_date=DATE, location=STRING, week=DATE)
@@ -38,8 +37,7 @@ class DailyHotspots(LiveTable):
     def _apply(self, records: DataFrame, number: int) -> None:
         """After a stop between the two steps, the first is skipped and the second catches up."""
         batch = stream_batch(number)
-        with cached(count_by(records, *KEY.names)) as added:
-            weeks = self._counts.partitions_of(added)
-            merged = count_by(self._counts.read(weeks).unionByName(added), *KEY.names)
-            self._counts.replace(weeks, merged, batch)
+        weeks = self._counts.partitions_of(records)
+        both = self._counts.read(weeks).unionByName(records.withColumn("total", F.lit(1)))
+        self._counts.replace(weeks, count_by(both, *KEY.names), batch)
         self._hotspots.replace(weeks, above_mean(self._counts.read(weeks), ["event_date"]), batch)

@@ -9,6 +9,7 @@ from pyspark.sql.types import StructType
 from stopline.operators.cleaning import clean, drop_untimed, settle_times
 from stopline.schemas import RAW_VIOLATIONS
 from stopline.session import use_utc
+from stopline.sources.files import FILES_PER_BATCH
 from stopline.sources.versioned import Batch
 
 
@@ -44,7 +45,8 @@ def stream_batch(number: int) -> Batch:
 
 def watch(spark: SparkSession, inbox: str, schema: StructType) -> DataFrame:
     """A stream of the rows of the Parquet files that land under `inbox`."""
-    return spark.readStream.schema(schema).parquet(inbox, recursiveFileLookup=True)
+    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", FILES_PER_BATCH)
+    return reader.parquet(inbox, recursiveFileLookup=True)
 
 
 def watch_timed_feed(spark: SparkSession, inbox: str) -> DataFrame:

@@ -1,5 +1,7 @@
 """Cleaning, combining and calendar features, on rows written out by hand."""
 
+import random
+import re
 from datetime import date, datetime
 
 import pytest
@@ -48,6 +50,32 @@ def test_fraction_may_have_one_to_six_digits(cleaned):
     assert [ts.microsecond for ts in column(cleaned(rows), "ts")] == [500000, 50000, 1]
 
 
+def plainly_parsed(text: str) -> datetime | None:
+    if not re.fullmatch(r"\d{4}-\d\d-\d\d \d\d:\d\d:\d\d\.\d{1,6}", text, re.ASCII):
+        return None
+    try:
+        return datetime.strptime(text, "%Y-%m-%d %H:%M:%S.%f")
+    except ValueError:
+        return None
+
+
+def test_quick_time_parser_agrees_with_the_plain_definition(cleaned):
+    # Times that are garbled on purpose, with pieces that a lenient parser would accept.
+    draw = random.Random(6)
+    pieces = (*"0123456789-+:. TZ\t\né٣", "", "", "UT", "GMT", "NZ", "+1", "-08:", "00", "000")
+    texts = []
+    for _ in range(60_000):
+        text = "2024-02-29 23:59:59.123456"[: draw.randint(19, 26)]
+        for _ in range(draw.randint(1, 3)):
+            start = min(draw.randrange(32), len(text))
+            text = text[:start] + draw.choice(pieces) + text[start + draw.randint(0, 1) :]
+        texts.append(text)
+    parsed = cleaned([delivered(ts_text=text) for text in texts]).toArrow()["ts"].to_pylist()
+    in_utc = [ts and ts.replace(tzinfo=None) for ts in parsed]
+    assert [text for text, ts in zip(texts, in_utc) if ts != plainly_parsed(text)] == []
+    assert 1000 < sum(map(bool, in_utc)) < 50_000
+
+
 def test_local_time_takes_the_offset_from_before_a_clock_change(cleaned):
     repeated, skipped = datetime(2024, 10, 27, 2, 30), datetime(2025, 3, 30, 2, 30)
     rows = [delivered(ts=repeated), delivered(ts=skipped)]

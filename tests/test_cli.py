@@ -10,7 +10,7 @@ from tests.rows import NOON, column, delivered, tuples, write_rows
 
 @pytest.fixture(autouse=True)
 def shared_session(spark, monkeypatch):
-    monkeypatch.setattr("stopline.cli.build_session", lambda: spark)
+    monkeypatch.setattr("stopline.cli.build_session", lambda settings: spark)
 
 
 @pytest.fixture

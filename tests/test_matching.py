@@ -4,7 +4,9 @@ import random
 from collections import Counter
 from datetime import timedelta
 
-from stopline.operators.reconcile import FEED_TYPE_OF, match_to_feed
+import pytest
+
+from stopline.operators.matching import BUSY_SLOT_ROWS, FEED_TYPE_OF, match_to_feed
 from stopline.schemas import RECORD
 from tests.rows import NOON, bag, frame, record, tuples
 
@@ -20,7 +22,8 @@ def test_reach_is_inclusive_and_ties_go_to_the_earlier_time_then_the_first_id(sp
     assert tuples(matched, "matches", "feed_id", "feed_ts") == [(3, "R4", NOON - REACH)]
 
 
-def test_matches_equal_comparing_every_pair(spark):
+@pytest.mark.parametrize("busy_rows", [BUSY_SLOT_ROWS, 8, 1])
+def test_matches_equal_comparing_every_pair_whichever_slots_are_cut(spark, busy_rows):
     draw = random.Random(3)
 
     def some(types: list[str]) -> list[dict]:
@@ -48,5 +51,5 @@ def test_matches_equal_comparing_every_pair(spark):
         if near:
             _, feed_ts, feed_id = min(near)
             expected.add((*(seen[name] for name in RECORD.names[:4]), len(near), feed_id, feed_ts))
-    matched = match_to_feed(frame(spark, detected, RECORD), frame(spark, feed, RECORD))
-    assert bag(matched) == Counter(expected)
+    sources = frame(spark, detected, RECORD), frame(spark, feed, RECORD)
+    assert bag(match_to_feed(*sources, busy_rows=busy_rows)) == Counter(expected)

@@ -54,7 +54,7 @@ def test_count_by_type_reads_one_column_and_filters_in_the_scan(spark, awkward_d
 
 
 def test_time_is_parsed_once_however_many_filters_use_it(spark, awkward_dir, plan_of):
-    assert plan_of(dashboard.slice_by_hour(spark, awkward_dir)).count("RLIKE") == 1
+    assert plan_of(dashboard.slice_by_hour(spark, awkward_dir)).count("concat(ts_text") == 1
 
 
 def test_top_locations_need_no_full_sort(spark, awkward_dir, plan_of):
