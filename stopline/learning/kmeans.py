@@ -22,7 +22,7 @@ STARTS = 24
 MAX_PASSES = 50
 # Refining stops when moving the centers would lower the cost by less than this share.
 TOLERANCE = 1e-3
-# Centers are kept to this many decimals, which hides the order in which tasks added up.
+# Means are kept to this many decimals, which hides the order in which tasks added up.
 DECIMALS = 9
 
 
@@ -69,7 +69,8 @@ def _importance_sample(
     ).first()
     if count == 0:
         return np.empty((0, len(columns))), np.empty(0)
-    remoteness = _squared_distances(columns, np.array([middle]))[0] / (spread or 1.0)
+    radius = max(round(spread**0.5, DECIMALS), 10.0**-DECIMALS)
+    remoteness = _squared_distances(columns, np.round([middle], DECIMALS))[0] / radius**2
     chance = F.least(SAMPLE_SHARE * (weight / total + (1 + remoteness) / count), F.lit(1.0))
     drawn = points.where(stable_uniform(F.lit(seed), *columns) < chance)
     table = np.array(sorted(drawn.select(*columns, weight / chance).collect()))

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stopline.functions.dates import HOURS_OF_DAY, WINDOW_HOURS
-from stopline.learning.kmeans import learn_clusters
+from stopline.learning.kmeans import Clusters, learn_clusters
 from stopline.operators.cleaning import drop_untimed
 from stopline.operators.features import with_time_slot
 from stopline.schemas import POSITION
@@ -13,6 +13,10 @@ from stopline.sources.workspace import materialize
 RHYTHMS = 4
 MIN_PROFILE_RECORDS = 30
 BASES = 12
+# Bases are learned from positions on a grid of this many degrees, about 50 meters. That is too
+# coarse if points typically lie fewer than MIN_REACH_STEPS from their base.
+GRID_STEP = 2.0**-11
+MIN_REACH_STEPS = 5
 
 
 def daily_rhythms(
@@ -43,8 +47,25 @@ def daily_rhythms(
 
 
 def patrol_bases(points: DataFrame, bases: int = BASES) -> DataFrame:
-    """Positions close to the violations, numbered from south to north, with what each serves."""
-    clusters = learn_clusters(points, POSITION.names, bases)
+    """Positions close to the violations, numbered from south to north, with what each serves.
+
+    On a grid, tasks can count their points before the shuffle, so the cost of learning follows the
+    area and not the points. The result is measured on the exact positions, and learned from those
+    if the grid proves too coarse.
+    """
+    on_grid = points.withColumns(
+        {name: F.rint(F.col(name) / GRID_STEP) * GRID_STEP for name in POSITION.names}
+    )
+    placed = materialize(_as_bases(learn_clusters(on_grid, POSITION.names, bases), points))
+    found, reach = placed.agg(
+        F.count("*"), F.sqrt(F.sum("squared_distance") / F.sum("total"))
+    ).first()
+    if found == bases and reach >= MIN_REACH_STEPS * GRID_STEP:
+        return placed
+    return _as_bases(learn_clusters(points, POSITION.names, bases), points)
+
+
+def _as_bases(clusters: Clusters, points: DataFrame) -> DataFrame:
     served = (
         clusters.assign(points)
         .groupBy("cluster")

@@ -22,9 +22,10 @@ MATCH_SECONDS = 300
 # Detector records that agree in these have the same matches, so they are looked up once.
 SIGHTING = ["ts", "location", "violation_type"]
 SLOT = ["slot", "location", "offense"]
-# A slot with about this many rows or more is cut into SLOT_PARTS equal stretches of time.
-BUSY_SLOT_ROWS = 200_000
-SLOT_PARTS = 10_000
+# A slot with about this many rows or more is cut into SLOT_PARTS equal stretches of time. Rows are
+# distinct microseconds, so a part's length bounds them.
+BUSY_SLOT_ROWS = 50_000
+SLOT_PARTS = 1000
 # Busy slots are found in a sample in which they have this many rows. It affects only the speed.
 BUSY_SAMPLE_ROWS = 20
 

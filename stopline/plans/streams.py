@@ -26,7 +26,8 @@ def stream_csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 STREAM_CSV_INGEST_SQL = f"""
-SELECT file_name, {CLEANED_COLUMNS_SQL} FROM {CSV_FIELDS_SQL} WHERE {VALID_TYPE_SQL}"""
+SELECT string_split(file_name, '/')[-1] AS file_name, {CLEANED_COLUMNS_SQL}
+FROM {CSV_FIELDS_SQL} WHERE {VALID_TYPE_SQL}"""
 
 
 def stream_drop_resent(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,13 +1,11 @@
 """The CSV files that senders drop into a folder."""
 
-from urllib.parse import unquote
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stopline.schemas import TEXT_RECORD
 from stopline.session import use_utc
-from stopline.sources.files import FILES_PER_BATCH, Files, is_hidden
+from stopline.sources.files import FILES_PER_BATCH, NULL_PARTITION
 
 # The first line of every file.
 HEADER = "Violation_ID,Timestamp,Location,Violation_Type,Vehicle_Type,Severity"
@@ -32,8 +30,8 @@ def watch_drops(spark: SparkSession, path: str) -> DataFrame:
 def restore_drops(lines: DataFrame, folder: str, lines_per_piece: int = LINES_PER_PIECE) -> None:
     """Write archived lines (file_name, line_no, line_text) as CSV files into a new folder.
 
-    Each file gets a subfolder. A long file is cut into pieces, each with the header and the file's
-    name, so that no task has to write it whole.
+    Each file becomes a subfolder file_name=NAME, so that any name will do. A long file is cut into
+    pieces there, each with the header, so that no task has to write it whole.
     """
     piece = F.floor(F.col("line_no") / lines_per_piece).alias("piece")
     pieces = lines.select("file_name", piece, "line_no", "line_text")
@@ -48,20 +46,18 @@ def restore_drops(lines: DataFrame, folder: str, lines_per_piece: int = LINES_PE
         .option("maxRecordsPerFile", 0)
         .text(folder)
     )
-    _name_pieces(Files(lines.sparkSession, folder), folder)
-
-
-def _name_pieces(files: Files, folder: str) -> None:
-    for subfolder in files.names_in(folder):
-        name = unquote(subfolder.removeprefix("file_name=")).rpartition("/")[2]
-        if is_hidden(name):
-            raise ValueError(f"readers would pass over a file named {name!r}")
-        for piece in files.names_in(f"{folder}/{subfolder}"):
-            place = f"{folder}/{subfolder}/{piece}"
-            (written,) = files.names_in(place)
-            files.publish(f"{place}/{written}", f"{place}/{name}")
 
 
 def _own_file_name() -> Column:
-    """Spark gives the name as it stands in a URI, where a plus sign is not a space."""
-    return F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B")))
+    """The name that a file was dropped under, or that its folder gives it if it was restored."""
+    uri, marker = F.col("_metadata.file_path"), "/file_name="
+    subfolder = F.substring_index(F.substring_index(uri, marker, -1), "/", 1)
+    # The name was escaped once to become a folder name, and that once more to become a URI.
+    restored = _unescaped(_unescaped(F.replace(subfolder, F.lit(NULL_PARTITION))))
+    own = _unescaped(F.col("_metadata.file_name"))
+    return F.when(uri.contains(marker), F.substring_index(restored, "/", -1)).otherwise(own)
+
+
+def _unescaped(text: Column) -> Column:
+    """Undo percent escapes. Unlike in a web form, a plus sign is not a space."""
+    return F.url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))

@@ -8,6 +8,10 @@ from pyspark.sql import SparkSession
 
 # A stream takes in a backlog over several batches, so that a failure loses little work.
 FILES_PER_BATCH = 10_000
+# The folder name that Spark gives to a null or empty partition value.
+NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+# Spark's readers pass over files and folders whose names begin like this.
+HIDDEN_PREFIXES = ("_", ".")
 
 
 class Files:
@@ -26,7 +30,7 @@ class Files:
         if not self.exists(folder):
             return []
         names = (entry.getPath().getName() for entry in self._system.listStatus(self._path(folder)))
-        return sorted(name for name in names if not is_hidden(name))
+        return sorted(name for name in names if not name.startswith(HIDDEN_PREFIXES))
 
     def make_folder(self, folder: str) -> None:
         """Create `folder` and its parents, unless they exist."""
@@ -69,8 +73,3 @@ class Files:
 def unused_path(parent: str, purpose: str) -> str:
     """A path under `parent` that nothing has used yet."""
     return f"{parent.rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
-
-
-def is_hidden(name: str) -> bool:
-    """Whether Spark's readers pass over a file or folder of this name."""
-    return name.startswith(("_", "."))

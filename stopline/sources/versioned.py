@@ -12,14 +12,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from stopline.session import use_utc
-from stopline.sources.files import Files
+from stopline.sources.files import NULL_PARTITION, Files
 from stopline.sources.parquet import empty_table, gather
 
 Partition = date | int | None
 
-# The folder name that Spark gives to a null partition value.
-NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
-
 
 class Batch(NamedTuple):
     """Names a change, so that it is applied once. Numbers under one name must only go up."""

@@ -22,8 +22,8 @@ class LiveFindings(LiveTable):
     """Keep the rules' findings current as pictures and detections arrive, in any order.
 
     A later box can refute a finding, as a helmet does, which a stream-to-stream join could never
-    take back. So all arrivals are noted, and every picture that a batch has news about is judged
-    again from everything known about it. Pixels are not copied but read from the file that they
+    take back. So all arrivals are noted, and every picture that a batch has news about is checked
+    again with everything known about it. Pixels are not copied but read from the file that they
     came in, which must therefore stay in the inbox for as long as detections may follow.
     """
 
@@ -63,11 +63,11 @@ class LiveFindings(LiveTable):
         with cached(arrivals.select("image_id", "image_block").distinct()) as news:
             blocks = self._arrivals.partitions_of(news)
             ids = lookup_side(news.select("image_id"), sum(blocks.values()))
-            found = self._judge(self._arrivals.read(blocks).join(ids, "image_id", "left_semi"), ids)
+            found = self._check(self._arrivals.read(blocks).join(ids, "image_id", "left_semi"), ids)
             others = self._findings.read(blocks).join(ids, "image_id", "left_anti")
             self._findings.replace(blocks, others.unionByName(with_image_block(found)), batch)
 
-    def _judge(self, known: DataFrame, ids: DataFrame) -> DataFrame:
+    def _check(self, known: DataFrame, ids: DataFrame) -> DataFrame:
         is_picture = F.col("picture_file").isNotNull()
         pictures = read_files(known.where(is_picture).select("picture_file"), CAMERA_IMAGES)
         detections = known.where(~is_picture).select(*OBJECT_DETECTIONS.names)

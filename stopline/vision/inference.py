@@ -23,6 +23,8 @@ CANDIDATES = OBJECT_DETECTIONS[:-1]
 # The input side for models that leave it open, and the gray that pads a picture to it.
 DEFAULT_INPUT_SIDE = 640
 PADDING_GRAY = 114
+# Every running task holds a copy of the model.
+MAX_MODEL_BYTES = 1 << 30
 
 
 def detect(
@@ -34,9 +36,11 @@ def detect(
     """The objects in every readable picture, listed by descending confidence.
 
     `labels` names the model's classes; one without a name goes by its number. Of the candidates
-    around one object only the best is listed. The model's size and its number of candidates are
-    fixed, so they bound the broadcast and the window.
+    around one object only the best is listed. A model's number of candidates is fixed, which bounds
+    the window over a picture.
     """
+    if len(model) > MAX_MODEL_BYTES:
+        raise ValueError(f"a model of {len(model)} bytes is too large to load in every task")
     shared_model = pictures.sparkSession.sparkContext.broadcast(model)
     names = dict(enumerate(labels))
     readable = spread(readable_rasters(pictures), "image_id")

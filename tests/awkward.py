@@ -36,6 +36,7 @@ TURNING_POINTS = (
     *(datetime(2025, 2, 1), datetime(2025, 3, 17), datetime(2025, 3, 30, 2, 30)),
 )
 ARRIVALS = (datetime(2025, 1, 31, 23, 45), datetime(2025, 3, 1), datetime(2025, 3, 25))
+ODD_FILE_NAMES = ("a+b %20 é.csv", "[x]=1:2.csv", "_hidden.csv", "plain.csv.gz", "in/folder", "")
 ODD_POSITIONS = (
     *((None, None), (None, 1.0), (float("nan"), 1.0), (0.0, 0.0), (0.0, 1.0), (-0.0, 1.0)),
     *((90.0, 180.0), (-90.0, -180.0), (999.0, 999.0)),
@@ -154,7 +155,7 @@ def _csv_line(draw: random.Random) -> str:
 
 
 def _csv_lines(draw: random.Random) -> list[dict]:
-    sizes = {"drop_1.csv": 200, "only header.csv": 0, "a+b %20 é.csv": 100, "[x]=1.csv": 50}
+    sizes = {"drop_1.csv": 200, "only header.csv": 0} | dict.fromkeys(ODD_FILE_NAMES, 25)
     lines = [
         {"file_name": name, "line_no": line_no, "line_text": text}
         for name, size in sizes.items()
@@ -171,8 +172,8 @@ def _uploads() -> list[dict]:
 
 def _verdicts(draw: random.Random, detections: list[dict]) -> list[dict]:
     return [
-        judged | {"review_id": number, "shows_red": draw.choice((True, False, None))}
-        for number, judged in enumerate(draw.choices(detections, k=len(detections)))
+        seen | {"review_id": number, "shows_red": draw.choice((True, False, None))}
+        for number, seen in enumerate(draw.choices(detections, k=len(detections)))
     ]
 
 

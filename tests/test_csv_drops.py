@@ -1,7 +1,5 @@
 """Reading, checking and restoring CSV files. The broken lines are made up for the tests."""
 
-import pytest
-
 from stopline.jobs.ingest import ingest_csv, validate_csv
 from stopline.schemas import VIOLATION_CSV_LINES
 from stopline.sources.csv_drops import HEADER, read_drops, restore_drops
@@ -51,19 +49,13 @@ def test_every_line_gets_a_status_and_bad_ones_are_quarantined(spark, tmp_path):
 
 def test_restored_file_has_its_name_and_its_lines_in_order(spark, tmp_path):
     restore_drops(frame(spark, archived(*LINES)[::-1], VIOLATION_CSV_LINES), f"{tmp_path}/drops")
-    (restored,) = tmp_path.rglob("*/*/*/drop.csv")
+    (restored,) = tmp_path.glob("drops/file_name=drop.csv/*/part-*")
     assert restored.read_text().splitlines() == [HEADER, *LINES]
 
 
 def test_long_file_is_restored_in_pieces_without_losing_a_line(spark, tmp_path):
     lines = frame(spark, archived(*(f"R{number}" for number in range(10))), VIOLATION_CSV_LINES)
     restore_drops(lines, f"{tmp_path}/drops", lines_per_piece=4)
-    assert len(list(tmp_path.rglob("drop.csv"))) == 3
+    assert len(list(tmp_path.rglob("part-*"))) == 3
     ids = bag(read_drops(spark, f"{tmp_path}/drops"), "violation_id")
     assert ids == {(f"R{number}",): 1 for number in range(10)}
-
-
-def test_file_that_readers_would_skip_is_refused(spark, tmp_path):
-    lines = frame(spark, archived("R1", file_name="_drop.csv"), VIOLATION_CSV_LINES)
-    with pytest.raises(ValueError, match="pass over"):
-        restore_drops(lines, f"{tmp_path}/drops")

@@ -15,7 +15,7 @@ from stopline.plans.inputs import FEED_TIME_SQL, POINTS_SQL, TIMED_FEED_SQL, VAL
 from stopline.schemas import LIGHT_REVIEWS, POSITION
 from stopline.vision.lights import light_colors
 from tests.expected import ask
-from tests.rows import bag, frame, tuples
+from tests.rows import bag, column, frame, tuples
 
 TRAINS_SQL = "coalesce(severity BETWEEN 1 AND 5 AND received_at < DATE '2025-03-01', false)"
 
@@ -60,6 +60,30 @@ def test_bases_are_the_same_however_the_rows_are_partitioned(spark, sample_dir):
     assert bag(first.drop("squared_distance")) == bag(second.drop("squared_distance"))
 
 
+def best_of_many_starts(points: np.ndarray, k: int) -> float:
+    """The lowest cost that plain k-means reaches from a hundred random starts."""
+    draw, costs = np.random.default_rng(1), []
+    for _ in range(100):
+        centers = draw.choice(points, k, replace=False)
+        for _ in range(8):
+            gaps = np.abs(points[:, None] - centers) ** 2
+            nearest = gaps.argmin(axis=1)
+            centers = np.array([points[nearest == center].mean() for center in np.unique(nearest)])
+        costs.append(gaps.min(axis=1).sum())
+    return min(costs)
+
+
+@pytest.mark.parametrize("degrees", [2.0, 0.002], ids=["a region", "a few grid steps"])
+def test_bases_among_forty_towns_come_close_to_the_best_known(spark, degrees):
+    draw = np.random.default_rng(0)
+    towns = draw.uniform(0, degrees, (40, 2))
+    points = draw.normal(draw.choice(towns, 5000, p=draw.dirichlet([1] * 40)), degrees / 100)
+    rows = [dict(zip(POSITION.names, point)) for point in points.tolist()]
+    costs = column(patrols.patrol_bases(frame(spark, rows, POSITION)), "squared_distance")
+    assert len(costs) == 12
+    assert sum(costs) <= 1.1 * best_of_many_starts(points @ (1, 1j), 12)
+
+
 def test_few_positions_get_a_base_each(spark):
     rows = [{"latitude": latitude, "longitude": 1.0} for latitude in (2.0, -3.0, 2.0)]
     bases = sorted(tuples(patrols.patrol_bases(frame(spark, rows, POSITION))))
