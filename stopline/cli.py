@@ -28,13 +28,19 @@ def run_query(
     """Run a named query on a folder of tables; show its result, or write it to a new folder."""
     queries = named_queries()
     if name not in queries:
-        raise SystemExit(f"no query named {name}; there are: {', '.join(sorted(queries))}")
+        raise SystemExit(f"no query named {name}; there are:\n{list_queries()}")
     result = queries[name](spark, data_dir)
     return result if output_path is None else result.write.parquet(output_path)
 
 
+def list_queries() -> str:
+    """List the named queries and what each returns."""
+    return "\n".join(f"{name:32}{_summary(query)}" for name, query in named_queries().items())
+
+
 COMMANDS: dict[str, Callable] = {
     "query": run_query,
+    "list-queries": list_queries,
     "full-refresh": refresh.full_refresh,
     "ingest-csv": ingest.ingest_csv,
     "validate-csv": ingest.validate_csv,
@@ -76,6 +82,9 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger(__package__).setLevel(logging.INFO)
     command = COMMANDS[options["command"]]
+    if command is list_queries:
+        print(list_queries())
+        return
     spark = build_session(dict(options["conf"]))
     result = command(spark, **_arguments_for(command, options))
     if isinstance(result, LiveTable):
@@ -94,7 +103,7 @@ def _build_parser() -> argparse.ArgumentParser:
     choices = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
     for name, command in COMMANDS.items():
         description = inspect.getdoc(command)
-        choice = choices.add_parser(name, help=description.splitlines()[0], description=description)
+        choice = choices.add_parser(name, help=_summary(command), description=description)
         _add_options(choice, command)
         if inspect.isclass(command):
             choice.add_argument("--every", help='keep running, like "5 minutes"; default: catch up')
@@ -133,6 +142,10 @@ def _arguments_for(command: Callable, options: dict) -> dict:
     return arguments
 
 
+def _summary(function: Callable) -> str:
+    return inspect.getdoc(function).splitlines()[0]
+
+
 def _parameters(command: Callable) -> list[inspect.Parameter]:
     parameters = inspect.signature(command).parameters.values()
     return [parameter for parameter in parameters if parameter.annotation is not SparkSession]

@@ -97,7 +97,10 @@ class CurrentRecords:
         if self.table.has_applied(batch):
             return
         has_id = F.col("violation_id").isNotNull()
-        quarantine = f"{self._quarantine_path}/batch={batch.name}.{batch.number}"
+        # Named by where the batch starts, so that a retry replaces it even if it has grown since.
+        start = self.table.latest_batch(batch.name)
+        part = "first" if start is None else f"after-{start}"
+        quarantine = f"{self._quarantine_path}/batch={batch.name}.{part}"
         delivered.where(~has_id).write.parquet(quarantine, mode="overwrite")
 
         offered = self.versions(delivered.where(has_id))

@@ -153,7 +153,9 @@ def _feed_moments(feed: DataFrame, reach: int) -> DataFrame:
 
 
 def _probes(sightings: DataFrame, reach: int) -> DataFrame:
-    """Three rows per sighting: just before its range, at its time and at the range's end."""
+    """Three rows per sighting: just before its range (side -1), at its time (0) and at
+    the end of its range (1).
+    """
     feed_types = F.create_map(*[F.lit(name) for pair in FEED_TYPE_OF.items() for name in pair])
     at, side = F.unix_micros("ts"), F.col("side").cast("long")
     return sightings.withColumn("side", F.explode(F.lit([-1, 0, 1]))).withColumns(

@@ -181,8 +181,9 @@ def export_slice_json(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 EXPORT_SLICE_JSON_SQL = f"""
-SELECT violation_id, floor(epoch_us(ts) / 1000)::BIGINT AS ts_ms, location, violation_type,
-       vehicle_type, severity, epoch_ms(event_date::TIMESTAMP) AS date_ms, hour_of_day, day_name
+SELECT violation_id, (epoch_us(ts) - microsecond(ts) % 1000) // 1000 AS ts_ms,
+       location, violation_type, vehicle_type, severity,
+       epoch_ms(event_date::TIMESTAMP) AS date_ms, hour_of_day, day_name
 FROM {DEFAULT_SLICE_SQL}"""
 
 

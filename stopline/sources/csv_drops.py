@@ -3,12 +3,15 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stopline.schemas import TEXT_RECORD
+from stopline.schemas import TEXT_RECORD, schema_of
 from stopline.session import use_utc
 from stopline.sources.files import FILES_PER_BATCH, NULL_PARTITION
 
 # The first line of every file.
 HEADER = "Violation_ID,Timestamp,Location,Violation_Type,Vehicle_Type,Severity"
+# The record columns under the header's names, since Spark warns about every file where they differ.
+FIELDS = dict(zip(HEADER.split(","), TEXT_RECORD, strict=True))
+FILE_SCHEMA = schema_of(**{heading: field.dataType for heading, field in FIELDS.items()})
 
 # Inner quotes are doubled and a backslash is plain text. A malformed field becomes null.
 READ_OPTIONS = {"header": True, "escape": '"', "mode": "PERMISSIVE", "recursiveFileLookup": True}
@@ -18,13 +21,14 @@ LINES_PER_PIECE = 1_000_000
 
 def read_drops(spark: SparkSession, path: str) -> DataFrame:
     """The records of all files under `path`, their six fields taken by position."""
-    return use_utc(spark).read.schema(TEXT_RECORD).options(**READ_OPTIONS).csv(path)
+    reader = use_utc(spark).read.options(**READ_OPTIONS)
+    return reader.csv(path, FILE_SCHEMA).select(*_record_columns())
 
 
 def watch_drops(spark: SparkSession, path: str) -> DataFrame:
     """A stream of the records of the files that land under `path`, each with its file_name."""
     reader = use_utc(spark).readStream.options(**READ_OPTIONS, maxFilesPerTrigger=FILES_PER_BATCH)
-    return reader.csv(path, TEXT_RECORD).select(_own_file_name().alias("file_name"), "*")
+    return reader.csv(path, FILE_SCHEMA).select(_file_name().alias("file_name"), *_record_columns())
 
 
 def restore_drops(lines: DataFrame, folder: str, lines_per_piece: int = LINES_PER_PIECE) -> None:
@@ -48,7 +52,11 @@ def restore_drops(lines: DataFrame, folder: str, lines_per_piece: int = LINES_PE
     )
 
 
-def _own_file_name() -> Column:
+def _record_columns() -> list[Column]:
+    return [F.col(heading).alias(field.name) for heading, field in FIELDS.items()]
+
+
+def _file_name() -> Column:
     """The name that a file was dropped under, or that its folder gives it if it was restored."""
     uri, marker = F.col("_metadata.file_path"), "/file_name="
     subfolder = F.substring_index(F.substring_index(uri, marker, -1), "/", 1)

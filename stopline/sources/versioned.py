@@ -1,6 +1,7 @@
 """A Parquet table that batch merges and streams can change while others read it."""
 
 import json
+import logging
 import uuid
 from collections.abc import Collection
 from dataclasses import asdict, dataclass, field
@@ -15,7 +16,10 @@ from stopline.session import use_utc
 from stopline.sources.files import NULL_PARTITION, Files
 from stopline.sources.parquet import empty_table, gather
 
+log = logging.getLogger(__name__)
+
 Partition = date | int | None
+DATA_FOLDER = "data"
 
 
 class Batch(NamedTuple):
@@ -55,7 +59,8 @@ class VersionedTable:
     ):
         self._spark = use_utc(spark)
         self._files = Files(spark, path)
-        self._data = f"{path}/data"
+        self._path = path
+        self._data = f"{path}/{DATA_FOLDER}"
         self._versions = f"{path}/_versions"
         self._schema = schema
         self._partition = partition
@@ -91,9 +96,12 @@ class VersionedTable:
         return dict(rows.groupBy(self._partition).count().collect())
 
     def lies_in(self, partitions: Collection[Partition]) -> Column:
-        """Whether a row belongs to one of `partitions`."""
-        listed = F.col(self._partition).isin([value for value in partitions if value is not None])
-        return F.when(F.col(self._partition).isNull(), None in partitions).otherwise(listed)
+        """Whether a row belongs to one of `partitions`.
+
+        They are compared as text, because a date before the year 1000 can't be passed as a literal.
+        """
+        own = F.coalesce(F.col(self._partition).cast("string"), F.lit(NULL_PARTITION))
+        return own.isin([_as_text(value) for value in partitions])
 
     def append(self, rows: DataFrame, batch: Batch | None = None) -> None:
         """Add `rows` beside the stored ones."""
@@ -109,6 +117,8 @@ class VersionedTable:
         if batch is not None and self.has_applied(batch):
             return
         version = self._current()
+        if version.number == 0 and set(self._files.names_in(self._path)) - {DATA_FOLDER}:
+            raise FileExistsError(f"{self._path} holds other files, which a new table would hide")
         write = f"write=w{uuid.uuid4().hex}"
         rows = rows.select(*self._schema.names)
         if self._regroup:
@@ -125,6 +135,7 @@ class VersionedTable:
         staged = f"{self._versions}/_{write}"
         self._files.write_bytes(staged, json.dumps(asdict(version)).encode())
         self._files.publish(staged, self._version_file(version.number))
+        log.info("published %s for batch %s", self._version_file(version.number), batch)
 
     def superseded_folders(self) -> list[str]:
         """The folders that the current rows no longer use, asked for while no change is under way.
@@ -159,4 +170,8 @@ class VersionedTable:
         return f"{self._versions}/{number:010d}.json"
 
     def _folder(self, value: Partition) -> str:
-        return f"{self._partition}={NULL_PARTITION if value is None else value}"
+        return f"{self._partition}={_as_text(value)}"
+
+
+def _as_text(value: Partition) -> str:
+    return NULL_PARTITION if value is None else str(value)

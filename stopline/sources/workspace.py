@@ -3,6 +3,7 @@
 import tempfile
 from collections.abc import Iterator
 from contextlib import AbstractContextManager, contextmanager
+from urllib.parse import urlparse
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -41,7 +42,8 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Compute `rows` once into the shared folder, cutting their lineage."""
     folder = shared_folder(rows.sparkSession)
     context = rows.sparkSession.sparkContext
-    if context.getCheckpointDir() is None:
+    in_use = context.getCheckpointDir()
+    if in_use is None or urlparse(folder).path not in in_use:
         context.setCheckpointDir(folder)
     return rows.checkpoint()
 

@@ -29,7 +29,10 @@ ODD_TIMES = (
     *("2025-1-15 12:00:00.1", "0000-01-01 00:00:00.0"),
 )
 # Readable, if unlikely: short fractions and clocks that were reset or run far ahead.
-RARE_TIMES = ("2025-01-15 12:00:00.5", "1969-12-31 23:59:59.9995", "2099-12-31 23:59:59.999999")
+RARE_TIMES = (
+    *("2025-01-15 12:00:00.5", "1969-12-31 23:59:59.9995", "1899-12-30 12:30:00.0"),
+    *("0001-01-03 12:30:00.0", "9999-12-30 12:30:00.999999"),
+)
 # The ends of a week, of a year and of the winter slice, and both changes of summer time.
 TURNING_POINTS = (
     *(datetime(2024, 10, 27, 2, 30), datetime(2024, 12, 1), datetime(2025, 1, 1)),

@@ -49,3 +49,8 @@ def test_named_query_is_shown_and_an_unknown_name_lists_the_known_ones(awkward_d
     assert "Triple Riding" in capsys.readouterr().out
     with pytest.raises(SystemExit, match="count_by_type"):
         main(["query", "--name", "nothing", "--data-dir", awkward_dir])
+
+
+def test_queries_are_listed_with_their_purpose(capsys):
+    main(["list-queries"])
+    assert "more violations than the average location" in capsys.readouterr().out

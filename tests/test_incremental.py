@@ -10,6 +10,7 @@ from stopline.jobs.incremental import (
     merge_daily_counts,
     upsert_records,
 )
+from stopline.jobs.ingest import clean_feed
 from stopline.schemas import RAW_VIOLATIONS
 from stopline.sources.tables import dated_records_table, read_cleaned
 from stopline.sources.versioned import Batch
@@ -65,6 +66,7 @@ def test_upsert_inserts_updates_deletes_and_resumes(spark, deliver, tmp_path):
     before = tuples(CurrentRecords(spark, *paths).read(), "violation_id", "severity")
     assert sorted(before) == [("deleted", 3), ("unchanged", 3), ("updated", 3)]
 
+    deliver(delivered(violation_id="unchanged", received_at=FEBRUARY.replace(day=21)))
     after = tuples(upsert_records(spark, raw, *paths), "violation_id", "severity")
     assert sorted(after) == [("inserted", 0), ("unchanged", 3), ("updated", 1)]
     assert bag(spark.read.parquet(paths[1]), "received_at") == {(NOON,): 1, (FEBRUARY,): 1}
@@ -103,3 +105,11 @@ def test_backfill_rewrites_only_the_dates_that_gain_rows(spark, deliver, tmp_pat
     assert set(bag(backfill_dates(spark, raw, cleaned), "rewritten")) == {(False,)}
     assert data_files(tmp_path) == files
     assert read_cleaned(spark, cleaned).count() == 6
+
+
+def test_backfill_refuses_a_table_that_is_not_kept_by_date(spark, deliver, tmp_path):
+    raw, cleaned = deliver(delivered(), delivered(received_at=MARCH)), f"{tmp_path}/cleaned"
+    clean_feed(spark, raw, cleaned)
+    with pytest.raises(FileExistsError, match="would hide"):
+        backfill_dates(spark, raw, cleaned, received_from=MARCH.date())
+    assert read_cleaned(spark, cleaned).count() == 2
