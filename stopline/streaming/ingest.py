@@ -61,9 +61,10 @@ class FirstCopies(LiveTable):
 
     def _apply(self, rows: DataFrame, number: int) -> None:
         weeks = self._passed.partitions_of(rows)
+        batch_rows, stored = sum(weeks.values()), self._passed.read(weeks)
         has_id = F.col("violation_id").isNotNull()
-        offered, passed = rows.where(has_id), self._passed.read(weeks).where(has_id)
-        if is_small(sum(weeks.values())):
+        offered, passed = rows.where(has_id), stored.where(has_id)
+        if is_small(batch_rows) and batch_rows <= stored.count():
             # A small batch picks out its few earlier rows, so that whole weeks aren't shuffled.
             ids = F.broadcast(offered.select(F.xxhash64("violation_id").alias("id_hash")))
             passed = passed.join(ids, F.xxhash64("violation_id") == F.col("id_hash"), "left_semi")
