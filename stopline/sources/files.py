@@ -25,6 +25,10 @@ class Files:
         """Whether `path` exists. Any failure other than its absence is raised."""
         return self._system.exists(self._path(path))
 
+    def qualified(self, path: str) -> str:
+        """`path` as a URI with its scheme, which means the same on every machine."""
+        return self._system.makeQualified(self._path(path)).toUri().toASCIIString()
+
     def names_in(self, folder: str) -> list[str]:
         """The sorted names in `folder`, but for those that Spark hides; none if it is missing."""
         if not self.exists(folder):

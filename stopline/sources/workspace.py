@@ -1,7 +1,7 @@
 """Intermediate results, kept where they outlive an executor."""
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import AbstractContextManager, contextmanager
 from urllib.parse import urlparse
 
@@ -13,6 +13,10 @@ from stopline.sources.files import Files, unused_path
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 # Without this, a cached result keeps every shuffle partition, however few rows it has.
 COALESCE_CACHED_SETTING = "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning"
+# Without this, a finished write's shuffle files stay on disk until the next garbage collection.
+RELEASE_SHUFFLES_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+Stage = Callable[[DataFrame], DataFrame]
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -48,6 +52,25 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def write_table(rows: DataFrame, parent: str | None = None) -> DataFrame:
+    """Write `rows` to a new folder under `parent`, or the shared folder, and read them back.
+
+    Unlike a checkpoint, the table is compressed, its columns can be pruned and its size is known.
+    """
+    spark = rows.sparkSession
+    path = unused_path(parent or shared_folder(spark), "table")
+    with temporary_setting(spark, RELEASE_SHUFFLES_SETTING, "true"):
+        rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
+@contextmanager
+def scratch_tables(spark: SparkSession, purpose: str) -> Iterator[Stage]:
+    """A `write_table` whose tables last for the length of a block."""
+    with scratch_folder(spark, purpose) as folder:
+        yield lambda rows: write_table(rows, folder)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep `rows` on the executors for the length of a block. Lost parts are recomputed."""
