@@ -1,7 +1,8 @@
 """Keeping stored tables current as deliveries arrive, late and corrected rows included.
 
-Each batch reads and rewrites only the folders that it touches, and is published together with its
-name. A job that is stopped and started again continues with the first batch not yet published.
+A merge reads only the feed's new files, and writes only the folders that their rows touch. Each
+batch is published together with its name, so a job that is stopped and started again continues with
+the first batch not yet published.
 """
 
 from datetime import date
@@ -9,9 +10,8 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stopline.functions.dates import period_start
 from stopline.operators.cleaning import clean, drop_untimed, settle_times
-from stopline.operators.hints import lookup_side, sort_lead
+from stopline.operators.hints import sort_lead
 from stopline.schemas import (
     DATE,
     LONG,
@@ -22,16 +22,17 @@ from stopline.schemas import (
     TIMESTAMP,
     schema_of,
 )
-from stopline.sources.deliveries import MONTH, pending_months, received_month
-from stopline.sources.parquet import read_parquet, within_span
-from stopline.sources.tables import dated_records_table
-from stopline.sources.versioned import Batch, VersionedTable
-from stopline.sources.workspace import materialize
+from stopline.sources.dated_records import ORIGIN, DatedRecords
+from stopline.sources.deliveries import MONTH, Intake
+from stopline.sources.parquet import read_parquet
+from stopline.sources.versioned import Batch, VersionedTable, lies_in
+from stopline.sources.workspace import materialize, scratch_tables
 
-DAILY_KEY = schema_of(event_date=DATE, location=STRING, violation_type=STRING, week=DATE)
+DAILY_KEY = schema_of(event_date=DATE, location=STRING, violation_type=STRING)
 DAILY_COUNTS = schema_of(DAILY_KEY, total=LONG, last_received_at=TIMESTAMP)
 
-LATEST_VERSIONS = schema_of(TEXT_RECORD, received_at=TIMESTAMP, received_month=DATE)
+ID_BUCKETS = 16
+VERSIONS = schema_of(TEXT_RECORD, received_at=TIMESTAMP, bucket=LONG)
 # Of two versions of a record the greater wins, comparing these columns in turn with null lowest.
 PRECEDENCE = ("received_at", "severity", "violation_type", "vehicle_type", "ts_text", "location")
 
@@ -40,91 +41,67 @@ class DailyCounts:
     """Timed records per event_date, location and type, with their latest arrival."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self.table = VersionedTable(spark, path, DAILY_COUNTS, "week", regroup=False)
+        self.table = VersionedTable(spark, path, DAILY_COUNTS, "event_date")
 
     def read(self) -> DataFrame:
         """The counts over all batches so far."""
-        return self.table.read().drop("week")
+        return self.table.read()
 
     @staticmethod
-    def countable(delivered: DataFrame) -> DataFrame:
-        """The cleaned, timed records, cut down to what is counted."""
+    def count(delivered: DataFrame, *keys: str) -> DataFrame:
+        """The counts of the cleaned, timed records among `delivered`, kept apart by `keys`."""
         records = drop_untimed(settle_times(clean(delivered)))
-        day = F.to_date("ts").alias("event_date")
-        return records.select(day, "location", "violation_type", "received_at")
+        return (
+            records.withColumn("event_date", F.to_date("ts"))
+            .groupBy(*keys, *DAILY_KEY.names)
+            .agg(F.count("*").alias("total"), F.max("received_at").alias("last_received_at"))
+        )
 
-    def merge(self, countable: DataFrame, batch: Batch) -> None:
-        """Add a batch's records to known keys and insert new keys, unless it was merged before."""
+    def merge(self, counts: DataFrame, batch: Batch) -> None:
+        """Add a batch's counts to known keys and insert new keys, unless it was merged before."""
         if self.table.has_applied(batch):
             return
-        ones = countable.withColumnRenamed("received_at", "last_received_at").withColumns(
-            {"week": period_start("event_date", "week"), "total": F.lit(1)}
-        )
-        weeks = self.table.partitions_of(ones)
-        both = self.table.read(weeks).unionByName(ones)
+        dates = self.table.partitions_of(counts)
+        both = self.table.read(dates).unionByName(counts)
         merged = both.groupBy(*DAILY_KEY.names).agg(
             F.sum("total").alias("total"), F.max("last_received_at").alias("last_received_at")
         )
-        self.table.replace(weeks, merged, batch)
+        self.table.replace(dates, merged, batch)
 
 
 class CurrentRecords:
     """The latest version of every violation id.
 
+    A batch adds its own winners to buckets of the id, without reading what is stored. The winner
+    over all batches is picked on reading, and whenever a bucket is compacted.
+
     A version of an invalid type deletes its record. It stays in storage as a marker, so that an
     older version which comes again can't bring the record back.
     """
 
     def __init__(self, spark: SparkSession, path: str, quarantine_path: str):
-        self.table = VersionedTable(spark, path, LATEST_VERSIONS, MONTH, regroup=False)
+        self.table = VersionedTable(spark, path, VERSIONS, "bucket")
         self._quarantine_path = quarantine_path
 
     def read(self) -> DataFrame:
         """The cleaned records that are not deleted."""
-        return clean(self.table.read()).select(*RECORD.names, "received_at")
-
-    @staticmethod
-    def versions(delivered: DataFrame) -> DataFrame:
-        """The delivered rows, cut down to what is stored."""
-        return delivered.select("violation_id", *PRECEDENCE)
+        return clean(_winners(self.table.read())).select(*RECORD.names, "received_at")
 
     def upsert(self, delivered: DataFrame, batch: Batch) -> None:
-        """Insert, update and delete by a batch's rows, and quarantine those without an id.
-
-        Few ids have rival versions. They are found from the ids alone, so only their rows need to
-        be compared, and only the months that hold one are rewritten.
-        """
+        """Insert, update and delete by a batch's rows, and quarantine those without an id."""
         if self.table.has_applied(batch):
             return
         has_id = F.col("violation_id").isNotNull()
-        # Named by where the batch starts, so that a retry replaces it even if it has grown since.
-        start = self.table.latest_batch(batch.name)
-        part = "first" if start is None else f"after-{start}"
-        quarantine = f"{self._quarantine_path}/batch={batch.name}.{part}"
+        quarantine = f"{self._quarantine_path}/batch={batch.name}.{batch.number}"
         delivered.where(~has_id).write.parquet(quarantine, mode="overwrite")
-
-        offered = self.versions(delivered.where(has_id))
-        contested = materialize(
-            within_span(self.table.read(), offered, "violation_id")
-            .unionByName(offered, allowMissingColumns=True)
-            .groupBy("violation_id")
-            .agg(F.count("*").alias("rivals"), F.max(MONTH).alias(MONTH))
-            .where(F.col("rivals") > 1)
-            .select(_id_hash(), MONTH)
-        )
-        months = self.table.partitions_of(contested)
-        rows = self.versions(self.table.read(months)).union(offered).select("*", _id_hash())
-        hashes = lookup_side(contested.drop(MONTH), sum(months.values()))
-        unopposed = self.versions(rows.join(hashes, "id_hash", "left_anti"))
-        latest = unopposed.unionByName(_winners(rows.join(hashes, "id_hash", "left_semi")))
-        self.table.replace(months, latest.select("*", received_month()), batch)
+        self.table.append(_winners(delivered.where(has_id)), batch)
+        self.table.compact(_winners)
 
 
 def merge_daily_counts(spark: SparkSession, raw_path: str, counts_path: str) -> DataFrame:
-    """Merge the deliveries that the table of daily counts still lacks into it, month by month."""
-    counts = DailyCounts(spark, counts_path)
-    delivered = read_parquet(spark, raw_path, RAW_VIOLATIONS)
-    for batch, rows in pending_months(delivered, counts.table, counts.countable):
+    """Merge the feed's files that the table of daily counts still lacks, month by month."""
+    counts, intake = DailyCounts(spark, counts_path), Intake(spark, counts_path)
+    for batch, rows in intake.pending_months(raw_path, lambda lot: counts.count(lot, MONTH)):
         counts.merge(rows, batch)
     return counts.read()
 
@@ -132,10 +109,12 @@ def merge_daily_counts(spark: SparkSession, raw_path: str, counts_path: str) ->
 def upsert_records(
     spark: SparkSession, raw_path: str, records_path: str, quarantine_path: str
 ) -> DataFrame:
-    """Apply the deliveries that the table of current records still lacks, month by month."""
+    """Apply the feed's files that the table of current records still lacks, month by month."""
     records = CurrentRecords(spark, records_path, quarantine_path)
-    delivered = read_parquet(spark, raw_path, RAW_VIOLATIONS)
-    for batch, rows in pending_months(delivered, records.table, records.versions):
+    batches = Intake(spark, records_path).pending_months(
+        raw_path, lambda lot: lot.select("violation_id", *PRECEDENCE, MONTH)
+    )
+    for batch, rows in batches:
         records.upsert(rows, batch)
     return records.read()
 
@@ -149,37 +128,45 @@ def backfill_dates(
 ) -> DataFrame:
     """Add a span of deliveries to a cleaned table kept by date; return each date's row counts.
 
-    Only the dates that gain rows are rewritten. There, the span's rows take the place of any that
-    were stored from the same span, so repeated and overlapping spans add no row twice.
+    Only the dates that gain rows are rewritten, and no stored row is ever dropped. A row is known
+    by its file, its place there and its values. So `raw_path` may hold the whole feed or just the
+    new files, and repeated or overlapping spans add no row twice.
     """
-    table = dated_records_table(spark, cleaned_path)
-    in_span = _received_within(received_from, received_before)
-    delivered = read_parquet(spark, raw_path, RAW_VIOLATIONS).where(in_span)
+    table = DatedRecords(spark, cleaned_path)
+    origin = {
+        "source_file": F.col("_metadata.file_path"),
+        "source_row": F.col("_metadata.row_index"),
+        "source_hash": F.hash(*RAW_VIOLATIONS.names),
+    }
+    delivered = read_parquet(spark, raw_path, RAW_VIOLATIONS).withColumns(origin)
+    delivered = delivered.where(_received_within(received_from, received_before))
     offered = settle_times(clean(delivered)).withColumn("event_date", F.to_date("ts"))
-    offered_rows = table.partitions_of(offered)
-    stored_rows = table.partitions_of(table.read(offered_rows).where(in_span))
-    gaining = [day for day, rows in offered_rows.items() if rows > stored_rows.get(day, 0)]
-
-    before = table.read().select("event_date", F.lit(False).alias("after"))
-    if gaining:
-        others = table.read(gaining).where(~in_span)
-        table.replace(gaining, others.unionByName(offered.where(table.lies_in(gaining))))
-    both = before.union(table.read().select("event_date", F.lit(True)))
-    return (
-        both.groupBy("event_date")
-        .agg(F.count_if(~both.after).alias("rows_before"), F.count_if("after").alias("rows_after"))
-        .withColumn("rewritten", table.lies_in(gaining))
+
+    stored = table.read()
+    before = materialize(stored.groupBy("event_date").agg(F.count("*").alias("rows_before")))
+    with scratch_tables(spark, "backfill") as stage:
+        new = stage(offered.join(_on_dates_of(offered, stored), ORIGIN.names, "left_anti"))
+        if not new.isEmpty():
+            table.replace_dates(_on_dates_of(new, stored).unionByName(new))
+    after = table.read().groupBy("event_date").agg(F.count("*").alias("rows_after"))
+    return materialize(
+        before.unionByName(after, allowMissingColumns=True)
+        .groupBy("event_date")
+        .agg(*(F.zeroifnull(F.max(name)).alias(name) for name in ("rows_before", "rows_after")))
+        .withColumn("rewritten", F.col("rows_after") > F.col("rows_before"))
     )
 
 
-def _id_hash() -> Column:
-    """Of fixed width, unlike an id. An id that shares a hash by chance simply wins unopposed."""
-    return F.xxhash64("violation_id").alias("id_hash")
+def _on_dates_of(rows: DataFrame, stored: DataFrame) -> DataFrame:
+    dates = [day for (day,) in rows.select("event_date").distinct().collect()]
+    return stored.where(lies_in("event_date", dates))
 
 
 def _winners(versions: DataFrame) -> DataFrame:
     ids = versions.groupBy(sort_lead("violation_id"), "violation_id")
-    return ids.agg(F.max(F.struct(*PRECEDENCE)).alias("winner")).select("violation_id", "winner.*")
+    return ids.agg(F.max(F.struct(*PRECEDENCE)).alias("winner")).select(
+        "violation_id", "winner.*", F.pmod("sort_lead", F.lit(ID_BUCKETS)).alias("bucket")
+    )
 
 
 def _received_within(first: date | None, end: date | None) -> Column:

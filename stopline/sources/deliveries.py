@@ -1,53 +1,82 @@
-"""Cutting the delivered feed into the batches that a stored table still lacks."""
+"""Cutting the delivered feed into the batches that a stored table still lacks.
 
+What is new is decided by file, never by time: a file may land after others of its delivery, or
+long after later ones. New files are taken in lots. A lot's list of files is published before any of
+its rows is applied, so a restart offers exactly the same batches again.
+"""
+
+import json
 from collections.abc import Callable, Iterator
-from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stopline.functions.dates import period_start
-from stopline.sources.parquet import overwrite
-from stopline.sources.versioned import Batch, VersionedTable
+from stopline.schemas import LONG, RAW_VIOLATIONS, STRING, schema_of
+from stopline.sources.files import FILES_PER_BATCH, Files
+from stopline.sources.parquet import empty_table, read_files
+from stopline.sources.versioned import Batch
 from stopline.sources.workspace import scratch_folder
 
 MONTH = "received_month"
+FEED_FILE = schema_of(uri=STRING, size=LONG, changed_ms=LONG)
+
+
+class Intake:
+    """The files of the feed that the table at `table_path` has taken in, listed beside it."""
+
+    def __init__(self, spark: SparkSession, table_path: str):
+        self._spark = spark
+        self._files = Files(spark, table_path)
+        self._folder = f"{table_path}/_intake"
+
+    def pending_months(
+        self, raw_path: str, prepare: Callable[[DataFrame], DataFrame]
+    ) -> Iterator[tuple[Batch, DataFrame]]:
+        """The rows of the new files under `raw_path`: a batch per lot and month, oldest first.
+
+        `prepare` is applied to a whole lot, and must keep the column received_month. A lot is done
+        once the caller has asked for the batch after its last. No file of a done lot is read again,
+        so it may be removed; one that has changed since is an error.
+        """
+        lot = self._files.last_number(self._done_marker) + 1
+        while self._files.exists(self._list_file(lot)) or self._open_lot(lot, raw_path):
+            listed = self._files.read_bytes(self._list_file(lot)).splitlines()
+            uris = [json.loads(line)["uri"] for line in listed]
+            delivered = read_files(self._spark, uris, RAW_VIOLATIONS)
+            rows = prepare(delivered.withColumn(MONTH, period_start("received_at", "month")))
+            with scratch_folder(self._spark, "pending") as folder:
+                rows.write.parquet(folder, "append", MONTH)
+                reader = self._spark.read.schema(rows.drop(MONTH).schema)
+                for name in Files(self._spark, folder).names_in(folder):
+                    yield Batch(name.partition("=")[2], lot), reader.parquet(f"{folder}/{name}")
+            self._files.write_bytes(self._done_marker(lot), b"")
+            lot += 1
+
+    def _open_lot(self, lot: int, raw_path: str) -> bool:
+        """List the oldest files that no earlier lot has, unless there are none."""
+        landed = self._spark.read.load(raw_path, "binaryFile", recursiveFileLookup=True).select(
+            "_metadata.file_path", "length", F.unix_millis("modificationTime")
+        )
+        taken = empty_table(self._spark, FEED_FILE)
+        if lot > 1:
+            taken = self._spark.read.json(f"{self._folder}/lots", FEED_FILE)
+        new = (
+            landed.toDF(*FEED_FILE.names)
+            .join(taken.select("uri", F.struct("*").alias("taken")), "uri", "left")
+            .where(~F.struct(*FEED_FILE.names).eqNullSafe(F.col("taken")))
+            .orderBy("changed_ms", "uri")
+            .take(FILES_PER_BATCH)
+        )
+        if changed := [file.uri for file in new if file.taken]:
+            raise ValueError(f"{changed[0]} has changed since it was taken in; use a new name")
+        if new:
+            lines = (json.dumps(dict(zip(FEED_FILE.names, file))) for file in new)
+            self._files.publish_bytes(self._list_file(lot), "\n".join(lines).encode())
+        return bool(new)
 
+    def _list_file(self, lot: int) -> str:
+        return f"{self._folder}/lots/lot-{lot}.json"
 
-def received_month() -> Column:
-    """The first day of the month in which a row arrived."""
-    return period_start("received_at", "month").alias(MONTH)
-
-
-def pending_months(
-    delivered: DataFrame, table: VersionedTable, prepare: Callable[[DataFrame], DataFrame]
-) -> Iterator[tuple[Batch, DataFrame]]:
-    """One batch per month of received_at that `table` hasn't seen in full, oldest first.
-
-    A batch is numbered by its latest arrival, so a month that has grown since yields just the rest.
-    `prepare` works row by row and keeps received_at. To catch up on several months, the prepared
-    rows are sorted into scratch folders first, so that the feed isn't read again for each.
-    """
-    months = delivered.groupBy(received_month()).agg(F.max(F.unix_micros("received_at")))
-    pending: dict[date, Batch] = {}
-    is_pending = F.lit(False)
-    for month, latest in sorted(months.collect()):
-        batch = Batch(f"{month:%Y-%m}", latest)
-        if not table.has_applied(batch):
-            pending[month] = batch
-            is_pending |= _arrived_within(month, table.latest_batch(batch.name), latest)
-
-    rows = prepare(delivered.where(is_pending))
-    if len(pending) <= 1:
-        yield from ((batch, rows) for batch in pending.values())
-        return
-    with scratch_folder(delivered.sparkSession, "pending") as folder:
-        staged = overwrite(rows.select("*", received_month()), folder, partition=MONTH)
-        for month, batch in pending.items():
-            yield batch, staged.where(F.col(MONTH) == month).drop(MONTH)
-
-
-def _arrived_within(month: date, seen: int | None, latest: int) -> Column:
-    arrival = F.col("received_at")
-    unseen = arrival >= month if seen is None else arrival > F.timestamp_micros(F.lit(seen))
-    return unseen & (arrival <= F.timestamp_micros(F.lit(latest)))
+    def _done_marker(self, lot: int) -> str:
+        return f"{self._folder}/done/lot-{lot}"

@@ -1,7 +1,7 @@
 """File operations through Hadoop's API, so that a path may lie on any storage that Spark reads."""
 
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
@@ -36,6 +36,19 @@ class Files:
         names = (entry.getPath().getName() for entry in self._system.listStatus(self._path(folder)))
         return sorted(name for name in names if not name.startswith(HIDDEN_PREFIXES))
 
+    def last_number(self, path_of: Callable[[int], str], known: int = 0) -> int:
+        """The last of the paths that are numbered without gaps from `known` + 1, or else `known`.
+
+        Growing strides find it without a listing, which would get longer with every path.
+        """
+        stride = 1
+        while stride:
+            if self.exists(path_of(known + stride)):
+                known, stride = known + stride, stride * 2
+            else:
+                stride //= 2
+        return known
+
     def make_folder(self, folder: str) -> None:
         """Create `folder` and its parents, unless they exist."""
         self._system.mkdirs(self._path(folder))
@@ -63,15 +76,25 @@ class Files:
         if not self._system.rename(self._path(staged), self._path(final)):
             raise OSError(f"could not rename {staged} to {final}")
 
+    def publish_bytes(self, path: str, content: bytes) -> None:
+        """Create a small file in such a way that nobody sees a part of it."""
+        staged = unused_path(path.rpartition("/")[0], "_staged")
+        self.write_bytes(staged, content)
+        self.publish(staged, path)
+
     @contextmanager
-    def temporary_folder(self, parent: str, purpose: str) -> Iterator[str]:
+    def temporary_folder(
+        self, parent: str, purpose: str, keep_on_failure: bool = False
+    ) -> Iterator[str]:
         """Make a folder of a new name under `parent`, and remove it again after the block."""
-        folder = unused_path(parent, purpose)
+        folder, failed = unused_path(parent, purpose), True
         self.make_folder(folder)
         try:
             yield folder
+            failed = False
         finally:
-            self._system.delete(self._path(folder), True)
+            if not (failed and keep_on_failure):
+                self._system.delete(self._path(folder), True)
 
 
 def unused_path(parent: str, purpose: str) -> str:

@@ -1,7 +1,7 @@
 """Plain Parquet tables."""
 
 import re
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from urllib.parse import unquote
 
@@ -23,11 +23,17 @@ def read_parquet(spark: SparkSession, path: str, schema: StructType | None = Non
     return reader.schema(schema).parquet(path).select(*schema.names)
 
 
-def read_files(uris: DataFrame, schema: StructType) -> DataFrame:
-    """The rows of the files that a column of _metadata.file_path values names, each file once."""
-    spark = uris.sparkSession
-    paths = [GLOB_CHARACTER.sub(r"\\\g<0>", unquote(uri)) for (uri,) in uris.distinct().collect()]
-    return spark.read.schema(schema).parquet(*paths) if paths else empty_table(spark, schema)
+def read_files(spark: SparkSession, uris: Iterable[str], schema: StructType) -> DataFrame:
+    """The rows of the files that `inputFiles` or _metadata.file_path names."""
+    paths = [literal_path(unquote(uri)) for uri in uris]
+    if not paths:
+        return empty_table(spark, schema)
+    return use_utc(spark).read.schema(schema).parquet(*paths, recursiveFileLookup=True)
+
+
+def literal_path(path: str) -> str:
+    """`path` in a form that Spark's readers don't take for a pattern."""
+    return GLOB_CHARACTER.sub(r"\\\g<0>", path)
 
 
 def within_span(stored: DataFrame, batch: DataFrame, key: str) -> DataFrame:

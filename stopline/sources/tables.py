@@ -5,31 +5,22 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from stopline.functions.numbers import floor_div
-from stopline.schemas import DATE, FINDING, LONG, POSITION, RECORD, TIMESTAMP, schema_of
+from stopline.schemas import FINDING, LONG, RECORD, schema_of
 from stopline.sources.parquet import read_parquet
 from stopline.sources.versioned import VersionedTable
 
 # Pictures are numbered as they arrive, so a batch touches few blocks. Blocks wrap around, which
 # bounds the number of folders whatever the ids look like.
-PICTURES_PER_BLOCK = 1 << 20
+PICTURES_PER_BLOCK = 1 << 16
 BLOCKS = 1 << 12
 
 
-def dated_records_table(spark: SparkSession, path: str) -> VersionedTable:
-    """Cleaned records with one folder per event_date, for deployments that add to them daily."""
-    schema = schema_of(RECORD, POSITION, received_at=TIMESTAMP, event_date=DATE)
-    return VersionedTable(spark, path, schema, "event_date")
-
-
 def read_cleaned(spark: SparkSession, path: str, schema: StructType | None = RECORD) -> DataFrame:
     """The cleaned records at `path`, whether they were written in one go or date by date.
 
     Without a `schema` they have the columns that are stored, which may include positions.
     """
-    dated = dated_records_table(spark, path)
-    if not dated.exists():
-        return read_parquet(spark, path, schema)
-    return dated.read() if schema is None else dated.read().select(*schema.names)
+    return read_parquet(spark, path, schema)
 
 
 def findings_table(spark: SparkSession, path: str) -> VersionedTable:

@@ -3,9 +3,10 @@
 import json
 import logging
 import uuid
-from collections.abc import Collection
+from collections.abc import Callable, Collection, Mapping
 from dataclasses import asdict, dataclass, field
 from datetime import date
+from itertools import count
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -20,6 +21,8 @@ log = logging.getLogger(__name__)
 
 Partition = date | int | None
 DATA_FOLDER = "data"
+# So many folders of one partition and one tier are compacted into one of the next tier.
+FOLDERS_PER_TIER = 8
 
 
 class Batch(NamedTuple):
@@ -66,21 +69,11 @@ class VersionedTable:
         self._partition = partition
         self._regroup = regroup
 
-    def exists(self) -> bool:
-        """Whether anything was ever published here."""
-        return self._files.exists(self._versions)
-
     def read(self, partitions: Collection[Partition] | None = None) -> DataFrame:
         """The current rows, or only those of `partitions`."""
         writes = self._current().writes
         names = writes if partitions is None else {self._folder(value) for value in partitions}
-        folders = [
-            f"{self._data}/{write}/{name}" for name in names for write in writes.get(name, ())
-        ]
-        if not folders:
-            return empty_table(self._spark, self._schema)
-        reader = self._spark.read.schema(self._schema).option("basePath", self._data)
-        return reader.parquet(*sorted(folders)).select(*self._schema.names)
+        return self._read({name: writes.get(name, ()) for name in names})
 
     def has_applied(self, batch: Batch) -> bool:
         """Whether the current rows include the change named `batch`."""
@@ -95,14 +88,6 @@ class VersionedTable:
         """How many of `rows` belong to each partition: one entry per folder, however many rows."""
         return dict(rows.groupBy(self._partition).count().collect())
 
-    def lies_in(self, partitions: Collection[Partition]) -> Column:
-        """Whether a row belongs to one of `partitions`.
-
-        They are compared as text, because a date before the year 1000 can't be passed as a literal.
-        """
-        own = F.coalesce(F.col(self._partition).cast("string"), F.lit(NULL_PARTITION))
-        return own.isin([_as_text(value) for value in partitions])
-
     def append(self, rows: DataFrame, batch: Batch | None = None) -> None:
         """Add `rows` beside the stored ones."""
         self.replace((), rows, batch)
@@ -119,23 +104,28 @@ class VersionedTable:
         version = self._current()
         if version.number == 0 and set(self._files.names_in(self._path)) - {DATA_FOLDER}:
             raise FileExistsError(f"{self._path} holds other files, which a new table would hide")
-        write = f"write=w{uuid.uuid4().hex}"
-        rows = rows.select(*self._schema.names)
-        if self._regroup:
-            rows = gather(rows, self._partition)
-        rows.write.partitionBy(self._partition).parquet(f"{self._data}/{write}")
-
-        version.number += 1
         for value in partitions:
             version.writes.pop(self._folder(value), None)
-        for name in self._files.names_in(f"{self._data}/{write}"):
-            version.writes.setdefault(name, []).append(write)
         if batch is not None:
             version.batches[batch.name] = batch.number
-        staged = f"{self._versions}/_{write}"
-        self._files.write_bytes(staged, json.dumps(asdict(version)).encode())
-        self._files.publish(staged, self._version_file(version.number))
-        log.info("published %s for batch %s", self._version_file(version.number), batch)
+        self._publish(version, rows, tier=0)
+
+    def compact(self, reduce: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> None:
+        """Merge the folders that appends have piled up, keeping what `reduce` makes of their rows.
+
+        Only folders of a like size meet, so a row is rewritten a logarithmic number of times, and
+        a partition keeps that many folders. `reduce` must be right for any part of a partition.
+        """
+        for tier in count():
+            version, piles = self._current(), {}
+            for name, writes in version.writes.items():
+                pile = [write for write in writes if write.startswith(f"write=t{tier}-")]
+                if len(pile) >= FOLDERS_PER_TIER:
+                    piles[name] = pile
+                    writes[:] = [write for write in writes if write not in pile]
+            if not piles:
+                return
+            self._publish(version, reduce(self._read(piles)), tier + 1)
 
     def superseded_folders(self) -> list[str]:
         """The folders that the current rows no longer use, asked for while no change is under way.
@@ -150,22 +140,33 @@ class VersionedTable:
             if write not in writes.get(name, ())
         ]
 
+    def _read(self, writes: Mapping[str, Collection[str]]) -> DataFrame:
+        folders = [f"{self._data}/{write}/{name}" for name in writes for write in writes[name]]
+        if not folders:
+            return empty_table(self._spark, self._schema)
+        reader = self._spark.read.schema(self._schema).option("basePath", self._data)
+        return reader.parquet(*sorted(folders)).select(*self._schema.names)
+
+    def _publish(self, version: _Version, rows: DataFrame, tier: int) -> None:
+        """Write `rows`, and publish them with the folders of `version` as the version after it."""
+        write = f"write=t{tier}-{uuid.uuid4().hex}"
+        rows = rows.select(*self._schema.names)
+        if self._regroup:
+            rows = gather(rows, self._partition)
+        rows.write.partitionBy(self._partition).parquet(f"{self._data}/{write}")
+        for name in self._files.names_in(f"{self._data}/{write}"):
+            version.writes.setdefault(name, []).append(write)
+        version.number += 1
+        path = self._version_file(version.number)
+        self._files.publish_bytes(path, json.dumps(asdict(version)).encode())
+        log.info("published %s", path)
+
     def _current(self) -> _Version:
-        number = self._latest_number()
+        number = self._files.last_number(self._version_file)
         if number == 0:
             return _Version()
         return _Version(**json.loads(self._files.read_bytes(self._version_file(number))))
 
-    def _latest_number(self) -> int:
-        """Versions are numbered without gaps, so growing strides find the last one unlisted."""
-        number, stride = 0, 1
-        while stride:
-            if self._files.exists(self._version_file(number + stride)):
-                number, stride = number + stride, stride * 2
-            else:
-                stride //= 2
-        return number
-
     def _version_file(self, number: int) -> str:
         return f"{self._versions}/{number:010d}.json"
 
@@ -173,5 +174,14 @@ class VersionedTable:
         return f"{self._partition}={_as_text(value)}"
 
 
+def lies_in(column: str, partitions: Collection[Partition]) -> Column:
+    """Whether a row's partition column is one of `partitions`.
+
+    They are compared as text, because a date before the year 1000 can't be passed as a literal.
+    """
+    own = F.coalesce(F.col(column).cast("string"), F.lit(NULL_PARTITION))
+    return own.isin([_as_text(value) for value in partitions])
+
+
 def _as_text(value: Partition) -> str:
     return NULL_PARTITION if value is None else str(value)

@@ -1,6 +1,9 @@
 """Merges, upserts and backfills through stops, reruns and late deliveries."""
 
+import shutil
 from datetime import date, datetime
+from pathlib import Path
+from unittest.mock import patch
 
 import pytest
 
@@ -12,9 +15,11 @@ from stopline.jobs.incremental import (
 )
 from stopline.jobs.ingest import clean_feed
 from stopline.schemas import RAW_VIOLATIONS
-from stopline.sources.tables import dated_records_table, read_cleaned
+from stopline.sources import deliveries
+from stopline.sources.dated_records import DatedRecords
+from stopline.sources.tables import read_cleaned
 from stopline.sources.versioned import Batch
-from tests.faults import stop_at_publish
+from tests.faults import MESSAGE, stop_at_publish
 from tests.rows import NOON, bag, data_files, delivered, frame, tuples, write_rows
 
 JANUARY, FEBRUARY, MARCH = (datetime(2025, month, 20) for month in (1, 2, 3))
@@ -51,6 +56,39 @@ def test_month_that_has_grown_is_merged_from_where_it_was_left(spark, deliver, t
     assert tuples(grown, "total", "last_received_at") == [(2, JANUARY)]
 
 
+def test_file_with_an_equal_or_earlier_arrival_is_taken_in_once(spark, deliver, tmp_path):
+    counts, paths = f"{tmp_path}/counts", (f"{tmp_path}/records", f"{tmp_path}/quarantine")
+    for number, arrival in enumerate([JANUARY, JANUARY, NOON], 1):
+        raw = deliver(delivered(violation_id=f"R{number}", received_at=arrival))
+        for _ in range(2):
+            assert tuples(merge_daily_counts(spark, raw, counts), "total") == [(number,)]
+            assert upsert_records(spark, raw, *paths).count() == number
+
+
+def test_one_more_hour_reads_no_old_file_and_writes_one_folder_each(spark, deliver, tmp_path):
+    def catch_up(raw: str) -> None:
+        merge_daily_counts(spark, raw, f"{tmp_path}/tables/counts")
+        upsert_records(spark, raw, f"{tmp_path}/tables/records", f"{tmp_path}/quarantine")
+
+    days = [month.replace(day=day) for month in (JANUARY, FEBRUARY, MARCH) for day in range(1, 9)]
+    catch_up(deliver(*(delivered(violation_id=str(at), ts=at, received_at=at) for at in days)))
+    history = data_files(tmp_path / "tables")
+    with patch.object(deliveries, "read_files", wraps=deliveries.read_files) as reading:
+        catch_up(deliver(delivered(violation_id=str(days[0]), ts=days[0], received_at=MARCH)))
+    assert {Path(uri).name for call in reading.mock_calls for uri in call.args[1]} == {"1.parquet"}
+    written = sorted(file.parent.name for file in data_files(tmp_path / "tables") - history)
+    assert len(written) == 2
+    assert written[0].startswith("bucket=") and written[1] == "event_date=2025-01-01"
+
+
+def test_file_that_changes_after_it_was_taken_in_is_an_error(spark, deliver, tmp_path):
+    raw = deliver(delivered())
+    merge_daily_counts(spark, raw, f"{tmp_path}/counts")
+    write_rows(Path(raw, "0.parquet"), [delivered()] * 2, RAW_VIOLATIONS)
+    with pytest.raises(ValueError, match="0.parquet has changed"):
+        merge_daily_counts(spark, raw, f"{tmp_path}/counts")
+
+
 def test_upsert_inserts_updates_deletes_and_resumes(spark, deliver, tmp_path):
     raw = deliver(
         *(delivered(violation_id=name) for name in ("updated", "deleted", "unchanged", None)),
@@ -89,9 +127,8 @@ def test_backfill_rewrites_only_the_dates_that_gain_rows(spark, deliver, tmp_pat
         delivered(ts_text=None, received_at=MARCH),
     )
     cleaned, cut = f"{tmp_path}/cleaned", date(2025, 3, 1)
-    table = dated_records_table(spark, cleaned)
     backfill_dates(spark, raw, cleaned, received_before=cut)
-    untouched = table.read([NOON.date()]).inputFiles()
+    untouched = data_files(Path(cleaned, f"event_date={NOON.date()}"))
 
     assert set(tuples(backfill_dates(spark, raw, cleaned, received_from=cut))) == {
         (NOON.date(), 1, 1, False),
@@ -99,7 +136,7 @@ def test_backfill_rewrites_only_the_dates_that_gain_rows(spark, deliver, tmp_pat
         (MARCH.date(), 0, 1, True),
         (None, 0, 1, True),
     }
-    assert table.read([NOON.date()]).inputFiles() == untouched
+    assert data_files(Path(cleaned, f"event_date={NOON.date()}")) == untouched != set()
 
     files = data_files(tmp_path)
     assert set(bag(backfill_dates(spark, raw, cleaned), "rewritten")) == {(False,)}
@@ -107,6 +144,32 @@ def test_backfill_rewrites_only_the_dates_that_gain_rows(spark, deliver, tmp_pat
     assert read_cleaned(spark, cleaned).count() == 6
 
 
+@pytest.mark.parametrize("added", [2, 5])
+def test_backfill_from_a_folder_of_just_the_new_delivery(spark, deliver, tmp_path, added):
+    cleaned = f"{tmp_path}/cleaned"
+    backfill_dates(spark, deliver(*[delivered()] * 3), cleaned)
+    new = write_rows(tmp_path / "new" / "0.parquet", [delivered()] * added, RAW_VIOLATIONS)
+    total = 3 + added
+    assert tuples(backfill_dates(spark, new, cleaned)) == [(NOON.date(), 3, total, True)]
+    assert tuples(backfill_dates(spark, new, cleaned)) == [(NOON.date(), total, total, False)]
+    assert spark.read.parquet(cleaned).count() == total
+
+
+def test_backfill_that_stops_while_swapping_a_date_is_finished_later(spark, deliver, tmp_path):
+    def stop_after_deleting(*_: object) -> None:
+        shutil.rmtree(tmp_path / "cleaned" / f"event_date={NOON.date()}")
+        raise OSError(MESSAGE)
+
+    cleaned = f"{tmp_path}/cleaned"
+    backfill_dates(spark, deliver(*[delivered()] * 3), cleaned)
+    new = write_rows(tmp_path / "new.parquet", [delivered()], RAW_VIOLATIONS)
+    with patch.object(DatedRecords, "_swap_in", stop_after_deleting), pytest.raises(OSError):
+        backfill_dates(spark, new, cleaned)
+    for raw, total in [(new, 4), (deliver(delivered()), 5), (new, 5)]:
+        backfill_dates(spark, raw, cleaned)
+        assert spark.read.parquet(cleaned).count() == total
+
+
 def test_backfill_refuses_a_table_that_is_not_kept_by_date(spark, deliver, tmp_path):
     raw, cleaned = deliver(delivered(), delivered(received_at=MARCH)), f"{tmp_path}/cleaned"
     clean_feed(spark, raw, cleaned)

@@ -69,6 +69,18 @@ def test_superseded_folders_are_named_but_left_in_place(spark, table, rows):
     assert values(spark.read.parquet(folder)) == [1]
 
 
+def test_compaction_merges_only_folders_of_one_tier(table, rows, monkeypatch):
+    monkeypatch.setattr("stopline.sources.versioned.FOLDERS_PER_TIER", 2)
+    untouched, folders = table.read([TUESDAY]).inputFiles(), []
+    for value in (10, 11, 12):
+        table.append(rows({value: MONDAY}))
+        table.compact()
+        folders.append(len(table.read([MONDAY]).inputFiles()))
+    assert folders == [1, 2, 1]
+    assert values(table.read()) == [1, 2, 3, 10, 11, 12]
+    assert table.read([TUESDAY]).inputFiles() == untouched
+
+
 def test_publishing_replaces_nothing(spark, tmp_path):
     for name in ("staged", "final"):
         (tmp_path / name).write_text(name)
@@ -81,7 +93,7 @@ def test_files_are_found_again_whatever_their_names(spark, tmp_path):
     for value, name in enumerate(("plain", "a b+c%20", "[x]{y}*?", "é")):
         write_rows(tmp_path / f"{name}.parquet", [{"value": value}] * 2, ROWS)
     uris = spark.read.parquet(str(tmp_path)).where("value > 0").select("_metadata.file_path")
-    assert values(read_files(uris, ROWS)) == [1, 1, 2, 2, 3, 3]
+    assert values(read_files(spark, set(column(uris, "file_path")), ROWS)) == [1, 1, 2, 2, 3, 3]
 
 
 def test_intermediate_results_go_to_the_folder_that_the_session_names(spark):
