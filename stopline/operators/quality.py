@@ -5,32 +5,26 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from stopline.functions.csv_fields import as_integer, record_texts, split_fields
 from stopline.operators.cleaning import VALID_TYPES, has_valid_type, is_rated, parse_times
 from stopline.operators.hints import computed_once
-from stopline.schemas import TEXT_RECORD
 from stopline.sources.csv_drops import HEADER
 
 OK = "ok"
 
-# A CSV field and the comma after it. Possessive loops keep long fields off the regex stack.
-FIELD_PATTERN = r'("[^"]*+(?:""[^"]*+)*+"|[^,]*+),'
-INTEGER_PATTERN = r"\A[+-]?[0-9]+\z"
-
 
 def check_csv_lines(lines: DataFrame) -> DataFrame:
     """Add the six record fields and a status to each line but the first of its file.
 
     The status is the first that applies of blank, header, too_few_fields, too_many_fields and
-    bad_severity, else ok. The fields are filled whatever the status. They are cut out by pattern
-    because Spark's CSV reader doesn't say how many a line had.
+    bad_severity, else ok. The fields are filled whatever the status.
     """
     line, width = F.col("line_text"), F.size("fields")
-    by_pattern = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(FIELD_PATTERN))
-    pieces = F.when(line.contains('"'), by_pattern).otherwise(F.split(line, ","))
-    split = lines.where(F.col("line_no") != 1).withColumn("fields", computed_once(pieces))
-    fields = {name: _unquoted(F.get("fields", at)) for at, name in enumerate(TEXT_RECORD.names)}
+    split = lines.where(F.col("line_no") != 1)
+    split = split.withColumn("fields", computed_once(split_fields(line)))
+    fields = record_texts(F.col("fields"))
     severity_text = F.col("severity")
-    severity = F.when(severity_text.rlike(INTEGER_PATTERN), severity_text.try_cast("int"))
+    severity = as_integer(severity_text)
     status = (
         F.when(line == "", "blank")
         .when(F.col("violation_id") == HEADER.partition(",")[0], "header")
@@ -72,8 +66,3 @@ def daily_feed_quality(delivered: DataFrame, valid_types: Sequence[str] = VALID_
 
 def _drop_reason() -> Column:
     return F.when(F.col("violation_type").isNull(), "missing_type").otherwise("other_type")
-
-
-def _unquoted(field: Column) -> Column:
-    inner = F.replace(F.substring(field, F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
-    return F.when(field.isin("", '""'), None).when(field.like('"%"'), inner).otherwise(field)

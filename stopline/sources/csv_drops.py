@@ -3,18 +3,19 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stopline.schemas import TEXT_RECORD, schema_of
+from stopline.functions.csv_fields import as_integer, record_texts, split_fields
+from stopline.operators.hints import computed_once
+from stopline.schemas import STRING, schema_of
 from stopline.session import use_utc
 from stopline.sources.files import FILES_PER_BATCH, NULL_PARTITION
 
 # The first line of every file.
 HEADER = "Violation_ID,Timestamp,Location,Violation_Type,Vehicle_Type,Severity"
-# The record columns under the header's names, since Spark warns about every file where they differ.
-FIELDS = dict(zip(HEADER.split(","), TEXT_RECORD, strict=True))
-FILE_SCHEMA = schema_of(**{heading: field.dataType for heading, field in FIELDS.items()})
 
-# Inner quotes are doubled and a backslash is plain text. A malformed field becomes null.
-READ_OPTIONS = {"header": True, "escape": '"', "mode": "PERMISSIVE", "recursiveFileLookup": True}
+# Spark's reader ends the whole job at one line with too many fields. So it only skips the headers
+# and blank lines, and passes each other line on as one column, which is named like the header.
+LINE = schema_of(**{HEADER: STRING})
+READ_OPTIONS = {"header": True, "sep": "\x1e\x1d\x1c", "quote": "", "recursiveFileLookup": True}
 
 LINES_PER_PIECE = 1_000_000
 
@@ -22,38 +23,45 @@ LINES_PER_PIECE = 1_000_000
 def read_drops(spark: SparkSession, path: str) -> DataFrame:
     """The records of all files under `path`, their six fields taken by position."""
     reader = use_utc(spark).read.options(**READ_OPTIONS)
-    return reader.csv(path, FILE_SCHEMA).select(*_record_columns())
+    return _records(reader.csv(path, LINE))
 
 
 def watch_drops(spark: SparkSession, path: str) -> DataFrame:
     """A stream of the records of the files that land under `path`, each with its file_name."""
     reader = use_utc(spark).readStream.options(**READ_OPTIONS, maxFilesPerTrigger=FILES_PER_BATCH)
-    return reader.csv(path, FILE_SCHEMA).select(_file_name().alias("file_name"), *_record_columns())
+    return _records(reader.csv(path, LINE), _file_name().alias("file_name"))
 
 
-def restore_drops(lines: DataFrame, folder: str, lines_per_piece: int = LINES_PER_PIECE) -> None:
+def restore_drops(
+    lines: DataFrame, folder: str, *groups: str, lines_per_piece: int = LINES_PER_PIECE
+) -> None:
     """Write archived lines (file_name, line_no, line_text) as CSV files into a new folder.
 
     Each file becomes a subfolder file_name=NAME, so that any name will do. A long file is cut into
-    pieces there, each with the header, so that no task has to write it whole.
+    pieces there, each with the header, so that no task has to write it whole. `groups` name
+    further columns, by which the files are first sorted into folders.
     """
     piece = F.floor(F.col("line_no") / lines_per_piece).alias("piece")
-    pieces = lines.select("file_name", piece, "line_no", "line_text")
+    pieces = lines.select(*groups, "file_name", piece, "line_no", "line_text")
+    place = [*groups, "file_name", "piece"]
     header = {"line_no": F.lit(None).cast("int"), "line_text": F.lit(HEADER)}
-    headers = pieces.select("file_name", "piece").distinct().withColumns(header)
+    headers = pieces.select(*place).distinct().withColumns(header)
     (
         headers.unionByName(pieces.where(F.col("line_no") != 1))
-        .repartition("file_name", "piece")
-        .sortWithinPartitions("file_name", "piece", F.asc_nulls_first("line_no"))
+        .repartition(*place)
+        .sortWithinPartitions(*place, F.asc_nulls_first("line_no"))
         .drop("line_no")
-        .write.partitionBy("file_name", "piece")
+        .write.partitionBy(*place)
         .option("maxRecordsPerFile", 0)
         .text(folder)
     )
 
 
-def _record_columns() -> list[Column]:
-    return [F.col(heading).alias(field.name) for heading, field in FIELDS.items()]
+def _records(lines: DataFrame, *leading: Column) -> DataFrame:
+    """The lines in the declared six columns, behind the `leading` ones."""
+    split = lines.select(*leading, computed_once(split_fields(F.col(HEADER))).alias("fields"))
+    records = split.withColumns(record_texts(F.col("fields"))).drop("fields")
+    return records.withColumn("severity", as_integer(F.col("severity")))
 
 
 def _file_name() -> Column:

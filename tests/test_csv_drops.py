@@ -16,6 +16,9 @@ LINES = {
     f"R6,{TIME},E,Speeding,Car,2,": ("too_many_fields", "E", 2),
     f"R7,{TIME},F,Speeding,Car,3.0": ("bad_severity", "F", None),
     f"R8,{TIME},G,Speeding,Car,2147483648": ("bad_severity", "G", None),
+    f"R9,{TIME},H,Speeding,Car,\u0663": ("bad_severity", "H", None),
+    f"R10,{TIME},I,Speeding,Car,1{',' * 21_000}": ("too_many_fields", "I", 1),
+    f'R11,{TIME},"J",Speeding,Car,5{"," * 21_000}': ("too_many_fields", "J", 5),
     "": ("blank", None, None),
     HEADER: ("header", "Location", None),
 }
