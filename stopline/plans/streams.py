@@ -16,12 +16,14 @@ from stopline.streaming.counts import DashboardCounts, HourlyCounts
 from stopline.streaming.detection import LiveFindings
 from stopline.streaming.hotspots import DailyHotspots
 from stopline.streaming.ingest import CleanedDrops, FirstCopies
-from stopline.streaming.replay import Replay, play
+from stopline.streaming.replay import DELIVERIES, Replay, play
 
 
-def stream_csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_csv_ingest(
+    spark: SparkSession, data_dir: str, deliveries: int = DELIVERIES
+) -> DataFrame:
     """The cleaned records of the CSV files, which land in a watched folder over time."""
-    drops = Replay.of_csv_lines(inputs.table(spark, data_dir, inputs.CSV_LINES))
+    drops = Replay.of_csv_lines(inputs.table(spark, data_dir, inputs.CSV_LINES), deliveries)
     return play(CleanedDrops(spark, drops.inbox, fresh_folder(spark, "cleaned-drops")), drops)
 
 
@@ -30,9 +32,11 @@ SELECT string_split(file_name, '/')[-1] AS file_name, {CLEANED_COLUMNS_SQL}
 FROM {CSV_FIELDS_SQL} WHERE {VALID_TYPE_SQL}"""
 
 
-def stream_drop_resent(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_drop_resent(
+    spark: SparkSession, data_dir: str, deliveries: int = DELIVERIES
+) -> DataFrame:
     """The feed's cleaned records without the copies that senders delivered again."""
-    feed = _replayed_feed(spark, data_dir)
+    feed = _replayed_feed(spark, data_dir, deliveries)
     return play(FirstCopies(spark, feed.inbox, fresh_folder(spark, "first-copies")), feed)
 
 
@@ -45,9 +49,11 @@ FROM (SELECT DISTINCT * FROM valid WHERE violation_id IS NOT NULL
       UNION ALL FROM valid WHERE violation_id IS NULL)"""
 
 
-def stream_hourly_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_hourly_counts(
+    spark: SparkSession, data_dir: str, deliveries: int = DELIVERIES
+) -> DataFrame:
     """Live counts per clock hour and type, with how many records came over a day late."""
-    feed = _replayed_feed(spark, data_dir)
+    feed = _replayed_feed(spark, data_dir, deliveries)
     return play(HourlyCounts(spark, feed.inbox, fresh_folder(spark, "hourly-counts")), feed)
 
 
@@ -57,9 +63,9 @@ SELECT date_trunc('hour', ts) AS hour_start, violation_type, count(*) AS total,
 FROM {TIMED_FEED_SQL} GROUP BY ALL"""
 
 
-def stream_hotspots(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_hotspots(spark: SparkSession, data_dir: str, deliveries: int = DELIVERIES) -> DataFrame:
     """Each day's hotspots, kept current as the feed arrives."""
-    feed = _replayed_feed(spark, data_dir)
+    feed = _replayed_feed(spark, data_dir, deliveries)
     return play(DailyHotspots(spark, feed.inbox, fresh_folder(spark, "daily-hotspots")), feed)
 
 
@@ -69,11 +75,13 @@ FROM (SELECT event_date, location, count(*) AS total FROM {TIMED_FEED_SQL} GROUP
 QUALIFY total > mean_total"""
 
 
-def stream_dashboard_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_dashboard_counts(
+    spark: SparkSession, data_dir: str, deliveries: int = DELIVERIES
+) -> DataFrame:
     """The dashboard's counts by date, type and severity, from two live sources."""
-    feed = _replayed_feed(spark, data_dir)
+    feed = _replayed_feed(spark, data_dir, deliveries)
     detected_at = parse_iso_time(F.col("ts_text"))
-    store = Replay.of_rows(inputs.table(spark, data_dir, inputs.STORE), detected_at)
+    store = Replay.of_rows(inputs.table(spark, data_dir, inputs.STORE), detected_at, deliveries)
     output_path = fresh_folder(spark, "dashboard-counts")
     return play(DashboardCounts(spark, feed.inbox, store.inbox, output_path), feed, store)
 
@@ -84,9 +92,11 @@ SELECT event_date, violation_type, severity, count(*) FILTER (origin = 'feed') A
 FROM {DEFAULT_SLICE_SQL} GROUP BY ALL"""
 
 
-def stream_location_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_location_bursts(
+    spark: SparkSession, data_dir: str, deliveries: int = DELIVERIES
+) -> DataFrame:
     """An alert for every run of ten or more violations at one location without a long pause."""
-    feed = _replayed_feed(spark, data_dir)
+    feed = _replayed_feed(spark, data_dir, deliveries)
     return play(BurstAlerts(spark, feed.inbox, fresh_folder(spark, "burst-alerts")), feed)
 
 
@@ -100,11 +110,13 @@ FROM (SELECT *, count(*) FILTER (opens) OVER (PARTITION BY location ORDER BY ts)
 GROUP BY location, run HAVING total >= 10"""
 
 
-def stream_detect_violations(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_detect_violations(
+    spark: SparkSession, data_dir: str, deliveries: int = DELIVERIES
+) -> DataFrame:
     """The rules' findings, kept current as pictures and detections arrive separately."""
     pictures, detections = inputs.scenes(spark, data_dir)
-    pictures = Replay.of_rows(pictures, F.col("received_at"))
-    detections = Replay.of_rows(detections, F.col("detected_at"))
+    pictures = Replay.of_rows(pictures, F.col("received_at"), deliveries)
+    detections = Replay.of_rows(detections, F.col("detected_at"), deliveries)
     live = LiveFindings(spark, pictures.inbox, detections.inbox, fresh_folder(spark, "findings"))
     return play(live, pictures, detections).drop("violation_id")
 
@@ -112,7 +124,7 @@ def stream_detect_violations(spark: SparkSession, data_dir: str) -> DataFrame:
 STREAM_DETECT_VIOLATIONS_SQL = f"SELECT * EXCLUDE (violation_id) FROM ({DETECT_VIOLATIONS_JOB_SQL})"
 
 
-def _replayed_feed(spark: SparkSession, data_dir: str) -> Replay:
+def _replayed_feed(spark: SparkSession, data_dir: str, deliveries: int) -> Replay:
     """The feed by arrival, without the positions, which no streaming job reads."""
     delivered = inputs.table(spark, data_dir, inputs.RAW).drop(*POSITION.names)
-    return Replay.of_rows(delivered, F.col("received_at"))
+    return Replay.of_rows(delivered, F.col("received_at"), deliveries)

@@ -1,21 +1,27 @@
 """The camera rules on two live inputs, pictures and their detections."""
 
+from collections.abc import Iterator
+from itertools import batched
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from stopline.operators.hints import lookup_side
-from stopline.schemas import CAMERA_IMAGES, LONG, OBJECT_DETECTIONS, STRING, schema_of
+from stopline.schemas import CAMERA_IMAGES, FINDING, LONG, OBJECT_DETECTIONS, STRING, schema_of
+from stopline.sources.files import FILES_PER_BATCH
 from stopline.sources.parquet import read_files
-from stopline.sources.tables import findings_table, with_image_block
+from stopline.sources.tables import with_image_block
 from stopline.sources.versioned import VersionedTable
-from stopline.sources.workspace import cached
+from stopline.sources.workspace import Stage, scratch_tables
 from stopline.streaming.live import LiveTable, stream_batch, watch
 from stopline.vision.boxes import CONFIDENCE_THRESHOLD, confident
 from stopline.vision.rules import find_violations
 
 # A row is either a detection or the picture_file that a picture came in; the rest is null.
 ARRIVALS = schema_of(OBJECT_DETECTIONS, picture_file=STRING, image_block=LONG)
+# Each check of a picture leaves its findings, and one row without a rule in case there are none.
+CHECKS = schema_of(FINDING, checked_in=LONG, image_block=LONG)
 
 
 class LiveFindings(LiveTable):
@@ -23,8 +29,10 @@ class LiveFindings(LiveTable):
 
     A later box can refute a finding, as a helmet does, which a stream-to-stream join could never
     take back. So all arrivals are noted, and every picture that a batch has news about is checked
-    again with everything known about it. Pixels are not copied but read from the file that they
-    came in, which must therefore stay in the inbox for as long as detections may follow.
+    again with everything known about it. Checks are only appended; a picture's latest one counts.
+
+    Pixels are not copied but read from the file that they came in, which must therefore stay in
+    the inbox for as long as detections may follow.
     """
 
     def __init__(
@@ -42,11 +50,12 @@ class LiveFindings(LiveTable):
         self._arrivals = VersionedTable(
             spark, f"{output_path}/arrivals", ARRIVALS, "image_block", regroup=False
         )
-        self._findings = findings_table(spark, f"{output_path}/findings")
+        self._checks = VersionedTable(spark, f"{output_path}/findings", CHECKS, "image_block")
 
     def read(self) -> DataFrame:
         """The findings that stand, given all that has arrived."""
-        return self._findings.read().drop("image_block")
+        latest = _latest_checks(self._checks.read())
+        return latest.where(F.col("rule_name").isNotNull()).select(*FINDING.names)
 
     def _writer(self) -> DataStreamWriter:
         pictures = watch(self.spark, self._pictures_inbox, CAMERA_IMAGES[:1])
@@ -60,17 +69,31 @@ class LiveFindings(LiveTable):
         """After a stop between the two steps, the first is skipped and the second catches up."""
         batch = stream_batch(number)
         self._arrivals.append(arrivals, batch)
-        with cached(arrivals.select("image_id", "image_block").distinct()) as news:
+        with scratch_tables(self.spark, "checks") as stage:
+            news = stage(arrivals.select("image_id", "image_block").distinct())
             blocks = self._arrivals.partitions_of(news)
             ids = lookup_side(news.select("image_id"), sum(blocks.values()))
-            found = self._check(self._arrivals.read(blocks).join(ids, "image_id", "left_semi"), ids)
-            others = self._findings.read(blocks).join(ids, "image_id", "left_anti")
-            self._findings.replace(blocks, others.unionByName(with_image_block(found)), batch)
+            known = stage(self._arrivals.read(blocks).join(ids, "image_id", "left_semi"))
+            checks = news.select("image_id")
+            for found in self._check(known, ids, stage):
+                checks = checks.unionByName(found, allowMissingColumns=True)
+            checks = with_image_block(checks).withColumn("checked_in", F.lit(number))
+            self._checks.append(checks.to(CHECKS), batch)
+        self._arrivals.compact(DataFrame.distinct)
+        self._checks.compact(_latest_checks)
 
-    def _check(self, known: DataFrame, ids: DataFrame) -> DataFrame:
+    def _check(self, known: DataFrame, ids: DataFrame, stage: Stage) -> Iterator[DataFrame]:
+        """The findings of the pictures that have arrived, for a bounded lot of files at a time."""
         is_picture = F.col("picture_file").isNotNull()
-        pictures = read_files(known.where(is_picture).select("picture_file"), CAMERA_IMAGES)
         detections = known.where(~is_picture).select(*OBJECT_DETECTIONS.names)
-        return find_violations(
-            pictures.join(ids, "image_id", "left_semi"), detections, self._threshold
-        )
+        files = known.where(is_picture).select("picture_file").distinct()
+        for lot in batched(files.toLocalIterator(), FILES_PER_BATCH):
+            pictures = read_files(self.spark, (uri for (uri,) in lot), CAMERA_IMAGES)
+            pictures = pictures.join(ids, "image_id", "left_semi")
+            yield stage(find_violations(pictures, detections, self._threshold))
+
+
+def _latest_checks(checks: DataFrame) -> DataFrame:
+    marks = checks.where(F.col("rule_name").isNull())
+    latest = marks.groupBy("image_id").agg(F.max("checked_in").alias("checked_in"))
+    return checks.join(latest, latest.columns, "left_semi")

@@ -4,19 +4,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from stopline.functions.dates import period_start
 from stopline.functions.timestamps import parse_feed_time
 from stopline.operators.cleaning import clean, keep_valid_types
-from stopline.operators.hints import is_small
-from stopline.schemas import DATE, RECORD, STRING, TEXT_RECORD, schema_of
+from stopline.operators.hints import lookup_side
+from stopline.schemas import BINARY, LONG, RECORD, STRING, TEXT_RECORD, schema_of
 from stopline.sources.csv_drops import watch_drops
 from stopline.sources.parquet import read_parquet
 from stopline.sources.versioned import VersionedTable
+from stopline.sources.workspace import cached
 from stopline.streaming.live import LiveTable, stream_batch, watch
 
 FILED_RECORD = schema_of(schema_of(file_name=STRING), RECORD)
 # Copies are recognized by their values as delivered, so those are what is stored.
-PASSED_ROWS = schema_of(TEXT_RECORD, week=DATE)
+PASSED_ROWS = schema_of(TEXT_RECORD, digest=BINARY, shelf=LONG)
+# A timed row's shelf is the number of its day. Untimed rows have shelves beyond every day.
+FIRST_UNTIMED_SHELF, UNTIMED_SHELVES = 10_000_000, 32
 
 
 class CleanedDrops(LiveTable):
@@ -39,16 +41,15 @@ class CleanedDrops(LiveTable):
 class FirstCopies(LiveTable):
     """Pass each record of the feed on once, however often and however late it is sent again.
 
-    Copies agree in their id and all five other delivered values. So they agree in their date, and
-    a batch needs to look for earlier copies only in the weeks that its own records belong to.
+    Copies agree in their id and all five other delivered values. Rows are stored by their day, or
+    without one by a hash of their id. So a batch looks for earlier copies only on the shelves that
+    its own rows belong to, and reads nothing there but a digest of the six values.
     """
 
     def __init__(self, spark: SparkSession, feed_inbox: str, output_path: str):
         super().__init__(spark, output_path)
         self._inbox = feed_inbox
-        self._passed = VersionedTable(
-            spark, f"{output_path}/records", PASSED_ROWS, "week", regroup=False
-        )
+        self._passed = VersionedTable(spark, f"{output_path}/records", PASSED_ROWS, "shelf")
 
     def read(self) -> DataFrame:
         """The cleaned records. Corrections and rows without an id are never copies."""
@@ -56,24 +57,21 @@ class FirstCopies(LiveTable):
 
     def _writer(self) -> DataStreamWriter:
         rows = keep_valid_types(watch(self.spark, self._inbox, TEXT_RECORD))
-        week = period_start(parse_feed_time(F.col("ts_text")), "week")
-        return rows.withColumn("week", week).writeStream.foreachBatch(self._apply)
+        day = F.unix_date(F.to_date(parse_feed_time(F.col("ts_text"))))
+        untimed = FIRST_UNTIMED_SHELF + F.pmod(F.xxhash64("violation_id"), F.lit(UNTIMED_SHELVES))
+        digest = F.unhex(F.sha2(F.to_json(F.struct(*TEXT_RECORD.names)), 256))
+        filing = {
+            "digest": F.when(F.col("violation_id").isNotNull(), digest),
+            "shelf": F.coalesce(day, untimed),
+        }
+        return rows.withColumns(filing).writeStream.foreachBatch(self._apply)
 
     def _apply(self, rows: DataFrame, number: int) -> None:
-        weeks = self._passed.partitions_of(rows)
-        batch_rows, stored = sum(weeks.values()), self._passed.read(weeks)
-        has_id = F.col("violation_id").isNotNull()
-        offered, passed = rows.where(has_id), stored.where(has_id)
-        if is_small(batch_rows) and batch_rows <= stored.count():
-            # A small batch picks out its few earlier rows, so that whole weeks aren't shuffled.
-            ids = F.broadcast(offered.select(F.xxhash64("violation_id").alias("id_hash")))
-            passed = passed.join(ids, F.xxhash64("violation_id") == F.col("id_hash"), "left_semi")
-        first_copies = (
-            offered.withColumn("is_new", F.lit(True))
-            .unionByName(passed.withColumn("is_new", F.lit(False)))
-            .groupBy(*PASSED_ROWS.names)
-            .agg(F.every("is_new").alias("is_new"))
-            .where("is_new")
-            .drop("is_new")
-        )
-        self._passed.append(first_copies.unionByName(rows.where(~has_id)), stream_batch(number))
+        with cached(rows):
+            shelves = self._passed.partitions_of(rows)
+            size, has_id = sum(shelves.values()), F.col("digest").isNotNull()
+            offered, stored = rows.where(has_id), self._passed.read(shelves).select("digest")
+            seen = stored.join(lookup_side(offered.select("digest"), size), "digest", "left_semi")
+            first_copies = offered.join(lookup_side(seen, size), "digest", "left_anti").distinct()
+            self._passed.append(first_copies.unionByName(rows.where(~has_id)), stream_batch(number))
+        self._passed.compact()

@@ -15,7 +15,7 @@ DELIVERIES = 3
 
 
 class Replay:
-    """Folders that wait in `staging` and move into `inbox` a delivery at a time."""
+    """One folder per delivery, which waits in `staging` and then moves into `inbox`."""
 
     def __init__(self, spark: SparkSession):
         folder = fresh_folder(spark, "replay")
@@ -23,7 +23,7 @@ class Replay:
         self._staging = f"{folder}/staging"
         self._files = Files(spark, folder)
         self._files.make_folder(self.inbox)
-        self._pending: deque[list[str]] = deque()
+        self._pending: deque[str] = deque()
 
     @classmethod
     def of_rows(cls, rows: DataFrame, arrival: Column, deliveries: int = DELIVERIES) -> "Replay":
@@ -34,24 +34,24 @@ class Replay:
         delivery = floor_div(micros - first, (last - first) // deliveries + 1)
         numbered = rows.withColumn("delivery", F.lpad(delivery.cast("string"), 6, "0"))
         numbered.write.partitionBy("delivery").parquet(replay._staging)
-        replay._pending.extend([name] for name in replay._files.names_in(replay._staging))
+        replay._pending.extend(replay._files.names_in(replay._staging))
         return replay
 
     @classmethod
     def of_csv_lines(cls, lines: DataFrame, deliveries: int = DELIVERIES) -> "Replay":
         """The CSV files that archived lines came from, each landing whole."""
         replay = cls(lines.sparkSession)
-        restore_drops(lines, replay._staging)
-        names = replay._files.names_in(replay._staging)
-        replay._pending.extend(names[start::deliveries] for start in range(deliveries))
+        delivery = F.pmod(F.xxhash64("file_name"), F.lit(deliveries))
+        restore_drops(lines.withColumn("delivery", delivery), replay._staging, "delivery")
+        replay._pending.extend(replay._files.names_in(replay._staging))
         return replay
 
     def deliver(self) -> bool:
         """Let the next delivery land in the inbox; False when there is none left."""
         if not self._pending:
             return False
-        for name in self._pending.popleft():
-            self._files.publish(f"{self._staging}/{name}", f"{self.inbox}/{name}")
+        name = self._pending.popleft()
+        self._files.publish(f"{self._staging}/{name}", f"{self.inbox}/{name}")
         return True
 
 
