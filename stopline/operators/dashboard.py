@@ -82,21 +82,22 @@ def panels(sliced: DataFrame, places: int = counts.TOP_LOCATIONS) -> DataFrame:
 
 def view_panels(rows: DataFrame, views: DataFrame) -> DataFrame:
     """The hour, weekday and type charts of every saved view. Views meet counts, not records."""
-    cells = counts.clock_counts(DEFAULT_SLICE.of(rows), "severity")
+    cells = counts.clock_counts(dated(rows), "severity")
     return _time_and_type_panels(_per_view(cells, views), "view_id")
 
 
 def view_top_locations(rows: DataFrame, views: DataFrame) -> DataFrame:
     """The top_n locations of every saved view, numbered by place."""
-    named = DEFAULT_SLICE.of(rows).where(F.col("location").isNotNull())
+    named = dated(rows).where(F.col("location").isNotNull())
     cells = counts.count_by(named, "location", "violation_type", "severity", "event_date")
     # A location has only so many cells as the calendar allows. With all of them in one task, their
     # copies for the matching views are summed on the spot and never shuffled.
     matched = _per_view(cells.repartition("location"), views)
     totals = counts.count_by(matched, "view_id", "top_n", "location")
     place = F.row_number().over(Window.partitionBy("view_id").orderBy(F.desc("total"), "location"))
-    # The constant limit lets every task drop all but its best locations before the shuffle.
-    listed = (F.col("place") <= MAX_PLACES) & (F.col("place") <= F.col("top_n"))
+    # A constant limit lets every task drop all but its best locations before the shuffle.
+    longest = views.agg(F.max("top_n")).first()[0] or 0
+    listed = (F.col("place") <= longest) & (F.col("place") <= F.col("top_n"))
     ranked = totals.withColumn("place", place).where(listed)
     return ranked.select("view_id", "place", "location", "total")
 
@@ -115,19 +116,12 @@ def json_report(sliced: DataFrame) -> DataFrame:
 
 
 def _per_view(cells: DataFrame, views: DataFrame) -> DataFrame:
-    """Each cell once for every view that shows it, joined on type and severity."""
+    """Each cell once for every view that shows it. A null date or severity is in no view."""
     shown = views.withColumn("violation_type", F.explode(F.array_distinct("violation_types")))
-    shown = shown.where(F.col("severity_min") <= F.col("severity_max")).select(
-        "view_id",
-        "top_n",
-        "violation_type",
-        F.explode(F.sequence("severity_min", "severity_max")).alias("severity"),
-        "date_from",
-        "date_to",
-    )
     day = F.col("event_date")
     in_range = day.between(F.coalesce("date_from", day), F.coalesce("date_to", day))
-    return cells.join(lookup_side(shown), ["violation_type", "severity"]).where(in_range)
+    in_range &= F.col("severity").between(F.col("severity_min"), F.col("severity_max"))
+    return cells.join(lookup_side(shown.drop("violation_types")), "violation_type").where(in_range)
 
 
 def _time_and_type_panels(cells: DataFrame, *keys: str) -> DataFrame:

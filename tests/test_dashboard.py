@@ -7,10 +7,10 @@ from datetime import date, datetime
 import pytest
 
 from stopline.jobs import dashboard, reports
-from stopline.operators.dashboard import Slice
-from stopline.schemas import RECORD
+from stopline.operators.dashboard import Slice, view_top_locations
+from stopline.schemas import DASHBOARD_VIEWS, RECORD
 from tests.awkward import ODD_TEXTS
-from tests.rows import NOON, bag, column, frame, record, write_rows
+from tests.rows import NOON, bag, column, frame, record, tuples, write_rows
 
 JANUARY = Slice(["Speeding"], 2, 4, date(2025, 1, 1), date(2025, 1, 31))
 
@@ -92,3 +92,11 @@ def test_json_export_writes_nulls_out_and_times_as_milliseconds(spark, sources,
         "hour_of_day": 12,
         "day_name": "Wednesday",
     }
+
+
+def test_a_view_sets_its_own_limits(spark):
+    rows = [record(location=f"L{number:02}", severity=9) for number in range(40)]
+    view = {"view_id": 1, "violation_types": ["Speeding"], "top_n": 30}
+    views = frame(spark, [view | {"severity_min": 0, "severity_max": 2**31 - 1}], DASHBOARD_VIEWS)
+    listed = view_top_locations(frame(spark, rows, RECORD), views)
+    assert sorted(tuples(listed, "place", "location")) == [(n + 1, f"L{n:02}") for n in range(30)]
