@@ -1,28 +1,32 @@
-"""k-means whose result depends on the rows alone, not on their order or partitioning.
+"""MLlib's k-means over all points, set up so that the result depends on the rows alone.
 
-Spark draws a small importance sample (a lightweight coreset; Bachem, Lucic and Krause, 2018), on
-which many starts can be tried for next to nothing. The best start is then refined by Lloyd passes
-over all rows, each one an aggregation that returns k rows. Starting close to the optimum keeps the
-passes few and avoids the poor local optima that a single start can end in.
+MLlib draws its starts by partition, so the distinct points get a fixed layout first. A single start
+can end in a poor local optimum, so a few seeds are tried side by side and the best is kept.
 """
 
+import logging
+import math
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 import numpy as np
+from pyspark import inheritable_thread_target
+from pyspark.ml.clustering import KMeans, KMeansModel
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stopline.functions.numbers import stable_uniform
 from stopline.sources.workspace import cached
 
-# The sample is expected to hold at most three times this many points.
-SAMPLE_SHARE = 1000
-STARTS = 24
-MAX_PASSES = 50
-# Refining stops when moving the centers would lower the cost by less than this share.
-TOLERANCE = 1e-3
-# Means are kept to this many decimals, which hides the order in which tasks added up.
+log = logging.getLogger(__name__)
+
+SEEDS = 6
+MAX_PASSES = 200
+# A start has settled when no center moves by this share of the points' spread.
+TOLERANCE = 1e-2
+POINTS_PER_PARTITION = 100_000
+# Centers are kept to this many decimals, which hides the order in which tasks added up.
 DECIMALS = 9
 
 
@@ -43,81 +47,49 @@ class Clusters:
         return F.sqrt(F.get(_squared_distances(self.columns, self.means), F.col("cluster")))
 
 
-def learn_clusters(rows: DataFrame, columns: Sequence[str], k: int, seed: int = 0) -> Clusters:
+def learn_clusters(rows: DataFrame, columns: Sequence[str], k: int) -> Clusters:
     """Cluster `rows` by the numeric `columns` into k groups, or one per distinct point if fewer."""
     with cached(rows.groupBy(*columns).agg(F.count("*").alias("weight"))) as points:
-        sample, weights = _importance_sample(points, columns, seed)
-        if len(sample) <= k:
-            return Clusters(columns, sample, sample)
-        random = np.random.default_rng(seed)
-        starts = (_spread(sample, weights, k, random) for _ in range(STARTS))
-        settled = [_settle(sample, weights, start) for start in starts]
-        centers = min(settled, key=lambda start: weights @ _gaps(sample, start).min(axis=1))
-        return _refine(points, columns, centers)
-
-
-def _importance_sample(
-    points: DataFrame, columns: Sequence[str], seed: int
-) -> tuple[np.ndarray, np.ndarray]:
-    """Favor heavy points and far ones, and weight each by the inverse of its chance."""
-    weight = F.col("weight")
-    count, total, spread, *middle = points.agg(
-        F.count("*"),
-        F.sum(weight),
-        sum(F.var_pop(name) for name in columns),
-        *[F.avg(name) for name in columns],
-    ).first()
-    if count == 0:
-        return np.empty((0, len(columns))), np.empty(0)
-    radius = max(round(spread**0.5, DECIMALS), 10.0**-DECIMALS)
-    remoteness = _squared_distances(columns, np.round([middle], DECIMALS))[0] / radius**2
-    chance = F.least(SAMPLE_SHARE * (weight / total + (1 + remoteness) / count), F.lit(1.0))
-    drawn = points.where(stable_uniform(F.lit(seed), *columns) < chance)
-    table = np.array(sorted(drawn.select(*columns, weight / chance).collect()))
-    return table[:, :-1], table[:, -1]
-
-
-def _spread(sample: np.ndarray, weights: np.ndarray, k: int, random) -> np.ndarray:
-    """k-means++: pick each next center in proportion to the cost that it would remove."""
-    chosen, odds = [], weights
-    while len(chosen) < k and odds.any():
-        chosen.append(random.choice(len(sample), p=odds / odds.sum()))
-        odds = weights * _gaps(sample, sample[chosen]).min(axis=1)
-    return sample[chosen]
-
-
-def _settle(sample: np.ndarray, weights: np.ndarray, centers: np.ndarray) -> np.ndarray:
-    """Lloyd passes on the sample, stopping short of a move that would empty a cluster."""
-    moved, cost = centers, np.inf
-    for _ in range(MAX_PASSES):
-        gaps = _gaps(sample, moved)
-        nearest = gaps.argmin(axis=1)
-        sizes = np.bincount(nearest, weights, len(moved))
-        before, cost = cost, weights @ gaps[np.arange(len(sample)), nearest]
-        if not sizes.all() or cost >= before * (1 - TOLERANCE):
-            break
-        sums = [np.bincount(nearest, weights * values) for values in sample.T]
-        centers, moved = moved, np.transpose(sums) / sizes[:, None]
-    return centers
-
-
-def _refine(points: DataFrame, columns: Sequence[str], centers: np.ndarray) -> Clusters:
-    """Lloyd passes on all points. The sample is part of them, so the first empties no cluster."""
+        count, variance = points.agg(F.count("*"), sum(map(F.var_pop, columns))).first()
+        if count <= k:
+            each = np.array(sorted(points.select(*columns).collect())).reshape(-1, len(columns))
+            return Clusters(columns, each, each)
+        laid_out = (
+            points.repartition(math.ceil(count / POINTS_PER_PARTITION), *columns)
+            .sortWithinPartitions(*columns)
+            .select(array_to_vector(F.array(*columns)).alias("features"), "weight")
+        )
+        model = _best_fit(laid_out, k, TOLERANCE * round(variance**0.5, DECIMALS))
+        return _fill_clusters(points, columns, np.round(model.clusterCenters(), DECIMALS), k)
+
+
+def _best_fit(points: DataFrame, k: int, tolerance: float) -> KMeansModel:
+    def fit(seed: int) -> KMeansModel:
+        settings = {"k": k, "seed": seed, "tol": tolerance, "maxIter": MAX_PASSES}
+        return KMeans(weightCol="weight", **settings).fit(points)
+
+    with cached(points), ThreadPoolExecutor(SEEDS) as pool:
+        models = list(pool.map(inheritable_thread_target(points.sparkSession)(fit), range(SEEDS)))
+    best = min(models, key=lambda model: np.float32(model.summary.trainingCost))
+    if best.summary.numIter == MAX_PASSES:
+        log.warning("the centers were still moving after %d passes", MAX_PASSES)
+    return best
+
+
+def _fill_clusters(
+    points: DataFrame, columns: Sequence[str], centers: np.ndarray, k: int
+) -> Clusters:
+    """k clusters with their means. The farthest point stands in for a center that has no points."""
     weight = F.col("weight")
-    sums = [F.sum(weight * F.col(name)) for name in ("squared_distance", *columns)]
-    clusters = None
-    for _ in range(MAX_PASSES):
+    means = [F.sum(weight * F.col(name)) / F.sum(weight) for name in columns]
+    while True:
         centers = np.array(sorted(centers.tolist()))
-        groups = _assign(points, columns, centers).groupBy("cluster").agg(F.sum(weight), *sums)
-        table = np.array(sorted(groups.collect()))
-        if len(table) < len(centers):
-            break
-        sizes, cost, means = table[:, 1], table[:, 2].sum(), table[:, 3:] / table[:, 1:2]
-        clusters = Clusters(columns, centers, means)
-        if sizes @ ((means - centers) ** 2).sum(axis=1) <= TOLERANCE * cost:
-            break
-        centers = means.round(DECIMALS)
-    return clusters
+        assigned = _assign(points, columns, centers)
+        table = np.array(sorted(assigned.groupBy("cluster").agg(*means).collect()))
+        if len(table) == k:
+            return Clusters(columns, centers, table[:, 1:])
+        (farthest,) = assigned.agg(F.max(F.struct("squared_distance", *columns))).first()
+        centers = np.vstack([centers[table[:, 0].astype(int)], farthest[1:]])
 
 
 def _assign(rows: DataFrame, columns: Sequence[str], centers: np.ndarray) -> DataFrame:
@@ -137,8 +109,3 @@ def _squared_distances(columns: Sequence[str], centers: np.ndarray) -> Column:
         for center in centers.tolist()
     ]
     return F.expr(f"array({', '.join(distances)})").cast("array<double>")
-
-
-def _gaps(sample: np.ndarray, centers: np.ndarray) -> np.ndarray:
-    """Squared distances, one row per point and one column per center."""
-    return sum(np.subtract.outer(own, theirs) ** 2 for own, theirs in zip(sample.T, centers.T))

@@ -73,7 +73,7 @@ def best_of_many_starts(points: np.ndarray, k: int) -> float:
     return min(costs)
 
 
-@pytest.mark.parametrize("degrees", [2.0, 0.002], ids=["a region", "a few grid steps"])
+@pytest.mark.parametrize("degrees", [2.0, 0.002], ids=["a region", "a few streets"])
 def test_bases_among_forty_towns_come_close_to_the_best_known(spark, degrees):
     draw = np.random.default_rng(0)
     towns = draw.uniform(0, degrees, (40, 2))
