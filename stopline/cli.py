@@ -64,6 +64,7 @@ COMMANDS: dict[str, Callable] = {
     "detect-violations": detector.detect_violations,
     "append-detected": detector.append_detected,
     "inspect-store": detector.inspect_store,
+    "compact-store": detector.compact_store,
     "reprocess-findings": detector.reprocess_findings,
     "write-evidence": detector.write_evidence,
     "stream-csv": CleanedDrops,

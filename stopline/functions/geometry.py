@@ -55,9 +55,10 @@ def mostly_coincide(first: Column, second: Column) -> Column:
 
 
 def pixel_corners(box: Column) -> list[Column]:
-    """The edges as whole pixels, halves going to the even neighbor; nothing is clipped."""
+    """The edges as whole pixels, halves going to the even neighbor. Only 32 bits clip them."""
+    lowest, highest = F.lit(-(2.0**31)), F.lit(2.0**31 - 1)
     return [
-        F.rint(box[corner]).try_cast("int").alias(name)
+        F.least(F.greatest(F.rint(box[corner]), lowest), highest).cast("int").alias(name)
         for corner, name in zip(CORNERS, PIXEL_CORNERS)
     ]
 

@@ -1,16 +1,27 @@
 """The camera chain: decode uploads, detect objects, apply the rules and store what they find."""
 
 from collections.abc import Sequence
+from functools import reduce
+from pathlib import PurePosixPath
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stopline.functions.geometry import CORNERS, pixel_corners
 from stopline.operators.inspection import PREVIEW_ROWS, preview
-from stopline.schemas import CAMERA_IMAGES, FINDING, FINDING_KEY, IMAGE_UPLOADS, OBJECT_DETECTIONS
-from stopline.sources.detector_store import append_findings
+from stopline.schemas import (
+    CAMERA_IMAGES,
+    DETECTOR_MODELS,
+    FINDING,
+    FINDING_KEY,
+    IMAGE_UPLOADS,
+    OBJECT_DETECTIONS,
+)
+from stopline.sources.detector_store import ROWS_PER_FILE, Compaction, append_findings, read_store
 from stopline.sources.files import Files
-from stopline.sources.parquet import overwrite, read_parquet
+from stopline.sources.parquet import empty_table, overwrite, read_parquet
 from stopline.sources.tables import findings_table, with_image_block
+from stopline.sources.versioned import lies_in
 from stopline.sources.workspace import materialize
 from stopline.vision import drawing, inference, uploads
 from stopline.vision.boxes import CONFIDENCE_THRESHOLD
@@ -21,31 +32,47 @@ KEPT, INSERTED, DELETED = "kept", "inserted", "deleted"
 
 def process_uploads(
     spark: SparkSession,
-    uploads_path: str,
+    uploads_paths: Sequence[str],
     model_path: str,
-    labels: Sequence[str],
     store_path: str,
     output_path: str,
     threshold: float = CONFIDENCE_THRESHOLD,
+    labels: Sequence[str] = (),
 ) -> int:
     """Run the whole chain from uploaded files to the store; return the number of new violations.
 
-    The pictures, their detections and the evidence copies are left under `output_path`.
+    Each table of uploads is a source with ids of its own, named like its file or folder. Its
+    pictures, detections and evidence copies are left under that name in `output_path`, and the
+    findings of all, with their boxes, in `findings`. They reach the store in one append.
     """
-    pictures, detections = f"{output_path}/pictures", f"{output_path}/detections"
-    decode_uploads(spark, uploads_path, pictures)
-    detect_objects(spark, pictures, model_path, labels, detections, threshold)
-    write_evidence(spark, pictures, detections, f"{output_path}/evidence", threshold)
-    return append_detected(spark, pictures, detections, store_path, threshold)
+    sources = {PurePosixPath(path).stem: path for path in uploads_paths}
+    if len(sources) < len(uploads_paths) or "findings" in sources:
+        raise ValueError("the tables of uploads need different names, other than findings")
+    boxed = []
+    for source, path in sources.items():
+        folder = f"{output_path}/{source}"
+        scenes = f"{folder}/pictures", f"{folder}/detections"
+        decode_uploads(spark, path, scenes[0])
+        detect_objects(spark, scenes[0], model_path, scenes[1], threshold, labels)
+        write_evidence(spark, *scenes, f"{folder}/evidence", threshold)
+        pictures, detections = _read_scenes(spark, *scenes)
+        boxes = detections.select("image_id", "det_index", *pixel_corners(F.struct(*CORNERS)))
+        found = find_violations(pictures, detections, threshold, source)
+        boxed.append(found.withColumn("source", F.lit(source)).join(boxes, boxes.columns[:2]))
+    findings = overwrite(reduce(DataFrame.union, boxed), f"{output_path}/findings")
+    Files(spark, store_path).make_folder(store_path)
+    return append_findings(findings, store_path)
 
 
-def decode_uploads(spark: SparkSession, uploads_path: str, output_path: str) -> DataFrame:
-    """Decode uploaded files into one folder per status, and return every upload's outcome.
+def decode_uploads(
+    spark: SparkSession, uploads_path: str, output_path: str, max_pixels: int = uploads.MAX_PIXELS
+) -> DataFrame:
+    """Decode uploaded JPEG and PNG files into one folder per status; return each one's outcome.
 
-    The folder status=ok is a table of pictures for the other camera jobs. The folders status=empty
-    and status=unreadable are the quarantine, with the files' bytes as they came.
+    The folder status=ok is a table of pictures for the other camera jobs. The other folders are
+    the quarantine, with the reason and the files' bytes as they came.
     """
-    decoded = uploads.decode(read_parquet(spark, uploads_path, IMAGE_UPLOADS))
+    decoded = uploads.decode(read_parquet(spark, uploads_path, IMAGE_UPLOADS), max_pixels)
     return _write_by_status(decoded, output_path)
 
 
@@ -60,14 +87,19 @@ def detect_objects(
     spark: SparkSession,
     pictures_path: str,
     model_path: str,
-    labels: Sequence[str],
     detections_path: str,
     threshold: float = CONFIDENCE_THRESHOLD,
+    labels: Sequence[str] = (),
 ) -> DataFrame:
-    """Run an ONNX object detector over all pictures and replace the table of detections."""
-    model = Files(spark, model_path).read_bytes(model_path)
+    """Run an ONNX object detector over all pictures and replace the table of detections.
+
+    `model_path` is a table of models, of which the greatest model_id is the current one, or an
+    .onnx file whose classes `labels` names. Only if there is no picture may there be no model.
+    """
     pictures = read_parquet(spark, pictures_path, CAMERA_IMAGES)
-    found = inference.detect(pictures, model, labels, threshold)
+    found = empty_table(spark, inference.CANDIDATES)
+    if not pictures.isEmpty():
+        found = inference.detect(pictures, *_read_model(spark, model_path, labels), threshold)
     return overwrite(found.withColumn("detected_at", F.current_timestamp()), detections_path)
 
 
@@ -94,8 +126,13 @@ def append_detected(
 
 
 def inspect_store(spark: SparkSession, store_path: str, rows: int = PREVIEW_ROWS) -> DataFrame:
-    """Show the earliest records of the detector's store, and its size as it is stored."""
-    return preview(spark.read.parquet(store_path, recursiveFileLookup=True), ["ts_text"], rows)
+    """Show the earliest records of the detector's store, and its numbers of rows and columns."""
+    return preview(read_store(spark, store_path), ["ts_text"], rows)
+
+
+def compact_store(spark: SparkSession, store_path: str, rows_per_file: int = ROWS_PER_FILE) -> None:
+    """Merge the small files of the detector's store into a few per month, while it stays in use."""
+    Compaction(spark, store_path).run(rows_per_file)
 
 
 def reprocess_findings(
@@ -115,7 +152,7 @@ def reprocess_findings(
     compared = materialize(with_image_block(_compare(table.read(), found)))
     changed = table.partitions_of(compared.where(F.col("outcome") != KEPT))
     if changed:
-        stays = table.lies_in(changed) & (F.col("outcome") != DELETED)
+        stays = lies_in("image_block", changed) & (F.col("outcome") != DELETED)
         table.replace(changed, compared.where(stays))
     return compared.select(*FINDING_KEY.names, "outcome", "confidence")
 
@@ -134,9 +171,20 @@ def write_evidence(
 
 
 def _write_by_status(decoded: DataFrame, path: str) -> DataFrame:
-    return overwrite(decoded, path, partition="status").select(
-        F.col("image_id").alias("upload_id"), "status", "width", "height", *uploads.COLOR_SUMS
-    )
+    outcome = ("status", "file_format", "width", "height", *uploads.COLOR_SUMS, "reason")
+    written = overwrite(decoded, path, partition="status")
+    return written.select(F.col("image_id").alias("upload_id"), *outcome)
+
+
+def _read_model(
+    spark: SparkSession, path: str, labels: Sequence[str]
+) -> tuple[bytes, Sequence[str]]:
+    if path.endswith(".onnx"):
+        return Files(spark, path).read_bytes(path), labels
+    current = read_parquet(spark, path, DETECTOR_MODELS).orderBy(F.desc("model_id")).first()
+    if current is None:
+        raise ValueError(f"{path} holds no model")
+    return bytes(current.content), current.class_names
 
 
 def _read_scenes(

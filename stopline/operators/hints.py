@@ -4,7 +4,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # The rows that are looked up in this library are a few numbers each, so this is at most 100 MB.
-BROADCAST_ROWS = 1_000_000
+BROADCAST_ROWS, ROW_BYTES = 1_000_000, 100
+# A bitmap of ids has at most this many words of 64 bits, and wraps around beyond them.
+BITMAP_WORDS = 1 << 19
 
 
 def lookup_side(narrow: DataFrame, rows: int | None = None) -> DataFrame:
@@ -22,6 +24,15 @@ def is_small(rows: int) -> bool:
     return rows <= BROADCAST_ROWS
 
 
+def flag_listed(rows: DataFrame, listed: DataFrame, key: str, flag: str) -> DataFrame:
+    """Add `flag`, without a shuffle. It is false only where `listed` lacks the integer `key`."""
+    word = F.pmod(F.shiftright(key, 6), F.lit(BITMAP_WORDS))
+    bit = F.expr(f"shiftleft(1L, int({key} & 63))")
+    bitmap = listed.groupBy(word.alias("word")).agg(F.bit_or(bit).alias("bits"))
+    flagged = rows.join(F.broadcast(bitmap), word == F.col("word"), "left")
+    return flagged.withColumn(flag, F.zeroifnull("bits").bitwiseAND(bit) != 0).drop("word", "bits")
+
+
 def spread(scanned: DataFrame, key: str) -> DataFrame:
     """Deal rows out by a unique `key` if their files make too few tasks to fill the cluster.
 

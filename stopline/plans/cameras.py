@@ -2,10 +2,13 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from stopline.functions.geometry import PIXEL_CORNERS
 from stopline.jobs import detector
 from stopline.plans import inputs
-from stopline.plans.inputs import DETECTIONS, STORE, UPLOADS
+from stopline.plans.inputs import DETECTIONS, MODELS, PHOTOS, STORE, UPLOADS
+from stopline.schemas import FINDING
 from stopline.sources.detector_store import read_store
+from stopline.sources.parquet import read_parquet
 from stopline.sources.workspace import fresh_folder
 from stopline.vision import boxes, lights, monitoring, riding, rules, suppression
 
@@ -93,7 +96,32 @@ JOIN camera_images USING (image_id))"""
 def decode_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each upload's status, size and color sums; pictures are stored and the rest quarantined."""
     uploads_path = inputs.path_of(data_dir, UPLOADS)
-    return detector.decode_uploads(spark, uploads_path, fresh_folder(spark, "decoded"))
+    outcomes = detector.decode_uploads(spark, uploads_path, fresh_folder(spark, "decoded"))
+    return outcomes.drop("file_format", "reason")
+
+
+def import_photos_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each photo's status, format, size and color sums, for every kind of JPEG and PNG."""
+    photos_path = inputs.path_of(data_dir, PHOTOS)
+    return detector.decode_uploads(spark, photos_path, fresh_folder(spark, "photos")).drop("reason")
+
+
+def detect_objects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The label, confidence and box of each object that the current model finds in the uploads."""
+    folder, models = fresh_folder(spark, "objects"), inputs.path_of(data_dir, MODELS)
+    detector.decode_uploads(spark, inputs.path_of(data_dir, UPLOADS), f"{folder}/pictures")
+    found = detector.detect_objects(spark, f"{folder}/pictures", models, f"{folder}/detections")
+    return found.drop("detected_at").withColumnRenamed("image_id", "upload_id")
+
+
+def process_uploads_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The violations that are stored for both tables of uploads, each with its box."""
+    uploads_paths = [inputs.path_of(data_dir, name) for name in (UPLOADS, PHOTOS)]
+    folder, models = fresh_folder(spark, "uploads"), inputs.path_of(data_dir, MODELS)
+    detector.process_uploads(spark, uploads_paths, models, f"{folder}/store", folder)
+    findings = read_parquet(spark, f"{folder}/findings")
+    findings = findings.select("source", *FINDING.names, *PIXEL_CORNERS)
+    return findings.withColumnsRenamed({"source": "upload_table", "image_id": "upload_id"})
 
 
 def confidence_filter(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,6 +13,8 @@ RAW = "raw_violations"
 CSV_LINES = "violation_csv_lines"
 STORE = "detected_violations"
 UPLOADS = "image_uploads"
+PHOTOS = "photo_uploads"
+MODELS = "detector_models"
 PICTURES = "camera_images"
 DETECTIONS = "object_detections"
 VERDICTS = "light_reviews"
@@ -23,6 +25,8 @@ SCHEMAS = {
     CSV_LINES: schemas.VIOLATION_CSV_LINES,
     STORE: schemas.DETECTED_VIOLATIONS,
     UPLOADS: schemas.IMAGE_UPLOADS,
+    PHOTOS: schemas.IMAGE_UPLOADS,
+    MODELS: schemas.DETECTOR_MODELS,
     PICTURES: schemas.CAMERA_IMAGES,
     DETECTIONS: schemas.OBJECT_DETECTIONS,
     VERDICTS: schemas.LIGHT_REVIEWS,

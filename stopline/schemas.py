@@ -44,6 +44,7 @@ VIOLATION_CSV_LINES = schema_of(line_id=LONG, file_name=STRING, line_no=INT, lin
 IMAGE_UPLOADS = schema_of(
     upload_id=LONG, file_name=STRING, uploaded_at=TIMESTAMP, location=STRING, content=BINARY
 )
+DETECTOR_MODELS = schema_of(model_id=LONG, class_names=T.ArrayType(STRING), content=BINARY)
 CAMERA_IMAGES = schema_of(
     image_id=LONG,
     captured_at=TIMESTAMP,

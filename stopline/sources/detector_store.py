@@ -1,32 +1,54 @@
-"""The detector's store: a tree of Parquet files that grows by whole appends."""
+"""The detector's store: a tree of Parquet files that grows by whole appends.
+
+Two hidden tables lie beside the files. The ledger has the key of every stored finding. The
+compacted table has the records of earlier files in a few large ones, and `read_store` takes it in
+their place. Replaced files stay where they are, so no reader that is under way loses them.
+"""
+
+import json
+import re
+from dataclasses import asdict, dataclass, field
+from urllib.parse import unquote, urlparse
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stopline.functions.timestamps import iso_text
-from stopline.schemas import DETECTED_VIOLATIONS, FINDING_KEY, STRING, schema_of
+from stopline.functions.dates import period_start
+from stopline.functions.timestamps import iso_text, parse_iso_time
+from stopline.operators.hints import lookup_side
+from stopline.schemas import DATE, DETECTED_VIOLATIONS, FINDING_KEY, LONG, STRING, schema_of
 from stopline.session import use_utc
 from stopline.sources.files import Files, unused_path
-from stopline.sources.parquet import empty_table, within_span
+from stopline.sources.parquet import empty_table, literal_path, read_parquet, within_span
+from stopline.sources.tables import with_image_block
+from stopline.sources.versioned import Batch, VersionedTable
 from stopline.sources.workspace import materialize
 
-APPEND_PREFIX = "append-"
-# Each append keeps the keys of its findings here. The underscore hides them from Parquet readers.
-LEDGER = "_ledger/keys"
+APPEND_NAME = re.compile(r"append-(\d+)")
+# Each append brings the keys of its findings here. The underscore hides them from Parquet readers.
+APPENDED_KEYS = "_ledger/keys"
+# Pictures from different sources may share a number. The cameras' pictures have no source.
+LEDGER_KEY = schema_of(FINDING_KEY, source=STRING)
 # Some batches name their time text as the CSV header does.
 STORED_COLUMNS = schema_of(DETECTED_VIOLATIONS, Timestamp=STRING)
+ROWS_PER_FILE = 2_000_000
 
 
-def read_store(spark: SparkSession, path: str) -> DataFrame:
+def read_store(spark: SparkSession, path: str, with_file: bool = False) -> DataFrame:
     """All records under `path`, or none if the detector has never run.
 
     Files are matched to the six record columns by name, so batches may lack columns, carry extra
     ones or order them differently. Only a missing path is forgiven; other errors stop the job.
+    `with_file` adds store_file, the file that each record is read from.
     """
     if not Files(spark, path).exists(path):
-        return empty_table(spark, DETECTED_VIOLATIONS)
-    reader = use_utc(spark).read.schema(STORED_COLUMNS)
-    return as_store_records(reader.parquet(path, recursiveFileLookup=True))
+        parts = [empty_table(spark, STORED_COLUMNS)]
+    else:
+        parts = _Store(spark, path).parts()
+    if with_file:
+        parts = [part.withColumn("store_file", F.input_file_name()) for part in parts]
+    first, *more = parts
+    return as_store_records(first.unionByName(*more, allowMissingColumns=True) if more else first)
 
 
 def as_store_records(stored: DataFrame) -> DataFrame:
@@ -37,28 +59,157 @@ def as_store_records(stored: DataFrame) -> DataFrame:
 def append_findings(findings: DataFrame, path: str) -> int:
     """Store the findings that no earlier append has stored, and return how many they were.
 
-    Records and their ledger are written to a hidden folder that one rename then makes visible, so
-    a failure at any point leaves the store as it was. The ledger tells repeats apart because the
-    records can't: short ids collide, and two findings may agree in all six columns.
+    The ledger tells repeats apart because the records can't: short ids collide, and two findings
+    may agree in all six columns. A column `source`, if there is one, is part of a finding's key.
     """
-    files = Files(findings.sparkSession, path)
-    files.make_folder(path)
-    appends = [name for name in files.names_in(path) if name.startswith(APPEND_PREFIX)]
-    new = _not_listed(materialize(findings), [f"{path}/{name}/{LEDGER}" for name in appends])
+    store = _Store(findings.sparkSession, path)
+    if "source" not in findings.columns:
+        findings = findings.withColumn("source", F.lit(None).cast("string"))
+    new = materialize(with_image_block(findings))
+    if store.update_ledger():
+        listed = within_span(store.ledger.read(store.ledger.partitions_of(new)), new, "image_id")
+        same_key = [new[name].eqNullSafe(listed[name]) for name in LEDGER_KEY.names]
+        new = materialize(new.join(listed, same_key, "left_anti"))
     added = new.count()
     if added:
-        staged = unused_path(path, "_staging")
-        records = new.withColumn("ts_text", iso_text(F.col("ts"))).to(DETECTED_VIOLATIONS)
-        records.write.parquet(staged)
-        new.select(*FINDING_KEY.names).write.parquet(f"{staged}/{LEDGER}")
-        latest = int(appends[-1].removeprefix(APPEND_PREFIX)) if appends else 0
-        files.publish(staged, f"{path}/{APPEND_PREFIX}{latest + 1:08d}")
+        store.append(new.withColumn("ts_text", iso_text(F.col("ts"))), new.to(LEDGER_KEY))
     return added
 
 
-def _not_listed(findings: DataFrame, ledgers: list[str]) -> DataFrame:
-    if not ledgers:
-        return findings
-    listed = findings.sparkSession.read.schema(FINDING_KEY).parquet(*ledgers)
-    nearby = within_span(listed, findings, "image_id")
-    return materialize(findings.join(nearby, FINDING_KEY.names, "left_anti"))
+def append_records(records: DataFrame, path: str) -> None:
+    """Store ready-made records as they are, all or none. Nothing checks them for repeats."""
+    _Store(records.sparkSession, path).append(records)
+
+
+class Compaction:
+    """A merge of the files that the store has now; whatever is appended later stays as it is.
+
+    One compaction and one appender may work at the same time.
+    """
+
+    def __init__(self, spark: SparkSession, path: str):
+        self._store = _Store(spark, path)
+        self._paths, self._replaced = self._store.small_files(self._store.compaction_number())
+
+    def run(self, rows_per_file: int = ROWS_PER_FILE) -> None:
+        """Rewrite the months that the small files touch, and put them in place in one step."""
+        if not self._paths:
+            return
+        table = self._store.compacted
+        month = period_start(parse_iso_time(F.col("ts_text")), "month")
+        small = as_store_records(self._store.read(self._paths)).withColumn("month", month)
+        months = table.partitions_of(small)
+        rows = table.read(months).unionByName(small)
+        files = rows.groupBy(F.col("month").alias("of_month")).agg(
+            F.ceil(F.count("*") / rows_per_file).alias("files")
+        )
+        rows = rows.join(lookup_side(files, len(months)), F.expr("month <=> of_month"))
+        dealt = rows.repartition("month", F.pmod(F.xxhash64(*DETECTED_VIOLATIONS.names), "files"))
+        table.replace(months, dealt, self._store.announce(self._replaced))
+
+
+def replaced_paths(spark: SparkSession, path: str) -> list[str]:
+    """What `read_store` no longer reads. A retention job may remove it once no reader is on it."""
+    store = _Store(spark, path)
+    replaced = store.replaced_by(store.compaction_number())
+    last = min(replaced.appends, store.ledger.latest_batch("append") or 0)
+    appends = [name for name in store.files.names_in(path) if 0 < _append_number(name) <= last]
+    own = [f"{path}/{name}" for name in (*appends, *replaced.other_files)]
+    return own + store.compacted.superseded_folders()
+
+
+@dataclass(frozen=True)
+class _Replaced:
+    """What the compacted table stands for: the first appends, and files that others put there."""
+
+    appends: int = 0
+    other_files: list[str] = field(default_factory=list)
+
+
+class _Store:
+    """Where the parts of a store lie."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark, self.path, self.files = use_utc(spark), path, Files(spark, path)
+        keys = schema_of(LEDGER_KEY, image_block=LONG)
+        self.ledger = VersionedTable(spark, f"{path}/_ledger", keys, "image_block")
+        records = schema_of(DETECTED_VIOLATIONS, month=DATE)
+        self.compacted = VersionedTable(spark, f"{path}/_compacted", records, "month", False)
+
+    def append(self, records: DataFrame, keys: DataFrame | None = None) -> None:
+        """One rename makes a hidden folder visible, so a failure leaves the store as it was."""
+        staged = unused_path(self.path, "_staging")
+        records.to(DETECTED_VIOLATIONS).write.parquet(staged)
+        if keys is not None:
+            keys.write.parquet(f"{staged}/{APPENDED_KEYS}")
+        self.files.publish(staged, self._append_folder(self._unlisted_appends().stop))
+
+    def update_ledger(self) -> bool:
+        """Enter the keys of the appends that the ledger lacks. False if there was never one."""
+        appends = self._unlisted_appends()
+        for number in appends:
+            path = f"{self._append_folder(number)}/{APPENDED_KEYS}"
+            keys = empty_table(self.spark, LEDGER_KEY)
+            if self.files.exists(path):
+                keys = read_parquet(self.spark, path, LEDGER_KEY)
+            self.ledger.append(with_image_block(keys), Batch("append", number))
+            self.ledger.compact()
+        return appends.stop > 1
+
+    def parts(self) -> list[DataFrame]:
+        """Tables that together have every record once, even while a compaction is published."""
+        while number := self.compaction_number():
+            compacted = self.compacted.read().drop("month")
+            if number == self.compaction_number():
+                return [self.read(self.small_files(number)[0]), compacted]
+        return [self.read([self.path])]
+
+    def read(self, paths: list[str]) -> DataFrame:
+        if not paths:
+            return empty_table(self.spark, STORED_COLUMNS)
+        reader = self.spark.read.schema(STORED_COLUMNS)
+        return reader.parquet(*map(literal_path, paths), recursiveFileLookup=True)
+
+    def small_files(self, compaction: int) -> tuple[list[str], _Replaced]:
+        """The paths that a compaction hasn't replaced, and what one would that took them in too."""
+        before = self.replaced_by(compaction)
+        numbers = {name: _append_number(name) for name in self.files.names_in(self.path)}
+        others = self.read([f"{self.path}/{name}" for name in numbers if not numbers[name]])
+        root = _plain_path(self.files.qualified(self.path)) + "/"
+        other_files = [_plain_path(uri).removeprefix(root) for uri in others.inputFiles()]
+        names = [name for name in numbers if numbers[name] > before.appends]
+        names += sorted(set(other_files) - set(before.other_files))
+        after = _Replaced(max([before.appends, *numbers.values()]), other_files)
+        return [f"{self.path}/{name}" for name in names], after
+
+    def compaction_number(self) -> int:
+        return self.compacted.latest_batch("compaction") or 0
+
+    def replaced_by(self, compaction: int) -> _Replaced:
+        if not compaction:
+            return _Replaced()
+        return _Replaced(**json.loads(self.files.read_bytes(self._replaced_file(compaction))))
+
+    def announce(self, replaced: _Replaced) -> Batch:
+        """Note what a compaction replaces. The note counts once its batch is published."""
+        number = self.files.last_number(self._replaced_file) + 1
+        self.files.publish_bytes(self._replaced_file(number), json.dumps(asdict(replaced)).encode())
+        return Batch("compaction", number)
+
+    def _unlisted_appends(self) -> range:
+        listed = self.ledger.latest_batch("append") or 0
+        return range(listed + 1, self.files.last_number(self._append_folder, listed) + 1)
+
+    def _append_folder(self, number: int) -> str:
+        return f"{self.path}/append-{number:08d}"
+
+    def _replaced_file(self, number: int) -> str:
+        return f"{self.path}/_replaced/{number:08d}.json"
+
+
+def _append_number(name: str) -> int:
+    return int(match[1]) if (match := APPEND_NAME.fullmatch(name)) else 0
+
+
+def _plain_path(uri: str) -> str:
+    return unquote(urlparse(uri).path)

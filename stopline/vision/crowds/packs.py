@@ -1,7 +1,7 @@
 """Telling crowded pictures from ordinary ones.
 
 Rows that agree in image_id and det_index are copies. So cutting a picture's list by det_index gives
-packs of a bounded number of distinct boxes, and a picture is crowded if it has a second pack.
+packs of a bounded number of distinct boxes, and only a picture with a second pack can be crowded.
 """
 
 from collections.abc import Callable
@@ -27,15 +27,20 @@ def in_first_pack(pack_limit: int = PACK_LIMIT) -> Column:
 def by_crowding(
     boxes: DataFrame, ordinary: Step, crowded: Step, pack_limit: int = PACK_LIMIT
 ) -> DataFrame:
-    """Apply `ordinary` to the boxes of pictures with one pack, and `crowded` to all others.
+    """Apply `ordinary` to the pictures whose boxes fit one pack, and `crowded` to all others.
 
     Looking for crowds takes no shuffle, and where there are none Parquet's statistics say so.
     `crowded` gets its boxes without repeats, and isn't planned at all if no picture needs it.
     """
-    overfull = boxes.where(~in_first_pack(pack_limit)).select("image_id")
+    suspects = boxes.where(~in_first_pack(pack_limit)).select("image_id")
+    if suspects.isEmpty():
+        return ordinary(boxes)
+    suspected = boxes.join(lookup_side(suspects.distinct()), "image_id", "left_semi")
+    sizes = suspected.groupBy("image_id").count()
+    overfull = materialize(sizes.where(F.col("count") > pack_limit).select("image_id"))
     if overfull.isEmpty():
         return ordinary(boxes)
-    overfull = lookup_side(materialize(overfull.distinct()))
+    overfull = lookup_side(overfull)
     crowds = materialize(boxes.join(overfull, "image_id", "left_semi").distinct())
     return ordinary(boxes.join(overfull, "image_id", "left_anti")).unionByName(crowded(crowds))
 

@@ -9,9 +9,10 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stopline.functions.geometry import PIXEL_CORNERS
 from stopline.functions.numbers import floor_div
+from stopline.operators.hints import ROW_BYTES, lookup_side
 from stopline.schemas import BINARY, INT, LONG, schema_of
+from stopline.sources.workspace import write_table
 from stopline.vision import png
 from stopline.vision.crowds.packs import PACK_LIMIT
 from stopline.vision.rasters import Rows, map_rows, readable_rasters, rgb_of
@@ -46,22 +47,23 @@ def draw(pictures: DataFrame, annotations: DataFrame) -> DataFrame:
     """A PNG copy of every readable picture with its annotations on it, and how many there are.
 
     Annotations are first painted on overlays, which need only the picture's size. An ordinary
-    picture has one; a crowded one has up to MAX_OVERLAYS, each painted by a task of its own.
+    picture has one; a crowded one has up to MAX_OVERLAYS, each painted by a task of its own. Pixels
+    are shuffled only if the overlays measure too many bytes to be broadcast.
     """
     sheet = F.pmod(floor_div(F.col("det_index"), PACK_LIMIT), F.lit(MAX_OVERLAYS))
+    rasters = readable_rasters(pictures)
     strokes = (
-        annotations.dropna(subset=list(PIXEL_CORNERS))
-        .join(pictures.select("image_id", "width", "height"), "image_id")
-        .where(F.col("width").cast("long") * F.col("height") <= png.MAX_PIXELS)
+        annotations.join(rasters.select("image_id", "width", "height"), "image_id")
         .repartition("image_id", sheet)
         .sortWithinPartitions("image_id")
     )
-    overlays = (
+    overlays = write_table(
         map_rows(strokes, _paint_overlays, OVERLAYS)
         .groupBy("image_id")
         .agg(F.sum("boxes").alias("boxes"), F.collect_list("overlay").alias("overlays"))
     )
-    covered = readable_rasters(pictures).join(overlays.hint("shuffle_hash"), "image_id", "left")
+    (size,) = overlays.select(F.explode("overlays")).agg(F.sum(F.length("col") + ROW_BYTES)).first()
+    covered = rasters.join(lookup_side(overlays, (size or 0) // ROW_BYTES), "image_id", "left")
     return map_rows(covered.fillna({"boxes": 0}), _print_copies, EVIDENCE)
 
 

@@ -3,6 +3,7 @@
 The model takes one RGB picture as a 1 x 3 x height x width tensor with values from 0 to 1. It
 returns a 1 x (4 + classes) x candidates tensor: each candidate's center x, center y, width and
 height in input pixels, then its score for each class. Most one-stage detectors export this way.
+A model that takes any size gets each picture at its own.
 """
 
 from collections.abc import Sequence
@@ -20,8 +21,7 @@ from stopline.vision.rasters import Rows, map_rows, readable_rasters, rgb_of
 from stopline.vision.suppression import find_suppressors
 
 CANDIDATES = OBJECT_DETECTIONS[:-1]
-# The input side for models that leave it open, and the gray that pads a picture to it.
-DEFAULT_INPUT_SIDE = 640
+# The gray that pads a picture for a model with a fixed input size.
 PADDING_GRAY = 114
 # Every running task holds a copy of the model.
 MAX_MODEL_BYTES = 1 << 30
@@ -70,10 +70,11 @@ def _propose(pictures: Rows, model: bytes, names: dict[int, str], threshold: flo
     options.intra_op_num_threads = 1
     session = onnxruntime.InferenceSession(model, options, providers=["CPUExecutionProvider"])
     (inlet,) = session.get_inputs()
-    sides = [side if isinstance(side, int) else DEFAULT_INPUT_SIDE for side in inlet.shape[2:]]
+    fixed = [side if isinstance(side, int) else None for side in inlet.shape[2:]]
 
     for picture in pictures:
-        tensor, scale = _fit(rgb_of(picture), *sides)
+        rgb = rgb_of(picture)
+        tensor, scale = _fit(rgb, *(side or own for side, own in zip(fixed, rgb.shape)))
         output = session.run(None, {inlet.name: tensor})[0][0].astype(np.float64)
         output = output[:, output[4:].max(axis=0) >= threshold]
         centers, sizes, scores = output[:2], output[2:4], output[4:]
@@ -93,7 +94,8 @@ def _fit(rgb: np.ndarray, height: int, width: int) -> tuple[np.ndarray, float]:
     """Scale the picture into the model's input, keeping its shape and padding right and below."""
     scale = min(height / rgb.shape[0], width / rgb.shape[1])
     planes = rgb.transpose(2, 0, 1).astype(np.float32)
-    planes = _stretch(_stretch(planes, scale).swapaxes(1, 2), scale).swapaxes(1, 2)
+    if scale != 1:
+        planes = _stretch(_stretch(planes, scale).swapaxes(1, 2), scale).swapaxes(1, 2)
     tensor = np.full((1, 3, height, width), PADDING_GRAY, np.float32)
     tensor[0, :, : planes.shape[1], : planes.shape[2]] = planes
     return tensor / 255, scale

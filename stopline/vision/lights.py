@@ -1,7 +1,8 @@
 """The color of traffic lights, and the stop line that a red one sets.
 
 Pixels are most of the data. Only the lights are hashed in the join, so pixels are never sorted or
-broadcast, and they are dropped as soon as the lights' center pixels have been read.
+broadcast, and they are dropped as soon as the lights' center pixels have been read. Where the
+lights are too many to broadcast, a picture without one loses its pixels before the shuffle.
 """
 
 from collections.abc import Sequence
@@ -12,7 +13,7 @@ from pyspark.sql import functions as F
 from stopline.functions import pixels
 from stopline.functions.geometry import center_y
 from stopline.functions.labels import CAR, MOTORCYCLE, TRAFFIC_LIGHT, capitalized
-from stopline.operators.hints import lookup_side
+from stopline.operators.hints import flag_listed, is_small, lookup_side
 from stopline.vision.boxes import CONFIDENCE_THRESHOLD, as_boxes, is_a, of_class
 from stopline.vision.crowds.packs import in_first_pack, join_by_pack
 
@@ -91,6 +92,12 @@ def _sample(pictures: DataFrame, detections: DataFrame, threshold: float, how: s
     lights = of_class(as_boxes(detections, threshold), TRAFFIC_LIGHT)
     lights = lights.withColumn("box", F.col("box").dropFields("label", "object_class"))
     usual, surplus = lights.agg(F.count_if(in_first_pack()), F.count_if(~in_first_pack())).first()
+    pictures = pictures.withColumn("readable", pixels.is_readable())
+    if is_small(usual + surplus):
+        return _read_colors(pictures.join(F.broadcast(lights.distinct()), "image_id", how))
+
+    pictures = flag_listed(pictures, lights, "image_id", "lit")
+    pictures = pictures.withColumn("pixels", F.when(F.col("lit"), F.col("pixels"))).drop("lit")
     first_packs = lookup_side(lights.where(in_first_pack()).distinct(), usual)
     sampled = _read_colors(pictures.join(first_packs, "image_id", how))
     if surplus:
@@ -102,7 +109,6 @@ def _sample(pictures: DataFrame, detections: DataFrame, threshold: float, how: s
 def _read_colors(lit_pictures: DataFrame) -> DataFrame:
     box = F.col("box")
     spot = {
-        "readable": pixels.is_readable(),
         "pixel_x": pixels.center_pixel(box.x1, box.x2, F.col("width")),
         "pixel_y": pixels.center_pixel(box.y1, box.y2, F.col("height")),
     }

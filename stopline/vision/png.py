@@ -1,4 +1,4 @@
-"""The part of the PNG format that the cameras use: 8 bits per channel, not interlaced."""
+"""The part of the PNG format that the cameras use: whole bytes per channel, not interlaced."""
 
 import struct
 import zlib
@@ -11,15 +11,13 @@ HEADER_FORMAT = ">IIBBBBB"
 # The channels of each PNG color type: gray, RGB, palette index, gray with alpha, RGBA.
 CHANNELS = {0: 1, 2: 3, 3: 1, 4: 2, 6: 4}
 RGB, PALETTE = 2, 3
-# A header may claim any size; beyond this the picture wouldn't fit a row of a table.
-MAX_PIXELS = 200_000_000
 
 
 def decode(content: bytes) -> np.ndarray:
     """The picture as height x width x 3 bytes. Raises ValueError for anything else."""
     try:
         return _decode(content)
-    except (zlib.error, struct.error, LookupError) as error:
+    except (zlib.error, struct.error, LookupError, OverflowError) as error:
         raise ValueError(f"broken PNG file: {error!r}") from error
 
 
@@ -49,17 +47,17 @@ def _decode(content: bytes) -> np.ndarray:
     for kind, body in _chunks(content):
         chunks.setdefault(kind, bytearray()).extend(body)
     width, height, depth, color, _, _, interlaced = struct.unpack(HEADER_FORMAT, chunks[b"IHDR"])
-    if depth != 8 or interlaced or not 0 < width * height <= MAX_PIXELS:
+    if depth not in (8, 16) or interlaced or not width * height:
         raise ValueError("unsupported kind of PNG file")
 
-    line_bytes = 1 + width * CHANNELS[color]
+    line_bytes = 1 + width * CHANNELS[color] * depth // 8
     inflater = zlib.decompressobj()
     inflated = inflater.decompress(chunks[b"IDAT"], height * line_bytes)
     lines = np.frombuffer(inflated, np.uint8).reshape(height, line_bytes)
     samples = _unfilter(lines[:, 0], lines[:, 1:].reshape(height, width, -1).copy())
     if color == PALETTE:
         return np.frombuffer(chunks[b"PLTE"], np.uint8).reshape(-1, 3)[samples[:, :, 0]]
-    return as_rgb(samples)
+    return as_rgb(samples[:, :, :: depth // 8])
 
 
 def _chunks(content: bytes) -> Iterator[tuple[bytes, bytes]]:

@@ -46,15 +46,19 @@ ID_DIGITS = 8
 
 
 def find_violations(
-    pictures: DataFrame, detections: DataFrame, threshold: float = CONFIDENCE_THRESHOLD
+    pictures: DataFrame,
+    detections: DataFrame,
+    threshold: float = CONFIDENCE_THRESHOLD,
+    source: str | None = None,
 ) -> DataFrame:
     """One violation record per picture, rule and triggering box.
 
     Its time and place are the picture's, and its id is a hash of those three, so a rerun or a
-    retried task gives the same record.
+    retried task gives the same record. `source` goes into the hash too, for pictures that are
+    numbered apart from the cameras'.
     """
     facts = picture_facts(pictures, detections, [threshold])
-    key = F.concat_ws("|", "image_id", "rule_name", "box.det_index")
+    key = F.concat_ws("|", F.lit(source), "image_id", "rule_name", "box.det_index")
     return apply_rules(examine(facts, detections, [threshold])).select(
         "image_id",
         "rule_name",

@@ -1,78 +1,171 @@
-"""Decoding picture files for the detector, from a table of uploads or from a folder."""
+"""Decoding picture files for the detector, from a table of uploads or from a folder.
+
+The cameras' own kind of PNG is decoded where its row lies. JPEG and the other kinds of PNG go
+through Spark's image reader. That reads only files, so tasks lay those uploads out in the shared
+folder, a bounded lot at a time.
+"""
+
+import math
+import uuid
+from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession
+from pyarrow.fs import FileSystem
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stopline.operators.hints import spread
+from stopline.operators.hints import lookup_side, spread
 from stopline.schemas import BINARY, CAMERA_IMAGES, LONG, STRING, schema_of
+from stopline.sources.files import Files
+from stopline.sources.parquet import overwrite
+from stopline.sources.workspace import scratch_folder, write_table
 from stopline.vision import png
+from stopline.vision.headers import JPEG_SIGNATURE, read_header, without_profile
 from stopline.vision.rasters import Rows, map_rows, rgb_of
 
-OK, EMPTY, UNREADABLE = "ok", "empty", "unreadable"
+OK, EMPTY, UNREADABLE, TOO_LARGE = "ok", "empty", "unreadable", "too_large"
+# A picture is one row of three bytes per pixel, which a task holds several times over.
+MAX_PIXELS = 200_000_000
+FILES_PER_LOT = 100_000
+BROKEN_PIXELS = "its pixel data can't be decoded"
+
 COLOR_SUMS = ("red_sum", "green_sum", "blue_sum")
 DECODED_UPLOADS = schema_of(
     CAMERA_IMAGES,
     **dict.fromkeys(COLOR_SUMS, LONG),
     file_name=STRING,
+    file_format=STRING,
     content=BINARY,
+    reason=STRING,
     status=STRING,
 )
+DESCRIPTION = ("image_id", "captured_at", "received_at", "location", "file_name")
 
 
-def decode(uploads: DataFrame) -> DataFrame:
+def decode(uploads: DataFrame, max_pixels: int = MAX_PIXELS) -> DataFrame:
     """Each upload in the columns of a camera picture, with a status that only its bytes decide.
 
     A readable picture trades its content for RGB pixels and a sum per color, by which dark or blank
-    frames can be found. Any other file keeps its content for a later look.
+    frames can be found. Any other file keeps its content for a later look, and has a reason. One of
+    more than `max_pixels` is too_large; run it again with a higher limit and more memory.
     """
-    as_pictures = uploads.select(
-        F.col("upload_id").alias("image_id"),
-        F.col("uploaded_at").alias("captured_at"),
-        F.col("uploaded_at").alias("received_at"),
-        "location",
-        "file_name",
-        "content",
+    columns = ("upload_id", "uploaded_at", "uploaded_at", "location", "file_name", "content")
+    files = spread(uploads.select(*columns).toDF(*DESCRIPTION, "content"), "image_id")
+    in_place = map_rows(
+        files.where(~_needs_reader()),
+        lambda rows: _decode_each(_screen(rows, max_pixels)),
+        DECODED_UPLOADS,
     )
-    return map_rows(spread(as_pictures, "image_id"), _decode_each, DECODED_UPLOADS)
+    by_reader = [_read_as_files(lot, max_pixels) for lot in _lots(files.where(_needs_reader()))]
+    return reduce(DataFrame.unionByName, by_reader, in_place)
 
 
 def decode_folder(spark: SparkSession, folder: str, location: str | None) -> DataFrame:
-    """The same for the files under `folder`, which Spark's own reader also takes as JPEG.
+    """The same for the JPEG and PNG files under `folder`.
 
     A picture's id is a hash of its path, and its time is when the file was last changed.
     """
-    changed_at = F.col("_metadata.file_modification_time")
-    files = spark.read.load(folder, "image", recursiveFileLookup=True).select(
-        F.xxhash64("image.origin").alias("image_id"),
-        changed_at.alias("captured_at"),
-        changed_at.alias("received_at"),
+    files = spark.read.load(folder, "binaryFile", recursiveFileLookup=True).select(
+        F.xxhash64("path").alias("upload_id"),
+        F.col("modificationTime").alias("uploaded_at"),
         F.lit(location).cast("string").alias("location"),
-        F.col("image.origin").alias("file_name"),
-        "image.width",
-        "image.height",
-        F.col("image.nChannels").alias("channels"),
-        F.col("image.data").alias("pixels"),
+        F.col("path").alias("file_name"),
+        "content",
     )
-    return map_rows(files, _reorder_each, DECODED_UPLOADS)
+    return decode(files)
+
+
+def _needs_reader() -> Column:
+    """Whether the file is a JPEG, or a PNG that has under 8 bits or is interlaced."""
+    content = F.coalesce("content", F.lit(b""))
+    depth, interlacing = F.substring(content, 25, 1), F.substring(content, 29, 1)
+    is_unusual = (depth < F.lit(b"\x08")) | (interlacing == F.lit(b"\x01"))
+    is_png = F.startswith(content, F.lit(png.SIGNATURE))
+    return F.startswith(content, F.lit(JPEG_SIGNATURE)) | (is_png & is_unusual)
+
+
+def _lots(files: DataFrame) -> Iterator[DataFrame]:
+    """`files` in lots of about FILES_PER_LOT. Several are first sorted into scratch folders."""
+    lots = math.ceil(files.count() / FILES_PER_LOT)
+    if lots <= 1:
+        yield from [files] * lots
+        return
+    with scratch_folder(files.sparkSession, "lots") as folder:
+        numbered = files.withColumn("lot", F.pmod(F.xxhash64("image_id"), F.lit(lots)))
+        numbered = overwrite(numbered, folder, partition="lot")
+        for lot in range(lots):
+            yield numbered.where(F.col("lot") == lot).drop("lot")
+
 
+def _read_as_files(lot: DataFrame, max_pixels: int) -> DataFrame:
+    """Decode a lot with Spark's reader. The files of a failed task match no row, and drop out."""
+    spark = lot.sparkSession
+    with scratch_folder(spark, "pictures") as scratch:
+        files, folder = Files(spark, scratch), f"{scratch}/files"
+        files.make_folder(folder)
+        uri = files.qualified(folder)
+        laid_out = map_rows(
+            lot,
+            lambda rows: _lay_out(_screen(rows, max_pixels), uri),
+            schema_of(DECODED_UPLOADS, scratch_name=STRING),
+        )
+        laid_out = write_table(laid_out, scratch)
+        images = spark.read.load(folder, "image", dropInvalid=True).select(
+            F.substring_index("image.origin", "/", -1).alias("scratch_name"),
+            "image.width",
+            "image.height",
+            F.col("image.nChannels").alias("channels"),
+            F.col("image.data").alias("pixels"),
+        )
+        described = lookup_side(laid_out.select("scratch_name", *DESCRIPTION, "file_format"))
+        decoded = map_rows(images.join(described, "scratch_name"), _reorder_each, DECODED_UPLOADS)
+        decoded = write_table(decoded)
+        refused = laid_out.join(decoded, "image_id", "left_anti").drop("file_format")
+        refused = refused.fillna({"status": UNREADABLE, "reason": BROKEN_PIXELS})
+        return decoded.unionByName(write_table(refused.to(DECODED_UPLOADS)))
 
-def _decode_each(uploads: Rows) -> Rows:
-    for upload in uploads:
+
+def _screen(files: Rows, max_pixels: int) -> Rows:
+    """Give a file its format if it is worth decoding, and else a status."""
+    for file in files:
+        if not file["content"]:
+            yield file | {"status": EMPTY, "reason": "it has no bytes"}
+            continue
+        try:
+            file_format, width, height = read_header(file["content"])
+        except ValueError as error:
+            yield file | {"status": UNREADABLE, "reason": str(error)}
+            continue
+        if width * height > max_pixels:
+            reason = f"{width} x {height} is more than the limit of {max_pixels} pixels"
+            yield file | {"status": TOO_LARGE, "reason": reason}
+        else:
+            yield file | {"file_format": file_format}
+
+
+def _decode_each(files: Rows) -> Rows:
+    for file in files:
         try:
-            yield upload | _readable(png.decode(upload["content"] or b""))
+            yield file if "status" in file else file | _readable(png.decode(file["content"]))
         except ValueError:
-            yield upload | {"status": UNREADABLE if upload["content"] else EMPTY}
+            yield file | {"status": UNREADABLE, "reason": BROKEN_PIXELS, "file_format": None}
 
 
-def _reorder_each(files: Rows) -> Rows:
-    """Spark's reader puts blue first, and gives a file that it can't read no pixels and size -1."""
+def _lay_out(files: Rows, folder_uri: str) -> Rows:
+    system, folder = FileSystem.from_uri(folder_uri)
     for file in files:
-        if file["pixels"]:
-            yield file | _readable(rgb_of(file)[:, :, ::-1])
-        else:
-            no_picture = dict.fromkeys(("width", "height", "channels", "pixels"))
-            yield file | no_picture | {"status": UNREADABLE}
+        if "status" not in file:
+            file["scratch_name"] = uuid.uuid4().hex
+            with system.open_output_stream(f"{folder}/{file['scratch_name']}") as stream:
+                stream.write(without_profile(file["content"]))
+        yield file
+
+
+def _reorder_each(pictures: Rows) -> Rows:
+    """Spark's reader puts blue first."""
+    for picture in pictures:
+        yield picture | _readable(rgb_of(picture)[:, :, ::-1])
 
 
 def _readable(rgb: np.ndarray) -> dict:

@@ -63,6 +63,7 @@ def tables(seed: int = 0) -> dict[str, list[dict]]:
         "detected_violations": _with_copies(draw, [_store_row(draw) for _ in range(300)]),
         "violation_csv_lines": _csv_lines(draw),
         "image_uploads": _uploads(),
+        "photo_uploads": _uploads(),
         "camera_images": pictures,
         "object_detections": detections,
         "light_reviews": _verdicts(draw, detections),

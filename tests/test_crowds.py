@@ -10,7 +10,7 @@ from stopline.session import temporary_setting
 from stopline.vision.boxes import as_boxes
 from stopline.vision.crowds.counting import count_containment
 from stopline.vision.crowds.covering import largest_overlaps
-from stopline.vision.crowds.packs import PACK_LIMIT
+from stopline.vision.crowds.packs import PACK_LIMIT, by_crowding
 from stopline.vision.suppression import suppress_duplicates
 from tests import awkward
 from tests.expected import assert_matches_sql, sql_of
@@ -92,3 +92,20 @@ def crowded_dir(tmp_path_factory):
 )
 def test_crowded_and_ordinary_pictures_in_one_query(spark, crowded_dir, query):
     assert_matches_sql(query(spark, crowded_dir), sql_of(query), crowded_dir)
+
+
+def test_lights_beyond_the_broadcast_limit_give_the_same_findings(spark, crowded_dir, monkeypatch):
+    monkeypatch.setattr("stopline.operators.hints.BROADCAST_ROWS", 0)
+    query = cameras.sample_light_colors
+    assert_matches_sql(query(spark, crowded_dir), sql_of(query), crowded_dir)
+
+
+def test_unlit_pictures_keep_their_facts_without_their_pixels(spark, sample_dir, monkeypatch):
+    monkeypatch.setattr("stopline.operators.hints.BROADCAST_ROWS", 0)
+    query = cameras.detector_daily_yield
+    assert_matches_sql(query(spark, sample_dir), sql_of(query), sample_dir)
+
+
+def test_short_list_with_a_high_index_is_no_crowd(spark):
+    boxes = as_boxes(frame(spark, listed(box("car", 0, 0, 1, 1), first=5_000), OBJECT_DETECTIONS))
+    assert by_crowding(boxes, lambda rows: rows, lambda _: pytest.fail("no crowd")).count() == 1

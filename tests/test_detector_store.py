@@ -1,14 +1,18 @@
-"""The detector's store: drifting batches, appends that fail, and changed findings."""
+"""The detector's store: drifting batches, appends that fail, compaction and changed findings."""
+
+import shutil
+from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from stopline.jobs import detector
 from stopline.plans import inputs
 from stopline.schemas import DETECTED_VIOLATIONS, FINDING, INT, STRING, schema_of
-from stopline.sources.detector_store import append_findings, read_store
+from stopline.sources.detector_store import Compaction, append_findings, read_store, replaced_paths
 from stopline.sources.tables import findings_table
 from tests.faults import MESSAGE, failing_attempts, stop_at_publish
-from tests.rows import bag, data_files, frame, record, stored, tuples, write_rows
+from tests.rows import NOON, bag, data_files, frame, record, stored, tuples, write_rows
 
 
 @pytest.fixture
@@ -57,6 +61,52 @@ def test_each_finding_is_appended_once_and_equal_records_are_not_merged(spark, f
     assert bag(read_store(spark, store), "violation_id") == {("0a1b2c3d",): 2, ("R1",): 3}
 
 
+def test_pictures_of_two_sources_may_share_a_number(spark, findings, store):
+    uploaded = findings(0).withColumn("source", F.lit("uploads"))
+    assert [append_findings(rows, store) for rows in [findings(0), uploaded] * 2] == [1, 1, 0, 0]
+
+
+def test_inspection_shows_all_columns_although_the_first_batch_is_narrow(spark, store):
+    write_rows(Path(store, "0.parquet"), [stored()], DETECTED_VIOLATIONS[:4])
+    shown = bag(detector.inspect_store(spark, store), "vehicle_type", "severity", "column_count")
+    assert shown == {("Car", 3, 6): 2, (None, None, 6): 1}
+
+
+def test_compaction_keeps_every_record_for_readers_before_during_and_after(spark, findings, store):
+    for day in range(1, 7):
+        rows = [stored(ts=NOON.replace(month=1 + day % 2), location=""), stored(ts_text="?")]
+        write_rows(Path(store, f"day [{day}] é%20", "part.parquet"), rows, DETECTED_VIOLATIONS)
+    early_reader, compaction = read_store(spark, store), Compaction(spark, store)
+    old = bag(early_reader)
+    append_findings(findings(0), store)
+    everything = bag(read_store(spark, store))
+    assert everything.total() == old.total() + 1 == 15
+
+    with stop_at_publish("_compacted"):
+        compaction.run()
+    assert bag(read_store(spark, store)) == everything
+    compaction.run()
+    assert (bag(early_reader), bag(read_store(spark, store))) == (old, everything)
+    assert len(bag(read_store(spark, store, with_file=True), "store_file")) == 4
+
+    for _ in range(2):
+        detector.compact_store(spark, store)
+        assert bag(read_store(spark, store)) == everything
+        assert len(bag(read_store(spark, store, with_file=True), "store_file")) == 3
+
+
+def test_store_goes_on_after_retention_removes_the_replaced_files(spark, findings, store):
+    for det_index in range(3):
+        append_findings(findings(det_index), store)
+    detector.compact_store(spark, store)
+    replaced = list(map(Path, replaced_paths(spark, store)))
+    assert len(replaced) == 3
+    for path in replaced:
+        shutil.rmtree(path) if path.is_dir() else path.unlink()
+    assert append_findings(findings(0, 1, 2, 3), store) == 1
+    assert read_store(spark, store).count() == 6
+
+
 def test_failed_append_shows_nothing_and_a_restart_adds_everything(spark, findings, store):
     with pytest.raises(Exception, match=MESSAGE):
         append_findings(failing_attempts(findings(0, 1), 9), store)

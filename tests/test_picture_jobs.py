@@ -1,16 +1,41 @@
 """Decoding, detecting and drawing. The broken files are made up for the tests."""
 
 import numpy as np
+import onnxruntime
 import pytest
 from pyspark.sql import functions as F
 
 from stopline.jobs import detector
 from stopline.plans import cameras
-from stopline.schemas import CAMERA_IMAGES, DOUBLE, IMAGE_UPLOADS, INT, LONG, STRING, schema_of
+from stopline.schemas import (
+    CAMERA_IMAGES,
+    DOUBLE,
+    IMAGE_UPLOADS,
+    INT,
+    LONG,
+    OBJECT_DETECTIONS,
+    STRING,
+    schema_of,
+)
 from stopline.sources.detector_store import read_store
 from stopline.vision import drawing, inference, png
+from stopline.vision.rules import find_annotations
 from tests.expected import ask
-from tests.rows import GRAY, NOON, RED, bag, canvas, frame, picture, tuples, upload, write_rows
+from tests.plain_png import decode_any_png
+from tests.rows import (
+    GRAY,
+    NOON,
+    RED,
+    bag,
+    box,
+    canvas,
+    frame,
+    listed,
+    picture,
+    tuples,
+    upload,
+    write_rows,
+)
 from tests.tiny_model import tiny_model
 
 LABELS = ["person", "motorcycle"]
@@ -68,6 +93,35 @@ def test_pictures_are_stored_and_bad_files_quarantined_with_their_bytes(spark, t
     }
 
 
+def test_photos_of_every_kind_are_decoded_lot_by_lot(spark, sample_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr("stopline.vision.uploads.FILES_PER_LOT", 60)
+    expected, pictures = {}, {}
+    for upload_id, content in ask(sample_dir, "SELECT upload_id, content FROM photo_uploads"):
+        expected[upload_id] = ("unreadable" if content else "empty", *[None] * 6)
+        if (content or b"").endswith(b"\xff\xd9"):
+            (tmp_path / str(upload_id)).write_bytes(content)
+        elif b"IEND" in (content or b""):
+            pictures[upload_id] = "png", decode_any_png(content)
+    pictures |= {int(name): ("jpeg", rgb) for name, rgb in read_by_java(spark, tmp_path).items()}
+    for upload_id, (kind, rgb) in pictures.items():
+        expected[upload_id] = ("ok", kind, *rgb.shape[1::-1], *rgb.sum(axis=(0, 1)).tolist())
+    decoded = tuples(cameras.import_photos_job(spark, sample_dir))
+    assert sorted(decoded) == sorted((upload_id, *row) for upload_id, row in expected.items())
+
+
+def test_picture_above_the_limit_is_told_from_a_broken_one(spark, tmp_path):
+    whole = png.encode(canvas(RED))
+    boasting = whole[:16] + b"\x00\xff\xff\xff" * 2 + whole[24:]
+    files = [upload(1, whole), upload(2, boasting), upload(3, b"\xff\xd8\xff\xe0")]
+    uploads = write_rows(tmp_path / "uploads.parquet", files, IMAGE_UPLOADS)
+    outcomes = detector.decode_uploads(spark, uploads, f"{tmp_path}/out", max_pixels=3_000)
+    assert sorted(tuples(outcomes, "upload_id", "status", "reason")) == [
+        (1, "too_large", "64 x 48 is more than the limit of 3000 pixels"),
+        (2, "unreadable", "PNG file that is too short for its size"),
+        (3, "unreadable", "JPEG file that is cut off"),
+    ]
+
+
 def test_folder_of_png_and_jpeg_files_is_imported_as_rgb(spark, tmp_path):
     folder = tmp_path / "photos"
     folder.mkdir()
@@ -103,11 +157,43 @@ def test_uploads_become_stored_violations_once(spark, tmp_path):
     uploads = write_rows(tmp_path / "uploads.parquet", files, IMAGE_UPLOADS)
     (tmp_path / "model.onnx").write_bytes(tiny_model(CANDIDATES))
     store = f"{tmp_path}/store"
-    arguments = uploads, f"{tmp_path}/model.onnx", LABELS, store, f"{tmp_path}/out"
-    assert [detector.process_uploads(spark, *arguments) for _ in range(2)] == [1, 0]
+    twins = write_rows(tmp_path / "twins.parquet", files, IMAGE_UPLOADS)
+    paths = [uploads, twins], f"{tmp_path}/model.onnx", store, f"{tmp_path}/out"
+    assert [detector.process_uploads(spark, *paths, labels=LABELS) for _ in range(2)] == [2, 0]
     stored = tuples(read_store(spark, store), "ts_text", "location", "violation_type")
-    assert stored == [(NOON.isoformat(), "A", "No Helmet")]
-    assert tuples(spark.read.parquet(f"{tmp_path}/out/evidence"), "image_id", "boxes") == [(1, 1)]
+    assert stored == [(NOON.isoformat(), "A", "No Helmet")] * 2
+    assert len(bag(read_store(spark, store), "violation_id")) == 2
+    evidence = spark.read.parquet(f"{tmp_path}/out/uploads/evidence")
+    assert tuples(evidence, "image_id", "boxes") == [(1, 1)]
+
+
+def test_current_model_finds_what_a_plain_loop_over_the_uploads_finds(spark, sample_dir):
+    def overlap(one: np.ndarray, other: np.ndarray) -> float:
+        return (np.minimum(one[2:], other[2:]) - np.maximum(one[:2], other[:2])).clip(0).prod()
+
+    ((names, model),) = ask(sample_dir, "SELECT class_names, content FROM detector_models")
+    session, expected = onnxruntime.InferenceSession(model), []
+    for upload_id, content in ask(sample_dir, "SELECT upload_id, content FROM image_uploads"):
+        if not (content or b"").endswith(b"IEND\xaeB`\x82"):
+            continue
+        rgb, kept = png.decode(content), []
+        planes = rgb.transpose(2, 0, 1)[None].astype(np.float32) / 255
+        found = session.run(None, {"images": planes})[0][0].T.astype(float)
+        for row in sorted(found[found[:, 4:].max(axis=1) >= 0.35], key=lambda row: -row[4:].max()):
+            edges = np.concatenate([row[:2] - row[2:4] / 2, row[:2] + row[2:4] / 2])
+            edges, label = edges.clip(0, rgb.shape[1::-1] * 2), names[row[4:].argmax()]
+            rivals = (np.array(box[2:]) for box in kept if box[0] == label)
+            if all(3 * overlap(edges, b) <= overlap(edges, edges) + overlap(b, b) for b in rivals):
+                kept.append((label, row[4:].max(), *edges))
+        expected += [(upload_id, det_index, *box) for det_index, box in enumerate(kept)]
+    assert sorted(tuples(cameras.detect_objects(spark, sample_dir))) == sorted(expected) != []
+
+
+def test_every_rule_fires_on_the_uploaded_photos(spark, sample_dir):
+    found = cameras.process_uploads_job(spark, sample_dir)
+    assert set(bag(found, "upload_table", "upload_id", "rule_name", "det_index").values()) == {1}
+    assert set(bag(found, "upload_table")) == {("image_uploads",), ("photo_uploads",)}
+    assert set(bag(found, "severity")) == {(3,), (4,), (5,)}
 
 
 def annotation(det_index: int, *edges: int) -> dict:
@@ -135,6 +221,14 @@ def test_evidence_has_red_outlines_yellow_captions_and_nothing_else(spark, tmp_p
     assert np.array_equal(captioned[4:9, 52:56], drawing.GLYPHS["5"])
 
 
+def test_box_that_reaches_beyond_32_bits_is_still_drawn(spark):
+    pictures = frame(spark, [picture(1, canvas(RED))], CAMERA_IMAGES)
+    detections = frame(spark, listed(box("traffic light", -1e12, 5, 1e12, 20)), OBJECT_DETECTIONS)
+    (copy,) = drawing.draw(pictures, find_annotations(pictures, detections)).collect()
+    assert copy.boxes == 1
+    assert (png.decode(copy.png)[[5, 20]] == (255, 0, 0)).all()
+
+
 def test_every_readable_picture_gets_a_copy_with_all_its_annotations(spark, data_dir):
     expected = f"""
         SELECT image_id, width, height, count(annotation)

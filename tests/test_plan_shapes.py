@@ -94,7 +94,9 @@ def test_lights_are_broadcast_only_while_few(spark, awkward_dir, plan_of, monkey
     assert "BroadcastExchange" in plan_of(cameras.detect_violations_job(spark, awkward_dir))
     monkeypatch.setattr("stopline.operators.hints.BROADCAST_ROWS", 10)
     plan = plan_of(cameras.detect_violations_job(spark, awkward_dir))
-    assert not re.search("Broadcast|SortMergeJoin", plan)
+    assert "SortMergeJoin" not in plan
+    # What is left to broadcast is the bitmap of lit pictures, which has a fixed greatest size.
+    assert all("bit_or" in below for below in re.findall("BroadcastExchange.*\n(.*)", plan))
 
 
 def test_only_an_input_with_too_few_tasks_is_spread(spark):

@@ -63,6 +63,11 @@ def test_encoded_picture_decodes_to_itself(rgb):
     assert np.array_equal(png.decode(png.encode(rgb)), rgb)
 
 
+def test_sixteen_bits_keep_their_high_byte():
+    deep = png_file(np.array([[[1, 200], [250, 3]]], np.uint8), [4], depth=16, color=0)
+    assert png.decode(deep).tolist() == [[[1] * 3, [250] * 3]]
+
+
 def test_palette_is_looked_up():
     indexed = png_file(np.array([[[1], [0]]], np.uint8), palette=bytes(range(6)), color=3)
     assert png.decode(indexed).tolist() == [[[3, 4, 5], [0, 1, 2]]]
