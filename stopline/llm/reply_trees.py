@@ -1,13 +1,17 @@
 """The best branches of trees of replies, found by self-joins that double their reach.
 
-Pass k joins every message with its ancestor 2^k steps up, so a thread of a thousand replies takes
-ten passes, and no row ever carries a path. That gives each leaf its depth and score. The same jumps
-are then replayed from the chosen leaves alone to list their paths.
+Pass k joins the messages that are that deep with their ancestor 2^k steps up. So a thread of a
+thousand replies takes ten passes, of which short threads sit out most, and no row carries a path.
+That gives each leaf its depth and score. The same jumps are then replayed from the chosen leaves
+alone to list their paths.
 """
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from stopline.operators.hints import is_small
 from stopline.sources.workspace import Stage, scratch_tables, write_table
 
 MESSAGE = ["conv_id", "message_id"]
@@ -44,9 +48,9 @@ def best_paths(messages: DataFrame, branches: int | None = 1) -> DataFrame:
     """
     with scratch_tables(messages.sparkSession, "reply-trees") as stage:
         messages = stage(_one_row_each(messages))
-        jumps = _double_reach(_parent_links(messages), stage)
-        paths = stage(_chosen_leaves(messages, jumps[-1], branches))
-        for power, jump in enumerate(jumps[:-1]):
+        jumps, totals = _double_reach(_parent_links(messages), stage)
+        paths = stage(_chosen_leaves(messages, totals, branches))
+        for power, jump in enumerate(jumps):
             above = paths.where(F.col("place") >= 2**power).join(jump, MESSAGE)
             above = above.withColumns(
                 {"message_id": F.col("ancestor"), "place": F.col("place") - 2**power}
@@ -72,24 +76,28 @@ def _parent_links(messages: DataFrame) -> DataFrame:
     return linked.select(*MESSAGE, "ancestor", F.lit(1).cast("long").alias("length"), "score")
 
 
-def _double_reach(links: DataFrame, stage: Stage) -> list[DataFrame]:
-    """Table k has each message's ancestor 2^k steps up, and the length and score of the way there.
+def _double_reach(links: DataFrame, stage: Stage) -> tuple[list[DataFrame], DataFrame]:
+    """The messages that have an ancestor 2^k steps up, by k, and each one's whole way to its root.
 
-    The ancestor is null once the way has passed a root. The passes end when all have, or when no
-    further one does, which leaves only circles.
+    A way is whole once its ancestor is null. The passes end when all are, or when a pass completes
+    none, which leaves only circles.
     """
-    jumps, climbing_before = [stage(links)], None
-    while (climbing := jumps[-1].agg(F.count("ancestor")).first()[0]) not in (0, climbing_before):
-        upper = jumps[-1].toDF("conv_id", "ancestor", "beyond", "more_length", "more_score")
-        doubled = jumps[-1].join(upper, ["conv_id", "ancestor"], "left").select(
+    ways, jumps, whole, climbing_before = stage(links), [], [], None
+    while True:
+        whole.append(ways.where(F.col("ancestor").isNull()))
+        totals, jump = reduce(DataFrame.union, whole), ways.dropna(subset="ancestor")
+        if (climbing := jump.count()) in (0, climbing_before):
+            return jumps, totals
+        upper = totals.union(jump).toDF("conv_id", "ancestor", "beyond", "more", "more_score")
+        lower = F.broadcast(jump) if is_small(climbing) else jump
+        doubled = upper.join(lower, ["conv_id", "ancestor"]).select(
             *MESSAGE,
             F.col("beyond").alias("ancestor"),
-            (F.col("length") + F.zeroifnull("more_length")).alias("length"),
-            (F.col("score") + F.zeroifnull("more_score")).alias("score"),
+            (F.col("length") + F.col("more")).alias("length"),
+            (F.col("score") + F.col("more_score")).alias("score"),
         )
-        jumps.append(stage(doubled))
-        climbing_before = climbing
-    return jumps
+        jumps.append(jump)
+        ways, climbing_before = stage(doubled), climbing
 
 
 def _chosen_leaves(messages: DataFrame, totals: DataFrame, branches: int | None) -> DataFrame:
