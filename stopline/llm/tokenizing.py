@@ -2,6 +2,7 @@
 
 import os
 from collections.abc import Iterator
+from functools import partial
 from itertools import batched
 from pathlib import Path
 
@@ -16,10 +17,11 @@ from stopline.llm.texts import ids_and_texts
 from stopline.llm.words import text_slices
 
 PIECES = "doc_id long, piece int, start long, length long, token_ids binary"
-# Each distinct word of this much text is encoded once.
-SHARED_WORDS_BYTES = 48 << 20
+# This much text is split into words at a time, and a worker remembers the ids of this many words.
+SHARED_WORDS_BYTES, REMEMBERED_WORDS = 48 << 20, 1_500_000
 # One call for many words is faster than one for each. A rare character stands between them.
 WORDS_PER_CALL, DIVIDER = 200, "\a"
+KNOWN_WORDS = pa.schema({"word": pa.string(), "ids": pa.list_(pa.uint32())})
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -43,13 +45,15 @@ def token_pieces(
     description = Path(tokenizer_path).read_text(encoding="utf-8")
     if by_word and not _drops_white_space(_load(description)):
         raise ValueError(f"{tokenizer_path} encodes white space, so it can't be applied by word")
-    shared = docs.sparkSession.sparkContext.broadcast(description)
+    # A worker process unpacks a broadcast once, so what it notes in `memo` serves its later tasks.
+    shared = docs.sparkSession.sparkContext.broadcast((description, {}))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         # Spark already runs a task on every core.
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        encode = _encode_by_word if by_word else _encode_whole
-        for rows, ids, bounds in encode(_load(shared.value), batches):
+        description, memo = shared.value
+        encode = partial(_encode_by_word, memo=memo) if by_word else _encode_whole
+        for rows, ids, bounds in encode(_load(description), batches):
             yield _pieces(rows["doc_id"], ids, bounds, end_id, max_tokens)
 
     return ids_and_texts(docs).mapInArrow(cut, PIECES)
@@ -65,12 +69,14 @@ def _encode_whole(tokenizer: Tokenizer, batches: Iterator[pa.RecordBatch]) -> It
         yield rows, ids, bounds_of(sizes)
 
 
-def _encode_by_word(tokenizer: Tokenizer, batches: Iterator[pa.RecordBatch]) -> Iterator[Encoded]:
+def _encode_by_word(
+    tokenizer: Tokenizer, batches: Iterator[pa.RecordBatch], memo: dict[str, pa.Table]
+) -> Iterator[Encoded]:
     for batch in text_slices(batches, SHARED_WORDS_BYTES):
         words = pc.ascii_split_whitespace(batch["text"].fill_null(""))
         coded = words.flatten().dictionary_encode()
         words = pa.ListArray.from_arrays(words.offsets, coded.indices)
-        vocabulary = _encode_words(tokenizer, coded.dictionary.to_pylist())
+        vocabulary = _look_up(tokenizer, coded.dictionary, memo)
         for rows in text_slices([batch]):
             own, words = words[: len(rows)], words[len(rows) :]
             ids = vocabulary.take(own.flatten())
@@ -79,6 +85,19 @@ def _encode_by_word(tokenizer: Tokenizer, batches: Iterator[pa.RecordBatch]) ->
             yield rows, ids.flatten().to_numpy(), bounds
 
 
+def _look_up(tokenizer: Tokenizer, words: pa.Array, memo: dict[str, pa.Table]) -> pa.Array:
+    """The ids of each of some distinct words. Only those that `memo` lacks are encoded."""
+    known = memo.get("known", KNOWN_WORDS.empty_table())
+    places = pc.index_in(words, known["word"]).fill_null(-1).to_numpy().copy()
+    new = words.filter(places < 0)
+    if len(new):
+        places[places < 0] = len(known) + np.arange(len(new))
+        encoded = pa.table([new, _encode_words(tokenizer, new.to_pylist())], schema=KNOWN_WORDS)
+        known = pa.concat_tables([known, encoded])
+        memo["known"] = known[:REMEMBERED_WORDS]
+    return known["ids"].take(places).combine_chunks()
+
+
 def _encode_words(tokenizer: Tokenizer, words: list[str]) -> pa.Array:
     """The ids of each word. Words that hold the divider's id themselves are encoded singly."""
     divider, _ = _encode_each(tokenizer, [DIVIDER])
