@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from stopline.llm.arrays import expand, from_lists, opens_run, records
 from stopline.llm.components import connected_components, union_find
-from stopline.llm.shards import Question, Shards, answer
+from stopline.llm.shards import Question, Shards
 from stopline.operators.hints import lookup_side
 from stopline.sources.workspace import Stage
 
@@ -84,7 +84,7 @@ def _mostly_shared(suspects: DataFrame, min_percent: int) -> DataFrame:
 
     total = suspects.agg(F.sum(F.size("shingles"))).first()[0] or 0
     shards = Shards(suspects, "node", 8 * total)
-    replies = answer(shards.ask(holders), HOLDERS, has_several_holders)
+    replies = shards.answer(shards.ask(holders), HOLDERS, has_several_holders)
     return shards.apply(keep_shared, suspects.schema, replies)
 
 

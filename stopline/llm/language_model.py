@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from stopline.llm.arrays import records
 from stopline.llm.maxent import ENDINGS, FREQUENT_TOKENS, SMOOTHING, MaxEnt, Tokens
-from stopline.llm.shards import Question, Shards, answer, summarize, text_bytes
+from stopline.llm.shards import Question, Shards, text_bytes
 from stopline.llm.texts import ids_and_texts
 from stopline.llm.words import text_slices
 from stopline.sources.workspace import scratch_tables, write_table
@@ -64,14 +64,14 @@ def score_documents(
     shards = Shards(rows, "lot", text_bytes(rows))
     with scratch_tables(docs.sparkSession, "language-model") as stage:
         shard_counts = stage(shards.ask(_count_tokens))
-        vocabulary = stage(summarize(shard_counts, TOKEN_COUNT, _known_tokens, VOCABULARY))
+        vocabulary = stage(shards.summarize(shard_counts, TOKEN_COUNT, _known_tokens, VOCABULARY))
         model, total = _unigram_model(vocabulary, training)
         model = _train(model, rows.where(~F.col("held_out")), total, training)
         shared = docs.sparkSession.sparkContext.broadcast(vars(model))
         scores = shards.apply(
             lambda rows, counts: _score(MaxEnt(**shared.value), rows, np.frombuffer(counts, int)),
             SCORES,
-            answer(shard_counts, TOKEN_COUNT, _corpus_counts),
+            shards.answer(shard_counts, TOKEN_COUNT, _corpus_counts),
         )
         counts, log_probabilities = scores.columns[:-2], scores.columns[-2:]
         train_tokens = F.lit(total).cast("long").alias("train_tokens")

@@ -44,7 +44,7 @@ class Shards:
     ) -> DataFrame:
         """Call `work` with each shard's rows and its bytes of each of `answers`."""
         if not answers:
-            return _by_shard(self._rows).applyInArrow(lambda rows: work(rows), schema)
+            return self._dealt(self._rows, "shard").applyInArrow(lambda rows: work(rows), schema)
         steps = range(len(answers))
         parcels = answers[0].withColumn("step", F.lit(0))
         for step in steps[1:]:
@@ -55,7 +55,8 @@ class Shards:
             step_of = mail["step"].to_numpy()
             return work(rows, *(_joined(mail.filter(step_of == step)) for step in steps))
 
-        return _by_shard(self._rows).cogroup(_by_shard(parcels)).applyInArrow(with_answers, schema)
+        paired = self._dealt(self._rows, "shard").cogroup(self._dealt(parcels, "shard"))
+        return paired.applyInArrow(with_answers, schema)
 
     def ask(self, question: Callable[..., Question], *answers: DataFrame) -> DataFrame:
         """The parcels of every shard's `question`, which is called like `work` in `apply`."""
@@ -75,28 +76,37 @@ class Shards:
 
         return self.apply(pack, PARCELS, *answers)
 
+    def answer(
+        self, questions: DataFrame, kind: np.dtype, reply: Callable[[np.ndarray], np.ndarray]
+    ) -> DataFrame:
+        """The answers to `questions`. `reply` maps a key range's entries to one answer each."""
+
+        def reply_to_all(parcels: pa.Table) -> pa.Table:
+            contents = parcels["content"].to_pylist()
+            sizes = np.array([len(content) for content in contents]) // kind.itemsize
+            replies = to_binaries(reply(np.frombuffer(b"".join(contents), kind)), bounds_of(sizes))
+            return parcels.drop_columns("content").append_column("content", replies)
+
+        return self._dealt(questions, "key_range").applyInArrow(reply_to_all, PARCELS)
+
+    def summarize(
+        self,
+        questions: DataFrame,
+        kind: np.dtype,
+        summary: Callable[[np.ndarray], pa.Table],
+        schema: str,
+    ) -> DataFrame:
+        """The rows that `summary` makes of the entries of each key range."""
+        return self._dealt(questions, "key_range").applyInArrow(
+            lambda parcels: summary(np.frombuffer(_joined(parcels), kind)), schema
+        )
 
-def answer(
-    questions: DataFrame, kind: np.dtype, reply: Callable[[np.ndarray], np.ndarray]
-) -> DataFrame:
-    """The answers to `questions`. `reply` maps the entries of a key range to one answer each."""
-
-    def reply_to_all(parcels: pa.Table) -> pa.Table:
-        contents = parcels["content"].to_pylist()
-        sizes = np.array([len(content) for content in contents]) // kind.itemsize
-        replies = to_binaries(reply(np.frombuffer(b"".join(contents), kind)), bounds_of(sizes))
-        return parcels.drop_columns("content").append_column("content", replies)
-
-    return questions.groupBy("key_range").applyInArrow(reply_to_all, PARCELS)
-
+    def _dealt(self, rows: DataFrame, number: str) -> GroupedData:
+        """One task for each shard or key range, where hashing would give some tasks several.
 
-def summarize(
-    questions: DataFrame, kind: np.dtype, summary: Callable[[np.ndarray], pa.Table], schema: str
-) -> DataFrame:
-    """The rows that `summary` makes of the entries of each key range."""
-    return questions.groupBy("key_range").applyInArrow(
-        lambda parcels: summary(np.frombuffer(_joined(parcels), kind)), schema
-    )
+        New column identities keep Spark from taking two uses of the rows for a self-join.
+        """
+        return rows.repartitionById(self.count, number).toDF(*rows.columns).groupBy(number)
 
 
 def text_bytes(docs: DataFrame) -> int:
@@ -104,10 +114,5 @@ def text_bytes(docs: DataFrame) -> int:
     return docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
 
 
-def _by_shard(rows: DataFrame) -> GroupedData:
-    """New column identities keep Spark from taking two uses of the rows for a self-join."""
-    return rows.toDF(*rows.columns).groupBy("shard")
-
-
 def _joined(parcels: pa.Table) -> bytes:
     return b"".join(parcels["content"].to_pylist())

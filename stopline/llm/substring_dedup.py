@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from stopline.llm.arrays import MIXERS, bounds_of, opens_run, records, to_lists
-from stopline.llm.shards import SHARD_BYTES, Question, Shards, answer, text_bytes
+from stopline.llm.shards import SHARD_BYTES, Question, Shards, text_bytes
 from stopline.llm.texts import ids_and_texts
 from stopline.llm.words import VERBATIM, Words, span_hashes
 from stopline.sources.workspace import write_table
@@ -61,13 +61,13 @@ def remove_repeats(
     shards = Shards(rows, "lot", text_bytes(rows), shard_bytes)
 
     probes = shards.ask(lambda rows: _Shard(rows, window).probes())
-    hits = write_table(answer(probes, PROBE, _hits))
+    hits = write_table(shards.answer(probes, PROBE, _hits))
     windows = shards.ask(lambda rows, hits: _Shard(rows, window, hits).first_windows(), hits)
     cut = shards.apply(
         lambda rows, hits, firsts: _Shard(rows, window, hits).cut(np.frombuffer(firsts, PLACE)),
         StructType.fromDDL(RESULTS).add(rows.schema["document"]),
         hits,
-        answer(windows, WINDOW, _first_places),
+        shards.answer(windows, WINDOW, _first_places),
     )
     document = F.col("document").withField("text", F.col("text")).alias("document")
     return cut.select(document, "n_words", "n_removed", "repeats")
