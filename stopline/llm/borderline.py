@@ -35,7 +35,7 @@ def links_between_groups(
 
     `members` is (bucket, node), `sets` is (node, shingles) and `groups` is (node, root).
     """
-    members = members.join(groups, "node", "left").select(
+    members = members.join(lookup_side(groups), "node", "left").select(
         "bucket", "node", F.coalesce("root", "node").alias("group")
     )
     members = _in_divided_buckets(stage(members), stage)
@@ -43,9 +43,9 @@ def links_between_groups(
     suspects = stage(_mostly_shared(suspects, min_percent))
     if suspects.isEmpty():
         return groups.limit(0)
-    members = _in_divided_buckets(members.drop("first").join(suspects, "node", "left_semi"), stage)
+    members = _in_divided_buckets(_with_nodes_of(suspects, members.drop("first")), stage)
     neighborhoods = connected_components(members.select("group", "first")).toDF("group", "root")
-    neighbors = suspects.join(members, "node", "left_semi").join(neighborhoods, "group", "left")
+    neighbors = _with_nodes_of(members, suspects).join(lookup_side(neighborhoods), "group", "left")
     neighbors = stage(neighbors.withColumn("neighborhood", F.coalesce("root", "group")))
     return (
         _deal_tiles(neighbors, stage)
@@ -54,6 +54,10 @@ def links_between_groups(
     )
 
 
+def _with_nodes_of(others: DataFrame, rows: DataFrame) -> DataFrame:
+    return rows.join(lookup_side(others.select("node").distinct()), "node", "left_semi")
+
+
 def _in_divided_buckets(members: DataFrame, stage: Stage) -> DataFrame:
     """The members of the buckets that hold several groups, each with its bucket's first group."""
     buckets = members.groupBy("bucket").agg(

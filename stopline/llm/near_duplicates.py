@@ -64,16 +64,19 @@ def near_duplicate_groups(docs: DataFrame, likeness: Likeness = Likeness()) -> D
         linkable = sketches.where(F.col("doc_id").isNotNull() & (F.col("n_shingles") > 0))
         distinct = stage(
             linkable.groupBy("digest").agg(
-                F.min("doc_id").alias("node"), F.first("buckets").alias("buckets")
+                F.min("doc_id").alias("node"),
+                F.first("buckets").alias("buckets"),
+                (F.count("*") > 1).alias("is_copied"),
             )
         )
-        copies = linkable.join(distinct, "digest").select("doc_id", "node")
+        copied = lookup_side(distinct.where("is_copied").select("digest", "node"))
+        copies = linkable.join(copied, "digest").select("doc_id", "node")
         members = stage(_bucket_members(distinct, stage))
         sets = stage(_sets_of(docs, members, likeness))
         groups = connected_components(_links_to_leaders(members, sets, likeness, stage))
         further = links_between_groups(members, sets, groups, likeness.min_percent, stage)
         roots = connected_components(groups.union(further).union(copies)).toDF("doc_id", "root")
-        grouped = sketches.join(roots, "doc_id", "left").select(
+        grouped = sketches.join(lookup_side(roots), "doc_id", "left").select(
             "doc_id",
             "n_shingles",
             F.coalesce("root", "doc_id").alias("component_id"),
@@ -87,12 +90,16 @@ def drop_near_duplicates(docs: DataFrame, likeness: Likeness = Likeness()) -> Da
 
     Of several rows with one id, that with the smallest text stays.
     """
-    dropped = near_duplicate_groups(docs, likeness).where(~F.col("kept")).select("doc_id")
-    rows = docs.where(F.col("doc_id").isNotNull()).select("doc_id", F.struct("*").alias("row"))
+    groups = near_duplicate_groups(docs, likeness)
+    dropped = lookup_side(groups.where(~F.col("kept")).select("doc_id"))
+    rows = docs.select("doc_id", F.struct("*").alias("row")).join(dropped, "doc_id", "left_anti")
+    uses = groups.dropna(subset="doc_id").groupBy("doc_id").count()
+    if uses.where(F.col("count") > 1).isEmpty():
+        return rows.select("row.*")
+    has_id = F.col("doc_id").isNotNull()
     version = F.row_number().over(Window.partitionBy("doc_id").orderBy("row.text"))
-    versions = rows.join(lookup_side(dropped), "doc_id", "left_anti").withColumn("version", version)
-    kept = versions.where(F.col("version") == 1).select("row.*")
-    return kept.union(docs.where(F.col("doc_id").isNull()))
+    firsts = rows.where(has_id).withColumn("version", version).where(F.col("version") == 1)
+    return firsts.select("row.*").union(docs.where(~has_id))
 
 
 def _sketch(docs: DataFrame, likeness: Likeness) -> DataFrame:
@@ -150,7 +157,7 @@ def _links_to_leaders(
     meetings = members.where(F.col("node") != F.col("leader")).groupBy("node", "leader").count()
     likeliest = F.min(F.struct(-F.col("count"), "leader"))["leader"].alias("leader")
     pairs = stage(meetings.groupBy("node").agg(likeliest))
-    pairs = pairs.join(sets, "node").join(sets.toDF("leader", "leading"), "leader")
+    pairs = sets.join(lookup_side(pairs), "node").join(sets.toDF("leader", "leading"), "leader")
     shared = F.size(F.array_intersect("shingles", "leading")).cast("long")
     both = F.size("shingles").cast("long") + F.size("leading")
     percent = likeness.min_percent
