@@ -20,8 +20,8 @@ from pyspark.sql.types import StructType
 
 from stopline.llm.arrays import bounds_of, opens_run, to_binaries
 
-# Text bytes per shard. Working on a shard takes some twenty times as much memory.
-SHARD_BYTES = 8 << 20
+# Text bytes per shard. Working on a shard takes some 25 times as much memory.
+SHARD_BYTES = 4 << 20
 PARCELS = "shard int, key_range int, content binary"
 
 # A shard's distinct 64-bit hashes in ascending order, and one record for each.
