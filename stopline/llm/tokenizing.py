@@ -18,7 +18,7 @@ from stopline.llm.words import text_slices
 
 PIECES = "doc_id long, piece int, start long, length long, token_ids binary"
 # This much text is split into words at a time, and a worker remembers the ids of this many words.
-SHARED_WORDS_BYTES, REMEMBERED_WORDS = 48 << 20, 1_500_000
+SHARED_WORDS_BYTES, REMEMBERED_WORDS = 8 << 20, 1_000_000
 # One call for many words is faster than one for each. A rare character stands between them.
 WORDS_PER_CALL, DIVIDER = 200, "\a"
 KNOWN_WORDS = pa.schema({"word": pa.string(), "ids": pa.list_(pa.uint32())})
@@ -77,6 +77,8 @@ def _encode_by_word(
         coded = words.flatten().dictionary_encode()
         words = pa.ListArray.from_arrays(words.offsets, coded.indices)
         vocabulary = _look_up(tokenizer, coded.dictionary, memo)
+        # Arrow would keep the memory of its hash tables for as long as the worker lives.
+        pa.default_memory_pool().release_unused()
         for rows in text_slices([batch]):
             own, words = words[: len(rows)], words[len(rows) :]
             ids = vocabulary.take(own.flatten())
@@ -88,7 +90,10 @@ def _encode_by_word(
 def _look_up(tokenizer: Tokenizer, words: pa.Array, memo: dict[str, pa.Table]) -> pa.Array:
     """The ids of each of some distinct words. Only those that `memo` lacks are encoded."""
     known = memo.get("known", KNOWN_WORDS.empty_table())
-    places = pc.index_in(words, known["word"]).fill_null(-1).to_numpy().copy()
+    # Looking the known words up among the fewer given ones needs the smaller hash table.
+    uses = pc.index_in(known["word"], words).fill_null(-1).to_numpy()
+    places = np.full(len(words), -1)
+    places[uses[uses >= 0]] = np.flatnonzero(uses >= 0)
     new = words.filter(places < 0)
     if len(new):
         places[places < 0] = len(known) + np.arange(len(new))
