@@ -128,3 +128,16 @@ def repeat_removal(spark: SparkSession, data_dir: str) -> DataFrame:
     kept = F.trim(F.regexp_replace(text, rf"{BLANK}{{2,}}|[\x09-\x0D]", " "))
     digest = F.sha2(kept, 256).alias("kept_sha256")
     return cut.select("document.doc_id", "n_words", "n_removed", digest)
+
+
+QUERIES = (
+    url_verdicts,
+    archived_pages,
+    rule_verdicts,
+    quality_scores,
+    language_scores,
+    near_duplicates,
+    repeat_removal,
+    benchmark_overlap,
+    packed_pieces,
+)

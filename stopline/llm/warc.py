@@ -143,14 +143,14 @@ def _record(row: dict) -> bytes:
     }
     if not original:
         return encode(headers, row["payload_bytes"], row["payload"])
-    reference = {
+    pointer = {
         "WARC-Profile": REVISIT_PROFILE,
         "WARC-Refers-To": _urn(original["record_id"]),
         "WARC-Refers-To-Target-URI": original["url"],
         "WARC-Refers-To-Date": original["date"],
         "Refers-To-Page-ID": original["page_id"],
     }
-    return encode(headers | reference, row["payload_bytes"], b"")
+    return encode(headers | pointer, row["payload_bytes"], b"")
 
 
 def _urn(record_id: str) -> str:

@@ -6,22 +6,11 @@ import pytest
 
 import corpus_pipeline
 from stopline.llm import queries
+from stopline.llm.__main__ import main
 from stopline.sources.workspace import write_table
 from tests.llm.corpus import ODD_TEXTS, edited, frame, prose, rows_of, text, with_clashes
 
 TABLES = ("documents", "labels", "benchmark", "pages")
-QUERIES = [
-    queries.packed_pieces,
-    queries.near_duplicates,
-    queries.url_verdicts,
-    queries.archived_pages,
-    queries.benchmark_overlap,
-    queries.language_scores,
-    queries.quality_scores,
-    queries.rule_verdicts,
-    queries.repeat_removal,
-    corpus_pipeline.run,
-]
 
 CLEAN = {seed: text(seed, 150) for seed in range(100, 180)}
 # Junk, made up for the test.
@@ -82,6 +71,13 @@ def test_odd_rows_stop_no_stage_and_cost_no_clean_document(spark, planted_dir, s
     assert {row.doc_id for row in result.collect()} >= CLEAN.keys()
 
 
-@pytest.mark.parametrize("query", QUERIES)
+@pytest.mark.parametrize("query", [*queries.QUERIES, corpus_pipeline.run])
 def test_empty_tables_give_no_rows(spark, tmp_path, sample_dir, query):
     assert query(spark, write_corpus(tmp_path, sample_dir)).collect() == []
+
+
+def test_the_command_line_writes_a_query(spark, planted_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr("stopline.llm.__main__.build_session", lambda: spark)
+    main(["benchmark_overlap", planted_dir, f"{tmp_path}/out"])
+    written = spark.read.parquet(f"{tmp_path}/out")
+    assert rows_of(written.where("contaminated"), "doc_id", "n_hit") == [(304, 15)]
