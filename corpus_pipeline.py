@@ -4,6 +4,8 @@ Each stage takes (spark, docs, sf_dir), where `sf_dir` is the folder that holds
 documents, labels and benchmark. All stages but the last return the columns of `docs`.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,6 +22,7 @@ from stopline.llm.queries import (
     table,
 )
 from stopline.llm.substring_dedup import drop_repeats
+from stopline.session import build_session
 from stopline.sources.workspace import scratch_tables, write_table
 
 
@@ -81,3 +84,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         for _, step in filters:
             docs = stage(step(spark, docs, sf_dir))
         return write_table(last(spark, docs, sf_dir))
+
+
+def main() -> None:
+    """Run the pipeline on a folder of tables, and write the packed pieces to a new folder."""
+    parser = argparse.ArgumentParser(description=main.__doc__)
+    parser.add_argument("data_dir")
+    parser.add_argument("output_path")
+    options = parser.parse_args()
+    run(build_session(), options.data_dir).write.parquet(options.output_path)
+
+
+if __name__ == "__main__":
+    main()
