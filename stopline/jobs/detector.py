@@ -60,7 +60,6 @@ def process_uploads(
         found = find_violations(pictures, detections, threshold, source)
         boxed.append(found.withColumn("source", F.lit(source)).join(boxes, boxes.columns[:2]))
     findings = overwrite(reduce(DataFrame.union, boxed), f"{output_path}/findings")
-    Files(spark, store_path).make_folder(store_path)
     return append_findings(findings, store_path)
 
 

@@ -63,6 +63,7 @@ def append_findings(findings: DataFrame, path: str) -> int:
     may agree in all six columns. A column `source`, if there is one, is part of a finding's key.
     """
     store = _Store(findings.sparkSession, path)
+    store.files.make_folder(path)
     if "source" not in findings.columns:
         findings = findings.withColumn("source", F.lit(None).cast("string"))
     new = materialize(with_image_block(findings))
@@ -89,10 +90,12 @@ class Compaction:
 
     def __init__(self, spark: SparkSession, path: str):
         self._store = _Store(spark, path)
-        self._paths, self._replaced = self._store.small_files(self._store.compaction_number())
+        self._plan()
 
     def run(self, rows_per_file: int = ROWS_PER_FILE) -> None:
         """Rewrite the months that the small files touch, and put them in place in one step."""
+        if self._follows != self._store.compaction_number():
+            self._plan()
         if not self._paths:
             return
         table = self._store.compacted
@@ -107,6 +110,11 @@ class Compaction:
         dealt = rows.repartition("month", F.pmod(F.xxhash64(*DETECTED_VIOLATIONS.names), "files"))
         table.replace(months, dealt, self._store.announce(self._replaced))
 
+    def _plan(self) -> None:
+        """A plan holds only until a compaction is published, which may take in the same files."""
+        self._follows = self._store.compaction_number()
+        self._paths, self._replaced = self._store.small_files(self._follows)
+
 
 def replaced_paths(spark: SparkSession, path: str) -> list[str]:
     """What `read_store` no longer reads. A retention job may remove it once no reader is on it."""

@@ -89,8 +89,8 @@ def test_compaction_keeps_every_record_for_readers_before_during_and_after(spark
     assert (bag(early_reader), bag(read_store(spark, store))) == (old, everything)
     assert len(bag(read_store(spark, store, with_file=True), "store_file")) == 4
 
-    for _ in range(2):
-        detector.compact_store(spark, store)
+    for again in (compaction.run, lambda: detector.compact_store(spark, store)):
+        again()
         assert bag(read_store(spark, store)) == everything
         assert len(bag(read_store(spark, store, with_file=True), "store_file")) == 3
 
