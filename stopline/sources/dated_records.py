@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stopline.schemas import DATE, INT, LONG, POSITION, RECORD, STRING, TIMESTAMP, schema_of
 from stopline.sources.files import Files
-from stopline.sources.parquet import gather, read_parquet
+from stopline.sources.parquet import gather, parallel_folders, read_parquet
 
 # Where in the feed a row came from. That tells a row that is offered again from an equal one.
 ORIGIN = schema_of(source_file=STRING, source_row=LONG, source_hash=INT)
@@ -45,5 +45,6 @@ class DatedRecords:
     def _swap_in(self, folder: str) -> None:
         rows = gather(read_parquet(self._spark, f"{folder}/rows", DATED_RECORD), "event_date")
         writer = rows.write.option("partitionOverwriteMode", "dynamic")
-        writer.parquet(self._path, mode="overwrite", partitionBy="event_date")
+        with parallel_folders(rows):
+            writer.parquet(self._path, mode="overwrite", partitionBy="event_date")
         self._files.write_bytes(f"{folder}/done", b"")

@@ -3,6 +3,7 @@
 import re
 from collections.abc import Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import AbstractContextManager
 from urllib.parse import unquote
 
 from pyspark import inheritable_thread_target
@@ -10,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from stopline.session import use_utc
+from stopline.session import temporary_setting, use_utc
 
 GLOB_CHARACTER = re.compile(r"[\\*?{}\[\]]")
 
@@ -73,3 +74,9 @@ def overwrite_each(tables: Mapping[str, DataFrame], folder: str) -> dict[str, Da
 def gather(rows: DataFrame, partition: str) -> DataFrame:
     """Bring each partition's rows together for few, full files; a large one gets several tasks."""
     return rows.hint("rebalance", partition)
+
+
+def parallel_folders(rows: DataFrame) -> AbstractContextManager[None]:
+    """Let a small write of gathered rows use all cores, since its cost is in opening files."""
+    setting = "spark.sql.adaptive.coalescePartitions.minPartitionSize"
+    return temporary_setting(rows.sparkSession, setting, "32k")

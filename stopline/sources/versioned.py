@@ -15,7 +15,7 @@ from pyspark.sql.types import StructType
 
 from stopline.session import use_utc
 from stopline.sources.files import NULL_PARTITION, Files
-from stopline.sources.parquet import empty_table, gather
+from stopline.sources.parquet import empty_table, gather, parallel_folders
 
 log = logging.getLogger(__name__)
 
@@ -153,7 +153,8 @@ class VersionedTable:
         rows = rows.select(*self._schema.names)
         if self._regroup:
             rows = gather(rows, self._partition)
-        rows.write.partitionBy(self._partition).parquet(f"{self._data}/{write}")
+        with parallel_folders(rows):
+            rows.write.partitionBy(self._partition).parquet(f"{self._data}/{write}")
         for name in self._files.names_in(f"{self._data}/{write}"):
             version.writes.setdefault(name, []).append(write)
         version.number += 1

@@ -23,3 +23,10 @@ def test_query_matches_its_sql_on_empty_tables(spark, empty_dir, name):
 @pytest.mark.parametrize("name", UNSTATED)
 def test_query_without_sql_has_no_rows_on_empty_tables(spark, empty_dir, name):
     assert QUERIES[name](spark, empty_dir).collect() == []
+
+
+@pytest.mark.parametrize("deliveries", [1, 7])
+@pytest.mark.parametrize("name", [name for name in QUERIES if name.startswith("stream_")])
+def test_stream_gives_the_same_rows_in_any_number_of_batches(spark, awkward_dir, name, deliveries):
+    rows = QUERIES[name](spark, awkward_dir, deliveries)
+    assert_matches_sql(rows, sql_of(QUERIES[name]), awkward_dir)
