@@ -1,14 +1,16 @@
 """Publishing the standing reports.
 
-A job reduces the records to two tables of counts, one by time and type and one by location, and
-derives all of its reports from those.
+A job reduces the records in one pass to two tables of counts, one by time and type and one by
+location, and derives all of its reports from those.
 """
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from stopline.operators import counts
 from stopline.operators.cleaning import drop_untimed
 from stopline.operators.combining import combine
+from stopline.operators.features import dated
 from stopline.operators.hotspots import above_mean
 from stopline.sources.detector_store import read_store
 from stopline.sources.parquet import gather, overwrite, overwrite_each
@@ -70,5 +72,13 @@ def write_count_cube(records: DataFrame, cube_path: str) -> DataFrame:
 
 
 def _reduce(records: DataFrame) -> tuple[DataFrame, DataFrame]:
-    clock = materialize(counts.clock_counts(records))
-    return clock, materialize(counts.count_by(records, "location"))
+    clock, place = list(counts.CLOCK_KEYS), ["location"]
+    totals = materialize(
+        dated(records)
+        .groupingSets([clock, place], *clock, *place)
+        .agg(F.count("*").alias("total"), (F.grouping("location") == 0).alias("by_place"))
+    )
+    return (
+        totals.where(~F.col("by_place")).select(*clock, "total"),
+        totals.where("by_place").select(*place, "total"),
+    )

@@ -12,6 +12,7 @@ from stopline.functions import dates
 from stopline.operators.features import dated, with_time_slot
 
 TOP_LOCATIONS = 5
+CLOCK_KEYS = ("event_date", "hour_of_day", "violation_type")
 HOUR_COLUMNS = [f"hour_{hour}" for hour in dates.HOURS_OF_DAY]
 
 
@@ -29,7 +30,7 @@ def count_cube(rows: DataFrame) -> DataFrame:
 
 def clock_counts(rows: DataFrame, *keys: str) -> DataFrame:
     """Counts per date, hour and type. Their number follows the calendar, not the records."""
-    return count_by(dated(rows), "event_date", "hour_of_day", "violation_type", *keys)
+    return count_by(dated(rows), *CLOCK_KEYS, *keys)
 
 
 def by_hour(rows: DataFrame) -> DataFrame:
