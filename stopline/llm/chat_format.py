@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stopline.llm.reply_trees import best_paths
+from stopline.llm.texts import let
 
 OPENING, AFTER_ROLE, CLOSING = "### ", ": ", "</turn>\n"
 UNSAFE_IN_TEXT = r"\\|(?<=##)#|(?<=<)/(?=turn>)"
@@ -16,6 +17,7 @@ UNSAFE_IN_ROLE = UNSAFE_IN_TEXT + "|:"
 TURN = rf"(?s)\A{OPENING}((?:[^:\\]|\\.)*+){AFTER_ROLE}(.*)"
 
 BRANCH = ["conv_id", "branch", "path_score"]
+BLOCK_CHARS = 512
 
 
 def format_conversations(
@@ -54,8 +56,20 @@ def parse_turns(formatted: Column) -> Column:
 
 
 def masked_text(formatted: Column, spans: Column) -> Column:
-    """All text under the loss mask, unescaped and joined."""
-    parts = F.transform(spans, lambda span: formatted.substr(span["start"] + 1, span["length"]))
+    """All text under the loss mask, unescaped and joined.
+
+    Spark finds a code point by counting from the start of its string. So each span is cut from
+    just the blocks that it lies in, which keeps the work linear in a long conversation.
+    """
+
+    def cut(blocks: Column, span: Column) -> Column:
+        first, skipped = (span["start"] / BLOCK_CHARS).cast("int"), span["start"] % BLOCK_CHARS
+        count = F.ceil((skipped + span["length"]) / BLOCK_CHARS).cast("int")
+        own = F.array_join(F.slice(blocks, first + 1, count), "")
+        return own.substr(skipped + 1, span["length"])
+
+    blocks = F.regexp_extract_all(formatted, F.lit(f"(?s).{{1,{BLOCK_CHARS}}}"), 0)
+    parts = let(blocks, lambda blocks: F.transform(spans, lambda span: cut(blocks, span)))
     return _unescape(F.array_join(parts, ""))
 
 

@@ -6,7 +6,7 @@ from statistics import fmean
 import pytest
 from pyspark.sql import functions as F
 
-from stopline.llm.chat_format import format_conversations, masked_text, parse_turns
+from stopline.llm.chat_format import BLOCK_CHARS, format_conversations, masked_text, parse_turns
 from stopline.llm.reply_trees import best_paths, chain_turns
 from tests.llm.corpus import ODD_TEXTS, in_order, rows_of, with_clashes
 
@@ -76,6 +76,16 @@ def test_any_role_and_text_come_back_and_forge_no_turn(spark):
         assert written.count("###") == written.count("</turn>") == len(chat)
 
 
+def test_the_mask_is_cut_right_at_every_block_edge_of_a_long_text(spark):
+    written = "".join(random.Random(2).choices("aé\n\r\U0001f600", k=40 * BLOCK_CHARS))
+    edges = [0, 1, BLOCK_CHARS - 1, BLOCK_CHARS, BLOCK_CHARS + 1, 3 * BLOCK_CHARS]
+    spans = [(start, length) for start in [*edges, 37 * BLOCK_CHARS] for length in edges]
+    schema = "formatted string, spans array<struct<start long, length long>>"
+    rows = spark.createDataFrame([(written, spans)], schema)
+    (masked,) = rows.select(masked_text(F.col("formatted"), F.col("spans"))).first()
+    assert masked == "".join(written[start:][:length] for start, length in spans)
+
+
 def test_tied_repeated_and_missing_turns_all_have_a_place(spark):
     turns = [(1, None, "a", "last"), (1, 5, "b", "x"), (1, 5, "a", "y"), (1, 5, "a", "y")]
     chained = chain_turns(spark.createDataFrame(turns, TURNS))
