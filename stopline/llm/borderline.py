@@ -23,6 +23,8 @@ BLOCK_SHINGLES, LEAST_SHINGLES = 500_000, 500
 COLUMNS_AT_ONCE = 4_096
 
 SIDES = ("left_block", "right_block")
+# What tells one row from the others, since a node has a set for each of its versions.
+SET = ("node", "shingles")
 
 # A shingle, and the smallest and largest group that hold it.
 HOLDERS = np.dtype([("shingle", "<u8"), ("lowest", "<i8"), ("highest", "<i8")])
@@ -33,7 +35,7 @@ def links_between_groups(
 ) -> DataFrame:
     """Pairs of group roots that join all groups with close members in a common bucket.
 
-    `members` is (bucket, node), `sets` is (node, shingles) and `groups` is (node, root).
+    `members` is (bucket, node), `sets` is distinct (node, shingles) and `groups` is (node, root).
     """
     members = members.join(lookup_side(groups), "node", "left").select(
         "bucket", "node", F.coalesce("root", "node").alias("group")
@@ -87,7 +89,7 @@ def _mostly_shared(suspects: DataFrame, min_percent: int) -> DataFrame:
         return rows.filter(100 * shared >= min_percent * sizes).drop_columns("shard")
 
     total = suspects.agg(F.sum(F.size("shingles"))).first()[0] or 0
-    shards = Shards(suspects, "node", 8 * total)
+    shards = Shards(suspects, SET, 8 * total)
     replies = shards.answer(shards.ask(holders), HOLDERS, has_several_holders)
     return shards.apply(keep_shared, suspects.schema, replies)
 
@@ -115,7 +117,7 @@ def _deal_tiles(neighbors: DataFrame, stage: Stage) -> DataFrame:
         F.ceil(F.max("weight") / BLOCK_SHINGLES).alias("main_blocks"),
         F.ceil((F.sum("weight") - F.max("weight")) / BLOCK_SHINGLES).alias("other_blocks"),
     )
-    in_main, lot = F.col("group") == F.col("main_group"), F.xxhash64("node")
+    in_main, lot = F.col("group") == F.col("main_group"), F.xxhash64(*SET)
     mains, others = F.col("main_blocks"), F.col("other_blocks")
     block = F.when(in_main, others + F.pmod(lot, mains)).otherwise(F.pmod(lot, others))
     partners = F.sequence(F.lit(0), F.when(in_main, others).otherwise(others + mains) - 1)

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from stopline.llm.arrays import records
 from stopline.llm.maxent import ENDINGS, FREQUENT_TOKENS, SMOOTHING, MaxEnt, Tokens
-from stopline.llm.shards import Question, Shards, text_bytes
+from stopline.llm.shards import Question, document_shards, with_lots
 from stopline.llm.texts import ids_and_texts
 from stopline.llm.words import text_slices
 from stopline.sources.workspace import scratch_tables, write_table
@@ -59,9 +59,8 @@ def score_documents(
     A null text is an empty one. Every row counts, also if it is repeated or has no id. Without any
     training text, every token is unknown and both scores are 0.
     """
-    rows = ids_and_texts(docs, F.coalesce(held_out, F.lit(False)).alias("held_out"))
-    rows = rows.withColumn("lot", F.coalesce("doc_id", F.xxhash64("text")))
-    shards = Shards(rows, "lot", text_bytes(rows))
+    rows = with_lots(ids_and_texts(docs, F.coalesce(held_out, F.lit(False)).alias("held_out")))
+    shards = document_shards(rows)
     with scratch_tables(docs.sparkSession, "language-model") as stage:
         shard_counts = stage(shards.ask(_count_tokens))
         vocabulary = stage(shards.summarize(shard_counts, TOKEN_COUNT, _known_tokens, VOCABULARY))

@@ -72,8 +72,8 @@ def near_duplicate_groups(docs: DataFrame, likeness: Likeness = Likeness()) -> D
         copied = lookup_side(distinct.where("is_copied").select("digest", "node"))
         copies = linkable.join(copied, "digest").select("doc_id", "node")
         members = stage(_bucket_members(distinct, stage))
-        sets = stage(_sets_of(docs, members, likeness))
-        groups = connected_components(_links_to_leaders(members, sets, likeness, stage))
+        sets, leading = _without_repeats(stage(_sets_of(docs, members, likeness)), stage)
+        groups = connected_components(_links_to_leaders(members, sets, leading, likeness, stage))
         further = links_between_groups(members, sets, groups, likeness.min_percent, stage)
         roots = connected_components(groups.union(further).union(copies)).toDF("doc_id", "root")
         grouped = sketches.join(lookup_side(roots), "doc_id", "left").select(
@@ -150,14 +150,27 @@ def _sets_of(docs: DataFrame, members: DataFrame, likeness: Likeness) -> DataFra
     return candidates.mapInArrow(shingle, "node long, shingles array<long>")
 
 
+def _without_repeats(sets: DataFrame, stage: Stage) -> tuple[DataFrame, DataFrame]:
+    """The distinct sets of each node, and one of them for the node to lead with.
+
+    So a leader with many rows doesn't multiply its members. Which set leads changes no result,
+    because the links of the others are found with the rest.
+    """
+    rows, nodes = sets.agg(F.count("*"), F.count_distinct("node")).first()
+    if rows == nodes:
+        return sets, sets
+    distinct = stage(sets.distinct())
+    return distinct, stage(distinct.dropDuplicates(["node"]))
+
+
 def _links_to_leaders(
-    members: DataFrame, sets: DataFrame, likeness: Likeness, stage: Stage
+    members: DataFrame, sets: DataFrame, leading: DataFrame, likeness: Likeness, stage: Stage
 ) -> DataFrame:
     """The members whose full set is close enough to that of the leader they meet most often."""
     meetings = members.where(F.col("node") != F.col("leader")).groupBy("node", "leader").count()
     likeliest = F.min(F.struct(-F.col("count"), "leader"))["leader"].alias("leader")
     pairs = stage(meetings.groupBy("node").agg(likeliest))
-    pairs = sets.join(lookup_side(pairs), "node").join(sets.toDF("leader", "leading"), "leader")
+    pairs = sets.join(lookup_side(pairs), "node").join(leading.toDF("leader", "leading"), "leader")
     shared = F.size(F.array_intersect("shingles", "leading")).cast("long")
     both = F.size("shingles").cast("long") + F.size("leading")
     percent = likeness.min_percent

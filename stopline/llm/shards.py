@@ -10,7 +10,7 @@ the loss of an executor still lines up with the answers.
 """
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -19,9 +19,18 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from stopline.llm.arrays import bounds_of, opens_run, to_binaries
+from stopline.llm.words import ROW_BYTES
+from stopline.operators.hints import lookup_side
+from stopline.session import temporary_setting
+from stopline.sources.workspace import scratch_tables, write_table
 
 # Text bytes per shard. Working on a shard takes some 25 times as much memory.
 SHARD_BYTES = 4 << 20
+# A shuffle's bookkeeping grows with the square of its tasks, so a task may get several shards.
+FEWEST_TASKS_PER_CORE, MOST_TASKS_PER_CORE = 3, 32
+# A sort samples this many keys for each partition. Spark's 100 are too many where keys are texts.
+SORT_SAMPLE_ROWS = 4
+SORT_SAMPLE_SETTING = "spark.sql.execution.rangeExchange.sampleSizePerPartition"
 PARCELS = "shard int, key_range int, content binary"
 
 # A shard's distinct 64-bit hashes in ascending order, and one record for each.
@@ -29,15 +38,19 @@ Question = tuple[np.ndarray, np.ndarray]
 
 
 class Shards:
-    """`rows` that hold about `total_bytes`, dealt out by a hash of the column `key`.
+    """`rows` that hold about `total_bytes`, dealt out by a hash of the columns `keys`.
 
-    Rows with equal keys share a shard, so `key` should be close to unique.
+    Rows with equal keys must fit into one shard. For documents, `document_shards` sees to that.
     """
 
-    def __init__(self, rows: DataFrame, key: str, total_bytes: int, shard_bytes: int = SHARD_BYTES):
+    def __init__(
+        self, rows: DataFrame, keys: Sequence[str], total_bytes: int, shard_bytes: int = SHARD_BYTES
+    ):
         cores = rows.sparkSession.sparkContext.defaultParallelism
-        self.count = max(math.ceil(total_bytes / shard_bytes), 3 * cores)
-        self._rows = rows.withColumn("shard", F.pmod(F.xxhash64(key), self.count).cast("int"))
+        self.count = max(math.ceil(total_bytes / shard_bytes), FEWEST_TASKS_PER_CORE * cores)
+        self.schema = rows.schema
+        self._tasks = min(self.count, MOST_TASKS_PER_CORE * cores)
+        self._rows = rows.withColumn("shard", F.pmod(F.xxhash64(*keys), self.count).cast("int"))
 
     def apply(
         self, work: Callable[..., pa.Table], schema: StructType | str, *answers: DataFrame
@@ -102,16 +115,47 @@ class Shards:
         )
 
     def _dealt(self, rows: DataFrame, number: str) -> GroupedData:
-        """One task for each shard or key range, where hashing would give some tasks several.
+        """Shards or key ranges go to the tasks in turn, where hashing would load them unevenly.
 
         New column identities keep Spark from taking two uses of the rows for a self-join.
         """
-        return rows.repartitionById(self.count, number).toDF(*rows.columns).groupBy(number)
+        return rows.repartitionById(self._tasks, number).toDF(*rows.columns).groupBy(number)
 
 
-def text_bytes(docs: DataFrame) -> int:
-    """The size of all texts."""
-    return docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+def with_lots(docs: DataFrame) -> DataFrame:
+    """Add `lot`, a number that rows share if they share an id, or lack one and share a text."""
+    return docs.withColumn("lot", F.coalesce("doc_id", F.xxhash64("text")))
+
+
+def document_shards(rows: DataFrame, shard_bytes: int = SHARD_BYTES) -> Shards:
+    """The shards of rows that have a `text` and a `lot`. Each row gets a `version` too.
+
+    A lot lies in one shard, and its versions are 0. If it is too large for that, its rows are
+    spread over all shards, with unique versions that rise with their texts.
+    """
+    size = F.zeroifnull(F.octet_length("text")).cast("long") + ROW_BYTES
+    lots = rows.groupBy("lot").agg(
+        F.sum(size).alias("bytes"),
+        ((F.count("*") > 1) & (F.sum(size) > shard_bytes)).alias("is_crowded"),
+    )
+    total, crowds = lots.agg(F.sum("bytes"), F.count_if("is_crowded")).first()
+    versioned = rows.withColumn("version", F.lit(0).cast("long"))
+    if crowds:
+        crowded = lookup_side(write_table(lots.where("is_crowded").select("lot")), crowds)
+        spread = _numbered_by_text(rows.join(crowded, "lot", "left_semi"))
+        versioned = versioned.join(crowded, "lot", "left_anti").unionByName(spread)
+    return Shards(versioned, ["lot", "version"], total or 0, shard_bytes)
+
+
+def _numbered_by_text(rows: DataFrame) -> DataFrame:
+    """A first numbering tells equal rows apart, so that the sort can divide them among tasks."""
+    spark, number = rows.sparkSession, F.monotonically_increasing_id()
+    with (
+        scratch_tables(spark, "versions") as stage,
+        temporary_setting(spark, SORT_SAMPLE_SETTING, SORT_SAMPLE_ROWS),
+    ):
+        ordered = stage(rows.withColumn("version", number)).orderBy("lot", "text", "version")
+        return write_table(ordered.withColumn("version", number))
 
 
 def _joined(parcels: pa.Table) -> bytes:

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from stopline.llm.arrays import MIXERS, bounds_of, opens_run, records, to_lists
-from stopline.llm.shards import SHARD_BYTES, Question, Shards, text_bytes
+from stopline.llm.shards import SHARD_BYTES, Question, document_shards, with_lots
 from stopline.llm.texts import ids_and_texts
 from stopline.llm.words import VERBATIM, Words, span_hashes
 from stopline.sources.workspace import write_table
@@ -34,7 +34,7 @@ RESULTS = (
 
 # A probe is 30 bits of a stretch's hash and two flags: it is a block, and its shard has it twice.
 PROBE, IS_BLOCK, IS_REPEATED = np.dtype("<u4"), 1, 2
-PLACE = np.dtype([("doc_id", "<i8"), ("start", "<i4")])
+PLACE = np.dtype([("doc_id", "<i8"), ("version", "<i8"), ("start", "<i4")])
 WINDOW = np.dtype([("hash", "<u8"), ("check", "<u4"), *PLACE.descr])
 
 
@@ -57,15 +57,14 @@ def remove_repeats(
     if window < 1:
         raise ValueError("a window needs at least one word")
     others = F.struct("*").withField("text", F.lit("")).alias("document")
-    rows = ids_and_texts(docs, others).withColumn("lot", F.coalesce("doc_id", F.xxhash64("text")))
-    shards = Shards(rows, "lot", text_bytes(rows), shard_bytes)
+    shards = document_shards(with_lots(ids_and_texts(docs, others)), shard_bytes)
 
     probes = shards.ask(lambda rows: _Shard(rows, window).probes())
     hits = write_table(shards.answer(probes, PROBE, _hits))
     windows = shards.ask(lambda rows, hits: _Shard(rows, window, hits).first_windows(), hits)
     cut = shards.apply(
         lambda rows, hits, firsts: _Shard(rows, window, hits).cut(np.frombuffer(firsts, PLACE)),
-        StructType.fromDDL(RESULTS).add(rows.schema["document"]),
+        StructType.fromDDL(RESULTS).add(shards.schema["document"]),
         hits,
         shards.answer(windows, WINDOW, _first_places),
     )
@@ -94,15 +93,16 @@ def _first_places(windows: np.ndarray) -> np.ndarray:
     opens = opens_run(windows["hash"][order], windows["check"][order])
     firsts = np.empty(len(windows), int)
     firsts[order] = order[opens][np.cumsum(opens) - 1]
-    return records(PLACE, windows["doc_id"][firsts], windows["start"][firsts])
+    return records(PLACE, *(windows[name][firsts] for name in PLACE.names))
 
 
 class _Shard:
     """The rows of one shard, earliest first, with the answers to their probes once known."""
 
     def __init__(self, rows: pa.Table, window: int, hits: bytes = b""):
-        self.rows = rows.sort_by([("doc_id", "ascending"), ("text", "ascending")])
+        self.rows = rows.sort_by([(name, "ascending") for name in ("doc_id", "version", "text")])
         self.doc_ids = self.rows["doc_id"].drop_null().to_numpy()
+        self.versions = self.rows["version"].to_numpy()
         self.words = Words(self.rows["text"], VERBATIM)
         self.window, self.block = window, (window + 1) // 2
         self.hits = np.frombuffer(hits, bool)
@@ -122,7 +122,8 @@ class _Shard:
         starts, keys, hashes = self._anchored_windows
         opens = opens_run(keys, hashes)
         texts, places = self._locate(starts[opens])
-        return keys[opens], records(WINDOW, hashes[opens], keys[opens], self.doc_ids[texts], places)
+        rows = self.doc_ids[texts], self.versions[texts]
+        return keys[opens], records(WINDOW, hashes[opens], keys[opens], *rows, places)
 
     def cut(self, firsts: np.ndarray) -> pa.Table:
         """The results, given the corpus-wide first place of each of `first_windows`."""
@@ -165,7 +166,7 @@ class _Shard:
         starts, keys, hashes = self._anchored_windows
         texts, places = self._locate(starts)
         opens = opens_run(keys, hashes)
-        own = records(PLACE, self.doc_ids[texts], places)
+        own = records(PLACE, self.doc_ids[texts], self.versions[texts], places)
         sources = firsts[np.cumsum(opens) - 1]
         repeated = np.flatnonzero(~opens | (sources != own))
         # With the nearest earlier occurrence as source, a text that loops is one long repeat.

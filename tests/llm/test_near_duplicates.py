@@ -60,6 +60,13 @@ def test_chains_clouds_and_shared_passages_over_many_tiles(spark, monkeypatch):
     assert rows_of(found) == brute_force.near_duplicate_groups(docs, 3, 85)
 
 
+def test_every_version_of_an_id_with_very_many_rows_keeps_its_links(spark):
+    docs = [(0, text(seed, 100)) for seed in range(40)] * 10
+    docs += [(1 + seed, edited(prose(seed, 100), seed, 1 + seed % 4)) for seed in range(50)]
+    found = near_duplicate_groups(frame(spark, docs), Likeness(3, 85))
+    assert rows_of(found) == brute_force.near_duplicate_groups(docs, 3, 85)
+
+
 def test_a_pair_exactly_on_the_threshold_is_linked_and_one_row_of_a_group_stays(spark):
     words, other = prose(1, 24), prose(2, 24)
     docs = [(2, " ".join(words)), (1, " ".join(words[:20])), (1, " ".join(words[:20]))]

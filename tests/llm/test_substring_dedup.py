@@ -47,6 +47,14 @@ def test_passages_around_the_window_length_odd_rows_and_failing_tasks(spark):
     assert_matches_brute_force(remove_repeats(with_clashes(rows), shard_bytes=5_000), docs, 20)
 
 
+def test_rows_of_one_id_keep_their_order_when_they_fill_many_shards(spark):
+    docs = [(5, f"{text(seed, seed % 7)} {text(1, 25)} {text(seed, 22)}") for seed in range(10, 70)]
+    docs += [(5, text(2, 30))] * 60 + [(5, None)] + [(None, text(2, 30))] * 60
+    docs += [(4, text(10, 22)), (6, text(1, 25)), (6, text(3, 30)), (6, text(3, 30))]
+    rows = with_clashes(failing_attempts(frame(spark, docs), 1))
+    assert_matches_brute_force(remove_repeats(rows, shard_bytes=2_000), docs, 20)
+
+
 def test_repeats_are_maximal_and_the_rest_keeps_its_layout(spark):
     passage = text(1, 55)
     docs = [(1, f"x {passage}"), (2, f" Héad\n\n{passage} \ttail  end\n"), (3, "la " * 100)]
