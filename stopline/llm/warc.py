@@ -21,7 +21,7 @@ from pyspark.sql.types import StructType
 from stopline.llm.warc_records import decode, encode, members, split_head
 from stopline.operators.hints import lookup_side
 from stopline.sources.files import Files
-from stopline.sources.workspace import scratch_tables
+from stopline.sources.workspace import scratch_tables, write_table
 
 RESPONSE, REVISIT = "response", "revisit"
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
@@ -98,10 +98,14 @@ def read_archives(spark: SparkSession, folder: str, payloads: bool = False) -> D
 
 
 def restore_pages(spark: SparkSession, folder: str) -> DataFrame:
-    """(page_id, url, captured_at, html) of every record; a revisit gets its response's payload."""
+    """(page_id, url, captured_at, html) of every record; a revisit gets its response's payload.
+
+    The payloads are a table of their own, so that Spark can split the join at a much copied one.
+    """
     responses = read_archives(spark, folder, payloads=True).where(F.col("record_type") == RESPONSE)
     bodies = responses.select("payload_digest", "payload").dropDuplicates(["payload_digest"])
-    pages = read_archives(spark, folder).join(bodies.hint("merge"), "payload_digest", "left")
+    bodies = write_table(bodies).hint("merge")
+    pages = read_archives(spark, folder).join(bodies, "payload_digest", "left")
     html = F.col("payload").cast("string").alias("html")
     return pages.select("page_id", "url", "captured_at", html)
 
