@@ -94,12 +94,14 @@ def drop_near_duplicates(docs: DataFrame, likeness: Likeness = Likeness()) -> Da
     dropped = lookup_side(groups.where(~F.col("kept")).select("doc_id"))
     rows = docs.select("doc_id", F.struct("*").alias("row")).join(dropped, "doc_id", "left_anti")
     uses = groups.dropna(subset="doc_id").groupBy("doc_id").count()
-    if uses.where(F.col("count") > 1).isEmpty():
+    repeated = uses.where(F.col("count") > 1).select("doc_id")
+    if repeated.isEmpty():
         return rows.select("row.*")
-    has_id = F.col("doc_id").isNotNull()
+    repeated = lookup_side(repeated)
     version = F.row_number().over(Window.partitionBy("doc_id").orderBy("row.text"))
-    firsts = rows.where(has_id).withColumn("version", version).where(F.col("version") == 1)
-    return firsts.select("row.*").union(docs.where(~has_id))
+    rivals = rows.join(repeated, "doc_id", "left_semi").withColumn("version", version)
+    firsts = rivals.where(F.col("version") == 1).drop("version")
+    return rows.join(repeated, "doc_id", "left_anti").union(firsts).select("row.*")
 
 
 def _sketch(docs: DataFrame, likeness: Likeness) -> DataFrame:
