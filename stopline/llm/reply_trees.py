@@ -3,7 +3,7 @@
 Pass k joins the messages that are that deep with their ancestor 2^k steps up. So a thread of a
 thousand replies takes ten passes, of which short threads sit out most, and no row carries a path.
 That gives each leaf its depth and score. The same jumps are then replayed from the chosen leaves
-alone to list their paths.
+alone to list their paths. Texts take no part in this, and join the finished paths.
 """
 
 from functools import reduce
@@ -44,25 +44,29 @@ def best_paths(messages: DataFrame, branches: int | None = 1) -> DataFrame:
 
     A null score is 0. A message whose parent is null or missing is a root. Of rows with the same
     ids, the best scored counts. Rows with a null conv_id or message_id, and replies that go round
-    in a circle, are on no path from a root and are left out.
+    in a circle, are on no path from a root and are left out. `messages` is read twice, so it must
+    give the same ids each time.
     """
     with scratch_tables(messages.sparkSession, "reply-trees") as stage:
-        messages = stage(_one_row_each(messages))
-        jumps, totals = _double_reach(_parent_links(messages), stage)
-        paths = stage(_chosen_leaves(messages, totals, branches))
+        trees = stage(_one_row_each(messages))
+        jumps, totals = _double_reach(_parent_links(trees), stage)
+        paths = stage(_chosen_leaves(trees, totals, branches))
         for power, jump in enumerate(jumps):
             above = paths.where(F.col("place") >= 2**power).join(jump, MESSAGE)
             above = above.withColumns(
                 {"message_id": F.col("ancestor"), "place": F.col("place") - 2**power}
             )
             paths = paths.union(stage(above.select(*paths.columns)))
-        told = paths.join(messages, MESSAGE).select(*paths.columns, "role", "text")
-        return write_table(told)
+        paths = write_table(paths)
+    chosen = F.broadcast(paths) if is_small(paths.count()) else paths
+    told = _one_row_each(messages, "role", "text").join(chosen, MESSAGE)
+    return told.select(*paths.columns, "role", "text")
 
 
-def _one_row_each(messages: DataFrame) -> DataFrame:
+def _one_row_each(messages: DataFrame, *more: str) -> DataFrame:
+    """Each message's score, parent and `more` columns. Those only break ties of the first two."""
     score = F.coalesce(F.nanvl(F.col("score").cast("double"), F.lit(0.0)), F.lit(0.0))
-    version = F.struct(score.alias("score"), "parent_id", "role", "text")
+    version = F.struct(score.alias("score"), "parent_id", *more)
     best = messages.dropna(subset=MESSAGE).groupBy(*MESSAGE).agg(F.max(version).alias("best"))
     return best.select(*MESSAGE, "best.*")
 

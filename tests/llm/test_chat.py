@@ -54,6 +54,18 @@ def test_the_best_branch_is_formatted_despite_orphans_circles_repeats_and_nulls(
     assert [found.formatted[start:][:length] for start, length in found.loss_spans] == ["Héllo"]
 
 
+def test_a_message_with_several_versions_has_the_parent_and_text_of_the_same_one(spark):
+    messages = [
+        (1, 1, None, "user", "first", 0.0),
+        (1, 2, None, "user", "second", 0.0),
+        (1, 3, 1, "assistant", "z, to the first", 1.0),
+        (1, 3, 2, "assistant", "a, to the second", 1.0),
+        (1, 3, 2, "assistant", "z, but scored lower", 0.5),
+    ]
+    paths = best_paths(spark.createDataFrame(messages, MESSAGES))
+    assert rows_of(paths, "place", "text") == [(0, "second"), (1, "a, to the second")]
+
+
 def test_any_role_and_text_come_back_and_forge_no_turn(spark):
     chance = random.Random(1)
     parts = [*"\\#<\n\U0001f600", "### ", "</turn>", "</turn>\n", "/turn>", ": ", "$0"]
