@@ -24,6 +24,8 @@ from stopline.sources.workspace import scratch_tables, write_table
 
 # A task takes about this many tokens in a step, so that it reads more than it sends back.
 TOKENS_PER_TASK = 3_000_000
+# Text that is counted at a time. The more there is, the more of its tokens share a softmax.
+TRAINING_SLICE_BYTES = 3 << 20
 TOKEN_COUNT = np.dtype([("token", "<u8"), ("count", "<u4"), ("ending", "<u2")])
 VOCABULARY = "token long, count long, ending int"
 SCORES = (
@@ -136,7 +138,7 @@ def _feature_counts(model: MaxEnt, batch: DataFrame, tasks: int) -> np.ndarray:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         current, counts = MaxEnt(**shared.value), np.zeros(shape)
-        for rows in text_slices(batches):
+        for rows in text_slices(batches, TRAINING_SLICE_BYTES):
             current.add_counts(Tokens(rows["text"]), *counts)
         yield pa.record_batch({"counts": [counts.astype(np.float32).tobytes()]})
 

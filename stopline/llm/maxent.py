@@ -8,9 +8,11 @@ divide it by their counts. With all weights at zero, the model is the smoothed u
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 from stopline.llm.arrays import GOLDEN, expand, mix
 from stopline.llm.words import LOWER_CASE, Words
@@ -22,8 +24,8 @@ FREQUENT_TOKENS = FAN_OUT**2 - ENDINGS - 1
 # What is added to every token's count, and is all that an unknown token has.
 SMOOTHING = 0.5
 END_TOKEN, BEFORE_TEXT = 0, FAN_OUT**2
-# Tokens whose softmaxes are computed together.
-TOKENS_AT_ONCE = 1 << 16
+# Tokens whose softmaxes are computed together. Those take 128 bytes per distinct situation.
+TOKENS_AT_ONCE = 1 << 19
 
 
 class Tokens:
@@ -43,6 +45,23 @@ class Tokens:
         return np.bincount(self.texts, values)
 
 
+class Softmaxes(NamedTuple):
+    """One factor of the probabilities of a part of the tokens.
+
+    Tokens that face the same choice after the same context are in one situation, and share a
+    softmax. Running text has several times fewer situations than tokens.
+    """
+
+    part: slice
+    # By token: what it chose, and the number of its situation.
+    choices: np.ndarray
+    situations: np.ndarray
+    # The slot that fires, by feature and situation.
+    features: list[np.ndarray]
+    # By choice and situation.
+    chances: np.ndarray
+
+
 @dataclass(frozen=True)
 class MaxEnt:
     """A model of fixed size: it depends on `contexts` and the weights' shape, not on the corpus."""
@@ -78,8 +97,8 @@ class MaxEnt:
         history = self._leaves_of(tokens)
         leaves = np.where(counts > 0, history, self.leaves[-1])
         chances = (counts + SMOOTHING) / self.masses[leaves]
-        for part, _, choices, odds in self._softmaxes(tokens, history, leaves):
-            chances[part] *= odds[choices, np.arange(len(choices))] / odds.sum(axis=0)
+        for softmaxes in self._factors(tokens, history, leaves):
+            chances[softmaxes.part] *= softmaxes.chances[softmaxes.choices, softmaxes.situations]
         return np.log10(chances)
 
     def add_counts(self, tokens: Tokens, observed: np.ndarray, expected: np.ndarray) -> None:
@@ -88,44 +107,58 @@ class MaxEnt:
         The difference is the gradient of the log-likelihood.
         """
         leaves, slots = self._leaves_of(tokens), self.weights.shape[2]
-        for _, features, choices, odds in self._softmaxes(tokens, leaves, leaves):
-            shares = 1 / odds.sum(axis=0, dtype=float)
+        for _, choices, situations, features, chances in self._factors(tokens, leaves, leaves):
             for feature, fired in enumerate(features):
-                np.add.at(observed[feature].reshape(-1), choices * slots + fired, 1.0)
+                np.add.at(observed[feature].reshape(-1), choices * slots + fired[situations], 1.0)
+            uses = np.bincount(situations).astype(float)
             for choice in range(FAN_OUT):
-                chances = odds[choice] * shares
+                times = chances[choice] * uses
                 for feature, fired in enumerate(features):
-                    expected[feature, choice] += np.bincount(fired, chances, slots)
+                    expected[feature, choice] += np.bincount(fired, times, slots)
 
     def _leaves_of(self, tokens: Tokens) -> np.ndarray:
-        if not len(self.frequent):
-            return self.leaves[tokens.endings]
-        ranks = np.searchsorted(self.frequent, tokens.hashes) % len(self.frequent)
-        is_frequent = self.frequent[ranks] == tokens.hashes
-        return self.leaves[np.where(is_frequent, ENDINGS + ranks, tokens.endings)]
+        ranks = pc.index_in(tokens.hashes, pa.array(self.frequent)).fill_null(-1).to_numpy()
+        return self.leaves[np.where(ranks >= 0, ENDINGS + ranks, tokens.endings)]
 
-    def _softmaxes(
+    def _factors(
         self, tokens: Tokens, history: np.ndarray, leaves: np.ndarray
-    ) -> Iterator[tuple[slice, list[np.ndarray], np.ndarray, np.ndarray]]:
-        """For a part of the tokens and one factor: features, true choices and all choices' odds."""
+    ) -> Iterator[Softmaxes]:
+        """The choice of a class, then that of a leaf, for one part of the tokens after another."""
         contexts = [_context(history, tokens.places, distances) for distances in self.contexts]
-        by_class = self.masses.reshape(FAN_OUT, FAN_OUT)
-        # Column 0 is the choice of a class, and column 1 + c the choice of a leaf in class c.
-        priors = np.column_stack([by_class.sum(axis=1), by_class.T]).astype(np.float32)
+        whole = _context(history, tokens.places, tuple(sorted(set().union(*self.contexts))))
         last_slot = np.uint64(self.weights.shape[2] - 1)
         for first in range(0, len(leaves), TOKENS_AT_ONCE):
             part = slice(first, first + TOKENS_AT_ONCE)
             classes, members = np.divmod(leaves[part], FAN_OUT)
             for nodes, choices in ((np.zeros_like(classes), classes), (1 + classes, members)):
-                salts = nodes.view(np.uint64)
-                features = [(mix(own[part] + salts) & last_slot).view(int) for own in contexts]
-                odds = np.zeros((FAN_OUT, len(choices)), np.float32)
-                for choice, row in enumerate(odds):
-                    for weights, fired in zip(self.weights, features):
-                        row += weights[choice].take(fired, mode="clip")
-                    np.exp(row, out=row)
-                    row *= priors[choice].take(nodes, mode="clip")
-                yield part, features, choices, odds
+                situations, examples = _number_distinct(whole[part] + nodes.view(np.uint64))
+                salts = nodes[examples].view(np.uint64)
+                hashes = (mix(own[part][examples] + salts) for own in contexts)
+                features = [(own & last_slot).view(int) for own in hashes]
+                chances = self._softmax(nodes[examples], features)
+                yield Softmaxes(part, choices, situations, features, chances)
+
+    def _softmax(self, nodes: np.ndarray, features: list[np.ndarray]) -> np.ndarray:
+        """Node 0 is the choice of a class, and node 1 + c the choice of a leaf in class c."""
+        by_class = self.masses.reshape(FAN_OUT, FAN_OUT)
+        priors = np.column_stack([by_class.sum(axis=1), by_class.T]).astype(np.float32)
+        odds = np.zeros((FAN_OUT, len(nodes)), np.float32)
+        for choice, row in enumerate(odds):
+            for weights, fired in zip(self.weights, features):
+                row += weights[choice].take(fired, mode="clip")
+            np.exp(row, out=row)
+            row *= priors[choice].take(nodes, mode="clip")
+        odds /= odds.sum(axis=0)
+        return odds
+
+
+def _number_distinct(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """A number from 0 for each key that equal keys share, and a place where each number occurs."""
+    coded = pa.array(keys).dictionary_encode()
+    numbers = coded.indices.to_numpy().astype(int)
+    examples = np.empty(len(coded.dictionary), int)
+    examples[numbers] = np.arange(len(keys))
+    return numbers, examples
 
 
 def _context(history: np.ndarray, places: np.ndarray, distances: tuple[int, ...]) -> np.ndarray:

@@ -9,7 +9,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from stopline.llm import queries
+from stopline.llm import maxent, queries
 from stopline.llm.language_model import Training, score_documents
 from stopline.llm.maxent import ENDINGS, SMOOTHING, MaxEnt, Tokens
 from tests.llm.brute_force import unigram_scores
@@ -63,6 +63,20 @@ def test_observed_less_expected_counts_are_the_gradient(random_model):
     assert (above - below) * np.log(10) / 2 == pytest.approx(gain, rel=0.01)
 
 
+def test_tokens_that_share_a_softmax_get_what_each_would_get_alone(random_model, monkeypatch):
+    model, counts_of = random_model
+    tokens = Tokens(pa.array([" ".join(WORDS[:40] * 3), "", " ".join(WORDS[5:30])]))
+
+    def scores_and_counts() -> np.ndarray:
+        counts = np.zeros((2, *model.weights.shape))
+        model.add_counts(tokens, *counts)
+        return np.append(model.log10_probabilities(tokens, counts_of(tokens)), counts)
+
+    together = scores_and_counts()
+    monkeypatch.setattr(maxent, "TOKENS_AT_ONCE", 1)
+    np.testing.assert_allclose(together, scores_and_counts(), rtol=1e-5, equal_nan=False)
+
+
 def test_word_order_is_learned_and_odd_rows_are_scored(spark):
     cycle = [f"w{number}" for number in range(30)] * 3
     docs = [(number, " ".join(cycle[number % 30 :])) for number in range(100, 300)]
