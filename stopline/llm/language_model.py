@@ -8,11 +8,13 @@ the rows are partitioned or on which executors survive.
 
 import math
 from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stopline.llm.arrays import records
@@ -26,6 +28,9 @@ from stopline.sources.workspace import scratch_tables, write_table
 TOKENS_PER_TASK = 3_000_000
 # Text that is counted at a time. The more there is, the more of its tokens share a softmax.
 TRAINING_SLICE_BYTES = 3 << 20
+# The counts of this many tasks make one sum, whose blocks are divided among this many others.
+FAN_IN, TASKS_PER_SUM = 128, 24
+BLOCK_COUNTS = "block long, counts binary"
 TOKEN_COUNT = np.dtype([("token", "<u8"), ("count", "<u4"), ("ending", "<u2")])
 VOCABULARY = "token long, count long, ending int"
 SCORES = (
@@ -68,15 +73,15 @@ def score_documents(
         vocabulary = stage(shards.summarize(shard_counts, TOKEN_COUNT, _known_tokens, VOCABULARY))
         model, total = _unigram_model(vocabulary, training)
         model = _train(model, rows.where(~F.col("held_out")), total, training)
-        shared = docs.sparkSession.sparkContext.broadcast(vars(model))
-        scores = shards.apply(
-            lambda rows, counts: _score(MaxEnt(**shared.value), rows, np.frombuffer(counts, int)),
-            SCORES,
-            shards.answer(shard_counts, TOKEN_COUNT, _corpus_counts),
-        )
-        counts, log_probabilities = scores.columns[:-2], scores.columns[-2:]
-        train_tokens = F.lit(total).cast("long").alias("train_tokens")
-        return write_table(scores.select(*counts, train_tokens, *log_probabilities))
+        with _shared(model, docs.sparkSession) as shared:
+            scores = shards.apply(
+                lambda rows, counts: _score(MaxEnt(**shared.value), rows, counts),
+                SCORES,
+                shards.answer(shard_counts, TOKEN_COUNT, _corpus_counts),
+            )
+            counts, log_probabilities = scores.columns[:-2], scores.columns[-2:]
+            train_tokens = F.lit(total).cast("long").alias("train_tokens")
+            return write_table(scores.select(*counts, train_tokens, *log_probabilities))
 
 
 def _count_tokens(rows: pa.Table) -> Question:
@@ -105,8 +110,8 @@ def _known_tokens(entries: np.ndarray) -> pa.Table:
 
 def _unigram_model(vocabulary: DataFrame, training: Training) -> tuple[MaxEnt, int]:
     """The model before training, and the number of training tokens."""
-    top = vocabulary.orderBy(F.desc("count"), "token").limit(FREQUENT_TOKENS).toArrow()
-    tokens, counts, endings = (column.to_numpy() for column in top.columns)
+    top = vocabulary.orderBy(F.desc("count"), "token").limit(FREQUENT_TOKENS).collect()
+    tokens, counts, endings = np.array(top, np.int64).reshape(-1, 3).T
     masses, total = np.zeros(ENDINGS), 0
     by_ending = vocabulary.groupBy("ending").agg(F.sum("count"), F.count("*"))
     for ending, count, kinds in by_ending.collect():
@@ -121,40 +126,70 @@ def _unigram_model(vocabulary: DataFrame, training: Training) -> tuple[MaxEnt, i
 def _train(model: MaxEnt, rows: DataFrame, tokens: int, training: Training) -> MaxEnt:
     """Gradient ascent in which each weight's step shrinks with the evidence that it has seen."""
     tasks = max(1, math.ceil(tokens / training.steps / TOKENS_PER_TASK))
-    evidence = np.zeros_like(model.weights)
+    model = replace(model, weights=model.weights.copy())
+    weights = model.weights.reshape(-1, model.weights.shape[2])
+    evidence = np.zeros_like(weights)
     for step in range(training.steps):
         batch = rows.where(F.pmod(F.hash("lot"), training.steps) == step).select("text")
-        observed, expected = _feature_counts(model, batch.coalesce(tasks), tasks)
-        evidence = evidence / 2 + (observed + expected) / 2
-        change = training.learning_rate * (observed - expected) / (evidence + training.damping)
-        model = replace(model, weights=model.weights + change)
+        evidence /= 2
+        with _shared(model, rows.sparkSession) as shared:
+            sums = _summed(_feature_counts(shared, batch.coalesce(tasks)), tasks)
+            for block, counts in sums.collect():
+                observed, expected = np.frombuffer(counts, np.float32).reshape(2, -1)
+                evidence[block] += (observed + expected) / 2
+                rates = training.learning_rate / (evidence[block] + training.damping)
+                weights[block] += rates * (observed - expected)
     return model
 
 
-def _feature_counts(model: MaxEnt, batch: DataFrame, tasks: int) -> np.ndarray:
-    """The observed and the expected count of every weight over `batch`, summed up a tree."""
-    shared = batch.sparkSession.sparkContext.broadcast(vars(model))
-    shape = (2, *model.weights.shape)
+@contextmanager
+def _shared(model: MaxEnt, spark: SparkSession) -> Iterator[Broadcast]:
+    """The model's fields on every executor, until the `with` statement ends."""
+    shared = spark.sparkContext.broadcast(vars(model))
+    try:
+        yield shared
+    finally:
+        shared.destroy()
+
+
+def _feature_counts(shared: Broadcast, batch: DataFrame) -> DataFrame:
+    """Each task's observed and expected count of every weight, a block per feature and choice."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        current, counts = MaxEnt(**shared.value), np.zeros(shape)
+        model = MaxEnt(**shared.value)
+        counts = np.zeros((2, *model.weights.shape))
         for rows in text_slices(batches, TRAINING_SLICE_BYTES):
-            current.add_counts(Tokens(rows["text"]), *counts)
-        yield pa.record_batch({"counts": [counts.astype(np.float32).tobytes()]})
-
-    total = batch.mapInArrow(count, "counts binary").rdd.treeAggregate(
-        0,
-        lambda so_far, row: so_far + np.frombuffer(row.counts, np.float32).reshape(shape),
-        np.add,
-        depth=max(2, math.ceil(math.log(tasks, 8))),
-    )
-    shared.destroy()
-    return np.zeros(shape, np.float32) + total
+            model.add_counts(Tokens(rows["text"]), *counts)
+        for block, own in enumerate(counts.reshape(2, -1, counts.shape[-1]).swapaxes(0, 1)):
+            yield pa.record_batch({"block": [block], "counts": [own.astype(np.float32).tobytes()]})
+
+    return batch.mapInArrow(count, BLOCK_COUNTS)
+
+
+def _summed(blocks: DataFrame, senders: int) -> DataFrame:
+    """One row per block: the counts of `senders` tasks, added up a tree."""
+
+    def add_up(parts: pa.Table) -> pa.Table:
+        counts = [np.frombuffer(part.as_buffer(), np.float32) for part in parts["counts"]]
+        total = np.sum(counts, axis=0, dtype=float).astype(np.float32)
+        return parts[:1].drop_columns("counts").append_column("counts", [[total.tobytes()]])
+
+    blocks = blocks.withColumn("sender", F.spark_partition_id())
+    while True:
+        senders = math.ceil(senders / FAN_IN)
+        blocks = (
+            blocks.withColumn("sender", F.col("sender") % senders)
+            .repartition(TASKS_PER_SUM * senders, "sender", "block")
+            .groupBy("sender", "block")
+            .applyInArrow(add_up, f"{BLOCK_COUNTS}, sender int")
+        )
+        if senders == 1:
+            return blocks.drop("sender")
 
 
-def _score(model: MaxEnt, rows: pa.Table, counts_of_distinct: np.ndarray) -> pa.Table:
+def _score(model: MaxEnt, rows: pa.Table, counts_of_distinct: bytes) -> pa.Table:
     tokens = Tokens(rows["text"])
-    counts = counts_of_distinct[np.unique(tokens.hashes, return_inverse=True)[1]]
+    counts = np.frombuffer(counts_of_distinct, int)[np.unique(tokens.hashes, return_inverse=True)[1]]
     return pa.table(
         {
             "doc_id": rows["doc_id"],

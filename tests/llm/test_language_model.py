@@ -9,7 +9,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from stopline.llm import maxent, queries
+from stopline.llm import language_model, maxent, queries
 from stopline.llm.language_model import Training, score_documents
 from stopline.llm.maxent import ENDINGS, SMOOTHING, MaxEnt, Tokens
 from tests.llm.brute_force import unigram_scores
@@ -90,6 +90,19 @@ def test_word_order_is_learned_and_odd_rows_are_scored(spark):
     assert by_id[-2].score < by_id[-1].base_score < 3 * by_id[-1].score
 
 
+def test_the_model_does_not_depend_on_how_many_tasks_train_it(spark, monkeypatch):
+    docs = frame(spark, [(number, text(number, 30)) for number in range(20)]).repartition(3)
+
+    def scores() -> list[float]:
+        scored = score_documents(docs, F.lit(False), Training(hash_bits=6, steps=1))
+        return [score for _, score in rows_of(scored, "doc_id", "score")]
+
+    by_one_task = scores()
+    monkeypatch.setattr(language_model, "TOKENS_PER_TASK", 210)
+    monkeypatch.setattr(language_model, "FAN_IN", 2)
+    assert scores() == pytest.approx(by_one_task, rel=1e-6)
+
+
 def test_without_training_text_every_token_is_unknown(spark):
     scores = score_documents(frame(spark, [(1, "a b"), (2, None)]), F.lit(True), Training(steps=1))
     assert rows_of(scores) == [(1, True, 3, 0, 0, 0.0, 0.0), (2, True, 1, 0, 0, 0.0, 0.0)]
