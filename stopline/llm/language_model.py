@@ -189,7 +189,8 @@ def _summed(blocks: DataFrame, senders: int) -> DataFrame:
 
 def _score(model: MaxEnt, rows: pa.Table, counts_of_distinct: bytes) -> pa.Table:
     tokens = Tokens(rows["text"])
-    counts = np.frombuffer(counts_of_distinct, int)[np.unique(tokens.hashes, return_inverse=True)[1]]
+    _, kinds = np.unique(tokens.hashes, return_inverse=True)
+    counts = np.frombuffer(counts_of_distinct, int)[kinds]
     return pa.table(
         {
             "doc_id": rows["doc_id"],
