@@ -25,6 +25,7 @@ from stopline.sources.versioned import lies_in
 from stopline.sources.workspace import materialize
 from stopline.vision import drawing, inference, uploads
 from stopline.vision.boxes import CONFIDENCE_THRESHOLD
+from stopline.vision.rasters import PORTIONED_FILES, small_portions
 from stopline.vision.rules import find_annotations, find_violations
 
 KEPT, INSERTED, DELETED = "kept", "inserted", "deleted"
@@ -166,12 +167,14 @@ def write_evidence(
     """Replace the table of evidence copies: every readable picture as PNG, with its annotations."""
     pictures, detections = _read_scenes(spark, pictures_path, detections_path)
     annotations = find_annotations(pictures, detections, threshold)
-    return overwrite(drawing.draw(pictures, annotations), evidence_path)
+    copies = drawing.draw(pictures, annotations)
+    with small_portions(spark):
+        return overwrite(copies, evidence_path)
 
 
 def _write_by_status(decoded: DataFrame, path: str) -> DataFrame:
     outcome = ("status", "file_format", "width", "height", *uploads.COLOR_SUMS, "reason")
-    written = overwrite(decoded, path, partition="status")
+    written = overwrite(decoded, path, partition="status", options=PORTIONED_FILES)
     return written.select(F.col("image_id").alias("upload_id"), *outcome)
 
 

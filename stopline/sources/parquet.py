@@ -52,9 +52,14 @@ def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
     return spark.range(0).select(*columns).limit(0)
 
 
-def overwrite(rows: DataFrame, path: str, partition: str | None = None) -> DataFrame:
+def overwrite(
+    rows: DataFrame,
+    path: str,
+    partition: str | None = None,
+    options: Mapping[str, int] | None = None,
+) -> DataFrame:
     """Replace the table at `path`, with one folder per value of `partition`, and read it back."""
-    writer = rows.write.option("partitionOverwriteMode", "static")
+    writer = rows.write.options(partitionOverwriteMode="static", **(options or {}))
     writer.parquet(path, mode="overwrite", partitionBy=partition)
     return read_parquet(rows.sparkSession, path, rows.schema)
 

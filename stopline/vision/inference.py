@@ -3,28 +3,37 @@
 The model takes one RGB picture as a 1 x 3 x height x width tensor with values from 0 to 1. It
 returns a 1 x (4 + classes) x candidates tensor: each candidate's center x, center y, width and
 height in input pixels, then its score for each class. Most one-stage detectors export this way.
-A model that takes any size gets each picture at its own.
+A model that takes any size gets each picture at its own, and one that takes any number of pictures
+gets small ones of equal size together.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from itertools import batched, chain, groupby
+from operator import itemgetter
 
 import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from stopline.functions.geometry import CORNERS
 from stopline.operators.hints import spread
-from stopline.schemas import OBJECT_DETECTIONS
-from stopline.sources.workspace import materialize
+from stopline.schemas import DOUBLE, LONG, OBJECT_DETECTIONS, STRING, schema_of
+from stopline.sources.workspace import write_table
 from stopline.vision.boxes import CONFIDENCE_THRESHOLD
-from stopline.vision.rasters import Rows, map_rows, readable_rasters, rgb_of
+from stopline.vision.rasters import Rows, map_rows, readable_rasters, rgb_of, small_portions
 from stopline.vision.suppression import find_suppressors
 
 CANDIDATES = OBJECT_DETECTIONS[:-1]
+# A picture's candidates leave Python as one row, with a list for each of these columns.
+LISTS = schema_of(label=ArrayType(STRING), **dict.fromkeys(("conf", *CORNERS), ArrayType(DOUBLE)))
+PROPOSALS = schema_of(LISTS, image_id=LONG)
 # The gray that pads a picture for a model with a fixed input size.
 PADDING_GRAY = 114
 # Every running task holds a copy of the model.
 MAX_MODEL_BYTES = 1 << 30
+# Pictures share a run of the model up to this many pixels, and wait for company up to that many.
+RUN_PIXELS, WAITING_PIXELS = 1 << 15, 1 << 20
 
 
 def detect(
@@ -43,12 +52,16 @@ def detect(
         raise ValueError(f"a model of {len(model)} bytes is too large to load in every task")
     shared_model = pictures.sparkSession.sparkContext.broadcast(model)
     names = dict(enumerate(labels))
-    readable = spread(readable_rasters(pictures), "image_id")
-    candidates = map_rows(
-        readable, lambda rows: _propose(rows, shared_model.value, names, threshold), CANDIDATES
-    )
+    with small_portions(pictures.sparkSession):
+        readable = spread(readable_rasters(pictures), "image_id")
+        proposed = map_rows(
+            readable, lambda rows: _propose(rows, shared_model.value, names, threshold), PROPOSALS
+        )
+        each = F.posexplode(F.arrays_zip(*LISTS.names)).alias("det_index", "found")
+        listed = proposed.select("image_id", each).select("image_id", "det_index", "found.*")
+        candidates = write_table(listed)
     box = F.struct("det_index", F.col("label").alias("object_class"), "conf", *CORNERS)
-    boxes = materialize(candidates.select("image_id", box.alias("box")))
+    boxes = candidates.select("image_id", box.alias("box"))
     best_first = Window.partitionBy("image_id").orderBy(F.desc("box.conf"), "box.det_index")
     return (
         find_suppressors(boxes)
@@ -66,28 +79,56 @@ def _propose(pictures: Rows, model: bytes, names: dict[int, str], threshold: flo
     """Load the model once per task. It gets one thread, as Spark runs a task on every core."""
     import onnxruntime
 
+    if (first := next(pictures, None)) is None:
+        return
     options = onnxruntime.SessionOptions()
     options.intra_op_num_threads = 1
     session = onnxruntime.InferenceSession(model, options, providers=["CPUExecutionProvider"])
     (inlet,) = session.get_inputs()
-    fixed = [side if isinstance(side, int) else None for side in inlet.shape[2:]]
-
-    for picture in pictures:
-        rgb = rgb_of(picture)
-        tensor, scale = _fit(rgb, *(side or own for side, own in zip(fixed, rgb.shape)))
-        output = session.run(None, {inlet.name: tensor})[0][0].astype(np.float64)
-        output = output[:, output[4:].max(axis=0) >= threshold]
-        centers, sizes, scores = output[:2], output[2:4], output[4:]
-        limits = np.array([picture["width"], picture["height"]] * 2)
-        corners = (np.vstack([centers - sizes / 2, centers + sizes / 2]).T / scale).clip(0, limits)
-        for det_index, best in enumerate(scores.argmax(axis=0).tolist()):
-            yield dict(
-                zip(CORNERS, corners[det_index].tolist()),
-                image_id=picture["image_id"],
-                det_index=det_index,
-                label=names.get(best, str(best)),
-                conf=float(scores[best, det_index]),
-            )
+    count, _, height, width = (size if isinstance(size, int) else None for size in inlet.shape)
+    run_pixels = 0 if count or height or width else RUN_PIXELS
+
+    for run in _runs(chain([first], pictures), run_pixels):
+        size = height or run[0]["height"], width or run[0]["width"]
+        tensors, scales = zip(*(_fit(rgb_of(picture), *size) for picture in run))
+        together = np.concatenate(tensors) if len(run) > 1 else tensors[0]
+        outputs = session.run(None, {inlet.name: together})[0]
+        for picture, output, scale in zip(run, outputs, scales, strict=True):
+            yield _candidates(picture, output, scale, names, threshold)
+
+
+def _runs(pictures: Rows, run_pixels: int) -> Iterator[tuple[dict, ...]]:
+    """Every picture once: with others of its size up to `run_pixels`, or else alone."""
+    size = itemgetter("height", "width")
+    while waiting := _take(pictures, WAITING_PIXELS):
+        for (height, width), alike in groupby(sorted(waiting, key=size), size):
+            yield from batched(alike, max(run_pixels // (height * width), 1))
+
+
+def _take(pictures: Rows, pixels: int) -> list[dict]:
+    """The next pictures, up to the one with which they reach `pixels`."""
+    taken = []
+    while pixels > 0 and (picture := next(pictures, None)):
+        taken.append(picture)
+        pixels -= picture["height"] * picture["width"]
+    return taken
+
+
+def _candidates(
+    picture: dict, output: np.ndarray, scale: float, names: dict[int, str], threshold: float
+) -> dict:
+    """Those that reach the threshold. As a plain float it would be rounded to the scores' type."""
+    reached = np.flatnonzero(output[4:].max(axis=0) >= np.float64(threshold))
+    output = output[:, reached].astype(np.float64)
+    centers, sizes, scores = output[:2], output[2:4], output[4:]
+    limits = np.array([picture["width"], picture["height"]] * 2)
+    corners = (np.vstack([centers - sizes / 2, centers + sizes / 2]).T / scale).clip(0, limits)
+    return dict(
+        zip(CORNERS, corners.T.tolist()),
+        image_id=picture["image_id"],
+        label=[names.get(best, str(best)) for best in scores.argmax(axis=0).tolist()],
+        conf=scores.max(axis=0).tolist(),
+    )
 
 
 def _fit(rgb: np.ndarray, height: int, width: int) -> tuple[np.ndarray, float]:

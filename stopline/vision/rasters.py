@@ -1,14 +1,16 @@
 """Running NumPy over pictures, for the steps that need all of their pixels."""
 
 from collections.abc import Callable, Iterator
+from contextlib import AbstractContextManager
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from stopline.functions.pixels import is_readable
+from stopline.session import temporary_setting
 from stopline.vision.png import as_rgb
 
 Rows = Iterator[dict]
@@ -17,6 +19,16 @@ Rows = Iterator[dict]
 BATCH_BYTES = 16 << 20
 ROW_BYTES = 1 << 10
 
+# Spark deals a table out by stored bytes and whole row groups, but the work on a picture goes by
+# its pixels, however well they compress. So pictures are stored and read in small portions.
+PORTION_BYTES = 8 << 20
+PORTIONED_FILES = {"maxRecordsPerFile": 2_000, "parquet.block.size": PORTION_BYTES}
+
+
+def small_portions(spark: SparkSession) -> AbstractContextManager[None]:
+    """Give each task only a few stored pictures, so that no core waits long for another."""
+    return temporary_setting(spark, "spark.sql.files.maxPartitionBytes", PORTION_BYTES)
+
 
 def map_rows(rows: DataFrame, work: Callable[[Rows], Rows], schema: StructType) -> DataFrame:
     """Stream each partition through `work` in Arrow batches. Keys that it omits become null."""

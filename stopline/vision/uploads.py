@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from stopline.operators.hints import lookup_side, spread
 from stopline.schemas import BINARY, CAMERA_IMAGES, LONG, STRING, schema_of
+from stopline.session import temporary_setting
 from stopline.sources.files import Files
 from stopline.sources.parquet import overwrite
 from stopline.sources.workspace import scratch_folder, write_table
@@ -28,6 +29,10 @@ OK, EMPTY, UNREADABLE, TOO_LARGE = "ok", "empty", "unreadable", "too_large"
 # A picture is one row of three bytes per pixel, which a task holds several times over.
 MAX_PIXELS = 200_000_000
 FILES_PER_LOT = 100_000
+# Spark would start a task for every 32 small files, which costs more than decoding them.
+READER_TASKS_PER_CORE = 2
+# Unless this is off, the reader generates code anew for each file, to convert just one row.
+CODE_GENERATION_SETTING = "spark.sql.codegen.factoryMode"
 BROKEN_PIXELS = "its pixel data can't be decoded"
 
 COLOR_SUMS = ("red_sum", "green_sum", "blue_sum")
@@ -118,9 +123,11 @@ def _read_as_files(lot: DataFrame, max_pixels: int) -> DataFrame:
             F.col("image.nChannels").alias("channels"),
             F.col("image.data").alias("pixels"),
         )
+        images = images.coalesce(READER_TASKS_PER_CORE * spark.sparkContext.defaultParallelism)
         described = lookup_side(laid_out.select("scratch_name", *DESCRIPTION, "file_format"))
         decoded = map_rows(images.join(described, "scratch_name"), _reorder_each, DECODED_UPLOADS)
-        decoded = write_table(decoded)
+        with temporary_setting(spark, CODE_GENERATION_SETTING, "NO_CODEGEN"):
+            decoded = write_table(decoded)
         refused = laid_out.join(decoded, "image_id", "left_anti").drop("file_format")
         refused = refused.fillna({"status": UNREADABLE, "reason": BROKEN_PIXELS})
         return decoded.unionByName(write_table(refused.to(DECODED_UPLOADS)))

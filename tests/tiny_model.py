@@ -29,6 +29,23 @@ def tiny_model(candidates: Sequence[Sequence[float]]) -> bytes:
     return _fields((1, 8), (7, graph), (8, _fields((2, 17))))
 
 
+def pixel_model(pictures: int | str = "any") -> bytes:
+    """Takes any size. Each pixel is a candidate, whose colors give its box and its two scores."""
+    nodes = [
+        _node("Reshape", ["picture", "flat"], "colors"),
+        _node("Concat", ["colors", "colors"], "found", axis=1),
+    ]
+    flat = _fields((1, 3), (2, 7), (8, "flat"), (9, np.array([0, 3, -1], np.int64).tobytes()))
+    graph = _fields(
+        *[(1, node) for node in nodes],
+        (2, "pixels"),
+        (5, flat),
+        (11, _port("picture", pictures, 3, "height", "width")),
+        (12, _port("found", pictures, 6, "candidates")),
+    )
+    return _fields((1, 8), (7, graph), (8, _fields((2, 17))))
+
+
 def _node(operator: str, sources: list[str], target: str, **settings: int) -> bytes:
     attributes = [(5, _fields((1, name), (3, value), (20, 2))) for name, value in settings.items()]
     return _fields(*[(1, source) for source in sources], (2, target), (4, operator), *attributes)
@@ -38,8 +55,8 @@ def _tensor(name: str, values: np.ndarray) -> bytes:
     return _fields(*[(1, size) for size in values.shape], (2, 1), (8, name), (9, values.tobytes()))
 
 
-def _port(name: str, *sizes: int) -> bytes:
-    shape = _fields(*[(1, _fields((1, size))) for size in sizes])
+def _port(name: str, *sizes: int | str) -> bytes:
+    shape = _fields(*[(1, _fields((1 if isinstance(size, int) else 2, size))) for size in sizes])
     return _fields((1, name), (2, _fields((1, _fields((1, 1), (2, shape))))))
 
 
