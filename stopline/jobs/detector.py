@@ -25,7 +25,7 @@ from stopline.sources.versioned import lies_in
 from stopline.sources.workspace import materialize
 from stopline.vision import drawing, inference, uploads
 from stopline.vision.boxes import CONFIDENCE_THRESHOLD
-from stopline.vision.rasters import PORTIONED_FILES, small_portions
+from stopline.vision.rasters import PORTIONED_FILES, small_batches, small_portions
 from stopline.vision.rules import find_annotations, find_violations
 
 KEPT, INSERTED, DELETED = "kept", "inserted", "deleted"
@@ -72,15 +72,17 @@ def decode_uploads(
     The folder status=ok is a table of pictures for the other camera jobs. The other folders are
     the quarantine, with the reason and the files' bytes as they came.
     """
-    decoded = uploads.decode(read_parquet(spark, uploads_path, IMAGE_UPLOADS), max_pixels)
-    return _write_by_status(decoded, output_path)
+    with small_batches(spark):
+        decoded = uploads.decode(read_parquet(spark, uploads_path, IMAGE_UPLOADS), max_pixels)
+        return _write_by_status(decoded, output_path)
 
 
 def import_pictures(
     spark: SparkSession, folder: str, output_path: str, location: str | None = None
 ) -> DataFrame:
     """Decode a folder of JPEG or PNG files taken at one location, in the same way as uploads."""
-    return _write_by_status(uploads.decode_folder(spark, folder, location), output_path)
+    with small_batches(spark):
+        return _write_by_status(uploads.decode_folder(spark, folder, location), output_path)
 
 
 def detect_objects(
@@ -168,7 +170,7 @@ def write_evidence(
     pictures, detections = _read_scenes(spark, pictures_path, detections_path)
     annotations = find_annotations(pictures, detections, threshold)
     copies = drawing.draw(pictures, annotations)
-    with small_portions(spark):
+    with small_portions(spark), small_batches(spark):
         return overwrite(copies, evidence_path)
 
 

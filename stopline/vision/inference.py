@@ -21,7 +21,14 @@ from stopline.operators.hints import spread
 from stopline.schemas import DOUBLE, LONG, OBJECT_DETECTIONS, STRING, schema_of
 from stopline.sources.workspace import write_table
 from stopline.vision.boxes import CONFIDENCE_THRESHOLD
-from stopline.vision.rasters import Rows, map_rows, readable_rasters, rgb_of, small_portions
+from stopline.vision.rasters import (
+    Rows,
+    map_rows,
+    readable_rasters,
+    rgb_of,
+    small_batches,
+    small_portions,
+)
 from stopline.vision.suppression import find_suppressors
 
 CANDIDATES = OBJECT_DETECTIONS[:-1]
@@ -52,7 +59,7 @@ def detect(
         raise ValueError(f"a model of {len(model)} bytes is too large to load in every task")
     shared_model = pictures.sparkSession.sparkContext.broadcast(model)
     names = dict(enumerate(labels))
-    with small_portions(pictures.sparkSession):
+    with small_portions(pictures.sparkSession), small_batches(pictures.sparkSession):
         readable = spread(readable_rasters(pictures), "image_id")
         proposed = map_rows(
             readable, lambda rows: _propose(rows, shared_model.value, names, threshold), PROPOSALS

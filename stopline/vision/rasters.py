@@ -15,8 +15,8 @@ from stopline.vision.png import as_rgb
 
 Rows = Iterator[dict]
 
-# Pictures grow many times over when they are unpacked, so results are sent on by size.
-BATCH_BYTES = 16 << 20
+# Pictures differ widely in size and grow when they are unpacked, so batches are cut by their bytes.
+BATCH_BYTES = 2 << 20
 ROW_BYTES = 1 << 10
 
 # Spark deals a table out by stored bytes and whole row groups, but the work on a picture goes by
@@ -30,8 +30,16 @@ def small_portions(spark: SparkSession) -> AbstractContextManager[None]:
     return temporary_setting(spark, "spark.sql.files.maxPartitionBytes", PORTION_BYTES)
 
 
+def small_batches(spark: SparkSession) -> AbstractContextManager[None]:
+    """Hand Python only BATCH_BYTES of rows at a time, since it holds a batch several times over."""
+    return temporary_setting(spark, "spark.sql.execution.arrow.maxBytesPerBatch", BATCH_BYTES)
+
+
 def map_rows(rows: DataFrame, work: Callable[[Rows], Rows], schema: StructType) -> DataFrame:
-    """Stream each partition through `work` in Arrow batches. Keys that it omits become null."""
+    """Stream each partition through `work` in Arrow batches. Keys that it omits become null.
+
+    Where `rows` hold pictures, compute the result within `small_batches`.
+    """
     arrow_schema = to_arrow_schema(schema)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

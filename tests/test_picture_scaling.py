@@ -75,6 +75,33 @@ def test_pictures_of_one_size_share_a_run_and_keep_their_own_candidates(monkeypa
     assert proposed(pixel_model()) == one_by_one
 
 
+def test_python_gets_pictures_in_batches_of_bounded_size(spark, tmp_path, monkeypatch):
+    noise, limit = np.random.default_rng(0).integers(0, 256, (64, 64, 3), np.uint8), 50_000
+    count = 40 * spark.sparkContext.defaultParallelism
+    files = [upload(n, png.encode(noise)) for n in range(count)]
+    path = write_rows(tmp_path / "uploads.parquet", files, IMAGE_UPLOADS)
+    (tmp_path / "model.onnx").write_bytes(tiny_model([(8, 8, 2, 2, 0.5)]))
+    seen, oversized = spark.sparkContext.accumulator(0), spark.sparkContext.accumulator(0)
+    map_in_arrow = type(spark.range(0)).mapInArrow
+
+    def weighed(batch):
+        seen.add(batch.num_rows)
+        oversized.add(int(batch.nbytes > 2 * limit))
+        return batch
+
+    def watched(rows, work, schema):
+        return map_in_arrow(rows, lambda batches: work(map(weighed, batches)), schema)
+
+    monkeypatch.setattr(rasters, "BATCH_BYTES", limit)
+    monkeypatch.setattr(type(spark.range(0)), "mapInArrow", watched)
+    pictures, detections = f"{tmp_path}/pictures", f"{tmp_path}/detections"
+    detector.decode_uploads(spark, path, pictures)
+    found = detector.detect_objects(spark, pictures, f"{tmp_path}/model.onnx", detections)
+    copies = detector.write_evidence(spark, pictures, detections, f"{tmp_path}/evidence")
+    assert (found.count(), copies.count()) == (count, count)
+    assert (seen.value, oversized.value) == (3 * count, 0)
+
+
 @pytest.mark.parametrize(("threshold", "found"), [(0.35, 0), (float(np.float32(0.35)), 1)])
 def test_threshold_is_not_rounded_to_the_precision_of_the_scores(spark, threshold, found):
     pictures = frame(spark, [picture(1, canvas((255, 255, 255)))], CAMERA_IMAGES)
