Read the feed once per backfill in backfill_late_dates

Symptom: Each backfill in backfill_late_dates scanned and parsed the feed twice, copied the new rows from a scratch table to the recovery folder, and counted the whole table again afterwards.
Evidence: On the large input the two backfills read 27,339,722 rows for a feed of 2,767,100, with 4 scans of the feed and 16 scanning stages of 34. They wrote 8,380,615 rows, used 0.43 GB of disk and took 774 CPU s a GB.
Fix: Clean the span once and write its new rows straight to the recovery folder, where the stored rows of their dates join them. An empty table needs no comparison, and only the span's dates are recounted from storage.
Effect: at 1 GB of input CPU 811 -> 635 s, shuffle 2.09 -> 2.09 GB, spill 0.00 -> 0.00 GB, read 3.86 -> 2.49 GB, longest task 18 -> 17 s, peak JVM execution memory of a task 268 -> 268 MB; at 6 GB of input CPU 2973 -> 2260 s, shuffle 12.60 -> 12.60 GB, spill 0.00 -> 0.00 GB, read 23.73 -> 15.36 GB, longest task 20 -> 25 s, peak JVM execution memory of a task 671 -> 671 MB; with hot keys, at 1 GB of input CPU 762 -> 634 s, shuffle 2.08 -> 2.08 GB, spill 0.00 -> 0.00 GB, read 3.85 -> 2.48 GB, longest task 14 -> 18 s, peak JVM execution memory of a task 268 -> 268 MB.

@@ -144,22 +144,31 @@ def backfill_dates(
 
     stored = table.read()
     before = materialize(stored.groupBy("event_date").agg(F.count("*").alias("rows_before")))
-    with scratch_tables(spark, "backfill") as stage:
-        new = stage(offered.join(_on_dates_of(offered, stored), ORIGIN.names, "left_anti"))
-        if not new.isEmpty():
-            table.replace_dates(_on_dates_of(new, stored).unionByName(new))
-    after = table.read().groupBy("event_date").agg(F.count("*").alias("rows_after"))
+    if table.is_empty():
+        table.replace_dates(offered)
+        recounted = table.read()
+    else:
+        with scratch_tables(spark, "backfill") as stage:
+            offered = stage(offered)
+            may_gain = _on_dates_of(offered)
+            new = offered.join(stored.where(may_gain), ORIGIN.names, "left_anti")
+            table.replace_dates(new, along_with=lambda saved: stored.where(_on_dates_of(saved)))
+        recounted = table.read().where(may_gain)
+    after = recounted.groupBy("event_date").agg(F.count("*").alias("rows_after"))
     return materialize(
         before.unionByName(after, allowMissingColumns=True)
         .groupBy("event_date")
-        .agg(*(F.zeroifnull(F.max(name)).alias(name) for name in ("rows_before", "rows_after")))
+        .agg(
+            F.zeroifnull(F.max("rows_before")).alias("rows_before"),
+            F.coalesce(F.max("rows_after"), F.max("rows_before")).alias("rows_after"),
+        )
         .withColumn("rewritten", F.col("rows_after") > F.col("rows_before"))
     )
 
 
-def _on_dates_of(rows: DataFrame, stored: DataFrame) -> DataFrame:
+def _on_dates_of(rows: DataFrame) -> Column:
     dates = [day for (day,) in rows.select("event_date").distinct().collect()]
-    return stored.where(lies_in("event_date", dates))
+    return lies_in("event_date", dates)
 
 
 def _winners(versions: DataFrame) -> DataFrame:

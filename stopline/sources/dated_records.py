@@ -1,5 +1,7 @@
 """The cleaned table as plain Parquet with one folder per event date, replaced date by date."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 
 from stopline.schemas import DATE, INT, LONG, POSITION, RECORD, STRING, TIMESTAMP, schema_of
@@ -35,11 +37,25 @@ class DatedRecords:
         """The rows of the files that the table has now."""
         return read_parquet(self._spark, self._path, DATED_RECORD)
 
-    def replace_dates(self, rows: DataFrame) -> None:
-        """Make `rows` the whole contents of their dates, and leave all other dates untouched."""
+    def is_empty(self) -> bool:
+        """Whether no date has a folder yet."""
+        return not self._files.names_in(self._path)
+
+    def replace_dates(
+        self, rows: DataFrame, along_with: Callable[[DataFrame], DataFrame] | None = None
+    ) -> None:
+        """Make `rows` the whole contents of their dates, and leave all other dates untouched.
+
+        `along_with` picks further rows to go with them. It gets the saved copy of `rows`, so that
+        these are computed only once.
+        """
         with self._files.temporary_folder(self._saved, "dates", keep_on_failure=True) as folder:
-            rows.select(*DATED_RECORD.names).write.parquet(f"{folder}/_rows")
-            self._files.publish(f"{folder}/_rows", f"{folder}/rows")
+            draft = f"{folder}/draft"
+            rows.select(*DATED_RECORD.names).write.parquet(draft)
+            if along_with:
+                further = along_with(read_parquet(self._spark, draft, DATED_RECORD))
+                further.select(*DATED_RECORD.names).write.parquet(draft, mode="append")
+            self._files.publish(draft, f"{folder}/rows")
             self._swap_in(folder)
 
     def _swap_in(self, folder: str) -> None:

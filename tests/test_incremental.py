@@ -7,6 +7,7 @@ from unittest.mock import patch
 
 import pytest
 
+from stopline.jobs import incremental
 from stopline.jobs.incremental import (
     CurrentRecords,
     backfill_dates,
@@ -170,6 +171,45 @@ def test_backfill_that_stops_while_swapping_a_date_is_finished_later(spark, deli
         assert spark.read.parquet(cleaned).count() == total
 
 
+def test_backfill_cleans_each_delivered_row_once(spark, deliver, tmp_path, monkeypatch):
+    seen, clean = spark.sparkContext.accumulator(0), incremental.clean
+
+    def counted(batches):
+        for batch in batches:
+            seen.add(batch.num_rows)
+            yield batch
+
+    monkeypatch.setattr(
+        incremental, "clean", lambda rows: clean(rows.mapInArrow(counted, rows.schema))
+    )
+    raw = deliver(*[delivered()] * 3, *[delivered(received_at=MARCH)] * 2)
+    backfill_dates(spark, raw, f"{tmp_path}/cleaned", received_before=MARCH.date())
+    assert seen.value == 3
+    backfill_dates(spark, raw, f"{tmp_path}/cleaned", received_from=MARCH.date())
+    assert seen.value == 5
+
+
+def test_backfill_counts_odd_rows_and_dates_that_it_leaves_alone(spark, deliver, tmp_path):
+    def backfill(**span: date) -> set[tuple]:
+        return set(tuples(backfill_dates(spark, raw, cleaned, **span)))
+
+    ancient, cleaned = datetime(999, 1, 2), f"{tmp_path}/cleaned"
+    odd = [delivered(ts=ancient), delivered(violation_id=None, ts_text=None), delivered(ts_text="")]
+    raw = deliver(delivered(), *odd, *(row | {"received_at": MARCH} for row in odd * 2))
+    assert backfill(received_before=NOON.date()) == set()
+    first = {NOON.date(): 1, ancient.date(): 1, None: 2}
+    assert backfill(received_before=MARCH.date()) == {(day, 0, n, True) for day, n in first.items()}
+    with stop_at_publish("/rows"):
+        backfill(received_from=MARCH.date())
+    assert backfill(received_from=date.max) == {(day, n, n, False) for day, n in first.items()}
+    assert backfill(received_from=MARCH.date()) == {
+        (NOON.date(), 1, 1, False),
+        (ancient.date(), 1, 3, True),
+        (None, 2, 6, True),
+    }
+    assert read_cleaned(spark, cleaned).count() == 10
+
+
 def test_backfill_refuses_a_table_that_is_not_kept_by_date(spark, deliver, tmp_path):
     raw, cleaned = deliver(delivered(), delivered(received_at=MARCH)), f"{tmp_path}/cleaned"
     clean_feed(spark, raw, cleaned)
